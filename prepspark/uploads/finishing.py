@@ -1,0 +1,64 @@
+"""The stages that treat each upload's table as a whole: feature selection and class balancing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from prepspark.functions.rounding import ratio_sql
+from prepspark.operators.sampling import draw_with_replacement
+from prepspark.operators.selection import FEWEST_SELECTED, anova_scores, regression_scores
+from prepspark.plans.rules import Rules
+from prepspark.sources.scratch import materialize
+from prepspark.uploads.advice import sampling_strategy
+from prepspark.uploads.datasets import COLUMN, ROW, UPLOAD, Datasets
+from prepspark.uploads.steps import VALUE_TEXT
+
+
+def labels(datasets: Datasets, cells: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each row's target cell, with the upload's `is_regression` and `stages`."""
+    own = datasets.attach(cells, targets.select(*COLUMN, "is_regression", "stages"), COLUMN)
+    return own.withColumn("label", F.expr(VALUE_TEXT)).withColumnRenamed("column_no", "target_no")
+
+
+def weak_features(cells: DataFrame, row_labels: DataFrame, rules: Rules) -> DataFrame:
+    """The numeric columns that feature selection removes from wide uploads that asked for it."""
+    wanted = row_labels.where("array_contains(stages, 'dimensionality') AND label IS NOT NULL")
+    paired = cells.join(wanted.selectExpr(*ROW, "target_no", "is_regression", "label", "number_value AS amount"), ROW)
+    kinds = paired.groupBy(*COLUMN).agg(F.expr("count(text_value) = 0 AND max(target_no) <> column_no AS is_feature"))
+    values = paired.where("number_value IS NOT NULL").withColumnRenamed("number_value", "x")
+    scores = anova_scores(values.where("NOT is_regression").withColumnRenamed("label", "y"), COLUMN).unionByName(
+        regression_scores(values.where("is_regression").withColumnRenamed("amount", "y"), COLUMN)
+    )
+    upload = Window.partitionBy(*UPLOAD)
+    sized = kinds.withColumn("column_count", F.count("*").over(upload))
+    features = sized.where(f"is_feature AND column_count >= {rules.reduce_from_columns}").join(scores, COLUMN, "left")
+    ranked = features.withColumn("place", F.row_number().over(upload.orderBy(F.desc("f_score"), F.desc("column_no"))))
+    return ranked.where(f"place > greatest({FEWEST_SELECTED}, column_count DIV 2)").select(*COLUMN)
+
+
+def class_balances(row_labels: DataFrame, rules: Rules) -> DataFrame:
+    """A stored table of the uploads that asked for balancing: their `minority` class and the `strategy` by rule."""
+    wanted = row_labels.where("array_contains(stages, 'sampling')")
+    classes = wanted.groupBy("upload_id", "is_regression", "label", "text_value", "number_value").count()
+    size = "IF(label IS NULL, NULL, count)"
+    balances = classes.groupBy("upload_id", "is_regression").agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr(f"min({size}) AS smallest"),
+        F.expr(f"max({size}) AS largest"),
+        F.expr(f"{ratio_sql(f'max({size})', f'min({size})', 2)} AS imbalance_ratio"),
+        F.expr("min(IF(label IS NULL, NULL, struct(count, text_value, number_value, label))).label AS minority"),
+    )
+    return materialize(balances.withColumn("strategy", F.expr(sampling_strategy(rules))), "balances")
+
+
+def extra_copies(datasets: Datasets, row_labels: DataFrame, balances: DataFrame, seed: int) -> DataFrame:
+    """How many more times rows of the smallest class appear, so that it matches the largest.
+
+    Uploads are always balanced by copying: their rows may still hold text and gaps, which can't be interpolated.
+    """
+    uneven = balances.where("strategy IN ('oversample', 'smote')")
+    smallest = uneven.selectExpr("upload_id", "minority AS label")
+    minority = datasets.attach(row_labels, smallest, ["upload_id", "label"], "left_semi")
+    quotas = uneven.selectExpr("upload_id", "smallest AS _size", "largest - smallest AS _draws")
+    return draw_with_replacement(minority, UPLOAD, "line_no", quotas, seed)

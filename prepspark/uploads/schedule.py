@@ -1,0 +1,56 @@
+"""Deciding which of an upload's steps run, and in which turn."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from prepspark.operators.encoding import MAX_ONEHOT_COLUMNS
+from prepspark.uploads.datasets import COLUMN, UPLOAD
+from prepspark.uploads.intake import LOADED
+from prepspark.uploads.validation import IS_NUMERIC_STRATEGY, OK
+
+_OWN_VERDICT = f"""CASE
+    WHEN status <> '{LOADED}' THEN 'not_loaded'
+    WHEN place = 0 THEN 'stage_not_requested'
+    WHEN strategy = 'onehot' AND distinct_count > {MAX_ONEHOT_COLUMNS} THEN 'too_many_categories'
+    ELSE '{OK}'
+END"""
+_EFFECT = f"""CASE
+    WHEN verdict <> '{OK}' THEN NULL
+    WHEN strategy IN ('drop', 'drop_column', 'onehot') THEN 'removed'
+    WHEN strategy IN ('label', 'frequency') THEN 'numeric'
+    WHEN strategy = 'constant' AND missing_count > 0 THEN 'text'
+END"""
+_VERDICT_AFTER_EFFECTS = f"""CASE
+    WHEN verdict <> '{OK}' THEN verdict
+    WHEN array_contains(effects, 'removed') THEN 'column_removed'
+    WHEN {IS_NUMERIC_STRATEGY} AND NOT coalesce(try_element_at(effects, -1) = 'numeric', is_numeric) THEN 'wrong_type'
+    ELSE '{OK}'
+END"""
+
+
+def schedule_steps(judged: DataFrame, requests: DataFrame, columns: DataFrame) -> DataFrame:
+    """The judged steps with their final `verdict` and, if they run, their `turn`, counted from 1.
+
+    `requests` has each upload's `status` and ordered `stages`; `columns` comes from `column_classes`. In turn n
+    every upload runs the n-th of its stages that has any steps. Types are followed from stage to stage, so a
+    text column may be scaled once it is encoded, and a column filled with text may not.
+    """
+    is_sound = F.col("verdict").isin(OK, "wrong_type")
+    placed = (
+        judged.where(is_sound)
+        .join(requests.select("upload_id", "status", "stages"), UPLOAD, "left")
+        .fillna({"status": "unknown"})
+        .join(columns.select(*COLUMN, "is_numeric", "missing_count", "distinct_count"), COLUMN)
+        .withColumn("place", F.expr("array_position(stages, stage)"))
+        .withColumn("verdict", F.expr(_OWN_VERDICT))
+    )
+    earlier = Window.partitionBy(*COLUMN).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    effects = F.collect_list(F.expr(_EFFECT)).over(earlier)
+    followed = placed.withColumn("effects", effects).withColumn("verdict", F.expr(_VERDICT_AFTER_EFFECTS))
+
+    runs = F.col("verdict") == OK
+    turn = F.when(runs, F.dense_rank().over(Window.partitionBy("upload_id", runs).orderBy("place")))
+    scheduled = followed.select(*judged.columns, turn.alias("turn"))
+    return scheduled.unionByName(judged.where(~is_sound), allowMissingColumns=True)
