@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from prepspark.functions.sql import text
+from prepspark.functions.sql import double, text
 
 # The spellings that pandas and common spreadsheets use for a missing field.
 MISSING_TOKENS = (
@@ -81,14 +81,15 @@ def typed(field: str, data_type: T.DataType) -> str:
     return cast
 
 
-def inferred_type(field: str) -> str:
-    """An aggregate over a column's fields, null where missing: the type that holds them all.
+def inferred_type(field: str, misfit_share: float = 0.0) -> str:
+    """An aggregate over a column's fields, null where missing: the type that holds all but `misfit_share` of them.
 
     Integers with gaps become doubles and booleans with gaps become text, as in pandas.
     """
+    integers, numbers = (f"count({typed(field, data_type)})" for data_type in (T.LongType(), T.DoubleType()))
     return f"""CASE
-        WHEN count({typed(field, T.LongType())}) = count(*) THEN 'bigint'
-        WHEN count({typed(field, T.DoubleType())}) = count({field}) THEN 'double'
+        WHEN count({field}) - {numbers} <= {double(misfit_share)} * count({field})
+            THEN IF({integers} = {numbers} AND count({field}) = count(*), 'bigint', 'double')
         WHEN count({typed(field, T.BooleanType())}) = count(*) THEN 'boolean'
         ELSE 'string'
     END"""

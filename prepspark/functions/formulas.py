@@ -10,6 +10,8 @@ WHISKER = 1.5
 BOUND_DIGITS = 4
 # A value this close to a fence or to a bin edge counts as lying on it.
 TOLERANCE = 1e-9
+# Fences lose their floating-point noise at this digit first, so that a true half always goes away from zero.
+NOISE_DIGITS = 9
 
 
 def fences(q1: str, q3: str) -> tuple[str, str]:
@@ -20,8 +22,8 @@ def fences(q1: str, q3: str) -> tuple[str, str]:
 
 def bounds(q1: str, q3: str) -> tuple[str, str]:
     """The fences as they are reported and applied: rounded."""
-    lower, upper = fences(q1, q3)
-    return f"round({lower}, {BOUND_DIGITS})", f"round({upper}, {BOUND_DIGITS})"
+    lower, upper = (f"round(round({fence}, {NOISE_DIGITS}), {BOUND_DIGITS})" for fence in fences(q1, q3))
+    return lower, upper
 
 
 def outside(x: str, lower: str, upper: str) -> str:

@@ -5,17 +5,20 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
+from prepspark.functions.sql import VARIABLE_START
+
 _IDENTIFIER = re.compile(r"(?i:(?:.*[_ ])?id)|.*[a-z](?:Id|ID)", re.DOTALL)
 
 
 def unique_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """The wanted names, with `_2`, `_3` and so on added where one is taken.
 
-    Spark and most file formats ignore case in column names, so `port_A` and `port_a` clash.
+    Spark and most file formats ignore case in column names, so `port_A` and `port_a` clash. Text that
+    Spark would take for a variable gets a space after its dollar sign.
     """
     used = {name.lower() for name in taken}
     names = []
-    for name in wanted:
+    for name in (given.replace(VARIABLE_START, "$ {") for given in wanted):
         candidate, copy_no = name, 1
         while candidate.lower() in used:
             copy_no += 1

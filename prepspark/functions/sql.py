@@ -13,11 +13,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from prepspark.errors import InputError
+
+# Spark replaces ${name} in SQL text by a setting or an environment variable, even within quotes.
+VARIABLE_START = "${"
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .,:+-]*")
 
 
 def quoted(name: str) -> str:
     """A column name, safe for dots, spaces and backticks."""
+    if VARIABLE_START in name:
+        raise InputError(f"Rename the column {name!r}: Spark would read {VARIABLE_START} as the start of a variable")
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -50,8 +50,11 @@ def nearest_neighbours(points: DataFrame, sizes: Mapping[int, int], width: int,
     """
     spark = points.sparkSession
     cell_rows = NEIGHBOUR_CELL_ROWS.of(spark)
-    pivots = spark.sparkContext.broadcast(_choose_pivots(points, sizes, width, cell_rows))
-    placed = materialize(points.withColumn("cell", _home_cell(pivots) if pivots.value else F.lit(0)), "points")
+    # Stored first: a filter on a vector of derived columns makes Catalyst infer exponentially many constraints.
+    placed = materialize(points.withColumn("cell", F.lit(0)), "points")
+    pivots = spark.sparkContext.broadcast(_choose_pivots(placed, sizes, width, cell_rows))
+    if pivots.value:
+        placed = materialize(placed.withColumn("cell", _home_cell(pivots)), "placed-points")
 
     # Of many equal vectors, only those with the lowest ids can be anyone's neighbour.
     copy_no = F.row_number().over(Window.partitionBy("label", "vector").orderBy("id"))

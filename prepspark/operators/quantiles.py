@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepspark.functions.formulas import BOUND_DIGITS, WHISKER
+from prepspark.functions.formulas import BOUND_DIGITS, NOISE_DIGITS, WHISKER
 from prepspark.functions.rounding import half_up
 from prepspark.functions.sql import array, column, double
 from prepspark.operators import ordering
@@ -54,8 +54,8 @@ class Quartiles(NamedTuple):
     @property
     def bounds(self) -> tuple[float, float]:
         """The fences as they are reported and applied: rounded."""
-        lower, upper = self.fences
-        return half_up(lower, BOUND_DIGITS), half_up(upper, BOUND_DIGITS)
+        lower, upper = (half_up(half_up(fence, NOISE_DIGITS), BOUND_DIGITS) for fence in self.fences)
+        return lower, upper
 
 
 @dataclass(frozen=True)

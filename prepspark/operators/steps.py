@@ -75,7 +75,8 @@ class Step:
 
 @dataclass(frozen=True)
 class Keep(Step):
-    """Leave the column as it is."""
+    def inputs(self) -> Sequence[str]:
+        return ()
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from prepspark.errors import InputError, PlanError, PreparationError
 from prepspark.functions.families import blank_non_finite
@@ -34,7 +33,7 @@ from prepspark.plans.runner import Run, run_plan
 from prepspark.plans.score import score_run
 from prepspark.session import concurrently
 from prepspark.sources import files
-from prepspark.sources.csv_files import load_multiline_csv, read_csv, write_csv
+from prepspark.sources.csv_files import CsvOptions, read_csv, write_csv
 from prepspark.sources.outputs import DATASET, Output, Version, job_folder, publish_dataset
 
 PREPARATION = "preparation"
@@ -76,8 +75,7 @@ def prepare_csv(
     objective: str,
     job_dir: str | None,
     plan: Plan = Plan(),
-    schema: T.StructType | None = None,
-    multiline: bool = False,
+    options: CsvOptions = CsvOptions(),
 ) -> JobResult:
     """Prepare CSV files for a learning objective and publish the result as CSV.
 
@@ -86,8 +84,13 @@ def prepare_csv(
     """
     with Output(spark, job_folder(spark, job_dir)).publish() as version:
         try:
-            rows, warnings = _load(version, path, schema, multiline)
-            run = run_plan(rows, replace(plan, objective=objective))
+            lines = read_csv(spark, path, options)
+            run, warnings, _ = concurrently(
+                spark,
+                lambda: run_plan(lines.rows(), replace(plan, objective=objective)),
+                lines.warnings,
+                lambda: version.write_table(QUARANTINE, lines.quarantine()),
+            )
         except (InputError, PlanError) as error:
             return _write_failure(version, path, objective, [str(error)])
         return _write_run(run, version, path, as_csv=True, with_report=True, warnings=warnings)
@@ -113,14 +116,6 @@ def replay(df: DataFrame, preparation_folder: str, job_dir: str | None) -> DataF
     return publish_dataset(Preparation.load(df.sparkSession, preparation_folder).transform(df), job_dir)
 
 
-def _load(version: Version, path: str, schema: T.StructType | None, multiline: bool) -> tuple[DataFrame, list[str]]:
-    if multiline:
-        return load_multiline_csv(version.spark, path, schema), []
-    lines = read_csv(version.spark, path, schema)
-    reasons = version.write_table(QUARANTINE, lines.quarantine()).groupBy("reason").count().collect()
-    return lines.rows(), [f"{count:,} lines were quarantined as {reason}" for reason, count in sorted(reasons)]
-
-
 def _write_run(
     run: Run, version: Version, source: str, as_csv: bool, with_report: bool, warnings: Sequence[str] = ()
 ) -> JobResult:

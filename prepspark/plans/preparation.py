@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from itertools import count
 from typing import Any
 
@@ -28,6 +28,7 @@ class Preparation:
 
     input_schema: T.StructType
     stages: tuple[FittedStage, ...]
+    target: str | None = None
 
     def stage(self, name: str) -> FittedStage:
         return {stage.name: stage for stage in self.stages}[name]
@@ -40,17 +41,22 @@ class Preparation:
 
         Class balancing belongs to the training data alone. It is left out for a table, and refused for a stream.
         """
-        self.check(df)
+        stages = self.stages_for(df)
         df = blank_non_finite(df)
-        for stage in self.stages:
+        for stage in stages:
             df = stage.apply(df)
         return df
 
-    def check(self, df: DataFrame) -> None:
-        """Raise unless every column that a step reads is there, with a type that fits into the fitted one."""
+    def stages_for(self, df: DataFrame) -> list[FittedStage]:
+        """The stages to apply to new rows. Rows that are to be predicted may lack the target, and skip its steps.
+
+        Raises unless every other column that a step reads is there, with a type that fits into the fitted one.
+        """
         if df.isStreaming and any(isinstance(step, Balance) for step in self.steps()):
             raise PlanError("This preparation balances classes, which can't be done on a stream")
-        needed = {name for step in self.steps() for name in step.inputs()}
+        absent = {self.target} - {None, *df.columns}
+        stages = [replace(s, steps=tuple(step for step in s.steps if step.column not in absent)) for s in self.stages]
+        needed = {name for stage in stages for step in stage.steps for name in step.inputs()}
         given = {field.name: field.dataType for field in df.schema}
         problems = [
             f"{field.name} should be {field.dataType.simpleString()} but is "
@@ -60,6 +66,7 @@ class Preparation:
         ]
         if problems:
             raise InputError(f"The table doesn't match the preparation: {'; '.join(problems)}")
+        return stages
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write one JSON document to a new folder, and a Parquet table for each large category mapping."""
@@ -77,6 +84,7 @@ class Preparation:
 
         document = {
             "format": _FORMAT,
+            "target": self.target,
             "stages": [{"name": stage.name, "steps": list(map(entry, stage.steps))} for stage in self.stages],
             "input_schema": self.input_schema.jsonValue(),
         }
@@ -100,7 +108,7 @@ class Preparation:
             return Step.kinds[entry.pop("kind")](**{name: restored(value) for name, value in entry.items()})
 
         stages = tuple(FittedStage(stage["name"], tuple(map(step, stage["steps"]))) for stage in document["stages"])
-        return cls(T.StructType.fromJson(document["input_schema"]), stages)
+        return cls(T.StructType.fromJson(document["input_schema"]), stages, document["target"])
 
 
 def _fits(given: T.DataType | None, fitted: T.DataType) -> bool:

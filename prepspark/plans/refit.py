@@ -41,10 +41,10 @@ def with_refitted_stages(preparation: Preparation, stages: Mapping[str, Mapping[
 
 def rerun_with_refit(df: DataFrame, preparation: Preparation, batch: str) -> DataFrame:
     """Apply a preparation, fitting its codes, shares and scalers anew within each value of the column `batch`."""
-    preparation.check(df)
+    stages = preparation.stages_for(df)
     df = blank_non_finite(df)
     spread = KeySpread.measure(df, [batch])
-    for stage in preparation.stages:
+    for stage in stages:
         anew = {step.column: step.strategy for step in stage.steps if step.strategy in _REFITTED.get(stage.name, ())}
         df = replace(stage, steps=tuple(step for step in stage.steps if step.column not in anew)).apply(df)
         if anew:

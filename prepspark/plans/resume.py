@@ -68,7 +68,7 @@ class ResumableRun:
     def preparation(self, finished: list[StoredStage]) -> Preparation:
         """The stages' fitted values as one preparation, whichever attempts fitted them."""
         parts = [Preparation.load(self.spark, stage.version.path(PREPARATION)) for stage in finished]
-        return Preparation(parts[0].input_schema, tuple(part.stages[0] for part in parts))
+        return Preparation(parts[0].input_schema, tuple(part.stages[0] for part in parts), parts[0].target)
 
     def events(self) -> list[Event]:
         folder = f"{self.job_dir}/events"
@@ -94,7 +94,8 @@ class ResumableRun:
             with output.publish() as version:
                 if outcome.fitted.steps:
                     data = version.write_table(DATASET, outcome.after.df)
-                Preparation(outcome.before.df.schema, (outcome.fitted,)).save(self.spark, version.path(PREPARATION))
+                fitted = Preparation(outcome.before.df.schema, (outcome.fitted,), plan.target)
+                fitted.save(self.spark, version.path(PREPARATION))
                 self._record(attempt, stage, "written")
                 status = {"status": SKIPPED if outcome.skip_reason else COMPLETED, "reason": outcome.skip_reason}
                 version.write_records("status", [{"attempt": attempt, **status, "row_count": data.count()}])

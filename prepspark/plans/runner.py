@@ -87,7 +87,7 @@ class Run:
 
     @property
     def preparation(self) -> Preparation:
-        return Preparation(self.source.df.schema, tuple(outcome.fitted for outcome in self.outcomes))
+        return Preparation(self.source.df.schema, tuple(outcome.fitted for outcome in self.outcomes), self.plan.target)
 
     @property
     def warnings(self) -> list[str]:

@@ -22,7 +22,7 @@ from prepspark.plans.rules import Rules
 from prepspark.plans.runner import run_plan
 from prepspark.queries.columns import GAUGES, MANIFEST_SCHEMA, MEASURES
 from prepspark.session import concurrently
-from prepspark.sources.csv_files import write_lines
+from prepspark.sources.csv_files import CsvOptions, write_lines
 from prepspark.sources.outputs import job_folder
 from prepspark.sources.scratch import scratch_folder
 from prepspark.sources.tables import read_raw_table, read_table, small_table
@@ -31,10 +31,11 @@ from prepspark.sources.tables import read_raw_table, read_table, small_table
 def prepare_csv_auto(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Prepare the manifest files knowing only the objective, and return the written dataset.
 
-    Column names and types are inferred, and rules choose the target, the stages and every strategy.
+    Column names and types are inferred, and rules choose the target, the stages and every strategy. A few
+    typos don't turn a numeric column into text; their lines are quarantined.
     """
-    path = _land_manifest(spark, data_dir)
-    return prepare_csv(spark, path, "binary classification", job_dir).or_raise().dataset
+    path, options = _land_manifest(spark, data_dir), CsvOptions(misfit_share=0.02)
+    return prepare_csv(spark, path, "binary classification", job_dir, options=options).or_raise().dataset
 
 
 def prepare_manifest_csv(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
@@ -50,7 +51,7 @@ def prepare_manifest_csv(spark: SparkSession, data_dir: str, job_dir: str | None
         target="survived",
     )
     path = _land_manifest(spark, data_dir)
-    result = prepare_csv(spark, path, "binary classification", job_dir, plan, MANIFEST_SCHEMA).or_raise()
+    result = prepare_csv(spark, path, "binary classification", job_dir, plan, CsvOptions(MANIFEST_SCHEMA)).or_raise()
     ports = result.run.preparation.stage("encoding").step_for("port")
     kept = ["passenger_id", "survived", "travel_class", "int(sex) AS sex", "age", "siblings", "parents", "fare"]
     return result.dataset.selectExpr(*kept, f"{ports.flags} AS port_flags")

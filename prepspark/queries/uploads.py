@@ -91,8 +91,8 @@ def uploads_impute_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uploads_outliers_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The remaining cells of the columns that each upload's own outlier steps clip, filter, damp or keep."""
-    cells = _after_stage(spark, data_dir, "outlier").where("strategy IS NOT NULL")
+    """The remaining cells of the numeric columns that each upload's own outlier steps clip, filter, damp or keep."""
+    cells = _after_stage(spark, data_dir, "outlier", numeric_only=True).where("strategy IS NOT NULL")
     return cells.select(*ROW, "column_no", "strategy", F.col("number_value").alias("treated_value"))
 
 
@@ -103,15 +103,15 @@ def uploads_encode_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uploads_scale_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the columns that each upload's own steps scale, each column fitted within its upload."""
-    cells = _after_stage(spark, data_dir, "transformation").where("strategy IS NOT NULL")
+    """The cells of the numeric columns that each upload's own steps scale, each column fitted within its upload."""
+    cells = _after_stage(spark, data_dir, "transformation", numeric_only=True).where("strategy IS NOT NULL")
     return cells.select(*ROW, "column_no", "strategy", F.col("number_value").alias("scaled_value"))
 
 
-def _after_stage(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
+def _after_stage(spark: SparkSession, data_dir: str, stage: str, numeric_only: bool = False) -> DataFrame:
     datasets = _datasets(spark, data_dir)
     steps = accepted_steps(_steps(spark, data_dir), datasets, stage)
-    return apply_steps(datasets, datasets.cells, steps, [stage]).cells
+    return apply_steps(datasets, datasets.cells, steps.where("is_numeric") if numeric_only else steps, [stage]).cells
 
 
 def _datasets(spark: SparkSession, data_dir: str) -> Datasets:

@@ -1,13 +1,15 @@
 """Loading CSV files into typed tables, and writing tables as CSV.
 
 Files are read line by line, so that one large file is split between tasks and a bad line never affects
-another. Files whose quoted fields hold line breaks can't be split; `read_multiline_csv` is for those.
+another. Files whose quoted fields hold line breaks can't be split; `CsvOptions.multiline` is for those.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -24,7 +26,6 @@ from prepspark.sources.scratch import materialize
 OK = "ok"
 SKIPPED = ("header", "empty")
 QUARANTINED = ("broken", "overlong", "bad_value")
-READ_ERRORS = (PySparkException, Py4JJavaError)
 
 _INFERRED_TYPES = {
     "bigint": T.LongType(),
@@ -45,6 +46,25 @@ _DIALECT = {
 _PARTS_FOLDER = "parts_of"
 
 
+@dataclass(frozen=True)
+class CsvOptions:
+    """How to read CSV files.
+
+    Attributes:
+        schema: the columns in file order. Without it, names come from the header and types from all the rows.
+        known_types: types by column name that take the place of inferred ones.
+        misfit_share: the share of a column's values that may be no numbers while it is still inferred as
+            numeric. Their lines are quarantined. By default a single one makes the column text.
+        multiline: quoted fields may hold line breaks. Each file is then read by one task, and a malformed
+            record fails the load.
+    """
+
+    schema: T.StructType | None = None
+    known_types: T.StructType | None = None
+    misfit_share: float = 0.0
+    multiline: bool = False
+
+
 @dataclass(frozen=True)
 class CheckedLines:
     """CSV lines with a `status`, the first `bad_field` and, if they are ok, the typed `record`."""
@@ -59,6 +79,10 @@ class CheckedLines:
         bad = self.table.where(F.col("status").isin(*QUARANTINED))
         return bad.drop("record").withColumnRenamed("status", "reason")
 
+    def warnings(self) -> list[str]:
+        reasons = sorted(self.quarantine().groupBy("reason").count().collect())
+        return [f"Lines quarantined as {reason}: {count:,}" for reason, count in reasons]
+
     def without_good_text(self) -> CheckedLines:
         """Forget the text of lines that loaded, which halves what has to be stored."""
         return CheckedLines(self.table.withColumn("line_text", F.when(F.col("status") != OK, F.col("line_text"))))
@@ -102,54 +126,23 @@ def check_lines(lines: DataFrame, schema: T.StructType, header: str | None = Non
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> CheckedLines:
-    """Load a CSV file, folder or glob once into a stored table. Raises `InputError` if it is unreadable.
+def read_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> CheckedLines:
+    """Parse a CSV file, folder or glob once into a stored table. Raises `InputError` if it is unreadable.
 
-    Without a schema, names come from the first line of the first file and types from all the rows.
+    All the files must have the same header.
     """
     try:
-        lines = named_lines(spark.read.text(path, recursiveFileLookup=True))
-        if not lines.inputFiles():
-            raise InputError(f"There are no files in {path}")
-        if schema is not None:
-            return check_lines(lines, schema).materialized()
-        header, names = _read_header(spark, sorted(lines.inputFiles()))
-        inferred = infer_schema(check_lines(lines, _all_text(names), header).rows())
-        return check_lines(lines, inferred, header).materialized()
-    except READ_ERRORS as error:
-        raise _unreadable(path, error) from error
-
-
-def read_multiline_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Well-formed CSV files whose quoted fields may hold line breaks, read by one task per file."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
-    raw = reader.csv(path, schema=_all_text(schema.names) if schema else None)
-    fields = raw.selectExpr(*(f"{csv_text.value(quoted(name))} AS {quoted(name)}" for name in raw.columns))
-    types = {field.name: field.dataType.simpleString() for field in schema or infer_schema(fields)}
-    return fields.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items()))
-
-
-def load_multiline_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Load such files once into a stored table. Raises `InputError` if any record is malformed."""
-    try:
-        return materialize(read_multiline_csv(spark, path, schema), "csv-rows")
-    except READ_ERRORS as error:
-        raise _unreadable(path, error) from error
-
-
-def infer_schema(fields: DataFrame) -> T.StructType:
-    """The narrowest types that hold every value of a table of text fields."""
-    long = fields.selectExpr(f"posexplode({array(map(quoted, fields.columns))}) AS (place, field)")
-    found = dict(long.groupBy("place").agg(F.expr(csv_text.inferred_type("field"))).collect())
-    return T.StructType(
-        [T.StructField(name, _INFERRED_TYPES[found.get(place, "string")]) for place, name in enumerate(fields.columns)]
-    )
+        return (_read_records if options.multiline else _read_lines)(spark, path, options).materialized()
+    except (PySparkException, Py4JJavaError) as error:
+        cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+        raise InputError(f"Could not read {path}: {cause.strip().splitlines()[0]}") from error
 
 
 def write_csv(df: DataFrame, folder: str) -> DataFrame:
     """Write a table as UTF-8 CSV files with a header each, and return the rows as read back from them."""
-    df.write.options(**_DIALECT).csv(folder, nullValue="", emptyValue="")
-    return read_multiline_csv(df.sparkSession, folder, df.schema)
+    # In a single column an unquoted gap would be an empty line, which readers skip.
+    df.write.options(**_DIALECT).csv(folder, nullValue="", emptyValue="", quoteAll=len(df.columns) == 1)
+    return _typed_records(df.sparkSession, folder, CsvOptions(df.schema))
 
 
 def named_lines(text_files: DataFrame) -> DataFrame:
@@ -176,6 +169,40 @@ def write_lines(lines: DataFrame, folder: str, *subfolders: str, order: str | No
     placed.select(*folders, "line_text").write.partitionBy(*folders).text(folder)
 
 
+def _read_lines(spark: SparkSession, path: str, options: CsvOptions) -> CheckedLines:
+    lines = named_lines(spark.read.text(path, recursiveFileLookup=True))
+    paths = sorted(lines.inputFiles())
+    if not paths:
+        raise InputError(f"There are no files in {path}")
+    if options.schema:
+        return check_lines(lines, options.schema)
+    header, names = _read_header(spark, paths)
+    return check_lines(lines, _infer_schema(check_lines(lines, _all_text(names), header).rows(), options), header)
+
+
+def _read_records(spark: SparkSession, path: str, options: CsvOptions) -> CheckedLines:
+    unknown = (f"string(NULL) AS {name}" for name in ("file_name", "line_text", "bad_field"))
+    records = _typed_records(spark, path, options)
+    return CheckedLines(records.selectExpr(*unknown, f"'{OK}' AS status", "struct(*) AS record"))
+
+
+def _typed_records(spark: SparkSession, path: str, options: CsvOptions) -> DataFrame:
+    """Well-formed files through Spark's own parser, which follows quoted fields across line breaks."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+    raw = reader.csv(path, schema=_all_text(options.schema.names) if options.schema else None)
+    fields = raw.selectExpr(*(f"{csv_text.value(quoted(name))} AS {quoted(name)}" for name in raw.columns))
+    types = {field.name: field.dataType.simpleString() for field in options.schema or _infer_schema(fields, options)}
+    return fields.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items()))
+
+
+def _infer_schema(fields: DataFrame, options: CsvOptions) -> T.StructType:
+    long = fields.selectExpr(f"posexplode({array(map(quoted, fields.columns))}) AS (place, field)")
+    found = dict(long.groupBy("place").agg(F.expr(csv_text.inferred_type("field", options.misfit_share))).collect())
+    types = {name: _INFERRED_TYPES[found.get(place, "string")] for place, name in enumerate(fields.columns)}
+    known = {field.name: field.dataType for field in options.known_types or ()}
+    return T.StructType([T.StructField(name, known.get(name, inferred)) for name, inferred in types.items()])
+
+
 def _all_text(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
@@ -187,7 +214,8 @@ def _uri_decode(name: Column) -> Column:
 def _read_header(spark: SparkSession, paths: Sequence[str]) -> tuple[str, list[str]]:
     """The first line that isn't empty, and usable column names from it."""
     for path in paths:
-        lines = spark.read.text(path).where(f"NOT {csv_text.is_empty('value')}")
+        literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(path))
+        lines = spark.read.text(literal).where(f"NOT {csv_text.is_empty('value')}")
         first = lines.selectExpr("value", f"{csv_text.fields('value')} AS names").first()
         if first is None:
             continue
@@ -195,8 +223,3 @@ def _read_header(spark: SparkSession, paths: Sequence[str]) -> tuple[str, list[s
             raise InputError(f"The header of {path} has an unclosed or misplaced quote")
         return first.value, unique_names(name or f"column_{place}" for place, name in enumerate(first.names, 1))
     raise InputError("The input has no header line")
-
-
-def _unreadable(path: str, error: Exception) -> InputError:
-    cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return InputError(f"Could not read {path}: {cause.strip().splitlines()[0]}")

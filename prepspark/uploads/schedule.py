@@ -42,7 +42,7 @@ def schedule_steps(judged: DataFrame, requests: DataFrame, columns: DataFrame) -
         judged.where(is_sound)
         .join(requests.select("upload_id", "status", "stages"), UPLOAD, "left")
         .fillna({"status": "unknown"})
-        .join(columns.select(*COLUMN, "is_numeric", "missing_count", "distinct_count"), COLUMN)
+        .join(columns.select(*COLUMN, "missing_count", "distinct_count"), COLUMN)
         .withColumn("place", F.expr("array_position(stages, stage)"))
         .withColumn("verdict", F.expr(_OWN_VERDICT))
     )

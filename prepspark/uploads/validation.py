@@ -55,7 +55,7 @@ def judge_steps(steps: DataFrame, datasets: Datasets) -> DataFrame:
         WHEN {IS_NUMERIC_STRATEGY} AND NOT is_numeric THEN 'wrong_type'
         ELSE '{OK}'
     END"""
-    return judged.selectExpr(*steps.columns, "column_no", f"{verdict} AS verdict")
+    return judged.selectExpr(*steps.columns, "column_no", "is_numeric", f"{verdict} AS verdict")
 
 
 def accepted_steps(steps: DataFrame, datasets: Datasets, stage: str) -> DataFrame:
