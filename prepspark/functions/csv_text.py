@@ -59,6 +59,11 @@ def fields(line: str) -> str:
     END"""
 
 
+def padded(split: str, width: str) -> str:
+    """The fields of a record that isn't overlong, with an empty one for each that it lacks."""
+    return f"IF(size({split}) < {width}, concat({split}, array_repeat('', {width} - size({split}))), {split})"
+
+
 def value(field: str) -> str:
     """The field, or null if it is a missing token."""
     return f"IF({field} IN ({', '.join(map(text, MISSING_TOKENS))}), NULL, {field})"

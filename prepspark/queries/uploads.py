@@ -14,7 +14,7 @@ from prepspark.uploads.datasets import COLUMN, ROW, Datasets
 from prepspark.uploads.intake import infer_types, preview, take_in
 from prepspark.uploads.prepare import REPORTS, prepare_uploads
 from prepspark.uploads.profile import profile_columns, score_uploads
-from prepspark.uploads.steps import apply_steps
+from prepspark.uploads.steps import Turn
 from prepspark.uploads.validation import OK, accepted_steps, judge_steps, stage_orders
 
 
@@ -86,32 +86,30 @@ def suggest_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uploads_impute_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that remain after each upload's own imputation steps, applied in their order."""
-    cells = _after_stage(spark, data_dir, "imputation").where("strategy IS DISTINCT FROM 'drop_column'")
-    return cells.select(*ROW, "column_no", "number_value", "text_value")
+    stage = _fit_stage(spark, data_dir, "imputation")
+    remaining = stage.datasets.columns.join(stage.steps.where("strategy = 'drop_column'"), COLUMN, "left_anti")
+    return stage.datasets.cells(stage.rows(), remaining).drop("field")
 
 
 def uploads_outliers_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The remaining cells of the numeric columns that each upload's own outlier steps clip, filter, damp or keep."""
-    cells = _after_stage(spark, data_dir, "outlier", numeric_only=True).where("strategy IS NOT NULL")
-    return cells.select(*ROW, "column_no", "strategy", F.col("number_value").alias("treated_value"))
+    return _fit_stage(spark, data_dir, "outlier", "is_numeric").numbers().withColumnRenamed("x", "treated_value")
 
 
 def uploads_encode_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code or share of every cell that its upload's own steps encode. For one-hot it is the hot flag's place."""
-    cells = _after_stage(spark, data_dir, "encoding").where("strategy IN ('label', 'onehot', 'frequency')")
-    return cells.select(*ROW, "column_no", "strategy", F.col("number_value").alias("encoded_value"))
+    return _fit_stage(spark, data_dir, "encoding").codes().withColumnRenamed("x", "encoded_value")
 
 
 def uploads_scale_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the numeric columns that each upload's own steps scale, each column fitted within its upload."""
-    cells = _after_stage(spark, data_dir, "transformation", numeric_only=True).where("strategy IS NOT NULL")
-    return cells.select(*ROW, "column_no", "strategy", F.col("number_value").alias("scaled_value"))
+    return _fit_stage(spark, data_dir, "transformation", "is_numeric").numbers().withColumnRenamed("x", "scaled_value")
 
 
-def _after_stage(spark: SparkSession, data_dir: str, stage: str, numeric_only: bool = False) -> DataFrame:
+def _fit_stage(spark: SparkSession, data_dir: str, stage: str, which_steps: str = "true") -> Turn:
     datasets = _datasets(spark, data_dir)
-    steps = accepted_steps(_steps(spark, data_dir), datasets, stage)
-    return apply_steps(datasets, datasets.cells, steps.where("is_numeric") if numeric_only else steps, [stage]).cells
+    steps = accepted_steps(_steps(spark, data_dir), datasets, stage).where(which_steps)
+    return Turn(datasets, datasets.rows, steps, [stage])
 
 
 def _datasets(spark: SparkSession, data_dir: str) -> Datasets:

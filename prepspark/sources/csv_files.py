@@ -67,7 +67,10 @@ class CsvOptions:
 
 @dataclass(frozen=True)
 class CheckedLines:
-    """CSV lines with a `status`, the first `bad_field` and, if they are ok, the typed `record`."""
+    """CSV lines with a `status`, the first `bad_field` and, if they are ok, the typed `record`.
+
+    Store or cache them before filtering by status, as Spark would repeat the parse within the filter.
+    """
 
     table: DataFrame
 
@@ -177,7 +180,10 @@ def _read_lines(spark: SparkSession, path: str, options: CsvOptions) -> CheckedL
     if options.schema:
         return check_lines(lines, options.schema)
     header, names = _read_header(spark, paths)
-    return check_lines(lines, _infer_schema(check_lines(lines, _all_text(names), header).rows(), options), header)
+    records = lines.where(f"line_text <> {text(header)} AND NOT {csv_text.is_empty('line_text')}")
+    split = records.selectExpr(f"{csv_text.fields('line_text')} AS fields")
+    fitting = f"IF(array_size(fields) <= {len(names)}, {csv_text.padded('fields', str(len(names)))}, NULL)"
+    return check_lines(lines, _infer_schema(split, fitting, names, options), header)
 
 
 def _read_records(spark: SparkSession, path: str, options: CsvOptions) -> CheckedLines:
@@ -191,14 +197,16 @@ def _typed_records(spark: SparkSession, path: str, options: CsvOptions) -> DataF
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
     raw = reader.csv(path, schema=_all_text(options.schema.names) if options.schema else None)
     fields = raw.selectExpr(*(f"{csv_text.value(quoted(name))} AS {quoted(name)}" for name in raw.columns))
-    types = {field.name: field.dataType.simpleString() for field in options.schema or _infer_schema(fields, options)}
+    schema = options.schema or _infer_schema(raw, array(map(quoted, raw.columns)), raw.columns, options)
+    types = {field.name: field.dataType.simpleString() for field in schema}
     return fields.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items()))
 
 
-def _infer_schema(fields: DataFrame, options: CsvOptions) -> T.StructType:
-    long = fields.selectExpr(f"posexplode({array(map(quoted, fields.columns))}) AS (place, field)")
+def _infer_schema(df: DataFrame, fields: str, names: Sequence[str], options: CsvOptions) -> T.StructType:
+    """The types of the named columns, from the SQL array `fields` of every row."""
+    long = df.selectExpr(f"posexplode({fields}) AS (place, raw)").withColumn("field", F.expr(csv_text.value("raw")))
     found = dict(long.groupBy("place").agg(F.expr(csv_text.inferred_type("field", options.misfit_share))).collect())
-    types = {name: _INFERRED_TYPES[found.get(place, "string")] for place, name in enumerate(fields.columns)}
+    types = {name: _INFERRED_TYPES[found.get(place, "string")] for place, name in enumerate(names)}
     known = {field.name: field.dataType for field in options.known_types or ()}
     return T.StructType([T.StructField(name, known.get(name, inferred)) for name, inferred in types.items()])
 

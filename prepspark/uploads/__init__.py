@@ -1 +1 @@
-"""Many CSV files with different columns, prepared together as one long table of cells."""
+"""Many CSV files with different columns, prepared together in the same Spark jobs."""

@@ -1,12 +1,12 @@
 """The lines of many uploaded CSV files, seen as rows, cells and columns.
 
-Every upload has its own columns, so they all share one long layout keyed by upload, line and column. One
-set of jobs then serves any number of uploads, and a very large one is spread over many tasks.
+Every upload has its own columns, so a row is an array of fields. One set of jobs then serves any number
+of uploads, and a very large one is spread over many tasks. What is known about an upload's columns is joined
+to its rows as an array too; rows are only split into cells right before an aggregation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,27 @@ ROW = ["upload_id", "line_no"]
 COLUMN = ["upload_id", "column_no"]
 
 
+def field_at(column_no: str) -> str:
+    """SQL for a row's field in a column, or null if it is missing."""
+    return csv_text.value(f"get(fields, {column_no} - 1)")
+
+
+def number_in(field: str) -> str:
+    """SQL for the value of a numeric column's field. Adding zero turns -0.0 into 0.0."""
+    return f"(try_cast({field} AS DOUBLE) + 0D)"
+
+
+def listed(per_column: DataFrame, name: str, *carried: str) -> DataFrame:
+    """One row per upload, with its rows of a per-column table as the array `name`, sorted by `column_no`."""
+    return per_column.groupBy(*UPLOAD).agg(F.sort_array(F.collect_list(F.struct("column_no", *carried))).alias(name))
+
+
+def split_cells(rows: DataFrame, *carried: str) -> DataFrame:
+    """One row per cell with its `field` as written, or null if it is missing."""
+    long = rows.selectExpr(*ROW, *carried, "posexplode_outer(fields) AS (place, field)")
+    return long.selectExpr(*ROW, *carried, "place + 1 AS column_no", f"{csv_text.value('field')} AS field")
+
+
 class Datasets:
     """The datasets in a table of `upload_id`, `line_no` and `line_text`.
 
@@ -33,9 +54,9 @@ class Datasets:
         self.lines = lines
         self.spread = KeySpread.measure(lines, UPLOAD)
 
-    def attach(self, cells: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join rows or cells with a table that has one row per upload or column."""
-        return self.spread.join(cells, lookup, on, how, salt="line_no")
+    def attach(self, rows: DataFrame, per_upload: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows with a table that has one row per upload."""
+        return self.spread.join(rows, per_upload, UPLOAD, how, salt="line_no")
 
     @cached_property
     def split_lines(self) -> DataFrame:
@@ -56,25 +77,24 @@ class Datasets:
     @cached_property
     def data_lines(self) -> DataFrame:
         """The datasets' later lines; `is_row` is false for the broken and overlong ones."""
-        lines = self.attach(self.split_lines.where("line_no > 0"), self.headers.drop("column_names"), UPLOAD)
+        lines = self.attach(self.split_lines.where("line_no > 0"), self.headers.drop("column_names"))
         return lines.selectExpr("*", "coalesce(array_size(fields) <= column_count, false) AS is_row")
 
     @cached_property
-    def rows(self) -> DataFrame:
+    def parsed_rows(self) -> DataFrame:
         """One element of `fields` per column, as written. Those that a short line lacks are empty."""
-        padded = "concat(fields, array_repeat('', column_count - size(fields))) AS fields"
-        return self.data_lines.where("is_row").selectExpr(*ROW, padded)
+        fields = f"{csv_text.padded('fields', 'column_count')} AS fields"
+        return self.data_lines.where("is_row").selectExpr(*ROW, fields)
 
     @cached_property
-    def fields(self) -> DataFrame:
-        """One row per cell with its `field` as written, or null if it is missing."""
-        long = self.rows.selectExpr(*ROW, "posexplode_outer(fields) AS (place, field)")
-        return long.selectExpr(*ROW, "place + 1 AS column_no", f"{csv_text.value('field')} AS field")
+    def rows(self) -> DataFrame:
+        """The parsed rows as a stored table, for jobs that read them more than once."""
+        return materialize(self.parsed_rows, "rows")
 
     @cached_property
     def columns(self) -> DataFrame:
         """A stored table of every column's name, family, size, gaps and, if numeric, mean and deviation."""
-        numbers = self.fields.selectExpr("*", f"{csv_text.typed('field', T.DoubleType())} AS x")
+        numbers = split_cells(self.rows).selectExpr("*", f"{csv_text.typed('field', T.DoubleType())} AS x")
         counted = numbers.groupBy(*COLUMN).agg(
             F.expr("count(*) AS row_count"),
             F.expr("count(*) - count(field) AS missing_count"),
@@ -85,21 +105,17 @@ class Datasets:
         columns = self.column_names.join(counted, COLUMN, "left")
         return materialize(columns.fillna({"row_count": 0, "missing_count": 0, "is_numeric": True}), "columns")
 
-    @cached_property
-    def cells(self) -> DataFrame:
-        """The `fields` with a `number_value` in numeric columns and a `text_value` in the others."""
-        typed = self.attach(self.fields, self.columns.select(*COLUMN, "is_numeric"), COLUMN)
-        return typed.selectExpr(
-            *ROW,
-            "column_no",
-            "field",
-            # Adding zero turns -0.0 into 0.0.
-            "IF(is_numeric, try_cast(field AS DOUBLE) + 0D, NULL) AS number_value",
-            "IF(is_numeric, NULL, field) AS text_value",
-        )
-
     @cached_property
     def value_counts(self) -> DataFrame:
         """A stored table of every column's distinct values with their `value_count`."""
-        counted = self.cells.where("field IS NOT NULL").groupBy(*COLUMN, "number_value", "text_value")
+        counted = self.cells(self.rows).where("field IS NOT NULL").groupBy(*COLUMN, "number_value", "text_value")
         return materialize(counted.agg(F.count("*").alias("value_count")), "value-counts")
+
+    def cells(self, rows: DataFrame, columns: DataFrame | None = None) -> DataFrame:
+        """The rows' cells in all or some `columns`: numbers of numeric columns as `number_value`, else `text_value`."""
+        families = listed(self.columns if columns is None else columns, "columns", "is_numeric")
+        cells = self.attach(rows, families).selectExpr(*ROW, "fields", "inline(columns)")
+        typed = cells.selectExpr(*ROW, "column_no", "is_numeric", f"{field_at('column_no')} AS field").withColumn(
+            "number_value", F.expr(f"IF(is_numeric, {number_in('field')}, NULL)")
+        )
+        return typed.withColumn("text_value", F.expr("IF(number_value IS NULL, field, NULL)")).drop("is_numeric")

@@ -1,4 +1,8 @@
-"""The stages that treat each upload's table as a whole: feature selection and class balancing."""
+"""The stages that treat each upload's table as a whole: feature selection and class balancing.
+
+They work on a `layout`, which lists each upload's finished columns with the `source_no` of the field that they
+come from and, for a one-hot column, the `code` that sets it.
+"""
 
 from __future__ import annotations
 
@@ -11,54 +15,65 @@ from prepspark.operators.selection import FEWEST_SELECTED, anova_scores, regress
 from prepspark.plans.rules import Rules
 from prepspark.sources.scratch import materialize
 from prepspark.uploads.advice import sampling_strategy
-from prepspark.uploads.datasets import COLUMN, ROW, UPLOAD, Datasets
-from prepspark.uploads.steps import VALUE_TEXT
+from prepspark.uploads.datasets import COLUMN, ROW, UPLOAD, Datasets, field_at, listed, number_in
+from prepspark.uploads.steps import CATEGORY, with_value
+
 
+def laid_out_field(column: str = "") -> str:
+    """SQL for a row's field in a column of the layout, or null if missing. `column` prefixes the layout's columns."""
+    source = field_at(f"{column}source_no")
+    return f"IF({column}code IS NULL, {source}, IF({source} <=> {column}code, '1', '0'))"
 
-def labels(datasets: Datasets, cells: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each row's target cell, with the upload's `is_regression` and `stages`."""
-    own = datasets.attach(cells, targets.select(*COLUMN, "is_regression", "stages"), COLUMN)
-    return own.withColumn("label", F.expr(VALUE_TEXT)).withColumnRenamed("column_no", "target_no")
 
+def weak_features(datasets: Datasets, rows: DataFrame, layout: DataFrame, targets: DataFrame, rules: Rules) -> DataFrame:
+    """The numeric columns that feature selection removes from the wide uploads that asked for it."""
+    wanted = targets.where("array_contains(stages, 'dimensionality') AND (has_numbers OR NOT is_regression)")
+    upload = Window.partitionBy(*UPLOAD)
+    sized = layout.join(wanted.select("upload_id", "target_no"), UPLOAD).withColumn("width", F.count("*").over(upload))
+    features = sized.where(f"is_numeric AND column_no <> target_no AND width >= {rules.reduce_from_columns}")
 
-def weak_features(cells: DataFrame, row_labels: DataFrame, rules: Rules) -> DataFrame:
-    """The numeric columns that feature selection removes from wide uploads that asked for it."""
-    wanted = row_labels.where("array_contains(stages, 'dimensionality') AND label IS NOT NULL")
-    paired = cells.join(wanted.selectExpr(*ROW, "target_no", "is_regression", "label", "number_value AS amount"), ROW)
-    kinds = paired.groupBy(*COLUMN).agg(F.expr("count(text_value) = 0 AND max(target_no) <> column_no AS is_feature"))
-    values = paired.where("number_value IS NOT NULL").withColumnRenamed("number_value", "x")
+    labelled = _labelled(datasets, rows, wanted.join(listed(features, "features", "source_no", "code"), UPLOAD))
+    cells = labelled.selectExpr("upload_id", "fields", "is_regression", "label", "x AS amount", "inline(features)")
+    values = cells.selectExpr(*COLUMN, "is_regression", "label", "amount", f"{number_in(laid_out_field())} AS x")
+    values = materialize(values, "feature-values").where("x IS NOT NULL AND label IS NOT NULL")
     scores = anova_scores(values.where("NOT is_regression").withColumnRenamed("label", "y"), COLUMN).unionByName(
         regression_scores(values.where("is_regression").withColumnRenamed("amount", "y"), COLUMN)
     )
-    upload = Window.partitionBy(*UPLOAD)
-    sized = kinds.withColumn("column_count", F.count("*").over(upload))
-    features = sized.where(f"is_feature AND column_count >= {rules.reduce_from_columns}").join(scores, COLUMN, "left")
-    ranked = features.withColumn("place", F.row_number().over(upload.orderBy(F.desc("f_score"), F.desc("column_no"))))
-    return ranked.where(f"place > greatest({FEWEST_SELECTED}, column_count DIV 2)").select(*COLUMN)
+    place = F.row_number().over(upload.orderBy(F.desc("f_score"), F.desc("column_no")))
+    ranked = features.join(scores, COLUMN, "left").withColumn("place", place)
+    return ranked.where(f"place > greatest({FEWEST_SELECTED}, width DIV 2)").select(*COLUMN)
 
 
-def class_balances(row_labels: DataFrame, rules: Rules) -> DataFrame:
-    """A stored table of the uploads that asked for balancing: their `minority` class and the `strategy` by rule."""
-    wanted = row_labels.where("array_contains(stages, 'sampling')")
-    classes = wanted.groupBy("upload_id", "is_regression", "label", "text_value", "number_value").count()
+def class_labels(datasets: Datasets, rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """A stored table of each row's class in the uploads that asked for balancing."""
+    labelled = _labelled(datasets, rows, targets.where("array_contains(stages, 'sampling') AND NOT is_regression"))
+    return materialize(labelled.select(*ROW, "is_regression", "label", "word", "x"), "labels")
+
+
+def class_balances(labels: DataFrame, rules: Rules) -> DataFrame:
+    """A stored table of those uploads with their `minority` class and the `strategy` that the rules choose."""
+    classes = labels.groupBy("upload_id", "is_regression", "label", "word", "x").count()
     size = "IF(label IS NULL, NULL, count)"
     balances = classes.groupBy("upload_id", "is_regression").agg(
         F.expr("sum(count) AS row_count"),
         F.expr(f"min({size}) AS smallest"),
         F.expr(f"max({size}) AS largest"),
         F.expr(f"{ratio_sql(f'max({size})', f'min({size})', 2)} AS imbalance_ratio"),
-        F.expr("min(IF(label IS NULL, NULL, struct(count, text_value, number_value, label))).label AS minority"),
+        F.expr("min(IF(label IS NULL, NULL, struct(count, word, x, label))).label AS minority"),
     )
     return materialize(balances.withColumn("strategy", F.expr(sampling_strategy(rules))), "balances")
 
 
-def extra_copies(datasets: Datasets, row_labels: DataFrame, balances: DataFrame, seed: int) -> DataFrame:
+def extra_copies(datasets: Datasets, labels: DataFrame, balances: DataFrame, seed: int) -> DataFrame:
     """How many more times rows of the smallest class appear, so that it matches the largest.
 
     Uploads are always balanced by copying: their rows may still hold text and gaps, which can't be interpolated.
     """
     uneven = balances.where("strategy IN ('oversample', 'smote')")
-    smallest = uneven.selectExpr("upload_id", "minority AS label")
-    minority = datasets.attach(row_labels, smallest, ["upload_id", "label"], "left_semi")
+    minority = datasets.attach(labels, uneven.select("upload_id", "minority")).where("label = minority")
     quotas = uneven.selectExpr("upload_id", "smallest AS _size", "largest - smallest AS _draws")
     return draw_with_replacement(minority, UPLOAD, "line_no", quotas, seed)
+
+
+def _labelled(datasets: Datasets, rows: DataFrame, targets: DataFrame) -> DataFrame:
+    return with_value(datasets.attach(rows, targets), field_at("target_no")).withColumn("label", F.expr(CATEGORY))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from prepspark.functions import csv_text
 from prepspark.session import concurrently
 from prepspark.sources.outputs import Output, job_folder
-from prepspark.uploads.datasets import COLUMN, ROW, UPLOAD, Datasets
+from prepspark.uploads.datasets import COLUMN, ROW, UPLOAD, Datasets, split_cells
 
 LOADED = "loaded"
 PREVIEW_ROWS = 8
@@ -49,7 +49,7 @@ def take_in(uploads: DataFrame, datasets: Datasets, job_dir: str | None) -> Data
     with Output(spark, job_folder(spark, job_dir)).publish() as version:
         status = version.write_table("status", intake_status(uploads, datasets))
         loaded = status.where(F.col("status") == LOADED).select(*UPLOAD)
-        rows = datasets.attach(datasets.rows, loaded, UPLOAD, "left_semi")
+        rows = datasets.attach(datasets.parsed_rows, loaded, "left_semi")
         parsed = rows.selectExpr(*ROW, f"transform(fields, f -> {csv_text.value('f')}) AS fields")
         concurrently(
             spark,
@@ -61,7 +61,7 @@ def take_in(uploads: DataFrame, datasets: Datasets, job_dir: str | None) -> Data
 
 def infer_types(datasets: Datasets) -> DataFrame:
     """Every column's `inferred_type` and `missing_count`, from all its rows."""
-    inferred = datasets.fields.groupBy(*COLUMN).agg(
+    inferred = split_cells(datasets.parsed_rows).groupBy(*COLUMN).agg(
         F.expr(f"{csv_text.inferred_type('field')} AS inferred_type"),
         F.expr("count(*) - count(field) AS missing_count"),
     )
@@ -72,6 +72,6 @@ def preview(datasets: Datasets, size: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of every dataset as text, with '' for missing fields."""
     # Spark applies a row_number limit before the shuffle too, so a large upload sends a few rows per task.
     row_no = F.row_number().over(Window.partitionBy(*UPLOAD).orderBy("line_no"))
-    first = datasets.rows.withColumn("row_no", row_no).where(f"row_no <= {size}").join(datasets.headers, UPLOAD)
+    first = datasets.parsed_rows.withColumn("row_no", row_no).where(f"row_no <= {size}")
     cells = f"transform(fields, f -> coalesce({csv_text.value('f')}, '')) AS cells"
-    return first.selectExpr("upload_id", "row_no", "line_no", "column_names", cells)
+    return first.join(datasets.headers, UPLOAD).selectExpr("upload_id", "row_no", "line_no", "column_names", cells)

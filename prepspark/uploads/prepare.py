@@ -22,11 +22,11 @@ from prepspark.sources.outputs import DATASET, Output, Version, job_folder
 from prepspark.sources.scratch import materialize
 from prepspark.uploads import finishing
 from prepspark.uploads.advice import detect_targets
-from prepspark.uploads.datasets import COLUMN, ROW, UPLOAD, Datasets
+from prepspark.uploads.datasets import COLUMN, ROW, UPLOAD, Datasets, listed
 from prepspark.uploads.intake import LOADED, intake_status
 from prepspark.uploads.profile import column_classes
 from prepspark.uploads.schedule import schedule_steps
-from prepspark.uploads.steps import VALUE_TEXT, Treated, apply_steps
+from prepspark.uploads.steps import Turn
 from prepspark.uploads.validation import OK, judge_steps, stage_orders
 
 REPORTS = "reports"
@@ -50,101 +50,96 @@ def prepare_uploads(
     """
     spark = uploads.sparkSession
     datasets = Datasets(lines)
-    columns = column_classes(datasets)
-    requests, judged, targets = concurrently(
+    columns, requests = concurrently(
         spark,
+        lambda: column_classes(datasets),
         lambda: materialize(intake_status(uploads, datasets).join(stage_orders(uploads), UPLOAD), "requests"),
-        lambda: materialize(judge_steps(steps, datasets), "judged-steps"),
-        lambda: materialize(detect_targets(uploads, datasets), "targets"),
     )
     loaded = requests.where(F.col("status") == LOADED).select("upload_id", "stages")
-    schedule, cells = concurrently(
+    schedule, detected = concurrently(
         spark,
-        lambda: materialize(schedule_steps(judged, requests, columns), "schedule"),
-        lambda: materialize(datasets.attach(datasets.cells, loaded, UPLOAD, "left_semi"), "cells"),
+        lambda: materialize(schedule_steps(judge_steps(steps, datasets), requests, columns), "schedule"),
+        lambda: materialize(detect_targets(uploads, datasets).join(loaded, UPLOAD), "targets"),
     )
 
-    cells, turns = _take_turns(datasets, cells, schedule)
+    rows, turns = _take_turns(datasets, schedule)
     layout = _layout(datasets.columns.join(loaded, UPLOAD, "left_semi"), schedule, turns)
-    cells = _laid_out(datasets, cells, layout)
-    row_labels = materialize(finishing.labels(datasets, cells, targets.join(loaded, UPLOAD)), "labels")
-    weak, balances = concurrently(
-        spark,
-        lambda: materialize(finishing.weak_features(cells, row_labels, rules), "weak-features"),
-        lambda: finishing.class_balances(row_labels, rules),
-    )
-    prepared = _csv_lines(
-        datasets.attach(cells, weak, COLUMN, "left_anti"),
-        layout.join(weak, COLUMN, "left_anti"),
-        finishing.extra_copies(datasets, row_labels, balances, seed),
+    targets = detected.join(layout.select(*COLUMN, "has_numbers"), COLUMN).selectExpr(
+        "upload_id", "column_no AS target_no", "has_numbers", "is_regression", "stages"
     )
 
+    def balance() -> tuple[DataFrame, DataFrame]:
+        labels = finishing.class_labels(datasets, rows, targets)
+        found = finishing.class_balances(labels, rules)
+        return found, materialize(finishing.extra_copies(datasets, labels, found, seed), "copies")
+
+    weak, (balances, copies) = concurrently(
+        spark, lambda: materialize(finishing.weak_features(datasets, rows, layout, targets, rules), "weak"), balance
+    )
+    prepared = _csv_lines(datasets, rows, layout.join(weak, COLUMN, "left_anti"), copies)
     with Output(spark, job_folder(spark, job_dir)).publish() as version:
         written, _ = concurrently(
             spark,
             lambda: version.write_table(DATASET, prepared),
             lambda: version.write_table(ACTIONS, _actions(schedule, turns)),
         )
-        version.write_table(REPORTS, _reports(requests, datasets, schedule, targets, weak, balances, written))
+        version.write_table(REPORTS, _reports(requests, datasets, schedule, detected, weak, balances, written))
         return version
 
 
-def _take_turns(datasets: Datasets, cells: DataFrame, schedule: DataFrame) -> tuple[DataFrame, list[Treated]]:
+def _take_turns(datasets: Datasets, schedule: DataFrame) -> tuple[DataFrame, list[Turn]]:
     stages_by_turn = schedule.where("turn IS NOT NULL").groupBy("turn").agg(F.collect_set("stage"))
-    turns = []
+    rows, turns = datasets.rows, []
     for turn, stages in sorted(stages_by_turn.collect()):
-        turns.append(apply_steps(datasets, cells, schedule.where(f"turn = {turn}"), stages))
-        cells = materialize(turns[-1].cells.drop("strategy"), "cells")
-    return cells, turns
-
-
-def _layout(columns: DataFrame, schedule: DataFrame, turns: list[Treated]) -> DataFrame:
-    """The columns of the prepared datasets: where each comes from and, for a one-hot column, its `code`."""
-    removing = schedule.where("turn IS NOT NULL AND strategy IN ('drop', 'drop_column', 'onehot')")
-    remaining = columns.join(removing, COLUMN, "left_anti")
-    parts = [remaining.selectExpr(*COLUMN, "bigint(NULL)", "bigint(column_no)", "column_name")]
-    sources = removing.where("strategy = 'onehot'").select(*COLUMN, "column_name")
+        turns.append(Turn(datasets, rows, schedule.where(f"turn = {turn}"), stages))
+        rows = materialize(turns[-1].rows(), "rows")
+    return rows, turns
+
+
+def _layout(columns: DataFrame, schedule: DataFrame, turns: list[Turn]) -> DataFrame:
+    """The columns of the prepared datasets: those that no step removed, and then the one-hot flags."""
+    used = schedule.where("turn IS NOT NULL").groupBy(*COLUMN).agg(F.collect_set("strategy").alias("used"))
+    treated = columns.join(used, COLUMN, "left").withColumn("used", F.expr("coalesce(used, array())"))
+    is_encoded = "arrays_overlap(used, array('label', 'frequency'))"
+    layout = treated.where("NOT arrays_overlap(used, array('drop', 'drop_column', 'onehot'))").selectExpr(
+        *COLUMN,
+        "column_name",
+        "column_no AS source_no",
+        "string(NULL) AS code",
+        f"is_numeric OR {is_encoded} AS has_numbers",
+        f"{is_encoded} OR is_numeric AND NOT (array_contains(used, 'constant') AND missing_count > 0) AS is_numeric",
+    )
+    sources = treated.where("array_contains(used, 'onehot')").select(*COLUMN, "column_name")
     for mappings in (turn.mappings for turn in turns if turn.mappings is not None):
         flags = mappings.where("code IS NOT NULL").join(sources, COLUMN)
-        numbered = f"column_no * {_FLAG_NUMBERS}L + code"
-        parts.append(flags.selectExpr(*COLUMN, "code", numbered, "concat(column_name, '_', category)"))
-    layout = reduce(DataFrame.union, parts).toDF("upload_id", "source_no", "code", "column_no", "column_name")
+        number, name = f"column_no * {_FLAG_NUMBERS}L + code", "concat(column_name, '_', category)"
+        layout = layout.union(flags.selectExpr("upload_id", number, name, "column_no", "string(code)", "true", "true"))
     return materialize(layout, "layout")
 
 
-def _laid_out(datasets: Datasets, cells: DataFrame, layout: DataFrame) -> DataFrame:
-    """The cells without dropped columns, and with each one-hot code turned into its flags."""
-    placed = datasets.attach(cells.withColumnRenamed("column_no", "source_no"), layout, ["upload_id", "source_no"])
-    return placed.selectExpr(
+def _csv_lines(datasets: Datasets, rows: DataFrame, layout: DataFrame, copies: DataFrame) -> DataFrame:
+    """The headers, rows and balancing copies as CSV records. Fields that no step changed stay as they were written."""
+    layouts = listed(layout, "layout", "column_name", "source_no", "code")
+    headers = layouts.selectExpr("upload_id", "0L AS line_no", "layout.column_name AS fields")
+    laid_out = f"transform(layout, c -> {finishing.laid_out_field('c.')}) AS fields"
+    joined = f"array_join(transform(fields, f -> {csv_text.escaped('f')}), ',')"
+    records = headers.unionByName(datasets.attach(rows, layouts).selectExpr(*ROW, laid_out)).selectExpr(
         *ROW,
-        "column_no",
-        "IF(code IS NULL, field, NULL) AS field",
-        "IF(code IS NULL, number_value, double(number_value <=> code)) AS number_value",
-        "text_value",
-    )
-
-
-def _csv_lines(cells: DataFrame, layout: DataFrame, copies: DataFrame) -> DataFrame:
-    """Cells back as CSV records, sorted by upload. Values that no step changed stay as they were written."""
-    texts = cells.selectExpr(*ROW, "column_no", f"coalesce(field, {VALUE_TEXT}) AS text").unionByName(
-        layout.selectExpr("upload_id", "0L AS line_no", "column_no", "column_name AS text")
-    )
-    in_order = f"sort_array(collect_list(struct(column_no, {csv_text.escaped('text')} AS field)))"
-    records = texts.groupBy(*ROW).agg(
-        F.expr(f"""coalesce(nullif(array_join({in_order}.field, ','), ''), '""') AS line_text"""),
-        F.expr("int(count(*)) AS column_count"),
-        F.expr("int(count(*) - count(text)) AS missing_cells"),
+        f"""coalesce(nullif({joined}, ''), '""') AS line_text""",
+        "size(fields) AS column_count",
+        "size(fields) - size(array_compact(fields)) AS missing_cells",
     )
-    counted = records.join(copies, ROW, "left").withColumn(TIMES, F.expr(f"coalesce({TIMES}, 0) + 1"))
-    lines = repeat_rows(counted, TIMES, ROW).withColumnRenamed(COPY_NO, "copy_no")
-    return lines.orderBy(*ROW, "copy_no")
+    records = materialize(records, "records")
+    repeats = repeat_rows(records.join(copies, ROW), TIMES, ROW).withColumn("copy_no", F.col(COPY_NO) + 1)
+    return records.withColumn("copy_no", F.lit(0)).unionByName(repeats.drop(COPY_NO)).orderBy(*ROW, "copy_no")
 
 
-def _actions(schedule: DataFrame, turns: list[Treated]) -> DataFrame:
+def _actions(schedule: DataFrame, turns: list[Turn]) -> DataFrame:
+    judged = schedule.drop("is_numeric", "has_numbers")
     if not turns:
-        return schedule
-    fitted = reduce(DataFrame.unionByName, (turn.fitted for turn in turns))
-    return schedule.join(fitted.drop(*COLUMN, "stage", "strategy"), "step_id", "left")
+        return judged
+    fitted = reduce(DataFrame.unionByName, (turn.steps for turn in turns))
+    return judged.join(fitted.drop(*COLUMN, "stage", "strategy", "has_numbers"), "step_id", "left")
 
 
 def _reports(

@@ -25,7 +25,7 @@ END"""
 _VERDICT_AFTER_EFFECTS = f"""CASE
     WHEN verdict <> '{OK}' THEN verdict
     WHEN array_contains(effects, 'removed') THEN 'column_removed'
-    WHEN {IS_NUMERIC_STRATEGY} AND NOT coalesce(try_element_at(effects, -1) = 'numeric', is_numeric) THEN 'wrong_type'
+    WHEN {IS_NUMERIC_STRATEGY} AND NOT is_numeric THEN 'wrong_type'
     ELSE '{OK}'
 END"""
 
@@ -35,7 +35,8 @@ def schedule_steps(judged: DataFrame, requests: DataFrame, columns: DataFrame) -
 
     `requests` has each upload's `status` and ordered `stages`; `columns` comes from `column_classes`. In turn n
     every upload runs the n-th of its stages that has any steps. Types are followed from stage to stage, so a
-    text column may be scaled once it is encoded, and a column filled with text may not.
+    text column may be scaled once it is encoded, and a numeric one that was filled with text may not,
+    though it still `has_numbers`.
     """
     is_sound = F.col("verdict").isin(OK, "wrong_type")
     placed = (
@@ -47,10 +48,14 @@ def schedule_steps(judged: DataFrame, requests: DataFrame, columns: DataFrame) -
         .withColumn("verdict", F.expr(_OWN_VERDICT))
     )
     earlier = Window.partitionBy(*COLUMN).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    effects = F.collect_list(F.expr(_EFFECT)).over(earlier)
-    followed = placed.withColumn("effects", effects).withColumn("verdict", F.expr(_VERDICT_AFTER_EFFECTS))
+    followed = (
+        placed.withColumn("effects", F.collect_list(F.expr(_EFFECT)).over(earlier))
+        .withColumn("has_numbers", F.expr("is_numeric OR array_contains(effects, 'numeric')"))
+        .withColumn("is_numeric", F.expr("coalesce(try_element_at(effects, -1) = 'numeric', is_numeric)"))
+        .withColumn("verdict", F.expr(_VERDICT_AFTER_EFFECTS))
+    )
 
     runs = F.col("verdict") == OK
     turn = F.when(runs, F.dense_rank().over(Window.partitionBy("upload_id", runs).orderBy("place")))
-    scheduled = followed.select(*judged.columns, turn.alias("turn"))
+    scheduled = followed.select(*judged.columns, "has_numbers", turn.alias("turn"))
     return scheduled.unionByName(judged.where(~is_sound), allowMissingColumns=True)

@@ -3,131 +3,144 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepspark.functions import formulas
+from prepspark.functions import csv_text, formulas
 from prepspark.functions.sql import text
-from prepspark.operators.grouped import group_mappings, group_statistics, scalers
+from prepspark.operators.grouped import FITTED_VALUES, group_mappings, group_statistics, scalers
 from prepspark.operators.imputation import CONSTANT_FILL
 from prepspark.operators.quantiles import group_quartiles
 from prepspark.operators.skew import KeySpread
 from prepspark.session import concurrently
 from prepspark.sources.scratch import materialize
-from prepspark.uploads.datasets import COLUMN, ROW, Datasets
+from prepspark.uploads.datasets import COLUMN, ROW, Datasets, field_at, listed, number_in
 
-# A cell's value as text, with whole numbers in plain digits.
-VALUE_TEXT = """coalesce(
-    text_value,
-    IF(number_value % 1 = 0 AND abs(number_value) < 1e15D, string(bigint(number_value)), string(number_value))
-)"""
-
-_IS_MISSING = "(number_value IS NULL AND text_value IS NULL)"
+_STEP = ["step_id", "strategy", "has_numbers"]
+_BOUNDS = ["lower_bound", "upper_bound"]
 _IS_ENCODED = "strategy IN ('label', 'onehot', 'frequency')"
-_NEW_NUMBERS = {
-    "mean": "coalesce(number_value, mean)",
-    "median": "coalesce(number_value, median)",
-    "mode": "coalesce(number_value, mode_number)",
-    "winsorize": formulas.clip("number_value", "lower_bound", "upper_bound"),
-    **scalers("number_value"),
-    "label": "code",
-    "onehot": "code",
-    "frequency": "share",
-}
-_NEW_TEXT = f"""CASE
-    WHEN {_IS_ENCODED} THEN NULL
-    WHEN strategy = 'mode' THEN coalesce(text_value, mode_text)
-    WHEN strategy = 'constant' AND {_IS_MISSING} THEN {text(CONSTANT_FILL)}
-    ELSE text_value
-END"""
-
-
-@dataclass(frozen=True)
-class Treated:
-    """The remaining `cells` with the `strategy` that treated them, and the steps with their `fitted` values.
-
-    Columns that are to be dropped are still there, and a one-hot column holds codes for now; `mappings` has
-    the category of each code.
-    """
 
-    cells: DataFrame
-    fitted: DataFrame
-    mappings: DataFrame | None
+
+def number_text(x: str) -> str:
+    """SQL for a number as a field that reads back exactly, with whole numbers in plain digits."""
+    return f"IF({x} % 1 = 0 AND abs({x}) < 1e15D, string(bigint({x})), string({x}))"
+
+
+# A value of `with_value` as text, which is equal for equal values.
+CATEGORY = f"coalesce(word, {number_text('x')})"
 
 
-def apply_steps(datasets: Datasets, cells: DataFrame, steps: DataFrame, stages: Collection[str]) -> Treated:
-    """Apply accepted steps, of one stage per upload and at most one per column. `stages` lists those that occur.
+def with_value(cells: DataFrame, field: str) -> DataFrame:
+    """Add the field's value: the number `x` if it is one and its column `has_numbers`, or else the text `word`."""
+    numbered = cells.withColumn("word", F.expr(field)).selectExpr("*", f"IF(has_numbers, {number_in('word')}, NULL) AS x")
+    return numbered.withColumn("word", F.expr("IF(x IS NULL, word, NULL)"))
+
+
+class Turn:
+    """Accepted steps, of one stage per upload and at most one per column, fitted on the uploads' current rows.
 
     Whether a step drops a row depends on the stage's input alone. So each row is tagged with the first step
     that drops it, and every statistic is taken over the rows that reach its step. The number of jobs then
     doesn't depend on how many steps the longest plan has.
+
+    Attributes:
+        steps: the steps with their fitted values.
+        mappings: the categories of the encoded columns, if `stages` includes encoding.
     """
-    steps = _with_bounds(datasets, cells, steps.select(*COLUMN, "step_id", "stage", "strategy"), "outlier" in stages)
-    if {"imputation", "outlier"} & set(stages):
-        cells = cells.join(_dropped_rows(datasets, cells, steps), ROW, "left")
-    else:
-        cells = cells.selectExpr("*", "bigint(NULL) AS dropped_at")
-    seen = datasets.attach(cells, steps, COLUMN).where("dropped_at IS NULL OR dropped_at > step_id")
-    fitted, mappings = concurrently(
-        cells.sparkSession,
-        lambda: _fit(datasets, seen, steps),
-        lambda: _fit_mappings(datasets, seen) if "encoding" in stages else None,
-    )
-    planned = _with_mappings(datasets.attach(cells.where("dropped_at IS NULL"), fitted, COLUMN, "left"), mappings)
-    cases = " ".join(f"WHEN '{strategy}' THEN {sql}" for strategy, sql in _NEW_NUMBERS.items())
-    changed = planned.selectExpr("*", f"CASE strategy {cases} ELSE number_value END AS number", f"{_NEW_TEXT} AS text")
-    treated = changed.selectExpr(
-        *ROW,
-        "column_no",
-        "IF(number <=> number_value AND text <=> text_value, field, NULL) AS field",
-        "number AS number_value",
-        "text AS text_value",
-        "strategy",
-    )
-    return Treated(treated, fitted, mappings)
-
-
-def _with_bounds(datasets: Datasets, cells: DataFrame, steps: DataFrame, needed: bool) -> DataFrame:
-    if not needed:
-        return steps.selectExpr("*", "double(NULL) AS lower_bound", "double(NULL) AS upper_bound")
-    bounded = steps.where("stage = 'outlier' AND strategy IN ('winsorize', 'drop_rows')").select(*COLUMN)
-    values = datasets.attach(cells, bounded, COLUMN, "left_semi").withColumnRenamed("number_value", "x")
-    lower, upper = formulas.bounds("q1", "q3")
-    quartiles = group_quartiles(values, COLUMN, datasets.spread)
-    bounds = quartiles.selectExpr(*COLUMN, f"{lower} AS lower_bound", f"{upper} AS upper_bound")
-    return materialize(steps.join(bounds, COLUMN, "left"), "bounds")
-
-
-def _dropped_rows(datasets: Datasets, cells: DataFrame, steps: DataFrame) -> DataFrame:
-    """The rows that some step drops, with the first such step as `dropped_at`."""
-    tested = datasets.attach(cells, steps.where("strategy = 'drop_rows'"), COLUMN)
-    failing = tested.where(f"{_IS_MISSING} OR {formulas.outside('number_value', 'lower_bound', 'upper_bound')}")
-    return materialize(failing.groupBy(*ROW).agg(F.min("step_id").alias("dropped_at")), "dropped-rows")
-
-
-def _fit(datasets: Datasets, seen: DataFrame, steps: DataFrame) -> DataFrame:
-    numbers = seen.where(F.col("strategy").isin("mean", "median", *scalers("x"))).withColumnRenamed("number_value", "x")
-    statistics = group_statistics(numbers, COLUMN, datasets.spread, "strategy IN ('median', 'robust_scaler')")
-    counts = seen.where(f"strategy = 'mode' AND NOT {_IS_MISSING}").groupBy(*COLUMN, "number_value", "text_value")
-    modes = counts.count().groupBy(*COLUMN).agg(F.expr("min(struct(-count, number_value, text_value)) AS mode"))
-    modes = modes.selectExpr(*COLUMN, "mode.number_value AS mode_number", "mode.text_value AS mode_text")
-    return materialize(steps.join(statistics, COLUMN, "left").join(modes, COLUMN, "left"), "fitted-steps")
-
-
-def _fit_mappings(datasets: Datasets, seen: DataFrame) -> DataFrame:
-    values = seen.where(_IS_ENCODED).withColumn("category", F.expr(VALUE_TEXT))
-    return group_mappings(values, COLUMN, ["text_value", "number_value", "category"], datasets.spread)
-
-
-def _with_mappings(planned: DataFrame, mappings: DataFrame | None) -> DataFrame:
-    """Add `code` and `share`. Only the cells of encoded columns take part in the join."""
-    plain = planned.selectExpr("*", "bigint(NULL) AS code", "double(NULL) AS share")
-    if mappings is None:
-        return plain
-    on = [*COLUMN, "category"]
-    encoded = planned.where(_IS_ENCODED).withColumn("category", F.expr(VALUE_TEXT))
-    hot_categories = KeySpread.from_counts(mappings, on, "value_count")
-    joined = hot_categories.join(encoded, mappings.select(*on, "code", "share"), on, "left", salt="line_no")
-    return plain.where(f"({_IS_ENCODED}) IS NOT TRUE").unionByName(joined.drop("category"))
+
+    def __init__(self, datasets: Datasets, rows: DataFrame, steps: DataFrame, stages: Collection[str]):
+        self.datasets = datasets
+        self._rows = rows
+        steps = self._with_bounds(steps.select(*COLUMN, "stage", *_STEP), "outlier" in stages)
+        seen = self._step_cells(self._tagged(steps)).where("dropped_at IS NULL OR dropped_at > step_id")
+        unfitted = F.col("strategy").isin("constant", "drop", "drop_column", "drop_rows", "keep", "winsorize")
+        self._seen = materialize(seen.where(~unfitted).select(*ROW, "column_no", "strategy", "x", "word"), "seen")
+        self.steps, self.mappings = concurrently(
+            rows.sparkSession,
+            lambda: self._fit(steps),
+            lambda: self._fit_mappings() if "encoding" in stages else None,
+        )
+
+    def rows(self) -> DataFrame:
+        """The remaining rows. Dropped columns are still in place, and a one-hot column holds codes for now."""
+        kept = self._tagged(self.steps, "fill", *FITTED_VALUES, how="left").where("dropped_at IS NULL")
+        field = csv_text.value("f")
+        changed = f"""CASE
+            WHEN s.strategy IS NULL THEN f
+            WHEN {field} IS NULL THEN coalesce(s.fill, f)
+            ELSE coalesce(string({_new_number(number_in("f"), "s.")}), f)
+        END"""
+        rows = kept.selectExpr(*ROW, f"coalesce(zip_with(fields, by_column, (f, s) -> {changed}), fields) AS fields")
+        if self.mappings is None:
+            return rows
+        entries = F.collect_list(F.expr(f"struct(column_no - 1, {number_text('x')})"))
+        codes = self.codes().groupBy(*ROW).agg(F.map_from_entries(entries).alias("codes"))
+        encoded = "IF(codes IS NULL, fields, transform(fields, (f, place) -> coalesce(codes[place], f))) AS fields"
+        return rows.join(codes, ROW, "left").selectExpr(*ROW, encoded)
+
+    def numbers(self) -> DataFrame:
+        """The new number `x` of every remaining cell that an outlier or scaling step treats."""
+        cells = self._step_cells(self._tagged(self.steps, *FITTED_VALUES).where("dropped_at IS NULL"))
+        return cells.selectExpr(*ROW, "column_no", "strategy", f"coalesce({_new_number('x')}, x) AS x")
+
+    def codes(self) -> DataFrame:
+        """The code or share `x` of every cell that an encoding step treats."""
+        on = [*COLUMN, "category"]
+        hot = KeySpread.from_counts(self.mappings, on, "value_count")
+        coded = hot.join(self._categories(), self.mappings.select(*on, "code", "share"), on, "left", salt="line_no")
+        return coded.selectExpr(*ROW, "column_no", "strategy", "IF(strategy = 'frequency', share, code) AS x")
+
+    def _tagged(self, steps: DataFrame, *carried: str, how: str = "inner") -> DataFrame:
+        """The rows with their upload's `steps`, also `by_column`, and the first step that drops them."""
+        by_number = "map_from_arrays(steps.column_no, steps)"
+        plans = listed(steps, "steps", *_STEP, *_BOUNDS, *carried).selectExpr(
+            "*",
+            "filter(steps, s -> s.strategy = 'drop_rows') AS drops",
+            f"transform(sequence(1, array_max(steps.column_no)), column_no -> {by_number}[column_no]) AS by_column",
+        )
+        field = field_at("s.column_no")
+        outside = f"s.lower_bound IS NOT NULL AND {number_in(field)} NOT BETWEEN s.lower_bound AND s.upper_bound"
+        dropped_at = f"array_min(transform(drops, s -> IF({field} IS NULL OR {outside}, s.step_id, NULL)))"
+        return self.datasets.attach(self._rows, plans, how).withColumn("dropped_at", F.expr(dropped_at))
+
+    @staticmethod
+    def _step_cells(rows: DataFrame) -> DataFrame:
+        return with_value(rows.selectExpr("*", "inline(steps)"), field_at("column_no"))
+
+    def _with_bounds(self, steps: DataFrame, needed: bool) -> DataFrame:
+        if not needed:
+            return steps.selectExpr("*", *(f"double(NULL) AS {name}" for name in _BOUNDS))
+        bounded = listed(steps.where("stage = 'outlier' AND strategy IN ('winsorize', 'drop_rows')"), "steps", *_STEP)
+        values = self._step_cells(self.datasets.attach(self._rows, bounded)).select(*COLUMN, "x")
+        quartiles = group_quartiles(materialize(values, "bounded-values"), COLUMN, self.datasets.spread)
+        bounds = quartiles.selectExpr(*COLUMN, *formulas.bounds("q1", "q3")).toDF(*COLUMN, *_BOUNDS)
+        return materialize(steps.join(bounds, COLUMN, "left"), "bounds")
+
+    def _fit(self, steps: DataFrame) -> DataFrame:
+        numbers = self._seen.where(F.col("strategy").isin("mean", "median", *scalers("x")))
+        statistics = group_statistics(numbers, COLUMN, self.datasets.spread, "strategy IN ('median', 'robust_scaler')")
+        counts = self._seen.where("strategy = 'mode'").groupBy(*COLUMN, "x", "word").count()
+        modes = counts.where("x IS NOT NULL OR word IS NOT NULL").groupBy(*COLUMN)
+        fitted = steps.join(statistics, COLUMN, "left").join(
+            modes.agg(F.expr("min(struct(-count, x, word)) AS mode")), COLUMN, "left"
+        )
+        fill = f"""CASE strategy
+            WHEN 'mean' THEN {number_text("mean")}
+            WHEN 'median' THEN {number_text("median")}
+            WHEN 'mode' THEN coalesce(mode.word, {number_text("mode.x")})
+            WHEN 'constant' THEN {text(CONSTANT_FILL)}
+        END"""
+        return materialize(fitted.withColumn("fill", F.expr(fill)).drop("mode"), "fitted-steps")
+
+    def _categories(self) -> DataFrame:
+        return self._seen.where(_IS_ENCODED).withColumn("category", F.expr(CATEGORY))
+
+    def _fit_mappings(self) -> DataFrame:
+        return group_mappings(self._categories(), COLUMN, ["word", "x", "category"], self.datasets.spread)
+
+
+def _new_number(x: str, step: str = "") -> str:
+    """SQL for what a step that changes numbers makes of `x`; null for other steps. `step` prefixes its columns."""
+    changes = {"winsorize": formulas.clip(x, f"{step}lower_bound", f"{step}upper_bound"), **scalers(x, step)}
+    return f"CASE {step}strategy {' '.join(f'WHEN {text(name)} THEN {sql}' for name, sql in changes.items())} END"

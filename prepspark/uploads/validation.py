@@ -61,4 +61,5 @@ def judge_steps(steps: DataFrame, datasets: Datasets) -> DataFrame:
 def accepted_steps(steps: DataFrame, datasets: Datasets, stage: str) -> DataFrame:
     """A stored table of the steps of one stage that can run, at most one per column."""
     judged = judge_steps(steps.where(F.col("stage") == stage), datasets)
-    return materialize(judged.where(F.col("verdict") == OK).drop("verdict"), "accepted-steps")
+    accepted = judged.where(F.col("verdict") == OK).withColumn("has_numbers", F.col("is_numeric"))
+    return materialize(accepted, "accepted-steps")

@@ -115,7 +115,7 @@ def run_files(spark, job_dir: str, files: list[list[str]], request: str, steps:
 
 @pytest.mark.parametrize(
     ("request_text", "sizes", "refused"),
-    [("['encoding', 'transformation']", ["1", "0", "0.5"], 0), ("['transformation', 'encoding']", ["2", "0", "1"], 1)],
+    [("['encoding', 'transformation']", ["1.0", "0.0", "0.5"], 0), ("['transformation', 'encoding']", ["2", "0", "1"], 1)],
 )
 def test_stage_order_matters_and_a_broken_file_stops_nothing(spark, job_dir, request_text, sizes, refused):
     good = ["port,zip,size", '"a,b",007,s', "NA,010,l", "A,011,m"]
