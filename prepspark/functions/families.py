@@ -74,8 +74,11 @@ def all_present(columns: Iterable[str]) -> str:
 def vector_defect(name: str, length: int) -> str:
     """Why an array column isn't a complete vector of `length` numbers, or null if it is one."""
     values = quoted(name)
+    # array_contains gives null for an array that has a null and no match.
+    has_gap = f"array_contains({values}, float('NaN')) IS NOT FALSE"
+    within_range = f"{is_finite(f'array_min({values})')} AND {is_finite(f'array_max({values})')}"
     return f"""CASE
         WHEN {values} IS NULL THEN 'no_vector'
         WHEN size({values}) <> {length} THEN 'wrong_length'
-        WHEN exists({values}, x -> x IS NULL OR NOT {is_finite("x")}) THEN 'missing_element'
+        WHEN {has_gap} OR NOT ({within_range}) THEN 'missing_element'
     END"""

@@ -85,7 +85,7 @@ def nearest_rows(queries: pa.Table, block: pa.Table, count: int) -> tuple[np.nda
         own_lengths = (1 - _ROUNDING) * _squared_lengths(points[rows] - centre)
         reach = radii[rows].copy()
         if len(ids) > count and np.isinf(reach).any():
-            closest = np.argpartition(at_least, count, axis=1)[:, : count + 1]
+            closest = _some_of_the_lowest(at_least, count + 1)
             reach = np.minimum(reach, _distances(points[rows, None], candidates[closest]).max(axis=1))
         query, other = np.nonzero(at_least <= (reach**2 * (1 + _ROUNDING) - own_lengths)[:, None])
         query += rows.start
@@ -96,6 +96,15 @@ def nearest_rows(queries: pa.Table, block: pa.Table, count: int) -> tuple[np.nda
     return query, neighbour_ids, distances
 
 
+def _some_of_the_lowest(matrix: np.ndarray, count: int) -> np.ndarray:
+    """The places of `count` low entries in each row: the best of its strips' minima, which beats a partial sort."""
+    strips = min(matrix.shape[1], 8 * count)
+    width = matrix.shape[1] // strips
+    winners = matrix[:, : strips * width].reshape(len(matrix), strips, width).argmin(axis=2) + width * np.arange(strips)
+    best = np.argsort(np.take_along_axis(matrix, winners, axis=1), axis=1)[:, :count]
+    return np.take_along_axis(winners, best, axis=1)
+
+
 def _leading(query: np.ndarray, ids: np.ndarray, distances: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     order = np.lexsort((ids, distances, query))
     order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]

@@ -72,11 +72,12 @@ def origin_near(df: DataFrame, values: str, width: int) -> np.ndarray:
 
 
 def covariance(df: DataFrame, values: str, width: int) -> Covariance:
-    """The means and the covariance matrix of complete vectors, in one scan."""
+    """The means and the covariance matrix of equally long vectors, in one scan. Those with a gap are left out."""
     origin = origin_near(df, values, width)
 
     def products(rows: np.ndarray) -> np.ndarray:
-        padded = np.column_stack([rows - origin, np.ones(len(rows))])
+        complete = rows[np.isfinite(rows).all(axis=1)]
+        padded = np.column_stack([complete - origin, np.ones(len(complete))])
         return padded.T @ padded
 
     totals = sum_over_rows(df, values, (width + 1, width + 1), products)

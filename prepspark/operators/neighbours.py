@@ -36,10 +36,15 @@ NEIGHBOURS = 5
 # These two bound the sample that places the pivots, and every table that is broadcast here.
 _MAX_PIVOT_VALUES = 2**20
 _SAMPLES_PER_PIVOT = 16
+# The sizes of a shard of candidates and of a chunk of queries, in cells.
+_SHARD_CELLS = 2
+_CHUNK_CELLS = 4
 
 _CELL = ["label", "cell"]
-_TASK = [*_CELL, "shard", "chunk"]
-_FOUND = "found ARRAY<STRUCT<distance: DOUBLE, neighbour_id: BIGINT>>"
+_SHARD = [*_CELL, "shard"]
+_TASK = [*_SHARD, "chunk"]
+_FOUND = "id BIGINT, label INT, found ARRAY<STRUCT<distance: DOUBLE, neighbour_id: BIGINT>>"
+_FOUND_AT_HOME = f"{_FOUND}, vector ARRAY<DOUBLE>, cell INT, shard INT, radius DOUBLE, reach ARRAY<INT>"
 
 
 def nearest_neighbours(points: DataFrame, sizes: Mapping[int, int], width: int, count: int = NEIGHBOURS) -> DataFrame:
@@ -52,7 +57,7 @@ def nearest_neighbours(points: DataFrame, sizes: Mapping[int, int], width: int,
     cell_rows = NEIGHBOUR_CELL_ROWS.of(spark)
     # Stored first: a filter on a vector of derived columns makes Catalyst infer exponentially many constraints.
     placed = materialize(points.withColumn("cell", F.lit(0)), "points")
-    pivots = spark.sparkContext.broadcast(_choose_pivots(placed, sizes, width, cell_rows))
+    pivots = spark.sparkContext.broadcast(_choose_pivots(placed, sizes, width, cell_rows, count + 1))
     if pivots.value:
         placed = materialize(placed.withColumn("cell", _home_cell(pivots)), "placed-points")
 
@@ -60,40 +65,43 @@ def nearest_neighbours(points: DataFrame, sizes: Mapping[int, int], width: int,
     copy_no = F.row_number().over(Window.partitionBy("label", "vector").orderBy("id"))
     candidates = placed.withColumn("copy_no", copy_no).where(f"copy_no <= {count + 1}").drop("copy_no")
     candidates = materialize(candidates, "candidates")
-    shards = _parts_per_cell(candidates, 2 * cell_rows, "shards")
-    own_shard = F.pmod(F.hash("id"), "shards")
-    candidates = candidates.join(F.broadcast(shards), _CELL).withColumn("shard", own_shard).drop("shards")
-
-    at_home = placed.join(F.broadcast(shards), _CELL, "left").fillna(1, "shards")
-    at_home = at_home.withColumns({"shard": own_shard, "radius": F.lit(math.inf)}).drop("shards")
-    schema = f"id BIGINT, label INT, {_FOUND}, vector ARRAY<DOUBLE>, cell INT, shard INT, radius DOUBLE, reach ARRAY<INT>"
-    first = _search(at_home, candidates, cell_rows, _home_search(pivots, count), schema)
-    if not pivots.value and max(sizes.values(), default=0) <= 2 * cell_rows:
+    shards = F.broadcast(_parts(candidates.groupBy(*_CELL).count(), _SHARD_CELLS * cell_rows, "shards"))
+    own_shard = F.pmod(F.hash("vector"), F.coalesce("shards", F.lit(1)))
+    candidates = candidates.join(shards, _CELL).withColumn("shard", own_shard).drop("shards")
+
+    at_home = placed.join(shards, _CELL, "left").withColumns({"shard": own_shard, "radius": F.lit(math.inf)})
+    first = _search(at_home.drop("shards"), candidates, cell_rows, _home_search(pivots, count), _FOUND_AT_HOME)
+    if not pivots.value and max(sizes.values(), default=0) <= _SHARD_CELLS * cell_rows:
         return _ranked(first, count)
 
     first = materialize(first, "home-neighbours")
-    reached = first.selectExpr("id", "label", "vector", "radius", "struct(cell, shard) AS home", "explode(reach) AS cell")
-    visits = reached.join(F.broadcast(shards), _CELL).selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-    visits = visits.where("struct(cell, shard) <> home").drop("home", "shards")
-    second = _search(visits, candidates, cell_rows, _visit_search(count), f"id BIGINT, label INT, {_FOUND}")
+    reached = first.select("id", "label", "vector", "radius", F.struct("cell", "shard").alias("home"), "reach")
+    # Equal vectors share a shard, so a row whose neighbours all equal it needs no other shard of a cell.
+    wanted_shards = F.when(F.col("radius") == 0, F.array(own_shard)).otherwise(F.expr("sequence(0, shards - 1)"))
+    visits = reached.withColumn("cell", F.explode("reach")).join(shards, _CELL)
+    visits = visits.withColumn("shard", F.explode(wanted_shards)).where("struct(cell, shard) <> home")
+    second = _search(visits.drop("home", "reach", "shards"), candidates, cell_rows, _visit_search(count), _FOUND)
     return _ranked(first.select(second.columns).unionByName(second), count)
 
 
-def _choose_pivots(points: DataFrame, sizes: Mapping[int, int], width: int, cell_rows: int) -> dict[int, np.ndarray]:
+def _choose_pivots(
+    points: DataFrame, sizes: Mapping[int, int], width: int, cell_rows: int, kept_copies: int
+) -> dict[int, np.ndarray]:
     """Pivots for the classes that need more than one cell."""
     rows_per_pivot = max(cell_rows, math.ceil(sum(sizes.values()) * width / _MAX_PIVOT_VALUES))
     large = [label for label, size in sizes.items() if size > rows_per_pivot]
     if not large:
         return {}
     # Drawing by vector samples the distinct vectors evenly, however often some of them repeat.
+    share = min(1.0, _SAMPLES_PER_PIVOT / rows_per_pivot)
     drawn = points.where(F.col("label").isin(large)).withColumn("draw", random_fraction(0, "pivots", "vector"))
-    sampled = drawn.where(F.col("draw") < _SAMPLES_PER_PIVOT / rows_per_pivot).select("label", "draw", "vector")
-    sample = sampled.dropDuplicates(["label", "draw"]).toArrow().sort_by("draw")
-    labels = sample["label"].to_numpy()
+    sample = drawn.where(F.col("draw") < share).groupBy("label", "draw", "vector").count().toArrow().sort_by("draw")
+    labels, copies = sample["label"].to_numpy(), sample["count"].to_numpy().clip(max=kept_copies)
     pivots = {}
-    for label in np.unique(labels):
+    for label in np.unique(labels).tolist():
+        candidate_count = min(sizes[label], copies[labels == label].sum() / share)
         vectors = to_matrix(sample["vector"].filter(labels == label))
-        pivots[int(label)] = place_pivots(vectors, math.ceil(len(vectors) / min(_SAMPLES_PER_PIVOT, rows_per_pivot)))
+        pivots[label] = place_pivots(vectors, math.ceil(candidate_count / rows_per_pivot))
     return pivots
 
 
@@ -109,17 +117,18 @@ def _home_cell(pivots: Broadcast) -> Column:
     return home_cell("label", "vector")
 
 
-def _parts_per_cell(rows: DataFrame, part_rows: int, name: str) -> DataFrame:
-    counts = rows.groupBy(*_CELL).count().collect()
-    parts = [(label, cell, math.ceil(size / part_rows)) for label, cell, size in counts]
-    return small_table(rows.sparkSession, parts, f"label INT, cell INT, {name} INT")
+def _parts(sizes: DataFrame, part_rows: int, name: str) -> DataFrame:
+    """From a number of rows per cell, into how many parts they have to be split."""
+    parts = [(label, cell, math.ceil(size / part_rows)) for label, cell, size in sizes.collect()]
+    return small_table(sizes.sparkSession, parts, f"label INT, cell INT, {name} INT")
 
 
 def _search(
-    queries: DataFrame, candidates: DataFrame, chunk_rows: int, search: Callable[..., pa.Table], schema: str
+    queries: DataFrame, candidates: DataFrame, cell_rows: int, search: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
     """Bring each chunk of a shard's queries together with that shard's candidates."""
-    chunks = F.broadcast(_parts_per_cell(queries, chunk_rows, "chunks"))
+    busiest = queries.groupBy(*_SHARD).count().groupBy(*_CELL).agg(F.max("count"))
+    chunks = F.broadcast(_parts(busiest, _CHUNK_CELLS * cell_rows, "chunks"))
     left = queries.join(chunks, _CELL).withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
     right = candidates.join(chunks, _CELL).selectExpr("*", "explode(sequence(0, chunks - 1)) AS chunk")
     tasks = parallelism(queries.sparkSession)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepspark.errors import ConvergenceError
-from prepspark.functions.families import all_present
 from prepspark.functions.names import unique_names
 from prepspark.functions.sql import array, double, quoted, vector
 from prepspark.operators.kernels import to_lists, to_matrix
@@ -170,7 +169,7 @@ def fit_projection(
     df: DataFrame, features: Sequence[str], target: str | None = None, keep: float = DEFAULT_VARIANCE_SHARE
 ) -> tuple[FittedStage, Components]:
     """Fit components on the rows that have all the feature columns."""
-    found = principal_components(df.where(all_present(features)), vector(features), len(features), keep)
+    found = principal_components(df, vector(features), len(features), keep)
     return FittedStage("dimensionality", (Project.onto(found, df, list(features), target),)), found
 
 

@@ -3,7 +3,8 @@
 Spark's `percentile` gathers all distinct values of a column in one buffer. Here a first pass counts
 values in logarithmic buckets, and each further pass splits only the buckets that hold a wanted rank. A
 pass is a plain hash aggregation that shuffles bucket counts. Millions of rows take two passes, and each
-further pass covers some ten thousand times as many.
+further pass covers some ten thousand times as many. An estimate stops as soon as the buckets are small
+enough, usually after two passes at any size.
 """
 
 from __future__ import annotations
@@ -28,11 +29,12 @@ from prepspark.operators.skew import KeySpread
 from prepspark.settings import QUANTILE_BUCKETS
 
 SHARES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-# The estimated quartiles are off by at most 1/ACCURACY of the rows.
-ESTIMATE_ACCURACY = 4000
+# An estimated quartile's rank is off by less than this share of the values.
+ESTIMATE_RANK_ERROR = 0.001
 
 # ln of the smallest positive double is above -750, so adding this keeps the buckets of both signs apart.
 _LOG_OFFSET = 750
+# Buckets per unit of ln(x) in the first pass. Very wide tables get fewer, to stay within the budget.
 _FINEST_RESOLUTION = 256
 _USUAL_LOG_RANGE = 32
 _FEWEST_PARTS = 16
@@ -68,10 +70,14 @@ class _Bucket:
     low: float
     high: float
 
-    def value_at(self, rank: int) -> float | None:
-        if rank == self.start or self.low == self.high:
-            return self.low
-        return self.high if rank == self.start + self.size - 1 else None
+    def settles(self, rank: int, allowed_error: float) -> bool:
+        """Whether `value_at` is exact, or off by fewer ranks than allowed."""
+        return self.low == self.high or rank in (self.start, self.start + self.size - 1) or self.size <= allowed_error
+
+    def value_at(self, rank: int) -> float:
+        if rank == self.start + self.size - 1:
+            return self.high
+        return min(self.high, self.low + (self.high - self.low) * ((rank - self.start) / (self.size - 1)))
 
 
 class _Histogram(NamedTuple):
@@ -86,9 +92,10 @@ class _Histogram(NamedTuple):
         return _Bucket(feature, int(ends[place]) - size, size, float(self.lows[place]), float(self.highs[place]))
 
 
-def exact_quartiles(values: DataFrame, width: int) -> dict[int, Quartiles]:
+def feature_quartiles(values: DataFrame, width: int, exact: bool = True) -> dict[int, Quartiles]:
     """The quartiles of each of `width` melted features. Features without values are left out."""
     budget = QUANTILE_BUCKETS.of(values.sparkSession)
+    rank_error = 0 if exact else ESTIMATE_RANK_ERROR
     resolution = max(1, min(_FINEST_RESOLUTION, budget // (_USUAL_LOG_RANGE * width)))
     log_bucket = f"bigint(signum(x) * (ln(abs(x)) + {_LOG_OFFSET}) * {resolution})"
     sizes: dict[int, int] = {}
@@ -99,7 +106,10 @@ def exact_quartiles(values: DataFrame, width: int) -> dict[int, Quartiles]:
             for rank in _ranks(sizes[feature], share):
                 holders[feature, rank] = histogram.bucket_of(feature, rank)
 
-    while unsettled := {wanted: bucket for wanted, bucket in holders.items() if bucket.value_at(wanted[1]) is None}:
+    def is_settled(feature: int, rank: int) -> bool:
+        return holders[feature, rank].settles(rank, rank_error * sizes[feature])
+
+    while unsettled := {wanted: bucket for wanted, bucket in holders.items() if not is_settled(*wanted)}:
         parts = _split(values, set(unsettled.values()), width, budget)
         for (feature, rank), bucket in unsettled.items():
             holders[feature, rank] = parts[bucket].bucket_of(feature, rank, bucket.start)
@@ -112,12 +122,6 @@ def exact_quartiles(values: DataFrame, width: int) -> dict[int, Quartiles]:
     return {feature: Quartiles(*(quantile(feature, share) for share in SHARES.values())) for feature in sizes}
 
 
-def estimated_quartiles(values: DataFrame) -> dict[int, Quartiles]:
-    """Quartiles of melted features from one pass with a mergeable sketch."""
-    sketched = values.groupBy("feature").agg(F.percentile_approx("x", list(SHARES.values()), ESTIMATE_ACCURACY))
-    return {feature: Quartiles(*found) for feature, found in sketched.collect()}
-
-
 def group_quartiles(values: DataFrame, groups: Sequence[str], spread: KeySpread, weight: str = "1") -> DataFrame:
     """Exact `q1`, `median` and `q3` of the non-null values `x` for any number of groups.
 

@@ -15,7 +15,7 @@ from prepspark.functions import formulas
 from prepspark.functions.rounding import percent
 from prepspark.functions.sql import quoted
 from prepspark.operators.long_form import ValueCounts, melt, per_feature
-from prepspark.operators.quantiles import Quartiles, estimated_quartiles, exact_quartiles
+from prepspark.operators.quantiles import Quartiles, feature_quartiles
 
 TOP_PLACES = 5
 
@@ -92,7 +92,7 @@ class TableStats:
 
     Each call measures all the columns that it is asked for together, and remembers the results. So the
     profile, the rules and the fit of a stage share their scans. With `exact=False`, quartiles are
-    estimated in one pass.
+    estimated, which takes fewer passes.
     """
 
     def __init__(self, df: DataFrame, exact: bool = True):
@@ -149,8 +149,7 @@ class TableStats:
         return [found.get(feature, Moments()) for feature in range(len(columns))]
 
     def _measure_quartiles(self, columns: list[str]) -> list[Quartiles | None]:
-        values = melt(self.df, columns)
-        found = exact_quartiles(values, len(columns)) if self.exact else estimated_quartiles(values)
+        found = feature_quartiles(melt(self.df, columns), len(columns), self.exact)
         return [found.get(feature) for feature in range(len(columns))]
 
     def _measure_distributions(self, columns: list[str]) -> list[Distribution]:

@@ -38,7 +38,7 @@ class Plan:
         identifiers: columns that are no features, besides those named like ids.
         row_key: a unique integer column, which spares the sampling stage from deriving one.
         empty_fill: the mean or median of a column without values; by default it stays null.
-        exact: False estimates quartiles in one pass.
+        exact: False estimates quartiles to within 0.1% of the rows, which takes fewer passes.
     """
 
     stages: Mapping[str, Choice] | None = None

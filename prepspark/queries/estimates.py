@@ -1,4 +1,4 @@
-"""Single-pass estimates, for tables where the exact figures cost too much."""
+"""Estimates with known errors, for tables where the exact figures cost too much."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_robust_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill, clip and robustly scale fine dust, all from the quartiles of one sketching pass."""
+    """Fill, clip and robustly scale fine dust, all from one estimate of its quartiles."""
     readings = read_table(spark, data_dir, "air_readings")
     found = TableStats(readings, exact=False).quartiles(["pm25"])["pm25"]
     q1, median, q3 = map(double, found or [None] * 3)

@@ -14,7 +14,7 @@ from prepspark.operators.long_form import melt_vectors
 from prepspark.operators.matrices import correlations
 from prepspark.operators.outliers import fit_outliers
 from prepspark.operators.profile import numeric_figures, target_candidates, target_kind
-from prepspark.operators.quantiles import exact_quartiles
+from prepspark.operators.quantiles import feature_quartiles
 from prepspark.operators.statistics import Moments, TableStats, feature_moments
 from prepspark.plans.jobs import profile_job
 from prepspark.queries.columns import BANDS, MEASURES
@@ -93,7 +93,7 @@ def profile_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     spectra = read_table(spark, data_dir, "spectra")
     values = melt_vectors(spectra, f"CAST(slice(bands, 1, {BANDS}) AS ARRAY<DOUBLE>)")
     row_count, moments, quartiles = concurrently(
-        spark, spectra.count, lambda: feature_moments(values), lambda: exact_quartiles(values, BANDS)
+        spark, spectra.count, lambda: feature_moments(values), lambda: feature_quartiles(values, BANDS)
     )
 
     def row(band: int) -> tuple:

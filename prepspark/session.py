@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM doesn't compile longer methods, which fused stages over wide tables would produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams that recognise repeats keep one entry per id, which belongs on disk and not in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

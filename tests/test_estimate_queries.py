@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from prepspark.operators.profile import cardinality
 from prepspark.operators.sketches import estimate_distinct, estimate_top_values
+from prepspark.operators.statistics import TableStats
 from prepspark.queries import estimates
 from tests.support import load
 
@@ -64,6 +65,13 @@ def test_estimated_top_values_are_exact_on_small_tables(spark, data_dir):
         assert value_count == counts.sum()
 
 
+def test_estimated_quartiles_of_many_values(spark):
+    df = spark.range(200_000).selectExpr("exp(3 * sin(id)) AS skewed", "1e9 + cos(id) AS narrow")
+    frame = df.toArrow().to_pandas()
+    for name, quartiles in TableStats(df, exact=False).quartiles(df.columns).items():
+        assert_near_quartiles(frame[name], *quartiles)
+
+
 def test_sketches_with_more_values_than_they_hold(spark):
     size = 90_000
     df = spark.range(size).select(F.expr("IF(id % 3 = 0, 'hot', string(id)) AS code"))
