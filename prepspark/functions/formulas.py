@@ -68,13 +68,3 @@ def skewness(x: str) -> str:
         WHEN min({x}) = max({x}) THEN 0D
         ELSE skewness({x}) * sqrt({n} * ({n} - 1)) / ({n} - 2)
     END"""
-
-
-def kurtosis(x: str) -> str:
-    """The aggregate bias-corrected excess kurtosis G2: null under four values, 0 for a constant."""
-    n = f"double(count({x}))"
-    return f"""CASE
-        WHEN {n} < 4 THEN NULL
-        WHEN min({x}) = max({x}) THEN 0D
-        ELSE (({n} + 1) * kurtosis({x}) + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))
-    END"""

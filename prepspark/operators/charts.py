@@ -32,18 +32,22 @@ class Bar:
     category: str | None = None
 
 
+def bin_of(x: str, start: str, span: str) -> str:
+    """SQL for the 0-based bin of a value. A bin includes its left edge, and the last one also its right."""
+    return f"int(least(floor(({x} - {start} + {TOLERANCE}D) * {BARS} / {span}), {BARS - 1}))"
+
+
 def histograms(values: DataFrame, ranges: Mapping[int, tuple[float, float]], weight: str = "1") -> dict[int, list[Bar]]:
     """Histograms of melted features over their (minimum, maximum), empty bins included.
 
-    A bin includes its left edge, and the last one also its right. A constant v is charted from v-0.5 to v+0.5.
+    A constant v is charted from v-0.5 to v+0.5.
     """
     if not ranges:
         return {}
     features = range(max(ranges) + 1)
     starts = {feature: low - 0.5 if low == high else low for feature, (low, high) in ranges.items()}
     spans = {feature: (high - low) or 1.0 for feature, (low, high) in ranges.items()}
-    offset = f"(x - {per_feature(map(starts.get, features))} + {TOLERANCE}D)"
-    place = f"least(floor({offset} * {BARS} / {per_feature(map(spans.get, features))}), {BARS - 1})"
+    place = bin_of("x", per_feature(map(starts.get, features)), per_feature(map(spans.get, features)))
     counted = values.groupBy("feature", F.expr(f"{place} AS place")).agg(F.expr(f"sum({weight})"))
     counts = {(feature, place): count for feature, place, count in counted.collect()}
     charts = {}
@@ -72,7 +76,8 @@ def column_charts(stats: TableStats, columns: Sequence[str]) -> dict[str, list[B
     others = [name for name in scalar_columns(df) if name in columns and name not in numeric]
     charts = {}
     if numeric:
-        ranges = {feature: (m.minimum, m.maximum) for feature, m in enumerate(stats.moments(numeric).values()) if m.count}
+        moments = stats.moments(numeric).values()
+        ranges = {feature: (found.minimum, found.maximum) for feature, found in enumerate(moments) if found.count}
         charts |= {numeric[feature]: bars for feature, bars in histograms(melt(df, numeric), ranges).items()}
     if others:
         charts |= {others[feature]: bars for feature, bars in category_bars(ValueCounts.of(df, others)).items()}

@@ -111,11 +111,8 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> list[Correlation]:
     doubtful = [(a, b) for a, b in pairs if cancelled[a, b] or cancelled[b, a]]
     for (a, b), value in zip(doubtful, _stable_correlations(df, [(columns[a], columns[b]) for a, b in doubtful])):
         matrix[a, b] = value
-    defined = (counts > 1) & np.isfinite(matrix)
-    return [
-        Correlation(columns[a], columns[b], int(counts[a, b]), float(matrix[a, b].clip(-1, 1)) if defined[a, b] else None)
-        for a, b in pairs
-    ]
+    found = np.where((counts > 1) & np.isfinite(matrix), matrix.clip(-1, 1), None)
+    return [Correlation(columns[a], columns[b], int(counts[a, b]), found[a, b]) for a, b in pairs]
 
 
 def _stable_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> list[float | None]:

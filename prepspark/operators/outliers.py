@@ -13,7 +13,7 @@ from prepspark.functions.rounding import half_up, percent
 from prepspark.functions.sql import double, text
 from prepspark.operators.long_form import melt, per_feature
 from prepspark.operators.quantiles import Quartiles
-from prepspark.operators.statistics import TableStats, aggregate_features
+from prepspark.operators.statistics import TableStats, aggregate_features, is_feature_outlier
 from prepspark.operators.steps import (
     FittedStage,
     Keep,
@@ -85,13 +85,12 @@ def detect_outliers(stats: TableStats, columns: Sequence[str]) -> dict[str, Outl
         lambda: list(stats.quartiles(columns).values()),
         lambda: list(stats.moments(columns).values()),
     )
-    q1, q3 = per_feature(q and q.q1 for q in quartiles), per_feature(q and q.q3 for q in quartiles)
     mean, deviation = per_feature(m.mean for m in moments), per_feature(m.sample_deviation for m in moments)
     counts = aggregate_features(
         melt(stats.df, columns),
         {
             "value_count": "count(*)",
-            "iqr_outliers": f"count_if({formulas.is_outlier('x', q1, q3)})",
+            "iqr_outliers": f"count_if({is_feature_outlier(quartiles)})",
             "z_outliers": f"count_if(abs(x - {mean}) > {Z_LIMIT} * {deviation})",
         },
     )
@@ -108,7 +107,7 @@ def fit_outliers(stats: TableStats, strategies: Mapping[str, str]) -> FittedStag
     for name, quartiles in stats.quartiles(columns_with(strategies, "winsorize", "drop_rows")).items():
         kind = Clip if strategies[name] == "winsorize" else KeepWithin
         steps[name] = kind(name, strategies[name], *(quartiles.bounds if quartiles else (None, None)))
-    seen = stats_in_order(stats, strategies, {name: step.keeps() for name, step in steps.items() if step.keeps()})
+    seen = stats_in_order(stats, {name: step.keeps() for name, step in steps.items()})
     for name, moments in seen.moments(columns_with(strategies, "log_transform")).items():
         steps[name] = Logarithm(name, "log_transform", moments.minimum)
     return FittedStage("outlier", tuple(steps.values()))

@@ -98,7 +98,8 @@ class Project(Step):
         values = vector(self.features)
         if self.is_vector:
             given, width = quoted(self.features[0]), len(self.means)
-            values = f"IF(size({given}) = {width}, CAST({given} AS ARRAY<DOUBLE>), array_repeat({double(None)}, {width}))"
+            all_gaps = f"array_repeat({double(None)}, {width})"
+            values = f"IF(size({given}) = {width}, CAST({given} AS ARRAY<DOUBLE>), {all_gaps})"
         return df.withColumn(_COORDINATES, _coordinates(F.expr(values), np.array(self.means), np.array(self.loadings)))
 
     def outputs(self) -> Mapping[str, str]:

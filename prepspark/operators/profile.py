@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from prepspark.functions.families import CATEGORICAL, family, numeric_columns, scalar_columns
 from prepspark.functions.rounding import half_up, percent
+from prepspark.functions.sql import quoted
 from prepspark.operators.long_form import ValueCounts
 from prepspark.operators.statistics import Distribution, Frequencies, TableStats
 from prepspark.session import concurrently
@@ -17,6 +18,7 @@ from prepspark.session import concurrently
 # The most distinct values that each cardinality class holds. Anything above is "high".
 CARDINALITIES = {"binary": 2, "low": 10, "medium": 50}
 MAX_TARGET_CLASSES = 10
+PREVIEW_ROWS = 8
 
 _PROBE_ROWS = 1000
 
@@ -127,6 +129,12 @@ def profile_table(stats: TableStats) -> TableProfile:
     return TableProfile(stats.row_count(), duplicates, tuple(columns))
 
 
+def preview_rows(df: DataFrame) -> list[dict[str, str]]:
+    """The first rows as text, with '' for gaps."""
+    as_text = df.selectExpr(*(f"coalesce(string({quoted(name)}), '')" for name in df.columns))
+    return [dict(zip(df.columns, row)) for row in as_text.take(PREVIEW_ROWS)]
+
+
 def target_candidates(df: DataFrame) -> dict[str, int]:
     """The columns with 2 to 10 distinct values in the whole table, each with its exact number of them.
 

@@ -117,4 +117,5 @@ def shuffle(df: DataFrame, key: str, row_no: str, seed: int = DEFAULT_SEED) -> D
     starts = array(f"{start}L" for start in accumulate((sizes.get(place, 0) for place in slices), initial=0))
     # Ranges of slices already suit the window, which then leaves the rows sorted across partitions.
     in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(DRAW, column(key)))
-    return sliced.repartitionByRange(SLICE).withColumn(row_no, F.expr(f"{starts}[{SLICE}]") + in_slice).drop(DRAW, SLICE)
+    numbered = sliced.repartitionByRange(SLICE).withColumn(row_no, F.expr(f"{starts}[{SLICE}]") + in_slice)
+    return numbered.drop(DRAW, SLICE)

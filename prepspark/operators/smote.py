@@ -77,7 +77,8 @@ def smote(df: DataFrame, features: Sequence[str], target: str, key: str, seed: i
         quotas = usable.per_class(spark, _draws=needs, _size=usable.counts)
         donors = donors.join(F.broadcast(quotas), target, "left_semi")
         drawn = draw_with_replacement(donors, [target], key, quotas, seed).select(column(key), TIMES)
-        choices = _neighbour_vectors(donors, features, target, key, class_neighbours(donors, features, usable, needs, key))
+        pairs = class_neighbours(donors, features, usable, needs, key)
+        choices = _neighbour_vectors(donors, features, target, key, pairs)
         bases = repeat_rows(donors.join(drawn, key).join(choices, key), TIMES, [key])
         rows = rows.unionByName(_interpolate(bases, features, key, seed).select(*map(column, rows.columns)))
     return Synthesis(rows, before, tuple(label for label in lacking if label not in needs))

@@ -51,8 +51,9 @@ class Moments:
 class Distribution:
     """The shape of a numeric column.
 
-    `outliers` counts the values beyond the unrounded fences, and `out_of_bounds` those that the rounded
-    bounds would clip or drop. An indicator has no value other than 0 and 1.
+    Skewness (G1) and excess kurtosis (G2) are bias-corrected; they need three and four values, and are 0 for a
+    constant. `outliers` counts the values beyond the unrounded fences, and `out_of_bounds` those that the
+    rounded bounds would clip or drop. An indicator has no value other than 0 and 1.
     """
 
     moments: Moments = Moments()
@@ -63,6 +64,25 @@ class Distribution:
     out_of_bounds: int = 0
     is_indicator: bool = True
 
+    @classmethod
+    def from_sums(
+        cls, quartiles: Quartiles, count: int, extremes: Sequence[float], sums: Sequence[float], **counts: Any
+    ) -> Distribution:
+        """From the sums of the first four powers of x - median.
+
+        The median is never more than one deviation from the mean, so these sums don't cancel.
+        """
+        d1, d2, d3, d4 = (total / count for total in sums)
+        variance = max(d2 - d1 * d1, 0.0)
+        skewness, kurtosis = (0.0 if count >= fewest else None for fewest in (3, 4))
+        if variance and count >= 3:
+            third = (d3 - d1 * (3 * d2 - 2 * d1 * d1)) / variance / math.sqrt(variance)
+            skewness = third * math.sqrt(count * (count - 1)) / (count - 2)
+        if variance and count >= 4:
+            fourth = (d4 - d1 * (4 * d3 - d1 * (6 * d2 - 3 * d1 * d1))) / variance / variance
+            kurtosis = ((count + 1) * (fourth - 3) + 6) * (count - 1) / ((count - 2) * (count - 3))
+        return cls(Moments(count, quartiles.median + d1, variance, *extremes), quartiles, skewness, kurtosis, **counts)
+
     @property
     def outlier_pct(self) -> float | None:
         return percent(self.outliers, self.moments.count)
@@ -81,6 +101,13 @@ def feature_moments(values: DataFrame) -> dict[int, Moments]:
     return {feature: Moments(**found) for feature, found in aggregate_features(values, _MOMENTS).items()}
 
 
+def is_feature_outlier(quartiles: Sequence[Quartiles | None]) -> str:
+    """SQL for whether a melted value lies beyond its feature's fences."""
+    lower = per_feature(q and q.fences[0] - formulas.TOLERANCE for q in quartiles)
+    upper = per_feature(q and q.fences[1] + formulas.TOLERANCE for q in quartiles)
+    return formulas.outside("x", lower, upper)
+
+
 def aggregate_features(values: DataFrame, aggregates: Mapping[str, str]) -> dict[int, dict[str, Any]]:
     """Run named SQL aggregates over each melted feature."""
     rows = values.groupBy("feature").agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())).collect()
@@ -154,19 +181,19 @@ class TableStats:
 
     def _measure_distributions(self, columns: list[str]) -> list[Distribution]:
         quartiles = list(self.quartiles(columns).values())
-        q1, q3 = per_feature(q and q.q1 for q in quartiles), per_feature(q and q.q3 for q in quartiles)
         lower, upper = (per_feature(q and q.bounds[end] for q in quartiles) for end in (0, 1))
-        shape = {
-            "skewness": formulas.skewness("x"),
-            "kurtosis": formulas.kurtosis("x"),
-            "outliers": f"count_if({formulas.is_outlier('x', q1, q3)})",
+        values = melt(self.df, columns).selectExpr("*", f"x - {per_feature(q and q.median for q in quartiles)} AS d")
+        aggregates = {
+            "count": "count(*)",
+            "extremes": "array(min(x), max(x))",
+            "sums": "array(sum(d), sum(d * d), sum(d * d * d), sum(d * d * d * d))",
+            "outliers": f"count_if({is_feature_outlier(quartiles)})",
             "out_of_bounds": f"count_if({formulas.outside('x', lower, upper)})",
-            "is_indicator": "every(x IN (0, 1))",
+            "is_indicator": "every(x = 0 OR x = 1)",
         }
         distributions = [Distribution()] * len(columns)
-        for feature, found in aggregate_features(melt(self.df, columns), _MOMENTS | shape).items():
-            moments = Moments(**{name: found.pop(name) for name in _MOMENTS})
-            distributions[feature] = Distribution(moments, quartiles[feature], **found)
+        for feature, found in aggregate_features(values, aggregates).items():
+            distributions[feature] = Distribution.from_sums(quartiles[feature], **found)
         self._known["moments"].update((name, found.moments) for name, found in zip(columns, distributions))
         return distributions
 

@@ -5,7 +5,7 @@ A step holds plain values, so it can be saved, and applied later to another tabl
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -191,16 +191,20 @@ def columns_with(strategies: Mapping[str, str], *wanted: str) -> list[str]:
     return [name for name, strategy in strategies.items() if strategy in wanted]
 
 
-def stats_in_order(stats: TableStats, columns: Iterable[str], keeps: Mapping[str, str]) -> TableStats:
+def first_drop(keeps: Sequence[str | None]) -> str:
+    """SQL for the place of the first condition that a row fails, or their number if it fails none."""
+    cases = [f"WHEN ({condition}) IS NOT TRUE THEN {place}" for place, condition in enumerate(keeps) if condition]
+    return f"CASE {' '.join(cases)} ELSE {len(keeps)} END" if cases else str(len(keeps))
+
+
+def stats_in_order(stats: TableStats, keeps: Mapping[str, str | None]) -> TableStats:
     """Statistics in which each column only has the rows that the steps for earlier columns keep.
 
-    Blanking a value stands in for dropping its row, so the whole ordered stage is fitted in the same scans.
+    `keeps` has every step's column in order, with its condition if it drops rows. Blanking a value stands in
+    for dropping its row, so the whole ordered stage is fitted in the same scans.
     """
-    conditions: list[str] = []
-    visible = []
-    for name in columns:
-        value = f"IF({' AND '.join(conditions)}, {quoted(name)}, NULL)" if conditions else quoted(name)
-        visible.append(f"{value} AS {quoted(name)}")
-        if name in keeps:
-            conditions.append(f"({keeps[name]})")
-    return TableStats(stats.df.selectExpr(*visible), stats.exact) if conditions else stats
+    if not any(keeps.values()):
+        return stats
+    tagged = stats.df.selectExpr("*", f"{first_drop(list(keeps.values()))} AS _reached")
+    visible = (f"IF(_reached >= {place}, {quoted(name)}, NULL) AS {quoted(name)}" for place, name in enumerate(keeps))
+    return TableStats(tagged.selectExpr(*visible), stats.exact)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from prepspark.functions.families import numeric_columns, text_columns
 from prepspark.functions.sql import array, count_true, quoted
-from prepspark.operators.steps import FittedStage
+from prepspark.operators.steps import FittedStage, Step, first_drop
 
 _ALIVE = "_alive"
 
@@ -45,24 +45,25 @@ def audit(df: DataFrame, stages: Sequence[FittedStage]) -> tuple[Shape, list[Sta
     def data(marked: DataFrame) -> DataFrame:
         return marked.drop(_ALIVE, *tallies)
 
-    def tally(marked: DataFrame, shares: list[str], alive: str = _ALIVE) -> DataFrame:
+    def tally(marked: DataFrame, shares: Iterable[str]) -> DataFrame:
         tallies.append(f"_tally{len(tallies)}")
-        return marked.withColumns({tallies[-1]: F.expr(array(shares)), _ALIVE: F.expr(alive)})
+        return marked.withColumn(tallies[-1], F.expr(array(shares)))
 
     def tally_shape(marked: DataFrame) -> DataFrame:
         gaps = count_true(f"{quoted(field.name)} IS NULL" for field in data(marked).schema if field.nullable)
         return tally(marked, [f"int({_ALIVE})", f"IF({_ALIVE}, {gaps}, 0)"])
 
+    def tally_steps(marked: DataFrame, steps: Sequence[Step]) -> DataFrame:
+        reached = F.expr(f"IF({_ALIVE}, {first_drop([step.keeps() for step in steps])}, -1)")
+        shares = (f"IF(_reached >= {place} AND ({step.touches()}), 1, 0)" for place, step in enumerate(steps))
+        tallied = tally(marked.withColumn("_reached", reached), shares)
+        return tallied.withColumn(_ALIVE, F.expr(f"_reached = {len(steps)}")).drop("_reached")
+
     marked = tally_shape(df.withColumn(_ALIVE, F.lit(True)))
     results = []
     for stage in stages:
         if stage.steps:
-            alive, shares = _ALIVE, []
-            for step in stage.steps:
-                shares.append(f"IF({alive} AND ({step.touches()}), 1, 0)")
-                if step.keeps():
-                    alive += f" AND ({step.keeps()}) IS TRUE"
-            marked = tally_shape(stage.rewrite(tally(marked, shares, alive)))
+            marked = tally_shape(stage.rewrite(tally_steps(marked, stage.steps)))
         results.append(data(marked))
 
     shares = marked.selectExpr(f"posexplode(concat({', '.join(tallies)})) AS (place, share)").where("share > 0")

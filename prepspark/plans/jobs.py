@@ -9,6 +9,7 @@ A job publishes one version of its folder, which holds:
     plan.json           the plan as it was run
     stages.json         each stage's status, and the table's shape before and after it
     actions.json        each step's fitted values and affected rows
+    preview.json        the dataset's first rows as text
     quality.json        the quality score
     class_balance.json  the classes before balancing, if the plan has a sampling stage
     profile.json        the column profile and summary.json, if the plan has a profiling stage
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prepspark.errors import InputError, PlanError, PreparationError
 from prepspark.functions.families import blank_non_finite
-from prepspark.operators.profile import TableProfile, profile_table
+from prepspark.operators.profile import TableProfile, preview_rows, profile_table
 from prepspark.operators.statistics import TableStats
 from prepspark.plans import report
 from prepspark.plans.plan import Plan
@@ -62,7 +63,7 @@ def prepare_table(
 ) -> JobResult:
     """Run a plan on a table and publish the result. A plan that doesn't suit the table raises before any write.
 
-    Without `with_report`, the readable report and the scans for its quality score are left out.
+    Without `with_report`, the readable report, the preview and the scans for the quality score are left out.
     """
     run = run_plan(df, plan)
     with Output(df.sparkSession, job_folder(df.sparkSession, job_dir)).publish() as version:
@@ -144,6 +145,7 @@ def _write_run(
     if with_report:
         sections = report.run_sections(run, source, score, warnings)
         version.write_records("quality", score)
+        version.write_records("preview", preview_rows(dataset))
         files.write_text(spark, version.path(REPORT), report.render(sections))
     return JobResult(version, sections, run, dataset)
 

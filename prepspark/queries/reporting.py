@@ -75,9 +75,9 @@ def action_log(spark: SparkSession, data_dir: str, job_dir: str | None = None) -
     publish_reports(spark, job_dir, actions=log)
 
     def flattened(action: dict) -> dict:
-        values = action["figures"].values()
-        numbers = [float(value) for value in values if isinstance(value, (int, float))]
-        return {**action, "params": numbers, "fill_text": next((v for v in values if isinstance(v, str)), None)}
+        if action["strategy"] == "mode":
+            return {**action, "params": [], "fill_text": action["figures"]["fill"]}
+        return {**action, "params": list(action["figures"].values())}
 
     schema = """step_no INT, stage STRING, column_name STRING, strategy STRING, params ARRAY<DOUBLE>,
         fill_text STRING, affected BIGINT, rows_after BIGINT"""

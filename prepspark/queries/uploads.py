@@ -10,10 +10,10 @@ from prepspark.sources.outputs import Output, job_folder
 from prepspark.sources.scratch import materialize
 from prepspark.sources.tables import read_raw_table
 from prepspark.uploads.advice import detect_targets, sampling_advice, stage_skips
-from prepspark.uploads.datasets import COLUMN, ROW, Datasets
+from prepspark.uploads.datasets import COLUMN, Datasets
 from prepspark.uploads.intake import infer_types, preview, take_in
 from prepspark.uploads.prepare import REPORTS, prepare_uploads
-from prepspark.uploads.profile import profile_columns, score_uploads
+from prepspark.uploads.profile import column_histograms, profile_columns, score_uploads, summarise_uploads
 from prepspark.uploads.steps import Turn
 from prepspark.uploads.validation import OK, accepted_steps, judge_steps, stage_orders
 
@@ -63,6 +63,16 @@ def uploads_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(_datasets(spark, data_dir)).select(*COLUMN, *sizes, *figures)
 
 
+def uploads_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upload's shape, column families, gaps and repeated rows."""
+    return summarise_uploads(_datasets(spark, data_dir))
+
+
+def uploads_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twelve-bin histogram of every numeric column of every upload."""
+    return column_histograms(_datasets(spark, data_dir))
+
+
 def uploads_detect_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's most likely target column, given its objective."""
     targets = detect_targets(_uploads(spark, data_dir), _datasets(spark, data_dir))

@@ -174,12 +174,9 @@ def write_lines(lines: DataFrame, folder: str, *subfolders: str, order: str | No
 
 def _read_lines(spark: SparkSession, path: str, options: CsvOptions) -> CheckedLines:
     lines = named_lines(spark.read.text(path, recursiveFileLookup=True))
-    paths = sorted(lines.inputFiles())
-    if not paths:
-        raise InputError(f"There are no files in {path}")
     if options.schema:
         return check_lines(lines, options.schema)
-    header, names = _read_header(spark, paths)
+    header, names = _read_header(spark, sorted(lines.inputFiles()))
     records = lines.where(f"line_text <> {text(header)} AND NOT {csv_text.is_empty('line_text')}")
     split = records.selectExpr(f"{csv_text.fields('line_text')} AS fields")
     fitting = f"IF(array_size(fields) <= {len(names)}, {csv_text.padded('fields', str(len(names)))}, NULL)"
@@ -230,4 +227,4 @@ def _read_header(spark: SparkSession, paths: Sequence[str]) -> tuple[str, list[s
         if first.names is None:
             raise InputError(f"The header of {path} has an unclosed or misplaced quote")
         return first.value, unique_names(name or f"column_{place}" for place, name in enumerate(first.names, 1))
-    raise InputError("The input has no header line")
+    raise InputError("The input has no file with a header line")

@@ -93,7 +93,7 @@ class Datasets:
 
     @cached_property
     def columns(self) -> DataFrame:
-        """A stored table of every column's name, family, size, gaps and, if numeric, mean and deviation."""
+        """A stored table of every column's name, family, size, gaps and, if numeric, mean, deviation and range."""
         numbers = split_cells(self.rows).selectExpr("*", f"{csv_text.typed('field', T.DoubleType())} AS x")
         counted = numbers.groupBy(*COLUMN).agg(
             F.expr("count(*) AS row_count"),
@@ -101,6 +101,8 @@ class Datasets:
             F.expr("count(x) = count(field) AS is_numeric"),
             F.expr(f"IF(count(x) = count(field), {formulas.mean('x')}, NULL) AS mean_value"),
             F.expr("IF(count(x) = count(field), stddev_samp(x), NULL) AS std_value"),
+            F.expr("IF(count(x) = count(field), min(x), NULL) AS minimum"),
+            F.expr("IF(count(x) = count(field), max(x), NULL) AS maximum"),
         )
         columns = self.column_names.join(counted, COLUMN, "left")
         return materialize(columns.fillna({"row_count": 0, "missing_count": 0, "is_numeric": True}), "columns")

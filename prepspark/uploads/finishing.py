@@ -25,7 +25,9 @@ def laid_out_field(column: str = "") -> str:
     return f"IF({column}code IS NULL, {source}, IF({source} <=> {column}code, '1', '0'))"
 
 
-def weak_features(datasets: Datasets, rows: DataFrame, layout: DataFrame, targets: DataFrame, rules: Rules) -> DataFrame:
+def weak_features(
+    datasets: Datasets, rows: DataFrame, layout: DataFrame, targets: DataFrame, rules: Rules
+) -> DataFrame:
     """The numeric columns that feature selection removes from the wide uploads that asked for it."""
     wanted = targets.where("array_contains(stages, 'dimensionality') AND (has_numbers OR NOT is_regression)")
     upload = Window.partitionBy(*UPLOAD)

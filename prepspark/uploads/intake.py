@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepspark.functions import csv_text
+from prepspark.operators.profile import PREVIEW_ROWS
 from prepspark.session import concurrently
 from prepspark.sources.outputs import Output, job_folder
 from prepspark.uploads.datasets import COLUMN, ROW, UPLOAD, Datasets, split_cells
 
 LOADED = "loaded"
-PREVIEW_ROWS = 8
 
 
 def intake_status(uploads: DataFrame, datasets: Datasets) -> DataFrame:

@@ -1,15 +1,17 @@
-"""Profiles and quality scores of all uploads at once."""
+"""Profiles, histograms and quality scores of all uploads at once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepspark.functions import formulas, quality
+from prepspark.functions import csv_text, formulas, quality
 from prepspark.functions.rounding import ratio_sql
+from prepspark.functions.sql import array
+from prepspark.operators.charts import BARS, bin_of
 from prepspark.operators.profile import MAX_TARGET_CLASSES
 from prepspark.operators.quantiles import group_quartiles
-from prepspark.uploads.datasets import COLUMN, UPLOAD, Datasets
+from prepspark.uploads.datasets import COLUMN, UPLOAD, Datasets, field_at, listed, number_in
 
 IS_CANDIDATE = f"distinct_count BETWEEN 2 AND {MAX_TARGET_CLASSES}"
 
@@ -41,6 +43,43 @@ def profile_columns(datasets: Datasets) -> DataFrame:
     return with_outliers(column_classes(datasets), datasets)
 
 
+def summarise_uploads(datasets: Datasets) -> DataFrame:
+    """Every dataset's shape, column families, gaps and repeated rows. Numbers compare by value, and gaps are equal."""
+    field = csv_text.value("f")
+    values = f"zip_with(fields, columns, (f, c) -> IF(c.is_numeric, string({number_in(field)}), {field})) AS values"
+    rows = datasets.attach(datasets.rows, listed(datasets.columns, "columns", "is_numeric"))
+    different = rows.selectExpr("upload_id", values).distinct().groupBy(*UPLOAD).agg(F.count("*").alias("different"))
+    shapes = datasets.columns.groupBy(*UPLOAD).agg(
+        F.expr("max(row_count) AS row_count"),
+        F.expr("int(count_if(is_numeric)) AS numeric_count"),
+        F.expr("int(count_if(NOT is_numeric)) AS text_count"),
+        F.expr("sum(missing_count) AS missing_cells"),
+    )
+    repeats = "row_count - coalesce(different, 0) AS duplicate_rows"
+    return shapes.join(different, UPLOAD, "left").selectExpr(*shapes.columns, repeats)
+
+
+def column_histograms(datasets: Datasets) -> DataFrame:
+    """Twelve equal-width bins for every numeric column with values, with heights relative to the fullest."""
+    ranges = datasets.columns.where("is_numeric AND minimum IS NOT NULL").selectExpr(
+        *COLUMN,
+        "IF(minimum = maximum, minimum - 0.5D, minimum) AS start",
+        "IF(minimum = maximum, 1D, maximum - minimum) AS span",
+    )
+    rows = datasets.attach(datasets.rows, listed(ranges, "ranges", "start", "span"))
+    values = rows.selectExpr("*", "inline(ranges)").withColumn("x", F.expr(number_in(field_at("column_no"))))
+    binned = values.selectExpr(*ranges.columns, f"IF(x IS NULL, -1, {bin_of('x', 'start', 'span')}) AS bin")
+    counts = array(f"count_if(bin = {place})" for place in range(BARS))
+    bars = binned.groupBy(*ranges.columns).agg(F.expr(f"{counts} AS counts"))
+    return bars.selectExpr("*", "posexplode(counts) AS (place, value_count)").selectExpr(
+        *COLUMN,
+        "place + 1 AS bin_no",
+        f"start + span * place / {BARS} AS left_edge",
+        "value_count",
+        f"double({ratio_sql('value_count', 'array_max(counts)', 4)}) AS height",
+    )
+
+
 def score_uploads(datasets: Datasets) -> DataFrame:
     """The quality score and grade of every dataset that has rows, as it was uploaded.
 

@@ -33,8 +33,11 @@ CATEGORY = f"coalesce(word, {number_text('x')})"
 
 def with_value(cells: DataFrame, field: str) -> DataFrame:
     """Add the field's value: the number `x` if it is one and its column `has_numbers`, or else the text `word`."""
-    numbered = cells.withColumn("word", F.expr(field)).selectExpr("*", f"IF(has_numbers, {number_in('word')}, NULL) AS x")
-    return numbered.withColumn("word", F.expr("IF(x IS NULL, word, NULL)"))
+    return (
+        cells.withColumn("word", F.expr(field))
+        .withColumn("x", F.expr(f"IF(has_numbers, {number_in('word')}, NULL)"))
+        .withColumn("word", F.expr("IF(x IS NULL, word, NULL)"))
+    )
 
 
 class Turn:

@@ -22,6 +22,12 @@ def projected(rows: np.ndarray, count: int) -> np.ndarray:
     return (rows - rows.mean(axis=0)) @ principal_directions(rows)[1][:count].T
 
 
+def bounds(x: pd.Series) -> list[float]:
+    """Tukey's fences to four decimals, nudged so that halves go away from zero."""
+    q1, q3 = x.astype(float).quantile([0.25, 0.75])
+    return [np.round(fence + np.sign(fence) * 1e-9, 4) for fence in (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
+
+
 def standardised(frame: pd.DataFrame) -> pd.DataFrame:
     shifted = frame - frame.iloc[0]
     return (shifted - shifted.mean()) / shifted.std(ddof=0).replace(0, 1)

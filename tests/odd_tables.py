@@ -16,8 +16,8 @@ from prepspark.queries.columns import BANDS, GAUGES, MANIFEST_SCHEMA
 
 _NOT_NUMBERS = (None, math.nan, math.inf, -math.inf)
 # Values that differ only in case, spaces or Unicode form, look missing, or would upset SQL, paths and CSV.
-_PORTS = ("Avel", "avel", "Avel ", "Dörn", "Dörn", "St. O'Rel, `${x}`", "a\\b")
-_TOWNS = ("", "NA", "Unknown", "10", "9", "￮", "\U0001f3d4", " padded ")
+_PORTS = ("Avel", "avel", "Avel ", "D\u00f6rn", "Do\u0308rn", "St. O'Rel, `${x}`", "a\\b")
+_TOWNS = ("", "NA", "Unknown", "10", "9", "\uffee", "\U0001f3d4", " padded ")
 _REMARKS = ('said "no"', "two\nlines", "old\rmac", "dos\r\nline", "ends in \\", "#hash", '"', " ", "x" * 30_000)
 _INT_COLUMNS = {"survived", "travel_class", "siblings", "parents", "batch_no", "humidity", "l_linenumber", "label"}
 
@@ -34,7 +34,7 @@ _BAD_MANIFEST_LINES = (
     "7,0,3,a,male,1e999",
     "9223372036854775808,0,3",
     "8,0,3.0",
-    "١,0,3",
+    "\u0661,0,3",
     '" 9 ",+1,003,mid"quote,"",.5e1,NA,#N/A N/A,"a""b",5.,\\,"Avel"',
     "10",
     ",,,,,,,,,,,",

@@ -30,7 +30,8 @@ def assert_valid_smote(found: pd.DataFrame, features: pd.DataFrame, labels: pd.S
     assert_allclose(np.stack(originals.features), features.loc[originals.base_id], atol=1e-9)
 
     bases, partners = features.loc[synthetic.base_id].to_numpy(), features.loc[synthetic.neighbour_id].to_numpy()
-    assert_allclose(np.stack(synthetic.features), bases + synthetic.gap.to_numpy()[:, None] * (partners - bases), atol=1e-9)
+    between = bases + synthetic.gap.to_numpy()[:, None] * (partners - bases)
+    assert_allclose(np.stack(synthetic.features), between, atol=1e-9)
     assert synthetic.gap.between(0, 1, inclusive="left").all()
     assert abs(synthetic.gap.mean() - 0.5) < 1.5 / np.sqrt(len(synthetic))
     assert (synthetic.base_id != synthetic.neighbour_id).all()
@@ -123,7 +124,8 @@ def test_balanced_inspections_job(spark, data_dir, job_dir):
     inspections = load(data_dir, "inspections").set_index("inspection_id").sort_index().dropna(subset="defect")
     features = brute_force.standardised(inspections[GAUGES].fillna(inspections[GAUGES].median()))
     scores = brute_force.f_scores(features, inspections.defect)
-    selected, sizes = sorted(scores.fillna(-1).sort_values(kind="stable").index[-16:]), inspections.defect.value_counts()
+    selected = sorted(scores.fillna(-1).sort_values(kind="stable").index[-16:])
+    sizes = inspections.defect.value_counts()
 
     found = runs.prepare_inspections_balanced(spark, data_dir, job_dir).toPandas().sort_values("inspection_id")
 

@@ -37,9 +37,10 @@ def test_very_long_fields_and_lines_are_split_whole(spark):
 
 def test_names_and_types_are_inferred_from_all_rows(spark, tmp_path):
     path = tmp_path / "my data [1].csv"
-    path.write_text("﻿n,n,,flag,gappy,late\r\n\r\n1,1.5,007,true,1,1\r\n2,2,8,False,NA,1d\r\n", newline="")
+    path.write_text("\ufeffn,n,,flag,gappy,late\r\n\r\n1,1.5,007,true,1,1\r\n2,2,8,False,NA,1d\r\n", newline="")
     rows = read_csv(spark, str(tmp_path)).rows()
-    assert rows.schema.simpleString() == "struct<n:bigint,n_2:double,column_3:bigint,flag:boolean,gappy:double,late:string>"
+    assert rows.columns == ["n", "n_2", "column_3", "flag", "gappy", "late"]
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "bigint", "boolean", "double", "string"]
     assert sorted(map(tuple, rows.collect())) == [(1, 1.5, 7, True, 1, "1"), (2, 2, 8, False, None, "1d")]
 
 

@@ -144,6 +144,7 @@ def test_the_automatic_job_gives_balanced_numbers_without_gaps(spark, sample_dir
     assert dataset.survived.value_counts().nunique() == 1
     version = Output(spark, job_dir).current()
     assert version.read_records("stages")[-1]["row_count"] == len(dataset)
+    assert [list(row) for row in version.read_records("preview")] == [list(dataset)] * 8
     assert version.read_records("quality")[-1]["improvement"] > 0
     assert all(map(version.holds, ["preparation", "quarantine", "profile.json", "class_balance.json", "report.md"]))
 

@@ -34,7 +34,8 @@ def test_fitted_components_and_their_saved_form(spark, data_dir, job_dir):
     assert_allclose(found.cumulative_ratio, np.cumsum(variances[:count]) / variances.sum(), rtol=1e-9)
     assert_allclose(np.stack(found.loadings), directions[:count], atol=5.1e-7)
     version = Output(spark, job_dir).current()
-    assert version.read_records("rows") == [{"used": len(complete), "incomplete": len(gauges(data_dir)) - len(complete)}]
+    incomplete = len(gauges(data_dir)) - len(complete)
+    assert version.read_records("rows") == [{"used": len(complete), "incomplete": incomplete}]
     (saved,) = Preparation.load(spark, version.path("preparation")).steps()
     assert_allclose(saved.means, complete.mean(), rtol=1e-12)
 
@@ -69,9 +70,7 @@ def test_iterated_components_are_eigenvectors(spark, data_dir):
 
 def test_clustering_features(spark, data_dir):
     filled = gauges(data_dir).pipe(lambda frame: frame.fillna(frame.median()))
-    q1, q3 = filled.quantile(0.25), filled.quantile(0.75)
-    lower, upper = (np.round(fence + np.sign(fence) * 1e-9, 4) for fence in (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)))
-    rows = brute_force.standardised(filled.clip(lower, upper, axis=1)).to_numpy()
+    rows = brute_force.standardised(filled.apply(lambda x: x.clip(*brute_force.bounds(x)))).to_numpy()
     count = brute_force.components_for_share(brute_force.principal_directions(rows)[0], 0.95)
 
     found = values(runs.prepare_clustering_features(spark, data_dir), "components", "inspection_id")

@@ -25,7 +25,8 @@ SAMPLERS = {
 
 
 def uneven(spark, size: int = 200):
-    return spark.range(size).selectExpr("id", "CASE WHEN id % 10 = 0 THEN 'b' WHEN id > 1 THEN 'a' END AS label", "sin(id) AS x")
+    label = "CASE WHEN id % 10 = 0 THEN 'b' WHEN id > 1 THEN 'a' END AS label"
+    return spark.range(size).selectExpr("id", label, "sin(id) AS x")
 
 
 @pytest.mark.parametrize("name", SAMPLERS)

@@ -30,7 +30,7 @@ def column_of(spark, data_type: str, *cells):
     ("data_type", "low", "high"),
     [
         ("STRING", "Z'\\", "a"),
-        ("STRING", "￮", "\U0001f3d4"),
+        ("STRING", "\uffee", "\U0001f3d4"),
         ("BIGINT", 2**60 + 1, 2**62),
         ("INT", 9, 10),
         ("DOUBLE", 0.1 + 0.2, 1e22),
@@ -97,7 +97,8 @@ def test_onehot_columns_stay_apart_whatever_their_values(spark):
 
 
 def test_numbers_are_coded_in_numeric_order(spark):
-    assert values(encode(column_of(spark, "DOUBLE", 10.0, 9.0, -0.0, 0.0, None), {"x": "label"}), "x") == [2, 1, 0, 0, None]
+    df = column_of(spark, "DOUBLE", 10.0, 9.0, -0.0, 0.0, None)
+    assert values(encode(df, {"x": "label"}), "x") == [2, 1, 0, 0, None]
 
 
 def test_a_small_mapping_table_is_broadcast(spark):

@@ -12,6 +12,7 @@ from prepspark import Output, prepare_uploads
 from prepspark.functions.csv_text import MISSING_TOKENS
 from prepspark.queries.uploads import uploads_prepare_by_plan
 from prepspark.sources.tables import small_table
+from tests import brute_force
 from tests.support import assert_same_rows, load
 
 
@@ -54,8 +55,7 @@ def prepared_alone(frame: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
         for step in stage.itertuples():
             x, bounds = frame[step.column_name], None
             if step.stage == "outlier" and step.strategy != "keep":
-                q1, q3 = start[step.column_name].astype(float).quantile([0.25, 0.75])
-                bounds = [np.round(b + np.sign(b) * 1e-10, 4) for b in (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
+                bounds = brute_force.bounds(start[step.column_name])
             if step.strategy == "drop_rows":
                 frame = frame[x.between(*bounds) if bounds else x.notna()]
             elif step.strategy in ("drop", "drop_column", "onehot"):
@@ -110,12 +110,15 @@ def run_files(spark, job_dir: str, files: list[list[str]], request: str, steps:
         job_dir,
     )
     written = pd.read_parquet(version.path("dataset"))
-    return written[written.upload_id == 0].line_text.tolist(), version.read_table("reports").orderBy("upload_id").collect()
+    return written[written.upload_id == 0].line_text.tolist(), sorted(version.read_table("reports").collect())
 
 
 @pytest.mark.parametrize(
     ("request_text", "sizes", "refused"),
-    [("['encoding', 'transformation']", ["1.0", "0.0", "0.5"], 0), ("['transformation', 'encoding']", ["2", "0", "1"], 1)],
+    [
+        ("['encoding', 'transformation']", ["1.0", "0.0", "0.5"], 0),
+        ("['transformation', 'encoding']", ["2", "0", "1"], 1),
+    ],
 )
 def test_stage_order_matters_and_a_broken_file_stops_nothing(spark, job_dir, request_text, sizes, refused):
     good = ["port,zip,size", '"a,b",007,s', "NA,010,l", "A,011,m"]
@@ -124,7 +127,7 @@ def test_stage_order_matters_and_a_broken_file_stops_nothing(spark, job_dir, req
     # The second file is corrupted on purpose.
     lines, reports = run_files(spark, job_dir, [good, [*good, '"open']], request_text, steps)
 
-    rows = [f"{zip_code},{size},{flags}" for zip_code, size, flags in zip(["007", "010", "011"], sizes, ["0,1", "0,0", "1,0"])]
+    rows = map(",".join, zip(["007", "010", "011"], sizes, ["0,1", "0,0", "1,0"]))
     assert lines == ['zip,size,port_A,"port_a,b"', *rows]
     assert [(report.status, report.steps_refused) for report in reports] == [("prepared", refused), ("parse_error", 3)]
 
