@@ -55,6 +55,11 @@ def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
+def numbers(values: Iterable[float | None], element_type: str = "DOUBLE") -> str:
+    """An array literal. It is written as one string, which parses much faster than thousands of literals."""
+    return f"try_cast(split('{','.join(map(str, values))}', ',') AS ARRAY<{element_type}>)"
+
+
 def vector(columns: Iterable[str]) -> str:
     """The named columns as one array of doubles."""
     return array(f"double({quoted(name)})" for name in columns)

@@ -6,6 +6,7 @@ if their measured size allows, and else joined with their hot values spread over
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -21,7 +22,6 @@ from prepspark.operators.ordering import POSITION, sorted_positions
 from prepspark.operators.skew import KeySpread
 from prepspark.operators.statistics import TableStats, aggregate_features
 from prepspark.operators.steps import DropColumn, FittedStage, Keep, Rewrite, Step, columns_with, usable_strategies
-from prepspark.session import concurrently
 from prepspark.settings import BROADCAST_BYTES
 from prepspark.sources.scratch import materialize
 from prepspark.sources.tables import small_table
@@ -119,12 +119,12 @@ class Lookup(Rewrite):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The size of a column's set of categories, and the lowest of them as (text, count)."""
+    """The size of a column's set of categories, and if they are few, all of them as (text, count)."""
 
     distinct_count: int = 0
     value_count: int = 0
     size_in_bytes: int = 0
-    lowest: tuple[tuple[str, int], ...] = ()
+    entries: Sequence[tuple[str, int]] = ()
 
 
 class Categories:
@@ -134,31 +134,25 @@ class Categories:
         counts = ValueCounts.of(df, columns)
         self.columns = list(columns)
         self.counts = replace(counts, table=materialize(counts.table, "categories"))
-        sizes, lowest = concurrently(
-            df.sparkSession,
-            lambda: aggregate_features(
-                self.counts.present(),
-                {
-                    "distinct_count": "count(*)",
-                    "value_count": "sum(value_count)",
-                    "size_in_bytes": f"sum(octet_length({counts.as_text}) + {_BYTES_PER_ENTRY})",
-                },
-            ),
-            lambda: self._lowest(self.counts, _MAX_INLINE_CATEGORIES),
+        sizes = aggregate_features(
+            self.counts.present(),
+            {
+                "distinct_count": "count(*)",
+                "value_count": "sum(value_count)",
+                "size_in_bytes": f"sum(octet_length({counts.as_text}) + {_BYTES_PER_ENTRY})",
+            },
         )
+        few = self._entries([f for f, size in sizes.items() if size["distinct_count"] <= _MAX_INLINE_CATEGORIES])
         self.vocabularies = {
-            name: Vocabulary(**sizes.get(feature, {}), lowest=lowest.get(feature, ()))
+            name: Vocabulary(**sizes.get(feature, {}), entries=few[feature])
             for feature, name in enumerate(columns)
         }
 
     def all_of(self, name: str) -> list[str]:
         """The sorted categories of a column whose number of them has been checked."""
         vocabulary, feature = self.vocabularies[name], self.columns.index(name)
-        entries = vocabulary.lowest
-        if len(entries) < vocabulary.distinct_count:
-            own = replace(self.counts, table=self.counts.table.where(f"feature = {feature}"))
-            entries = self._lowest(own, vocabulary.distinct_count)[feature]
-        return [category for category, _ in entries]
+        is_listed = len(vocabulary.entries) == vocabulary.distinct_count
+        return [category for category, _ in (vocabulary.entries if is_listed else self._entries([feature])[feature])]
 
     def with_codes(self, columns: Sequence[str]) -> DataFrame:
         """The columns' counts with each category's 0-based sorted index as `code`, which is null for null."""
@@ -177,11 +171,13 @@ class Categories:
         mapping = own.selectExpr(f"{self.counts.slots[feature]} AS category", "value_count", f"{encoded} AS encoded")
         return Lookup(name, strategy, vocabulary.distinct_count, vocabulary.size_in_bytes, mapping)
 
-    @staticmethod
-    def _lowest(counts: ValueCounts, places: int) -> dict[int, tuple[tuple[str, int], ...]]:
-        found: dict[int, tuple[tuple[str, int], ...]] = {}
-        for row in sorted(counts.lowest(places).collect()):
-            found[row.feature] = (*found.get(row.feature, ()), (row.category, row.value_count))
+    def _entries(self, features: list[int]) -> dict[int, list[tuple[str, int]]]:
+        """The sorted (category, count) pairs of features that are known to have few."""
+        counts, found = self.counts, defaultdict(list)
+        wanted = counts.present().where(F.col("feature").isin(features)).repartition("feature")
+        listed = wanted.sortWithinPartitions(*counts.order).selectExpr("feature", counts.as_text, "value_count")
+        for feature, category, count in listed.collect():
+            found[feature].append((category, count))
         return found
 
 
@@ -236,6 +232,6 @@ def _fit_frequencies(df: DataFrame, categories: Categories, columns: Sequence[st
             share = f"value_count / {vocabulary.value_count}"
             steps[name] = categories.lookup(name, "frequency", categories.counts.table, share)
         else:
-            shares = [count / vocabulary.value_count for _, count in vocabulary.lowest]
+            shares = [count / vocabulary.value_count for _, count in vocabulary.entries]
             steps[name] = Recode(name, "frequency", dict(df.dtypes)[name], categories.all_of(name), shares)
     return steps

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepspark.functions.families import is_finite
-from prepspark.functions.sql import array, double, quoted, vector
+from prepspark.functions.sql import array, numbers, quoted, vector
 
 
 def melt(df: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
@@ -28,7 +28,7 @@ def melt_vectors(df: DataFrame, values: str, *carried: str) -> DataFrame:
 
 def per_feature(values: Iterable[float | None], index: str = "feature") -> str:
     """SQL that picks a melted row's own entry from one fitted value per feature."""
-    return f"{array(map(double, values))}[{index}]"
+    return f"{numbers(values)}[{index}]"
 
 
 @dataclass(frozen=True)
@@ -73,13 +73,7 @@ class ValueCounts:
 
     def most_frequent(self, places: int) -> DataFrame:
         """Each feature's `place`, `category` as text and `value_count`; ties go to the lower value."""
-        return self._leading(places, F.desc("value_count"), *self.order)
-
-    def lowest(self, places: int) -> DataFrame:
-        return self._leading(places, *self.order)
-
-    def _leading(self, places: int, *order) -> DataFrame:
         # Spark applies a row_number limit before the shuffle too, so a task sends `places` rows per feature.
-        place = F.row_number().over(Window.partitionBy("feature").orderBy(*order))
+        place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("value_count"), *self.order))
         leading = self.present().withColumn("place", place).where(f"place <= {places}")
         return leading.selectExpr("feature", "place", f"{self.as_text} AS category", "value_count")

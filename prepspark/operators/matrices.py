@@ -65,10 +65,8 @@ def sum_over_rows(
 
 def origin_near(df: DataFrame, values: str, width: int) -> np.ndarray:
     """A point amid the data. Sums taken around it don't cancel, and any such point gives the same result."""
-    rows = df.selectExpr(f"{values} AS vector").limit(_ORIGIN_ROWS).toArrow()
-    if not rows.num_rows:
-        return np.zeros(width)
-    return np.ma.median(np.ma.masked_invalid(to_matrix(rows["vector"])), axis=0).filled(0)
+    rows = np.array([row[0] for row in df.selectExpr(values).take(_ORIGIN_ROWS)], float)
+    return np.ma.median(np.ma.masked_invalid(rows), axis=0).filled(0) if len(rows) else np.zeros(width)
 
 
 def covariance(df: DataFrame, values: str, width: int) -> Covariance:

@@ -142,8 +142,9 @@ def target_candidates(df: DataFrame) -> dict[str, int]:
     therefore rules out the nearly unique columns for certain, and only the others are counted in full.
     """
     columns = scalar_columns(df)
-    seen = distinct_counts(df.limit(_PROBE_ROWS), columns)
-    counts = distinct_counts(df, [name for name in columns if seen[name] <= MAX_TARGET_CLASSES])
+    probe = df.selectExpr(*map(quoted, columns)).take(_PROBE_ROWS)
+    ruled_out = {name for name, seen in zip(columns, zip(*probe)) if len(set(seen) - {None}) > MAX_TARGET_CLASSES}
+    counts = distinct_counts(df, [name for name in columns if name not in ruled_out])
     return {name: count for name, count in counts.items() if target_kind(count)}
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepspark.functions.draws import DEFAULT_SEED, random_bits, random_index
-from prepspark.functions.sql import array, column, quoted
+from prepspark.functions.sql import column, numbers, quoted
 from prepspark.operators import ordering
 from prepspark.operators.classes import ClassBalance
 from prepspark.operators.ordering import DRAW, POSITION, SLICE, SLICE_ROWS, SLICE_START
@@ -55,7 +55,8 @@ def draw_with_replacement(rows: DataFrame, groups: Sequence[str], key: str, quot
     numbered = ordering.positions_in_slices(sliced, ordering.slice_offsets(sliced, groups), groups, [DRAW, key])
     position = random_index(F.col("_size"), seed, "replacement", *groups, COPY_NO).alias(POSITION)
     hits = repeat_rows(quotas, "_draws", groups).groupBy(*keys, position).agg(F.count("*").alias(TIMES))
-    return numbered.join(hits.hint("shuffle_hash"), [*groups, POSITION]).select(*keys, column(key), TIMES)
+    # The hits grow out of a tiny table, so without the hint the planner would take them for small and broadcast them.
+    return numbered.join(hits.hint("merge"), [*groups, POSITION]).select(*keys, column(key), TIMES)
 
 
 def oversample(df: DataFrame, balance: ClassBalance, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -114,7 +115,7 @@ def shuffle(df: DataFrame, key: str, row_no: str, seed: int = DEFAULT_SEED) -> D
     sliced = ordering.random_slices(df, key, seed, "shuffle")
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     slices = range(ordering.random_slice_count(df.sparkSession))
-    starts = array(f"{start}L" for start in accumulate((sizes.get(place, 0) for place in slices), initial=0))
+    starts = numbers(accumulate((sizes.get(place, 0) for place in slices), initial=0), "BIGINT")
     # Ranges of slices already suit the window, which then leaves the rows sorted across partitions.
     in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(DRAW, column(key)))
     numbered = sliced.repartitionByRange(SLICE).withColumn(row_no, F.expr(f"{starts}[{SLICE}]") + in_slice)

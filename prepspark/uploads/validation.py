@@ -42,10 +42,11 @@ def judge_steps(steps: DataFrame, datasets: Datasets) -> DataFrame:
     named = datasets.columns.groupBy(*same_column).agg(
         F.expr("min(column_no) AS column_no"), F.expr("min_by(is_numeric, column_no) AS is_numeric")
     )
-    latest = steps.groupBy(*same_choice).agg(F.max("step_id").alias("last_step_id"))
-    judged = steps
-    for lookup, on in ((existing, UPLOAD), (named, same_column), (latest, same_choice)):
-        judged = spread.join(judged, lookup, on, "left", salt="step_id")
+    # Narrowed to real stages and columns first, because a hot upload's part is copied to each of its lanes.
+    staged = steps.where(F.col("stage").isin(*COLUMN_STRATEGIES))
+    latest = staged.groupBy(*same_choice).agg(F.max("step_id").alias("last_step_id")).join(named, same_column)
+    judged = spread.join(steps, existing, UPLOAD, "left", salt="step_id")
+    judged = spread.join(judged, latest, same_choice, "left", salt="step_id")
     verdict = f"""CASE
         WHEN has_dataset IS NULL THEN 'no_dataset'
         WHEN (stage IN {tuple(COLUMN_STRATEGIES)}) IS NOT TRUE THEN 'unknown_stage'
