@@ -59,6 +59,7 @@ class Rules:
     pca_above_pairs_pct: float = 30
     few_rows_per_column: int = 10
     smote_from_rows: int = 500
+    smote_up_to_rows: int = 1_000_000
     as_reported: bool = True
 
     def stages(self, stats: TableStats, balance: ClassBalance | None) -> list[StageAdvice]:
@@ -157,9 +158,10 @@ class Rules:
         return ReductionAdvice(*evidence, "select_k_best", default_k(columns))
 
     def sampling(self, balance: ClassBalance) -> str:
+        """Small tables have too few neighbours to interpolate, and in very large ones searching them doesn't pay."""
         if not balance.is_imbalanced:
             return "none"
-        return "oversample" if balance.row_count < self.smote_from_rows else "smote"
+        return "smote" if self.smote_from_rows <= balance.row_count <= self.smote_up_to_rows else "oversample"
 
     def _percent(self, part: int, whole: int) -> float:
         return percent(part, whole) if self.as_reported else 100 * part / whole

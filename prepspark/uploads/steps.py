@@ -96,11 +96,11 @@ class Turn:
 
     def _tagged(self, steps: DataFrame, *carried: str, how: str = "inner") -> DataFrame:
         """The rows with their upload's `steps`, also `by_column`, and the first step that drops them."""
-        by_number = "map_from_arrays(steps.column_no, steps)"
+        own_step = "get(steps, int(array_position(steps.column_no, number)) - 1)"
         plans = listed(steps, "steps", *_STEP, *_BOUNDS, *carried).selectExpr(
             "*",
             "filter(steps, s -> s.strategy = 'drop_rows') AS drops",
-            f"transform(sequence(1, array_max(steps.column_no)), column_no -> {by_number}[column_no]) AS by_column",
+            f"transform(sequence(1, array_max(steps.column_no)), number -> {own_step}) AS by_column",
         )
         field = field_at("s.column_no")
         outside = f"s.lower_bound IS NOT NULL AND {number_in(field)} NOT BETWEEN s.lower_bound AND s.upper_bound"

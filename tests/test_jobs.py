@@ -17,12 +17,14 @@ from prepspark import (
     PlanError,
     Preparation,
     ResumableRun,
+    Rules,
     prepare_csv,
     prepare_table,
     run_plan,
 )
 from prepspark.cli import main
 from prepspark.errors import RunStopped
+from prepspark.operators.classes import ClassBalance
 from prepspark.plans.refit import publish_batches, rerun_with_refit
 from prepspark.plans.rules import find_target
 from prepspark.queries import reporting, runs
@@ -79,6 +81,14 @@ def test_target_detection(spark, objective, columns, target):
     assert find_target(df.select(*columns), objective) == target
 
 
+@pytest.mark.parametrize(
+    ("sizes", "strategy"),
+    [((300, 450), "none"), ((99, 400), "oversample"), ((100, 400), "smote"), ((10**6, 10**7), "oversample")],
+)
+def test_the_sampling_rule(sizes, strategy):
+    assert Rules().sampling(ClassBalance("label", "int", dict(enumerate(sizes)))) == strategy
+
+
 def test_reported_shapes_are_those_of_the_data_in_any_stage_order(passengers):
     first, *later = HAND_WRITTEN.items()
     stages = dict([first, ("sampling", {"strategy": "undersample_all", "shuffle": True}), *later])
