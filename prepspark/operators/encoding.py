@@ -21,7 +21,16 @@ from prepspark.operators.long_form import ValueCounts
 from prepspark.operators.ordering import POSITION, sorted_positions
 from prepspark.operators.skew import KeySpread
 from prepspark.operators.statistics import TableStats, aggregate_features
-from prepspark.operators.steps import DropColumn, FittedStage, Keep, Rewrite, Step, columns_with, usable_strategies
+from prepspark.operators.steps import (
+    DropColumn,
+    FittedStage,
+    Keep,
+    Rewrite,
+    Step,
+    columns_with,
+    fit_and_apply,
+    usable_strategies,
+)
 from prepspark.settings import BROADCAST_BYTES
 from prepspark.sources.scratch import materialize
 from prepspark.sources.tables import small_table
@@ -197,8 +206,8 @@ def fit_encoding(stats: TableStats, strategies: Mapping[str, str]) -> FittedStag
 
 
 def encode(df: DataFrame, strategies: Mapping[str, str]) -> DataFrame:
-    """Fit the strategies on a table and apply them to it."""
-    return fit_encoding(TableStats(df), strategies).apply(df)
+    """Fit the strategies on a table and apply them to it. NaN and infinity count as missing."""
+    return fit_and_apply(fit_encoding, df, strategies)
 
 
 def _fit_onehot(df: DataFrame, categories: Categories, columns: Sequence[str]) -> dict[str, Step]:

@@ -16,6 +16,7 @@ from prepspark.operators.steps import (
     Rewrite,
     Step,
     columns_with,
+    fit_and_apply,
     stats_in_order,
     usable_strategies,
 )
@@ -84,5 +85,5 @@ def fit_imputation(stats: TableStats, strategies: Mapping[str, str], empty_fill:
 
 
 def impute(df: DataFrame, strategies: Mapping[str, str]) -> DataFrame:
-    """Fit the strategies on a table and apply them to it."""
-    return fit_imputation(TableStats(df), strategies).apply(df)
+    """Fit the strategies on a table and apply them to it. NaN and infinity count as missing."""
+    return fit_and_apply(fit_imputation, df, strategies)

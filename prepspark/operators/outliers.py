@@ -20,6 +20,7 @@ from prepspark.operators.steps import (
     Logarithm,
     Step,
     columns_with,
+    fit_and_apply,
     stats_in_order,
     usable_strategies,
 )
@@ -114,8 +115,8 @@ def fit_outliers(stats: TableStats, strategies: Mapping[str, str]) -> FittedStag
 
 
 def treat_outliers(df: DataFrame, strategies: Mapping[str, str]) -> DataFrame:
-    """Fit the strategies on a table and apply them to it."""
-    return fit_outliers(TableStats(df), strategies).apply(df)
+    """Fit the strategies on a table and apply them to it. NaN and infinity count as missing."""
+    return fit_and_apply(fit_outliers, df, strategies)
 
 
 def dropped_by(stage: FittedStage) -> str:

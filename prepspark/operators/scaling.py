@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 from prepspark.functions.formulas import rescale
 from prepspark.functions.sql import double
 from prepspark.operators.statistics import TableStats
-from prepspark.operators.steps import FittedStage, Keep, Logarithm, Rewrite, Step, columns_with, usable_strategies
+from prepspark.operators.steps import (
+    FittedStage,
+    Keep,
+    Logarithm,
+    Rewrite,
+    Step,
+    columns_with,
+    fit_and_apply,
+    usable_strategies,
+)
 from prepspark.session import concurrently
 
 
@@ -82,5 +91,5 @@ def fit_scaling(stats: TableStats, strategies: Mapping[str, str]) -> FittedStage
 
 
 def scale(df: DataFrame, strategies: Mapping[str, str]) -> DataFrame:
-    """Fit the strategies on a table and apply them to it."""
-    return fit_scaling(TableStats(df), strategies).apply(df)
+    """Fit the strategies on a table and apply them to it. NaN and infinity count as missing."""
+    return fit_and_apply(fit_scaling, df, strategies)

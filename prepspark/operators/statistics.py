@@ -127,18 +127,24 @@ class TableStats:
         self.exact = exact
         self._row_count: int | None = None
         self._known: dict[str, dict[str, Any]] = defaultdict(dict)
+        self._earlier: TableStats | None = None
+        self._unchanged: frozenset[str] = frozenset()
 
     def carried_to(self, df: DataFrame, unchanged: Collection[str]) -> TableStats:
         """Statistics for a table with the same rows, keeping what is known of its unchanged columns."""
         carried = TableStats(df, self.exact)
-        carried._row_count = self._row_count
+        carried._row_count, carried._earlier, carried._unchanged = self._row_count, self, frozenset(unchanged)
         for kind, known in self._known.items():
             carried._known[kind] = {name: found for name, found in known.items() if name in unchanged}
         return carried
 
+    def source_of(self, columns: Collection[str]) -> DataFrame:
+        """The earliest table that has these columns as they are now, which spares the joins of later stages."""
+        return self._earlier.source_of(columns) if self._earlier and self._unchanged.issuperset(columns) else self.df
+
     def row_count(self) -> int:
         if self._row_count is None:
-            self._row_count = self.df.count()
+            self._row_count = self.source_of([]).count()
         return self._row_count
 
     def duplicate_rows(self) -> int:
@@ -166,23 +172,27 @@ class TableStats:
             known.update(zip(unknown, measure(unknown)))
         return {name: known[name] for name in columns}
 
+    def _melted(self, columns: list[str]) -> DataFrame:
+        return melt(self.source_of(columns), columns)
+
     def _count_missing(self, columns: list[str]) -> list[int]:
-        counts = self.df.selectExpr("count(*)", *(f"count({quoted(name)})" for name in columns)).first()
+        present = (f"count({quoted(name)})" for name in columns)
+        counts = self.source_of(columns).selectExpr("count(*)", *present).first()
         self._row_count = counts[0]
-        return [counts[0] - present for present in counts[1:]]
+        return [counts[0] - count for count in counts[1:]]
 
     def _measure_moments(self, columns: list[str]) -> list[Moments]:
-        found = feature_moments(melt(self.df, columns))
+        found = feature_moments(self._melted(columns))
         return [found.get(feature, Moments()) for feature in range(len(columns))]
 
     def _measure_quartiles(self, columns: list[str]) -> list[Quartiles | None]:
-        found = feature_quartiles(melt(self.df, columns), len(columns), self.exact)
+        found = feature_quartiles(self._melted(columns), len(columns), self.exact)
         return [found.get(feature) for feature in range(len(columns))]
 
     def _measure_distributions(self, columns: list[str]) -> list[Distribution]:
         quartiles = list(self.quartiles(columns).values())
         lower, upper = (per_feature(q and q.bounds[end] for q in quartiles) for end in (0, 1))
-        values = melt(self.df, columns).selectExpr("*", f"x - {per_feature(q and q.median for q in quartiles)} AS d")
+        values = self._melted(columns).selectExpr("*", f"x - {per_feature(q and q.median for q in quartiles)} AS d")
         aggregates = {
             "count": "count(*)",
             "extremes": "array(min(x), max(x))",
@@ -198,7 +208,7 @@ class TableStats:
         return distributions
 
     def _measure_frequencies(self, columns: list[str]) -> list[Frequencies]:
-        counts = ValueCounts.of(self.df, columns)
+        counts = ValueCounts.of(self.source_of(columns), columns)
         # Both branches need value_count, so Spark shuffles the values once and reads that shuffle twice.
         sizes = counts.present().groupBy("feature").agg(F.expr("count_if(value_count > 0) AS distinct_count"))
         by_feature: dict[int, list[Row]] = defaultdict(list)

@@ -5,7 +5,7 @@ A step holds plain values, so it can be saved, and applied later to another tabl
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from prepspark.errors import PlanError
 from prepspark.functions import formulas
-from prepspark.functions.families import NUMERICAL, families, scalar_columns
+from prepspark.functions.families import NUMERICAL, blank_non_finite, families, scalar_columns
 from prepspark.functions.requests import COLUMN_STRATEGIES, NEEDS_NUMBERS
 from prepspark.functions.sql import double, quoted
 from prepspark.operators.statistics import TableStats
@@ -167,6 +167,13 @@ class FittedStage:
         return [step.record() for step in self.steps]
 
 
+def fit_and_apply(
+    fit: Callable[[TableStats, Mapping[str, str]], FittedStage], df: DataFrame, strategies: Mapping[str, str]
+) -> DataFrame:
+    clean = blank_non_finite(df)
+    return fit(TableStats(clean), strategies).apply(clean)
+
+
 def check_strategies(stage: str, strategies: Mapping[str, str], column_families: Mapping[str, str]) -> None:
     """Raise `PlanError` for unknown strategies and for those that don't suit their column's family."""
     for name, strategy in strategies.items():

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepspark.functions.families import numeric_columns, text_columns
+from prepspark.functions.families import all_present, numeric_columns, text_columns
 from prepspark.functions.sql import array, count_true, quoted
+from prepspark.operators.encoding import Lookup
+from prepspark.operators.pca import Project
 from prepspark.operators.steps import FittedStage, Step, first_drop
 
 _ALIVE = "_alive"
@@ -34,8 +36,26 @@ class StageCounts:
     affected: Sequence[int]
 
 
+@dataclass(frozen=True)
+class _StandIn(Step):
+    """Gives the columns and gaps that a join or a projection gives on its fitting table, but not the values."""
+
+    step: Step
+
+    def outputs(self) -> Mapping[str, str]:
+        return dict.fromkeys(self.step.outputs(), f"IF({all_present(self.step.inputs())}, 1D, NULL)")
+
+    def removes(self) -> Sequence[str]:
+        return self.step.removes()
+
+
+def _with_stand_ins(stage: FittedStage) -> FittedStage:
+    steps = (_StandIn(s.column, s.strategy, s) if isinstance(s, (Lookup, Project)) else s for s in stage.steps)
+    return FittedStage(stage.name, tuple(steps))
+
+
 def audit(df: DataFrame, stages: Sequence[FittedStage]) -> tuple[Shape, list[StageCounts]]:
-    """The shape of the input, and the counts of each stage applied to it in turn.
+    """The shape of the table that the stages were fitted on, and the counts of each stage in turn.
 
     Dropped rows are marked instead of removed. Each row so gathers its share of every count on its way
     through the stages, and one aggregation adds them all up.
@@ -61,9 +81,12 @@ def audit(df: DataFrame, stages: Sequence[FittedStage]) -> tuple[Shape, list[Sta
 
     marked = tally_shape(df.withColumn(_ALIVE, F.lit(True)))
     results = []
-    for stage in stages:
+    for place, stage in enumerate(stages):
         if stage.steps:
-            marked = tally_shape(stage.rewrite(tally_steps(marked, stage.steps)))
+            # Only the outlier stage's counts depend on values. The others' depend on gaps alone.
+            values_matter = any(later.name == "outlier" for later in stages[place:])
+            rewrite = (stage if values_matter else _with_stand_ins(stage)).rewrite
+            marked = tally_shape(rewrite(tally_steps(marked, stage.steps)))
         results.append(data(marked))
 
     shares = marked.selectExpr(f"posexplode(concat({', '.join(tallies)})) AS (place, share)").where("share > 0")

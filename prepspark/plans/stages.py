@@ -157,7 +157,7 @@ def _rebalance(stats: TableStats, choice: Choice, plan: Plan) -> StageOutcome:
     stage = "sampling"
     if plan.is_regression:
         return StageOutcome.skipped(stage, stats, "A regression has no classes to balance")
-    balance = class_balance(stats.df, plan)
+    balance = class_balance(stats.source_of([plan.target]), plan)
     if balance is None or not balance.counts:
         return StageOutcome.skipped(stage, stats, "There is no class label to balance")
     if choice == AUTO:

@@ -13,7 +13,7 @@ from prepspark.operators.statistics import TableStats
 from prepspark.queries.columns import GAUGES, MEASURES
 from prepspark.session import concurrently
 from prepspark.sources.outputs import publish_dataset
-from prepspark.sources.tables import read_table, small_table
+from prepspark.sources.tables import read_raw_table, read_table, small_table
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +26,14 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each measure's gaps with its exact median, which fault values don't distort."""
-    readings = read_table(spark, data_dir, "air_readings").select("reading_id", *MEASURES)
+    readings = read_raw_table(spark, data_dir, "air_readings").select("reading_id", *MEASURES)
     return impute(readings, dict.fromkeys(MEASURES, "median"))
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill numeric, text, boolean and date columns with their most frequent value, keeping their types."""
     columns = ["travel_class", "age", "ticket", "cabin", "port", "hometown", "insured", "booked_on"]
-    passengers = read_table(spark, data_dir, "passengers").select("passenger_id", *columns)
+    passengers = read_raw_table(spark, data_dir, "passengers").select("passenger_id", *columns)
     return impute(passengers, dict.fromkeys(columns, "mode"))
 
 
@@ -50,7 +50,7 @@ def impute_ordered_steps(spark: SparkSession, data_dir: str) -> DataFrame:
         "humidity": "constant",
         "dew_point": "mean",
     }
-    imputed = impute(read_table(spark, data_dir, "air_readings"), strategies)
+    imputed = impute(read_raw_table(spark, data_dir, "air_readings"), strategies)
     return imputed.select("reading_id", *(name for name in strategies if name in imputed.columns))
 
 
@@ -59,7 +59,7 @@ def impute_drop_and_recount(spark: SparkSession, data_dir: str, job_dir: str | N
     strategies = dict.fromkeys(["cabin", "remarks"], "drop_column")
     strategies |= dict.fromkeys(["survived", "fare", "port"], "drop_rows")
     before = TableStats(read_table(spark, data_dir, "passenger_batches"))
-    after = TableStats(publish_dataset(impute(before.df, strategies), job_dir))
+    after = TableStats(publish_dataset(fit_imputation(before, strategies).apply(before.df), job_dir))
     had, left = concurrently(spark, lambda: before.missing_counts(after.df.columns), after.missing_counts)
     rows = [(name, had[name], count, before.row_count(), after.row_count()) for name, count in left.items() if count]
     schema = "column_name STRING, missing_before BIGINT, missing_after BIGINT, rows_before BIGINT, rows_after BIGINT"
@@ -78,7 +78,7 @@ def outlier_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cap every measure at its bounds. All rows stay, and gaps stay gaps."""
-    readings = read_table(spark, data_dir, "air_readings").select("reading_id", *MEASURES)
+    readings = read_raw_table(spark, data_dir, "air_readings").select("reading_id", *MEASURES)
     return treat_outliers(readings, dict.fromkeys(MEASURES, "winsorize"))
 
 
@@ -102,4 +102,5 @@ def outlier_ordered_steps(spark: SparkSession, data_dir: str) -> DataFrame:
         "parents": "log_transform",
         "travel_class": "keep",
     }
-    return treat_outliers(read_table(spark, data_dir, "passengers").select("passenger_id", *strategies), strategies)
+    passengers = read_raw_table(spark, data_dir, "passengers").select("passenger_id", *strategies)
+    return treat_outliers(passengers, strategies)

@@ -13,7 +13,7 @@ from prepspark.operators.statistics import TableStats
 from prepspark.queries.columns import GAUGES, MEASURES
 from prepspark.session import concurrently
 from prepspark.sources.outputs import Output, job_folder, publish_dataset, publish_reports
-from prepspark.sources.tables import read_table, small_table
+from prepspark.sources.tables import read_raw_table, read_table, small_table
 
 
 def encode_onehot(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def encode_label(spark: SparkSession, data_dir: str, job_dir: str | None = None)
 def encode_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace station, sensor model and wind direction by their share of the readings."""
     shares = {"station_id": "station_share", "sensor_model": "model_share", "wind_dir": "wind_share"}
-    readings = read_table(spark, data_dir, "air_readings").select("reading_id", *shares)
+    readings = read_raw_table(spark, data_dir, "air_readings").select("reading_id", *shares)
     return encode(readings, dict.fromkeys(shares, "frequency")).withColumnsRenamed(shares)
 
 
@@ -84,7 +84,7 @@ def scale_minmax(spark: SparkSession, data_dir: str, job_dir: str | None = None)
 
 def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre every measure on its median and divide by its IQR, so that fault values don't set the scale."""
-    readings = read_table(spark, data_dir, "air_readings").select("reading_id", *MEASURES)
+    readings = read_raw_table(spark, data_dir, "air_readings").select("reading_id", *MEASURES)
     return scale(readings, dict.fromkeys(MEASURES, "robust_scaler"))
 
 

@@ -28,7 +28,7 @@ class PreparedAppend:
         return prepared.options(path=f"{self.job_dir}/table", checkpointLocation=f"{self.job_dir}/checkpoint")
 
     def table(self) -> DataFrame:
-        if not files.exists(self.spark, f"{self.job_dir}/table"):
+        if not files.list_names(self.spark, f"{self.job_dir}/checkpoint/commits"):
             return self.preparation.transform(empty_table(self.spark, self.preparation.input_schema))
         return self.spark.read.parquet(f"{self.job_dir}/table")
 

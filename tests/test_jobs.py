@@ -89,18 +89,28 @@ def test_the_sampling_rule(sizes, strategy):
     assert Rules().sampling(ClassBalance("label", "int", dict(enumerate(sizes)))) == strategy
 
 
-def test_reported_shapes_are_those_of_the_data_in_any_stage_order(passengers):
-    first, *later = HAND_WRITTEN.items()
-    stages = dict([first, ("sampling", {"strategy": "undersample_all", "shuffle": True}), *later])
-    stages["outlier"] = {**stages["outlier"], "absent": "winsorize"}
+@pytest.mark.parametrize(
+    ("order", "further_warnings"),
+    [
+        (["imputation", "sampling", "outlier", "encoding", "transformation", "dimensionality"], []),
+        (["encoding", "outlier", "transformation", "imputation"], ["imputation ignored 'port', which the table lacks"]),
+    ],
+)
+def test_reported_shapes_are_those_of_the_data_in_any_stage_order(passengers, order, further_warnings):
+    encoded = {"ticket": "drop_rows"} if order[0] == "encoding" else {}
+    choices = HAND_WRITTEN | {
+        "outlier": {**HAND_WRITTEN["outlier"], **encoded, "absent": "winsorize"},
+        "dimensionality": {"strategy": "pca", "keep": 2},
+        "sampling": {"strategy": "undersample_all", "shuffle": True},
+    }
 
-    run = run_plan(passengers, Plan(stages, target="survived"))
+    run = run_plan(passengers, Plan({stage: choices[stage] for stage in order}, target="survived"))
 
     for report in run.reports:
         frame, shape = report.outcome.after.df.toPandas(), report.counts.after
         assert (shape.row_count, shape.column_count, shape.missing_cells) == (*frame.shape, frame.isna().sum().sum())
         assert report.actions()[-1]["rows_after"] == len(frame)
-    assert run.warnings == ["outlier ignored 'absent', which the table lacks"]
+    assert run.warnings == ["outlier ignored 'absent', which the table lacks", *further_warnings]
 
 
 def test_stages_without_work_skip_themselves(spark):

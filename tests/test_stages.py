@@ -106,6 +106,13 @@ def test_a_small_mapping_table_is_broadcast(spark):
     assert "BroadcastHashJoin" in physical_plan(encode(df, {"x": "label"}))
 
 
+def test_columns_that_encoding_left_alone_are_measured_without_its_joins(spark):
+    before = TableStats(spark.range(300).selectExpr("id", "string(id) AS x"))
+    after = fit_encoding(before, {"x": "frequency"}).stats_after(before)
+    assert "Join" not in physical_plan(after.source_of(["id"]))
+    assert [found.maximum for found in after.moments(["id", "x"]).values()] == [299, 1 / 300]
+
+
 def test_a_large_mapping_table_is_joined_with_hot_values_and_nulls_spread(spark, tight_limits):
     df = spark.range(0, 900, 1, 9).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS x")
     stage = fit_encoding(TableStats(df), {"x": "label"})
