@@ -14,6 +14,7 @@ NUMERICAL = "numerical"
 CATEGORICAL = "categorical"
 OTHER = "other"
 
+_FLOATING_TYPES = (T.FloatType, T.DoubleType)
 _SCALAR_TYPES = (T.NumericType, T.StringType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -59,7 +60,7 @@ def blank_non_finite(df: DataFrame) -> DataFrame:
     return df.selectExpr(
         *(
             f"IF({is_finite(quoted(field.name))}, {quoted(field.name)}, NULL) AS {quoted(field.name)}"
-            if isinstance(field.dataType, (T.FloatType, T.DoubleType))
+            if isinstance(field.dataType, _FLOATING_TYPES)
             else quoted(field.name)
             for field in df.schema
         )
@@ -71,6 +72,12 @@ def all_present(columns: Iterable[str]) -> str:
     return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true"
 
 
+def complete_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows of a raw table without null, NaN or infinity in the columns."""
+    floating = {field.name for field in df.schema if isinstance(field.dataType, _FLOATING_TYPES)}
+    return df.where(" AND ".join(is_finite(quoted(c)) if c in floating else all_present([c]) for c in columns))
+
+
 def vector_defect(name: str, length: int) -> str:
     """Why an array column isn't a complete vector of `length` numbers, or null if it is one."""
     values = quoted(name)

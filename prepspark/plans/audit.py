@@ -14,8 +14,10 @@ from prepspark.functions.sql import array, count_true, quoted
 from prepspark.operators.encoding import Lookup
 from prepspark.operators.pca import Project
 from prepspark.operators.steps import FittedStage, Step, first_drop
+from prepspark.session import unfused
 
 _ALIVE = "_alive"
+_MAX_FUSED_COLUMNS = 12
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,8 @@ def audit(df: DataFrame, stages: Sequence[FittedStage]) -> tuple[Shape, list[Sta
 
     def tally(marked: DataFrame, shares: Iterable[str]) -> DataFrame:
         tallies.append(f"_tally{len(tallies)}")
-        return marked.withColumn(tallies[-1], F.expr(array(shares)))
+        tallied = marked.withColumn(tallies[-1], F.expr(array(shares)))
+        return unfused(tallied) if len(df.columns) > _MAX_FUSED_COLUMNS else tallied
 
     def tally_shape(marked: DataFrame) -> DataFrame:
         gaps = count_true(f"{quoted(field.name)} IS NULL" for field in data(marked).schema if field.nullable)

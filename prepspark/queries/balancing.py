@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepspark.functions.families import all_present
+from prepspark.functions.families import complete_rows
 from prepspark.functions.sql import vector
 from prepspark.operators.classes import ClassBalance, with_class_rows
 from prepspark.operators.sampling import KEPT, kept_rows, mark_even_sample, mark_undersample, oversample, shuffle
@@ -75,7 +75,7 @@ def smote_after_preparation(spark: SparkSession, data_dir: str, job_dir: str | N
         },
         empty_fill=0.0,
     )
-    passengers = read_raw_table(spark, data_dir, "passengers").where(all_present(["survived", "sex"]))
+    passengers = complete_rows(read_raw_table(spark, data_dir, "passengers"), ["survived", "sex"])
     return _publish_smote(run_plan(passengers, plan).data, ["sex", *numbers], "survived", "passenger_id", job_dir)
 
 
@@ -86,7 +86,7 @@ def shuffle_rows(spark: SparkSession, data_dir: str, job_dir: str | None = None)
 
 
 def _complete_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "inspections").where(all_present([*GAUGES, "defect"]))
+    return complete_rows(read_raw_table(spark, data_dir, "inspections"), [*GAUGES, "defect"])
 
 
 def _publish_kept(marked: DataFrame, balance: ClassBalance, key: str, job_dir: str | None) -> DataFrame:

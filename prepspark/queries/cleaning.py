@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepspark.functions.families import blank_non_finite
 from prepspark.functions.sql import count_true, vector
 from prepspark.operators.charts import OUTLIER_CHART_COLUMNS
 from prepspark.operators.imputation import fit_imputation, impute
@@ -84,8 +85,9 @@ def outlier_winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_drop_rows(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Store the inspections whose gauges m01 to m27 are all within bounds, and say what dropped each other one."""
-    inspections, treated = read_table(spark, data_dir, "inspections"), [name for name in GAUGES if name <= "m27"]
-    stage = fit_outliers(TableStats(inspections), dict.fromkeys(treated, "drop_rows"))
+    # NaN and infinity fail the bounds by themselves, so the raw table is filtered and the bounds reach the scan.
+    inspections, treated = read_raw_table(spark, data_dir, "inspections"), [name for name in GAUGES if name <= "m27"]
+    stage = fit_outliers(TableStats(blank_non_finite(inspections)), dict.fromkeys(treated, "drop_rows"))
     judged = inspections.withColumn("dropped_by", F.expr(dropped_by(stage)))
     counts = dict(judged.groupBy("dropped_by").count().collect())
     report = [{**step.record(), "rows_dropped": counts.get(step.column, 0)} for step in stage.steps]

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,6 +35,15 @@ def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unfused(df: DataFrame) -> DataFrame:
+    """The same rows, with Spark's code generation starting a new method after them.
+
+    The JVM doesn't compile a method of over 8,000 bytes, and runs it about ten times slower. Coalescing to more
+    partitions than there are moves no data, but ends the fused stage.
+    """
+    return df.coalesce(2**31 - 1)
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(1, len(tasks))) as pool:

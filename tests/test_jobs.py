@@ -180,7 +180,7 @@ def test_the_report_tells_what_was_written(spark, data_dir, job_dir):
     version, passengers = Output(spark, job_dir).current(), load(data_dir, "passengers")
     written, document = pd.read_parquet(version.path("dataset")), Path(version.path("report.md")).read_text()
     assert all(f"## {title}\n\n{body}\n" in document for title, body in sections.items())
-    assert f"{len(written)} rows and {written.shape[1]} columns" in sections["Final dataset"]
+    assert f"{len(written):,} rows and {written.shape[1]} columns" in sections["Final dataset"]
     assert f"| age | double | {passengers.age.isna().sum()} |" in sections["Profile"]
     assert f"| 1 | {(passengers.survived == 1).sum()} |" in sections["Class balance"]
 
