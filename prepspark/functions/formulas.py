@@ -6,6 +6,7 @@ every upload or batch has fitted values of its own.
 
 from __future__ import annotations
 
+# How many interquartile ranges the fences lie beyond the quartiles, and the decimals that bounds keep.
 WHISKER = 1.5
 BOUND_DIGITS = 4
 # A value this close to a fence or to a bin edge counts as lying on it.

@@ -13,7 +13,9 @@ from prepspark.functions.rounding import percent, ratio
 from prepspark.functions.sql import column
 from prepspark.sources.tables import small_table
 
+# Classes are imbalanced if the largest is more than this many times the smallest.
 IMBALANCE_LIMIT = 1.5
+# A target with more values isn't a class label. This bounds all that is collected or broadcast per class.
 MAX_CLASSES = 10_000
 
 

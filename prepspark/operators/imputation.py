@@ -22,6 +22,7 @@ from prepspark.operators.steps import (
 )
 from prepspark.session import concurrently
 
+# The text that the constant strategy fills in.
 CONSTANT_FILL = "Unknown"
 
 

@@ -17,6 +17,8 @@ from prepspark.operators.skew import KeySpread
 from prepspark.session import parallelism
 from prepspark.sources.scratch import materialize
 
+# Helper columns: a row's slice, the rows before and in that slice, the rows in its group, the rows before
+# it in its group, and its random sort key.
 SLICE = "_slice"
 SLICE_START = "_slice_start"
 SLICE_ROWS = "_slice_rows"

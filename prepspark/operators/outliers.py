@@ -26,6 +26,7 @@ from prepspark.operators.steps import (
 )
 from prepspark.session import concurrently
 
+# A z-score outlier lies more than this many sample deviations from the mean.
 Z_LIMIT = 3
 
 

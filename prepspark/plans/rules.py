@@ -16,6 +16,7 @@ from prepspark.operators.matrices import correlations
 from prepspark.operators.profile import target_candidates
 from prepspark.operators.selection import default_k
 from prepspark.operators.statistics import Distribution, TableStats
+from prepspark.operators.steps import columns_with
 from prepspark.session import concurrently
 
 
@@ -49,6 +50,7 @@ class Rules:
     skew_limit: float = 1
     winsorize_above_pct: float = 20
     drop_rows_below_pct: float = 2
+    drop_rows_total_pct: float = 25
     free_text_above_pct: float = 90
     label_up_to: int = 2
     onehot_up_to: int = 20
@@ -103,21 +105,31 @@ class Rules:
         return {name: choose(name) for name in missing_pct}
 
     def outliers(self, stats: TableStats, spared: Collection[str] = ()) -> dict[str, str]:
-        """A strategy for each column with outliers. Steps that drop rows come first."""
+        """A strategy for each column with outliers. Steps that drop rows come first.
 
-        def choose(name: str, shape: Distribution) -> str:
-            pct = self._percent(self._outliers(shape), shape.moments.count)
+        Small losses add up in a wide table. If together they pass `drop_rows_total_pct`, those columns are clipped.
+        """
+        shapes = stats.distributions(numeric_columns(stats.df))
+        outlier_pct = {
+            name: self._percent(self._outliers(shape), shape.moments.count)
+            for name, shape in shapes.items()
+            if self._outliers(shape)
+        }
+
+        def choose(name: str) -> str:
             if name in spared or looks_like_identifier(name):
                 return "keep"
-            if pct > self.winsorize_above_pct:
+            if outlier_pct[name] > self.winsorize_above_pct:
                 return "winsorize"
-            if pct < self.drop_rows_below_pct:
+            if outlier_pct[name] < self.drop_rows_below_pct:
                 return "drop_rows"
-            return "log_transform" if (shape.skewness or 0) > self.skew_limit else "winsorize"
+            return "log_transform" if (shapes[name].skewness or 0) > self.skew_limit else "winsorize"
 
-        shapes = stats.distributions(numeric_columns(stats.df))
-        chosen = [(name, choose(name, shape)) for name, shape in shapes.items() if self._outliers(shape)]
-        return dict(sorted(chosen, key=lambda choice: choice[1] != "drop_rows"))
+        chosen = {name: choose(name) for name in outlier_pct}
+        dropping = columns_with(chosen, "drop_rows")
+        if sum(outlier_pct[name] for name in dropping) > self.drop_rows_total_pct:
+            return chosen | dict.fromkeys(dropping, "winsorize")
+        return dict.fromkeys(dropping, "drop_rows") | chosen
 
     def encoding(self, stats: TableStats, spared: Collection[str] = ()) -> dict[str, str]:
         """A strategy for each text column. Nearly unique ones, such as names, are dropped."""

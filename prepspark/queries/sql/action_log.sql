@@ -32,6 +32,7 @@ SELECT unnest(range(1, 10))::INT AS step_no,
         'minmax_scaler']) AS strategy,
     unnest([[], [usual_age], [usual_fare], [], ages, fares, [ports], moments, extremes]) AS params,
     unnest([NULL, NULL, NULL, usual_port]) AS fill_text,
-    unnest([(SELECT count(*) FROM people) - n, no_age, no_fare, no_port, n - m, capped, with_port, m, with_fare]) AS affected,
+    unnest([(SELECT count(*) FROM people) - n, no_age, no_fare, no_port, n - m, capped, with_port, m, with_fare])
+        AS affected,
     unnest([n, n, n, n, m, m, m, m, m]) AS rows_after
 FROM fills, limits, kept

@@ -6,7 +6,8 @@ encoded AS (
         CASE WHEN isfinite(o_totalprice) THEN o_totalprice END AS price
     FROM orders
 )
-SELECT unnest([1, 2, 3, 4]) AS column_no, unnest(['o_orderkey', 'o_custkey', 'o_orderstatus', 'o_totalprice']) AS column_name,
+SELECT unnest([1, 2, 3, 4]) AS column_no,
+    unnest(['o_orderkey', 'o_custkey', 'o_orderstatus', 'o_totalprice']) AS column_name,
     unnest(['keep', 'frequency', 'label', 'keep']) AS strategy,
     unnest([count(order_key), count(customer_share), count(status_code), count(price)]) AS value_count,
     unnest([favg(order_key), favg(customer_share), favg(status_code), favg(price)]) AS mean_value

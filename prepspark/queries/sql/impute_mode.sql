@@ -9,5 +9,6 @@ SELECT passenger_id,
     coalesce(port, (SELECT port FROM people GROUP BY 1 ORDER BY count(port) DESC, 1 LIMIT 1)) AS port,
     coalesce(hometown, (SELECT hometown FROM people GROUP BY 1 ORDER BY count(hometown) DESC, 1 LIMIT 1)) AS hometown,
     coalesce(insured, (SELECT insured FROM people GROUP BY 1 ORDER BY count(insured) DESC, 1 LIMIT 1)) AS insured,
-    coalesce(booked_on, (SELECT booked_on FROM people GROUP BY 1 ORDER BY count(booked_on) DESC, 1 LIMIT 1)) AS booked_on
+    coalesce(booked_on, (SELECT booked_on FROM people GROUP BY 1 ORDER BY count(booked_on) DESC, 1 LIMIT 1))
+        AS booked_on
 FROM people

@@ -2,7 +2,8 @@ WITH
 -- include: people
 ,
 limits AS (
-    SELECT quantile_cont(age, [0.25, 0.75]) AS a, quantile_cont(siblings::DOUBLE, [0.25, 0.75]) AS s, min(fare) AS cheapest,
+    SELECT quantile_cont(age, [0.25, 0.75]) AS a, quantile_cont(siblings::DOUBLE, [0.25, 0.75]) AS s,
+        min(fare) AS cheapest,
         round(s[1] - 1.5 * (s[2] - s[1]), 4) AS fewest, round(s[2] + 1.5 * (s[2] - s[1]), 4) AS most
     FROM people
 )

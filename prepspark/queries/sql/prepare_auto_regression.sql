@@ -53,5 +53,6 @@ scaled AS (
     FROM treated
 )
 SELECT * FROM imputations LEFT JOIN actions USING (column_name) LEFT JOIN (
-    SELECT column_name, scaling, count(*) AS row_count, min(y) AS min_value, max(y) AS max_value FROM scaled GROUP BY ALL
+    SELECT column_name, scaling, count(*) AS row_count, min(y) AS min_value, max(y) AS max_value FROM scaled
+        GROUP BY ALL
 ) USING (column_name)

@@ -13,7 +13,8 @@ filled AS (
 quartiles AS (SELECT quantile_cont(siblings, [0.25, 0.75]) AS s, quantile_cont(fare, [0.25, 0.75]) AS f FROM filled),
 clipped AS (
     SELECT filled.* REPLACE (
-        least(greatest(siblings, round(s[1] - 1.5 * (s[2] - s[1]), 4)), round(s[2] + 1.5 * (s[2] - s[1]), 4)) AS siblings,
+        least(greatest(siblings, round(s[1] - 1.5 * (s[2] - s[1]), 4)), round(s[2] + 1.5 * (s[2] - s[1]), 4))
+            AS siblings,
         least(greatest(fare, round(f[1] - 1.5 * (f[2] - f[1]), 4)), round(f[2] + 1.5 * (f[2] - f[1]), 4)) AS fare)
     FROM filled, quartiles
 ),

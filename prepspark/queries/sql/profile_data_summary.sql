@@ -21,12 +21,14 @@ counted AS (
         (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries))
     FROM (SELECT count(COLUMNS(*)) FROM deliveries)
     UNION ALL
-    SELECT 'lineitem', (SELECT count(*) FROM items), [*COLUMNS(*)], (SELECT count(*) FROM (SELECT DISTINCT * FROM items))
+    SELECT 'lineitem', (SELECT count(*) FROM items), [*COLUMNS(*)],
+        (SELECT count(*) FROM (SELECT DISTINCT * FROM items))
     FROM (SELECT count(COLUMNS(*)) FROM items)
 ),
 listed AS (
     SELECT table_name,
-        list(column_name ORDER BY ordinal_position) FILTER (data_type IN ('INTEGER', 'BIGINT', 'DOUBLE')) AS numeric_columns,
+        list(column_name ORDER BY ordinal_position) FILTER (data_type IN ('INTEGER', 'BIGINT', 'DOUBLE'))
+            AS numeric_columns,
         list(column_name ORDER BY ordinal_position) FILTER (data_type = 'VARCHAR') AS text_columns
     FROM information_schema.columns GROUP BY table_name
 )

@@ -8,13 +8,15 @@ texts AS (
 filled AS (
 -- include: column_figures
     FROM (
-        SELECT name AS column_name, coalesce(x, if(name IN ('age', 'fare'), median(x) OVER (PARTITION BY name), NULL)) AS x
+        SELECT name AS column_name, coalesce(x, if(name IN ('age', 'fare'), median(x) OVER (PARTITION BY name), NULL))
+            AS x
         FROM typed_texts WHERE family = 'numerical'
     )
 ),
 facts AS (
     SELECT count(*) AS cells, count(entry) AS present,
-        count_if(entry IS NOT NULL OR name IN ('cabin', 'remarks')) + (SELECT count(x) FROM filled) - count(x) AS settled,
+        count_if(entry IS NOT NULL OR name IN ('cabin', 'remarks')) + (SELECT count(x) FROM filled) - count(x)
+            AS settled,
         count(DISTINCT name) FILTER (family = 'categorical') AS words,
         count(DISTINCT name) FILTER (family = 'numerical') AS numbers,
         (SELECT count(*) FROM passengers) AS n, (SELECT count_if(is_outlier) FROM filled) AS outliers,
@@ -26,7 +28,8 @@ tenths AS (
     SELECT (500 * present + cells) // (2 * cells) AS complete, (500 * settled + cells) // (2 * cells) AS completed,
         (500 * greatest(n - outliers, 0) + n) // (2 * n) AS healthy,
         (341 * words + 421 * numbers) // (2 * (words + numbers)) AS ready,
-        CASE WHEN ratio_pct <= 150 THEN 250 WHEN ratio_pct <= 200 THEN 180 WHEN ratio_pct <= 300 THEN 120 ELSE 60 END AS even
+        CASE WHEN ratio_pct <= 150 THEN 250 WHEN ratio_pct <= 200 THEN 180 WHEN ratio_pct <= 300 THEN 120
+            ELSE 60 END AS even
     FROM facts
 ),
 dimensions AS (

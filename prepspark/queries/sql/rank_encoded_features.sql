@@ -3,7 +3,8 @@ WITH
 ,
 known AS (SELECT * FROM people WHERE survived IS NOT NULL),
 numbers AS (
-    SELECT survived, unnest(range(1, 6)) AS source_no, unnest(['travel_class', 'age', 'siblings', 'parents', 'fare']) AS name,
+    SELECT survived, unnest(range(1, 6)) AS source_no,
+        unnest(['travel_class', 'age', 'siblings', 'parents', 'fare']) AS name,
         unnest([travel_class, age, siblings, parents, fare]) AS x
     FROM known
 ),
@@ -21,4 +22,5 @@ labelled AS (
     FROM words JOIN (SELECT DISTINCT source_no, hot AS name FROM words WHERE hot IS NOT NULL) USING (source_no)
 ),
 -- include: anova
-SELECT feature.name AS feature_name, f_score, place, place <= greatest(5, (count(*) OVER () + 1) // 2) AS selected FROM ranked
+SELECT feature.name AS feature_name, f_score, place, place <= greatest(5, (count(*) OVER () + 1) // 2) AS selected
+    FROM ranked

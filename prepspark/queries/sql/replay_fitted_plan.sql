@@ -11,12 +11,15 @@ fills AS (
 ),
 filled AS (
     SELECT delivery_id, passenger_id, coalesce(sex, usual_sex) AS sex, coalesce(age, usual_age) AS age,
-        coalesce(fare, usual_fare) AS fare, coalesce(hometown, 'Unknown') AS hometown, coalesce(port, usual_port) AS port
+        coalesce(fare, usual_fare) AS fare, coalesce(hometown, 'Unknown') AS hometown,
+            coalesce(port, usual_port) AS port
     FROM (FROM people UNION ALL BY NAME FROM deliveries), fills
 ),
-quartiles AS (SELECT quantile_cont(fare, 0.25) AS q1, quantile_cont(fare, 0.75) AS q3 FROM filled WHERE delivery_id IS NULL),
+quartiles AS (SELECT quantile_cont(fare, 0.25) AS q1, quantile_cont(fare, 0.75) AS q3 FROM filled
+    WHERE delivery_id IS NULL),
 clipped AS (
-    SELECT filled.* REPLACE (least(greatest(fare, round(q1 - 1.5 * (q3 - q1), 4)), round(q3 + 1.5 * (q3 - q1), 4)) AS fare)
+    SELECT filled.* REPLACE (least(greatest(fare, round(q1 - 1.5 * (q3 - q1), 4)), round(q3 + 1.5 * (q3 - q1), 4))
+        AS fare)
     FROM filled, quartiles
 ),
 fitted AS (

@@ -20,7 +20,8 @@ fitted AS (
         list_sort(list_distinct(list(sex))) AS sexes, count(hometown) AS housed
     FROM treated GROUP BY batch_no
 )
-SELECT delivery_id, batch_no, list_position(sexes, sex) - 1 AS sex, (age - mean) / if(deviation = 0, 1, deviation) AS age,
+SELECT delivery_id, batch_no, list_position(sexes, sex) - 1 AS sex, (age - mean)
+    / if(deviation = 0, 1, deviation) AS age,
     (fare - f[2]) / if(f[3] = f[1], 1, f[3] - f[1]) AS fare,
     if(hometown IS NULL, NULL, count(*) OVER (PARTITION BY batch_no, hometown) / housed) AS hometown
 FROM treated JOIN fitted USING (batch_no)

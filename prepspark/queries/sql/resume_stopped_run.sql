@@ -4,7 +4,8 @@ WITH
 filled AS (
 -- include: column_figures
     FROM (
-        SELECT row_id, column_name, coalesce(x, med) AS x FROM figures WHERE column_name IN ('temp_avg', 'pressure', 'pm25')
+        SELECT row_id, column_name, coalesce(x, med) AS x FROM figures
+            WHERE column_name IN ('temp_avg', 'pressure', 'pm25')
     )
 ),
 kept AS (

@@ -6,7 +6,8 @@ csv_records AS (
             lambda f: if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f)
         ) END AS fields,
         list_transform(fields, lambda f: if(f IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL',
-            'None', '<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'), NULL, f)) AS entries,
+            'None', '<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'), NULL, f))
+                AS entries,
         list_transform(entries, lambda f:
             CASE WHEN regexp_full_match(f, ' *[+-]?[0-9]+ *') THEN try_cast(f AS BIGINT) END) AS integers,
         list_transform(entries, lambda f:

@@ -17,7 +17,8 @@ after_outliers AS (
 ),
 stages AS (
     SELECT *, unnest(range(1, 8))::INT AS stage_no,
-        unnest(['profiling', 'imputation', 'outlier', 'encoding', 'transformation', 'dimensionality', 'sampling']) AS stage,
+        unnest(['profiling', 'imputation', 'outlier', 'encoding', 'transformation', 'dimensionality', 'sampling'])
+            AS stage,
         unnest([false, gaps1 = 0, n3 = n2, false, false, kinds + 4 < 10, true]) AS is_skipped
     FROM at_start, after_imputation, after_outliers
 )

@@ -12,7 +12,8 @@ imbalance AS (
 ),
 tested AS (
     SELECT table_name, column_name, column_no,
-        unnest(['profiling', 'imputation', 'outlier', 'encoding', 'transformation', 'dimensionality', 'sampling']) AS stage,
+        unnest(['profiling', 'imputation', 'outlier', 'encoding', 'transformation', 'dimensionality', 'sampling'])
+            AS stage,
         unnest([false, missing_count > 0, has_outliers, family = 'categorical', abs(skew) > 1, false, false]) AS calls
     FROM table_columns
 )

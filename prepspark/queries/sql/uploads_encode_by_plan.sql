@@ -3,7 +3,8 @@ WITH
 SELECT upload_id, line_no, column_no, strategy, CASE
     WHEN x IS NULL AND word IS NULL THEN NULL
     WHEN strategy = 'frequency'
-        THEN count(*) OVER (PARTITION BY step_id, x, word) / count(coalesce(word, x::VARCHAR)) OVER (PARTITION BY step_id)
+        THEN count(*) OVER (PARTITION BY step_id, x, word)
+            / count(coalesce(word, x::VARCHAR)) OVER (PARTITION BY step_id)
     ELSE dense_rank() OVER (PARTITION BY step_id ORDER BY x NULLS LAST, word NULLS LAST) - 1
 END AS encoded_value
 FROM cells JOIN last_steps USING (upload_id, column_no)

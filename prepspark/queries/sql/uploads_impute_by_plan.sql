@@ -14,8 +14,10 @@ modes AS (
     QUALIFY row_number() OVER (PARTITION BY upload_id, column_no ORDER BY count(*) DESC, x, word) = 1
 )
 SELECT upload_id, line_no, column_no,
-    coalesce(x, CASE strategy WHEN 'mean' THEN mean WHEN 'median' THEN med WHEN 'mode' THEN usual_x END) AS number_value,
-    coalesce(word, CASE WHEN strategy = 'mode' THEN usual_word WHEN strategy = 'constant' AND x IS NULL THEN 'Unknown' END)
+    coalesce(x, CASE strategy WHEN 'mean' THEN mean WHEN 'median' THEN med WHEN 'mode' THEN usual_x END)
+        AS number_value,
+    coalesce(word, CASE WHEN strategy = 'mode' THEN usual_word WHEN strategy = 'constant' AND x IS NULL
+        THEN 'Unknown' END)
         AS text_value
 FROM tagged LEFT JOIN centres USING (upload_id, column_no) LEFT JOIN modes USING (upload_id, column_no)
 WHERE dropped_at IS NULL AND strategy IS DISTINCT FROM 'drop_column'

@@ -13,7 +13,8 @@ tagged AS (
         OVER (PARTITION BY upload_id, line_no) AS dropped_at
     FROM figures
 ),
-seen AS (SELECT *, min(x) OVER (PARTITION BY step_id) AS least_seen FROM tagged WHERE coalesce(dropped_at > step_id, true))
+seen AS (SELECT *, min(x) OVER (PARTITION BY step_id) AS least_seen FROM tagged
+    WHERE coalesce(dropped_at > step_id, true))
 SELECT upload_id, line_no, column_no, strategy, CASE strategy
     WHEN 'winsorize' THEN clipped
     WHEN 'log_transform' THEN ln(if(least_seen > 0, x, x - least_seen + 1))

@@ -7,14 +7,16 @@ allowed (stage, strategies) AS (
         ('encoding', ['onehot', 'label', 'frequency', 'drop', 'keep']),
         ('transformation', ['standard_scaler', 'minmax_scaler', 'robust_scaler', 'log_transform', 'keep'])
 ),
-first_columns AS (SELECT upload_id, column_name, arg_min(is_numeric, column_no) AS is_numeric FROM upload_columns GROUP BY ALL)
+first_columns AS (SELECT upload_id, column_name, arg_min(is_numeric, column_no) AS is_numeric FROM upload_columns
+    GROUP BY ALL)
 SELECT step_id, upload_id, CASE
     WHEN upload_id NOT IN (SELECT upload_id FROM headers) THEN 'no_dataset'
     WHEN strategies IS NULL THEN 'unknown_stage'
     WHEN is_numeric IS NULL THEN 'unknown_column'
     WHEN step_id < max(step_id) OVER (PARTITION BY upload_id, stage, column_name) THEN 'superseded'
     WHEN NOT coalesce(strategy IN strategies, false) THEN 'unknown_strategy'
-    WHEN NOT is_numeric AND (strategy IN ('mean', 'median') OR stage IN ('outlier', 'transformation') AND strategy <> 'keep')
+    WHEN NOT is_numeric AND (strategy IN ('mean', 'median') OR stage IN ('outlier', 'transformation')
+        AND strategy <> 'keep')
         THEN 'wrong_type'
     ELSE 'ok'
 END AS verdict

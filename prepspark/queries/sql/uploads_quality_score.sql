@@ -12,5 +12,6 @@ SELECT upload_id, ((500 * (n * width - gaps) + n * width) // (2 * n * width) * 0
     ((20 * points + width) // (2 * width) * 0.1)::DECIMAL(4, 1) AS feature_readiness,
     CASE WHEN ratio <= 1.5 THEN 25 WHEN ratio <= 2 THEN 18 WHEN ratio <= 3 THEN 12 ELSE 6 END::DECIMAL(4, 1) AS balance,
     (completeness + outlier_health + feature_readiness + balance)::DECIMAL(4, 1) AS total,
-    CASE WHEN total >= 90 THEN 'Excellent' WHEN total >= 75 THEN 'Good' WHEN total >= 60 THEN 'Fair' ELSE 'Poor' END AS grade
+    CASE WHEN total >= 90 THEN 'Excellent' WHEN total >= 75 THEN 'Good' WHEN total >= 60 THEN 'Fair'
+        ELSE 'Poor' END AS grade
 FROM facts

@@ -1,6 +1,7 @@
 WITH
 known AS (
-    SELECT ['profiling', 'imputation', 'outlier', 'encoding', 'transformation', 'dimensionality', 'sampling'] AS all_stages
+    SELECT ['profiling', 'imputation', 'outlier', 'encoding', 'transformation', 'dimensionality', 'sampling']
+        AS all_stages
 ),
 bracketed AS (
     SELECT upload_id, strpos(requested_stages, '[') AS opens, strpos(requested_stages, ']') AS closes,
@@ -18,6 +19,7 @@ named AS (
     FROM bracketed, known
 )
 SELECT upload_id,
-    CASE WHEN fallback THEN all_stages WHEN 'profiling' IN chosen THEN chosen ELSE ['profiling'] || chosen END AS stages,
+    CASE WHEN fallback THEN all_stages WHEN 'profiling' IN chosen THEN chosen
+        ELSE ['profiling'] || chosen END AS stages,
     fallback
 FROM named

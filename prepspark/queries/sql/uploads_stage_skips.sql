@@ -1,6 +1,7 @@
 WITH
 -- include: upload_profiles
-SELECT upload_id, unnest(['imputation', 'outlier', 'encoding', 'transformation', 'dimensionality', 'sampling']) AS stage,
+SELECT upload_id, unnest(['imputation', 'outlier', 'encoding', 'transformation', 'dimensionality', 'sampling'])
+    AS stage,
     unnest([
         if(max(missing_count) = 0, 'no_missing', NULL),
         if(max(outlier_count) > 0, NULL, 'no_outliers'),

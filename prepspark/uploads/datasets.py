@@ -51,7 +51,7 @@ class Datasets:
     """
 
     def __init__(self, lines: DataFrame):
-        self.lines = lines
+        self._lines = lines
         self.spread = KeySpread.measure(lines, UPLOAD)
 
     def attach(self, rows: DataFrame, per_upload: DataFrame, how: str = "inner") -> DataFrame:
@@ -61,7 +61,7 @@ class Datasets:
     @cached_property
     def split_lines(self) -> DataFrame:
         """The lines that aren't empty, with their `fields`, which are null if the line is broken."""
-        filled = self.lines.where(f"NOT {csv_text.is_empty('line_text')}")
+        filled = self._lines.where(f"NOT {csv_text.is_empty('line_text')}")
         return filled.selectExpr(*ROW, f"{csv_text.fields('line_text')} AS fields")
 
     @cached_property

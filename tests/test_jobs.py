@@ -25,6 +25,7 @@ from prepspark import (
 from prepspark.cli import main
 from prepspark.errors import RunStopped
 from prepspark.operators.classes import ClassBalance
+from prepspark.operators.statistics import TableStats
 from prepspark.plans.refit import publish_batches, rerun_with_refit
 from prepspark.plans.rules import find_target
 from prepspark.queries import reporting, runs
@@ -89,6 +90,12 @@ def test_the_sampling_rule(sizes, strategy):
     assert Rules().sampling(ClassBalance("label", "int", dict(enumerate(sizes)))) == strategy
 
 
+@pytest.mark.parametrize(("width", "strategy"), [(10, "drop_rows"), (30, "winsorize")])
+def test_rare_outliers_are_clipped_when_dropping_them_would_add_up(spark, width, strategy):
+    df = spark.range(100).selectExpr(*(f"IF(id = {place}, 999, id) AS x{place}" for place in range(width)))
+    assert Rules().outliers(TableStats(df)) == dict.fromkeys(df.columns, strategy)
+
+
 @pytest.mark.parametrize(
     ("order", "further_warnings"),
     [
