@@ -94,6 +94,19 @@ class _Histogram(NamedTuple):
 
 def feature_quartiles(values: DataFrame, width: int, exact: bool = True) -> dict[int, Quartiles]:
     """The quartiles of each of `width` melted features. Features without values are left out."""
+    found = feature_quantiles(values, width, list(SHARES.values()), exact)
+    return {feature: Quartiles(*quartiles) for feature, quartiles in found.items()}
+
+
+def exact_quantile(df: DataFrame, name: str, share: float) -> float | None:
+    """One quantile of a column of finite numbers; None if it has no values."""
+    values = df.select(F.lit(0).alias("feature"), column(name).cast("double").alias("x")).where("x IS NOT NULL")
+    return feature_quantiles(values, 1, [share]).get(0, [None])[0]
+
+
+def feature_quantiles(
+    values: DataFrame, width: int, shares: Sequence[float], exact: bool = True
+) -> dict[int, list[float]]:
     budget = QUANTILE_BUCKETS.of(values.sparkSession)
     rank_error = 0 if exact else ESTIMATE_RANK_ERROR
     resolution = max(1, min(_FINEST_RESOLUTION, budget // (_USUAL_LOG_RANGE * width)))
@@ -102,7 +115,7 @@ def feature_quartiles(values: DataFrame, width: int, exact: bool = True) -> dict
     holders: dict[tuple[int, int], _Bucket] = {}
     for feature, histogram in _histograms(values, "feature", log_bucket):
         sizes[feature] = int(histogram.sizes.sum())
-        for share in SHARES.values():
+        for share in shares:
             for rank in _ranks(sizes[feature], share):
                 holders[feature, rank] = histogram.bucket_of(feature, rank)
 
@@ -119,7 +132,7 @@ def feature_quartiles(values: DataFrame, width: int, exact: bool = True) -> dict
         weight = (sizes[feature] - 1) * share % 1
         return below if below == above else (1 - weight) * below + weight * above
 
-    return {feature: Quartiles(*(quantile(feature, share) for share in SHARES.values())) for feature in sizes}
+    return {feature: [quantile(feature, share) for share in shares] for feature in sizes}
 
 
 def group_quartiles(values: DataFrame, groups: Sequence[str], spread: KeySpread, weight: str = "1") -> DataFrame:
