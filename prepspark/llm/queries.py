@@ -14,8 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepspark.llm import bpe
+from prepspark.llm.katz import fit_katz, score_texts
 from prepspark.llm.language import fit_languages, identify_language
+from prepspark.llm.minhash import Similarity
+from prepspark.llm.near_duplicates import near_duplicates
+from prepspark.llm.nearest import build_index, nearest_neighbours
 from prepspark.llm.packing import pack_documents
+from prepspark.llm.personal_data import KINDS, find_personal_data
 from prepspark.llm.quality import fit_ranker, quality_score, quantile_cutoff, strength
 from prepspark.llm.toxicity import fit_toxicity, toxicity
 from prepspark.sources.scratch import materialize
@@ -38,6 +43,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of each embedding whose id is divisible by 100."""
+    vectors = read_raw_table(spark, data_dir, "embeddings")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), build_index(vectors))
+    return found.withColumnRenamed("distance", "score")
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies by four-word shingles, and whether it is the one to keep."""
+    return near_duplicates(read_raw_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict, learned from four fifths of the labels."""
     docs, held_out = read_raw_table(spark, data_dir, "documents"), _in_fold(0, of=5)
@@ -62,6 +79,36 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a backoff model, and under unigrams, of four fifths of them."""
+    docs, held_out = read_raw_table(spark, data_dir, "documents"), _in_fold(1, of=5)
+    model = fit_katz(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a checksum of those that the rules alone find."""
+    found = find_personal_data(read_raw_table(spark, data_dir, "documents")).documents
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    checksum = F.sha2(listed(by_rule), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count_of, KINDS), checksum, listed("spans").alias("spans"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 1,024 tokens, with a checksum of its ids."""
     docs = read_raw_table(spark, data_dir, "documents")
