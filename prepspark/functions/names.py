@@ -7,7 +7,9 @@ from collections.abc import Iterable
 
 from prepspark.functions.sql import VARIABLE_START
 
-_IDENTIFIER = re.compile(r"(?i:(?:.*[_ ])?id)|.*[a-z](?:Id|ID)", re.DOTALL)
+_IDENTIFIER = re.compile(r"(?i:(?:.*[_ ])?id|.*key)|.*[a-z](?:Id|ID)", re.DOTALL)
+# Everyday words that merely end like a key's name.
+_NO_KEYS = ("donkey", "hockey", "jockey", "monkey", "turkey", "whiskey")
 
 
 def unique_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
@@ -29,5 +31,5 @@ def unique_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
 
 
 def looks_like_identifier(name: str) -> bool:
-    """True for names such as `id`, `station_id` and `OrderId`, but not for `humid`."""
-    return _IDENTIFIER.fullmatch(name) is not None
+    """True for names such as `id`, `station_id`, `OrderId` and `o_custkey`, but not for `humid`."""
+    return _IDENTIFIER.fullmatch(name) is not None and not name.lower().endswith(_NO_KEYS)

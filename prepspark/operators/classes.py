@@ -5,58 +5,58 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepspark.errors import InputError
-from prepspark.functions.rounding import percent, ratio
+from prepspark.functions.rounding import ratio, ratio_sql
 from prepspark.functions.sql import column
-from prepspark.sources.tables import small_table
+from prepspark.operators.skew import KeySpread
+from prepspark.settings import BROADCAST_BYTES
+from prepspark.sources.scratch import materialize
 
 # Classes are imbalanced if the largest is more than this many times the smallest.
 IMBALANCE_LIMIT = 1.5
-# A target with more values isn't a class label. This bounds all that is collected or broadcast per class.
-MAX_CLASSES = 10_000
+SIZE = "_size"
+
+_BYTES_PER_CLASS = 64
 
 
 @dataclass(frozen=True)
 class ClassBalance:
-    """The number of rows in each class, by rising label. Ties in size go to the lowest label."""
+    """A stored table `groups` of the target's values, null too, with their `SIZE`, and the extremes of the classes.
+
+    There may be any number of classes. Ties in size go to the lowest label.
+    """
 
     target: str
-    data_type: str
-    counts: dict[Any, int]
-    unlabelled: int = 0
+    groups: DataFrame
+    class_count: int
+    row_count: int
+    unlabelled: int
+    smallest: int
+    largest: int
+    minority: Any
+    majority: Any
+    size_in_bytes: int
 
     @classmethod
     def measure(cls, df: DataFrame, target: str) -> ClassBalance:
-        """Count the classes. Raises `InputError` if the target has too many values to be a class label."""
-        counted = df.groupBy(column(target).alias("label")).count().orderBy("label")
-        counts = dict(counted.take(MAX_CLASSES + 2))
-        unlabelled = counts.pop(None, 0)
-        if len(counts) > MAX_CLASSES:
-            raise InputError(f"{target!r} has over {MAX_CLASSES} distinct values, so it isn't a class label")
-        return cls(target, dict(df.dtypes)[target], counts, unlabelled)
-
-    @property
-    def minority(self) -> Any:
-        return min(self.counts, key=self.counts.get, default=None)
-
-    @property
-    def majority(self) -> Any:
-        return max(self.counts, key=self.counts.get, default=None)
-
-    @property
-    def smallest(self) -> int:
-        return min(self.counts.values(), default=0)
-
-    @property
-    def largest(self) -> int:
-        return max(self.counts.values(), default=0)
+        counts = materialize(df.groupBy(column(target).alias("label")).count(), "classes")
+        figures = counts.selectExpr(
+            "count(label)",
+            "coalesce(sum(count), 0)",
+            "coalesce(sum(count) FILTER (WHERE label IS NULL), 0)",
+            "coalesce(min(count) FILTER (WHERE label IS NOT NULL), 0)",
+            "coalesce(max(count) FILTER (WHERE label IS NOT NULL), 0)",
+            "(min(struct(count, label)) FILTER (WHERE label IS NOT NULL)).label",
+            "(min(struct(-count, label)) FILTER (WHERE label IS NOT NULL)).label",
+            f"coalesce(sum(octet_length(string(label)) + {_BYTES_PER_CLASS}), 0)",
+        )
+        return cls(target, counts.toDF(target, SIZE), *figures.first())
 
     @property
-    def row_count(self) -> int:
-        return sum(self.counts.values()) + self.unlabelled
+    def sizes(self) -> DataFrame:
+        return self.groups.where(column(self.target).isNotNull())
 
     @property
     def imbalance_ratio(self) -> float | None:
@@ -67,34 +67,29 @@ class ClassBalance:
         return (self.imbalance_ratio or 0) > IMBALANCE_LIMIT
 
     def is_class(self, label: Any) -> Column:
-        return column(self.target).eqNullSafe(F.lit(label).cast(self.data_type))
-
-    def per_class(self, spark: SparkSession, **figures: dict[Any, int]) -> DataFrame:
-        """A table of the target and whole numbers by label. `MAX_CLASSES` makes it safe to broadcast."""
-        labels = next(iter(figures.values()))
-        rows = [(label, *(figure[label] for figure in figures.values())) for label in labels]
-        schema = ", ".join([f"_class {self.data_type}", *(f"{name} BIGINT" for name in figures)])
-        return small_table(spark, rows, schema).withColumnRenamed("_class", self.target)
-
-    def records(self) -> list[dict[str, Any]]:
-        minority, majority, row_count = self.minority, self.majority, self.row_count
-        overall = {"imbalance_ratio": self.imbalance_ratio, "is_imbalanced": self.is_imbalanced}
-        return [
-            {
-                "label": label,
-                "class_count": count,
-                "class_pct": percent(count, row_count),
-                "is_minority": label == minority,
-                "is_majority": label == majority,
-                **overall,
-            }
-            for label, count in self.counts.items()
-        ]
+        return column(self.target).eqNullSafe(F.lit(label).cast(self.groups.schema[0].dataType))
+
+    def attach(self, rows: DataFrame, per_class: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows with a few figures per class: by broadcast if the classes' measured size allows, else salted."""
+        if self.size_in_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
+            return rows.join(F.broadcast(per_class), self.target, how)
+        return KeySpread.from_counts(self.groups, [self.target], SIZE).join(rows, per_class, [self.target], how)
+
+    def report(self) -> DataFrame:
+        """Each class's `label`, size, share of all rows and rank, beside the overall imbalance."""
+        return self.sizes.select(
+            column(self.target).alias("label"),
+            F.col(SIZE).alias("class_count"),
+            F.expr(f"double({ratio_sql(f'100 * {SIZE}', f'{self.row_count}L', 2)}) AS class_pct"),
+            self.is_class(self.minority).alias("is_minority"),
+            self.is_class(self.majority).alias("is_majority"),
+            F.lit(self.imbalance_ratio).cast("double").alias("imbalance_ratio"),
+            F.lit(self.is_imbalanced).alias("is_imbalanced"),
+        )
 
 
 def with_class_rows(df: DataFrame, counted: DataFrame, target: str) -> DataFrame:
     """Add `class_rows`: how many rows of `counted` share the row's class. Unlabelled rows form one group."""
     balance = ClassBalance.measure(counted, target)
-    sizes = F.broadcast(balance.per_class(df.sparkSession, class_rows=balance.counts))
-    class_rows = F.when(column(target).isNull(), balance.unlabelled).otherwise(F.coalesce("class_rows", F.lit(0)))
-    return df.join(sizes, target, "left").select(*map(column, df.columns), class_rows.alias("class_rows"))
+    class_rows = F.when(column(target).isNull(), balance.unlabelled).otherwise(F.coalesce(SIZE, F.lit(0)))
+    return balance.attach(df, balance.sizes, "left").select(*map(column, df.columns), class_rows.alias("class_rows"))

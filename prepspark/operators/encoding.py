@@ -14,7 +14,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepspark.errors import PlanError
 from prepspark.functions.names import unique_names
 from prepspark.functions.sql import array, double, quoted, text
 from prepspark.operators.long_form import ValueCounts
@@ -35,8 +34,6 @@ from prepspark.settings import BROADCAST_BYTES
 from prepspark.sources.scratch import materialize
 from prepspark.sources.tables import small_table
 
-MAX_ONEHOT_COLUMNS = 1000
-
 _MAX_INLINE_CATEGORIES = 64
 _BYTES_PER_ENTRY = 48
 
@@ -61,14 +58,21 @@ class OneHot(Step):
         """SQL for all the new columns as one array."""
         return f"CAST({array(map(quoted, self.names))} AS ARRAY<INT>)"
 
+    @property
+    def _place(self) -> str:
+        return quoted(f"_place_{self.column}")
+
     def touches(self) -> str:
         return f"{self.x} IS NOT NULL"
 
+    def attach(self, df: DataFrame) -> DataFrame:
+        """Look the category up once, so that each flag only compares a number."""
+        categories = f"CAST({array(map(text, self.categories))} AS ARRAY<{self.data_type}>)"
+        value = f"CAST({self.x} AS {self.data_type})"
+        return df.selectExpr("*", f"coalesce(array_position({categories}, {value}), 0) AS {self._place}")
+
     def outputs(self) -> Mapping[str, str]:
-        return {
-            name: f"int({self.x} <=> CAST({text(category)} AS {self.data_type}))"
-            for name, category in zip(self.names, self.categories)
-        }
+        return {name: f"int({self._place} = {place})" for place, name in enumerate(self.names, 1)}
 
     def removes(self) -> Sequence[str]:
         return [self.column]
@@ -158,7 +162,7 @@ class Categories:
         }
 
     def all_of(self, name: str) -> list[str]:
-        """The sorted categories of a column whose number of them has been checked."""
+        """The sorted categories of a column that has few, or gets a new column for each."""
         vocabulary, feature = self.vocabularies[name], self.columns.index(name)
         is_listed = len(vocabulary.entries) == vocabulary.distinct_count
         return [category for category, _ in (vocabulary.entries if is_listed else self._entries([feature])[feature])]
@@ -181,7 +185,7 @@ class Categories:
         return Lookup(name, strategy, vocabulary.distinct_count, vocabulary.size_in_bytes, mapping)
 
     def _entries(self, features: list[int]) -> dict[int, list[tuple[str, int]]]:
-        """The sorted (category, count) pairs of features that are known to have few."""
+        """The sorted (category, count) pairs of the features."""
         counts, found = self.counts, defaultdict(list)
         wanted = counts.present().where(F.col("feature").isin(features)).repartition("feature")
         listed = wanted.sortWithinPartitions(*counts.order).selectExpr("feature", counts.as_text, "value_count")
@@ -214,9 +218,6 @@ def _fit_onehot(df: DataFrame, categories: Categories, columns: Sequence[str]) -
     data_types, taken = dict(df.dtypes), list(df.columns)
     steps: dict[str, Step] = {}
     for name in columns:
-        size = categories.vocabularies[name].distinct_count
-        if size > MAX_ONEHOT_COLUMNS:
-            raise PlanError(f"One-hot encoding {name!r} would add {size} columns; use label or frequency encoding")
         step = OneHot(name, "onehot", data_types[name], categories.all_of(name), names=())
         steps[name] = step = replace(step, names=unique_names(step.labels, taken))
         taken += step.names

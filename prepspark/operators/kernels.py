@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +15,8 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Distances from matrix products are only trusted up to this share of the squared lengths involved.
-_ROUNDING = 1e-11
-_DISTANCES_AT_ONCE = 2**19
+# Loadings this close to the largest count as tied with it when the sign is chosen.
+_SIGN_TIE = 1e-9
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -28,99 +31,94 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets, pa.array(values, from_pandas=True))
 
 
-def nearest_pivot(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The place of each point's nearest pivot."""
-    centre = pivots.mean(axis=0)
-    centred = pivots - centre
-    lengths = _squared_lengths(centred)
-    parts = [np.argmin(lengths - 2 * (points[rows] - centre) @ centred.T, axis=1) for rows in _runs(points, pivots)]
-    return np.concatenate(parts)
-
-
-def place_pivots(sample: np.ndarray, count: int, refinements: int = 4) -> np.ndarray:
-    """Up to `count` k-means centres of a sample that is in random order."""
-    pivots = sample[:count]
-    for _ in range(refinements):
-        homes = nearest_pivot(sample, pivots)
-        sums = np.zeros_like(pivots)
-        np.add.at(sums, homes, sample)
-        sizes = np.bincount(homes, minlength=len(pivots))
-        pivots = sums[sizes > 0] / sizes[sizes > 0, None]
-    return pivots
-
-
-def cells_within_reach(points: np.ndarray, radii: np.ndarray, pivots: np.ndarray, home: int) -> pa.ListArray:
-    """For points of the cell `home`, the cells whose boundary with it lies within the point's radius."""
-    centre = pivots.mean(axis=0)
-    steps = pivots - pivots[home]
-    step_lengths = _squared_lengths(steps)
-    farthest = _squared_lengths(pivots - centre).max()
-    found, lengths = [], []
-    for rows in _runs(points, pivots):
-        unbounded = np.isinf(radii[rows, None])
-        radius = np.where(unbounded, 0, radii[rows, None])
-        slack = _ROUNDING * (_squared_lengths(points[rows] - centre)[:, None] + radius**2 + farthest)
-        excess = step_lengths - 2 * (points[rows] - pivots[home]) @ steps.T
-        reachable = unbounded | (excess <= 2 * radius * np.sqrt(step_lengths) + slack)
-        found.append(np.nonzero(reachable)[1])
-        lengths.append(reachable.sum(axis=1))
-    return to_lists(np.concatenate(found).astype(np.int32), np.concatenate(lengths))
-
-
-def nearest_rows(queries: pa.Table, block: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's `count` nearest other rows of a block within its `radius`, ties going to the lower id.
-
-    Returns the query's place, the neighbour's id and the distance, sorted by place and nearness. A matrix
-    product rules out most of the block, and the distances of the rest are computed directly.
+def key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Regroup batches that are sorted by an integer column: one stream of batches per value."""
+
+    def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = batch[key].to_numpy()
+            for start, end in pairwise([0, *(np.flatnonzero(values[1:] != values[:-1]) + 1), len(values)]):
+                yield values[start], batch.slice(start, end - start)
+
+    return (map(itemgetter(1), run) for _, run in groupby(slices(), itemgetter(0)))
+
+
+class CoMoments(NamedTuple):
+    """Entry [a, b] of each matrix covers the rows where both columns are present.
+
+    They hold the rows' number, a's mean, a's summed squared deviations, the summed products of both columns'
+    deviations, and the squares that `scatter` was computed from, which tell how many digits it has lost.
+    """
+
+    counts: np.ndarray
+    means: np.ndarray
+    scatter: np.ndarray
+    crossed: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> CoMoments:
+        present = np.isfinite(rows)
+        weights, values = present.astype(float), np.where(present, rows, 0)
+        # Held within the values' range, the centre of a constant column is exactly its value.
+        lowest, highest = values.min(0, where=present, initial=np.inf), values.max(0, where=present, initial=-np.inf)
+        centre = np.where(present.any(0), (values.sum(0) / weights.sum(0).clip(min=1)).clip(lowest, highest), 0)
+        shifted = np.where(present, values - centre, 0)
+        partners = weights[:, :1] if present.all() else weights
+        counts, sums, squares = (
+            np.broadcast_to(terms.T @ partners, (len(centre), len(centre))) for terms in (weights, shifted, shifted**2)
+        )
+        offsets = sums / counts.clip(min=1)
+        crossed = shifted.T @ shifted - sums * offsets.T
+        return cls(counts, centre[:, None] + offsets, squares - sums * offsets, crossed, squares)
+
+    @classmethod
+    def merged(cls, parts: Iterable[CoMoments], width: int) -> CoMoments:
+        total = cls(*np.zeros((len(cls._fields), width, width)))
+        for part in parts:
+            step, share = part.means - total.means, part.counts / (total.counts + part.counts).clip(min=1)
+            total = cls(
+                total.counts + part.counts,
+                total.means + step * share,
+                total.scatter + part.scatter + total.counts * share * step * step,
+                total.crossed + part.crossed + total.counts * share * step * step.T,
+                total.squares + part.squares,
+            )
+        return total
+
+    @classmethod
+    def from_batches(cls, batches: Iterable[pa.RecordBatch], width: int) -> Iterator[CoMoments]:
+        rows = (row for batch in filter(len, batches) for row in to_matrix(batch.column(0)))
+        return (cls(*row.reshape(-1, width, width)) for row in rows)
+
+    def to_batch(self) -> pa.RecordBatch:
+        return pa.record_batch({"part": [np.ravel(self)]})
+
+
+def falling_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    eigenvalues, eigenvectors = np.linalg.eigh((matrix + matrix.T) / 2)
+    return eigenvalues[::-1].clip(min=0), eigenvectors[:, ::-1]
+
+
+def principal_axes(matrix: np.ndarray, keep: float) -> tuple[list[float], list[list[float]]]:
+    """The variances and loadings of a covariance matrix's first `keep` components.
+
+    Below 1, `keep` is the share of the variance that the fewest of them must exceed.
     """
-    points, candidates = to_matrix(queries["vector"]), to_matrix(block["vector"])
-    own_ids, ids, radii = queries["id"].to_numpy(), block["id"].to_numpy(), queries["radius"].to_numpy()
-    centre = np.median(candidates, axis=0)
-    centred = candidates - centre
-    lengths, doubled = (1 - _ROUNDING) * _squared_lengths(centred), -2 * centred.T
-    results = []
-    for rows in _runs(points, candidates):
-        at_least = (points[rows] - centre) @ doubled
-        at_least += lengths
-        own_lengths = (1 - _ROUNDING) * _squared_lengths(points[rows] - centre)
-        reach = radii[rows].copy()
-        if len(ids) > count and np.isinf(reach).any():
-            closest = _some_of_the_lowest(at_least, count + 1)
-            reach = np.minimum(reach, _distances(points[rows, None], candidates[closest]).max(axis=1))
-        query, other = np.nonzero(at_least <= (reach**2 * (1 + _ROUNDING) - own_lengths)[:, None])
-        query += rows.start
-        distances = _distances(points[query], candidates[other])
-        usable = (own_ids[query] != ids[other]) & (distances <= radii[query])
-        results.append(_leading(query[usable], ids[other[usable]], distances[usable], count))
-    query, neighbour_ids, distances = map(np.concatenate, zip(*results))
-    return query, neighbour_ids, distances
-
-
-def _some_of_the_lowest(matrix: np.ndarray, count: int) -> np.ndarray:
-    """The places of `count` low entries in each row: the best of its strips' minima, which beats a partial sort."""
-    strips = min(matrix.shape[1], 8 * count)
-    width = matrix.shape[1] // strips
-    winners = matrix[:, : strips * width].reshape(len(matrix), strips, width).argmin(axis=2) + width * np.arange(strips)
-    best = np.argsort(np.take_along_axis(matrix, winners, axis=1), axis=1)[:, :count]
-    return np.take_along_axis(winners, best, axis=1)
-
-
-def _leading(query: np.ndarray, ids: np.ndarray, distances: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    order = np.lexsort((ids, distances, query))
-    order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
-    return query[order], ids[order], distances[order]
-
-
-def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    # A running sum adds in feature order, so equal pairs of vectors get the same distance in every task.
-    return np.sqrt(np.cumsum(np.square(first - second), axis=-1)[..., -1])
-
-
-def _squared_lengths(rows: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", rows, rows)
-
-
-def _runs(rows: np.ndarray, partners: np.ndarray) -> list[slice]:
-    """Runs of rows that are short enough for their distances to all partners to stay in cache."""
-    step = max(1, _DISTANCES_AT_ONCE // len(partners))
-    return [slice(start, start + step) for start in range(0, len(rows), step)]
+    variances, directions = falling_eigenpairs(matrix)
+    total = np.trace(matrix)
+    if keep >= 1:
+        count = int(keep)
+    else:
+        count = int(np.searchsorted(np.cumsum(variances) / total, keep, side="right")) + 1 if total else 0
+    return variances[:count].tolist(), signed(directions.T[:count])
+
+
+def signed(directions: np.ndarray) -> list[list[float]]:
+    """Turn each direction so that its largest loading is positive. Near ties go to the first."""
+    turned = []
+    for direction in directions:
+        sizes = np.abs(direction)
+        leader = np.argmax(sizes >= sizes.max() - _SIGN_TIE)
+        turned.append((direction * np.sign(direction[leader])).tolist())
+    return turned

@@ -1,11 +1,13 @@
-"""Covariance and correlation matrices as sums of matrix products.
+"""Covariance and correlation matrices from mergeable co-moments.
 
-Each task multiplies its rows batch by batch and emits one matrix; Spark adds those up. Data is never
-shuffled, and what is collected depends on the number of features only.
+Each batch of rows is centred on its own means and multiplied, and the results are merged by Chan's formulas, first
+within a task and then in a tree. So no sum cancels, whatever the order of the rows. Data is never shuffled, and
+what is collected depends on the number of features only.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -16,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepspark.functions.sql import array, quoted, vector
-from prepspark.operators.kernels import to_matrix
+from prepspark.operators.kernels import CoMoments, to_matrix
 from prepspark.operators.statistics import aggregate_features
+from prepspark.session import parallelism
 
-_ORIGIN_ROWS = 101
+_FAN_IN = 256
 # A variance below this share of the summed squares has lost too many digits to be used.
 _TRUSTED_SHARE = 1e-4
 
@@ -63,28 +66,31 @@ def sum_over_rows(
     return result
 
 
-def origin_near(df: DataFrame, values: str, width: int) -> np.ndarray:
-    """A point amid the data. Sums taken around it don't cancel, and any such point gives the same result."""
-    rows = np.array([row[0] for row in df.selectExpr(values).take(_ORIGIN_ROWS)], float)
-    return np.ma.median(np.ma.masked_invalid(rows), axis=0).filled(0) if len(rows) else np.zeros(width)
+def co_moments(df: DataFrame, values: str, width: int, complete_only: bool) -> CoMoments:
+    """The co-moments of the vectors that the SQL expression `values` gives, or of those without a gap, in one scan."""
 
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (to_matrix(batch.column(0)) for batch in batches if batch.num_rows)
+        usable = (rows[np.isfinite(rows).all(axis=1)] if complete_only else rows for rows in blocks)
+        yield CoMoments.merged(map(CoMoments.of, usable), width).to_batch()
 
-def covariance(df: DataFrame, values: str, width: int) -> Covariance:
-    """The means and the covariance matrix of equally long vectors, in one scan. Those with a gap are left out."""
-    origin = origin_near(df, values, width)
+    def of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield CoMoments.merged(CoMoments.from_batches(batches, width), width).to_batch()
 
-    def products(rows: np.ndarray) -> np.ndarray:
-        complete = rows[np.isfinite(rows).all(axis=1)]
-        padded = np.column_stack([complete - origin, np.ones(len(complete))])
-        return padded.T @ padded
+    parts = df.selectExpr(f"{values} AS vector").mapInArrow(of_rows, "part ARRAY<DOUBLE>")
+    tasks = max(parallelism(df.sparkSession), 2)
+    while tasks > 1:
+        tasks = math.ceil(tasks / _FAN_IN)
+        parts = parts.repartition(tasks).mapInArrow(of_parts, parts.schema)
+    return CoMoments.merged(CoMoments.from_batches(parts.toArrow().to_batches(), width), width)
 
-    totals = sum_over_rows(df, values, (width + 1, width + 1), products)
-    count, sums = int(totals[-1, -1]), totals[-1, :-1]
-    if count < 2:
-        return Covariance(count, origin + sums if count else None, None)
-    matrix = (totals[:-1, :-1] - np.outer(sums, sums) / count) / (count - 1)
-    np.fill_diagonal(matrix, matrix.diagonal().clip(min=0))
-    return Covariance(count, origin + sums / count, matrix)
+
+def covariance(df: DataFrame, values: str, width: int) -> Covariance:
+    """The means and the covariance matrix of equally long vectors, in one scan. Those with a gap are left out."""
+    found = co_moments(df, values, width, complete_only=True)
+    count = int(found.counts.max(initial=0))
+    means = found.means.diagonal() if count else None
+    return Covariance(count, means, found.crossed / (count - 1) if count > 1 else None)
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> list[Correlation]:
@@ -92,18 +98,9 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> list[Correlation]:
     width = len(columns)
     if width < 2:
         return []
-    origin = origin_near(df, vector(columns), width)
-
-    def products(rows: np.ndarray) -> np.ndarray:
-        present = np.isfinite(rows)
-        shifted, weights = np.where(present, rows - origin, 0), present.astype(float)
-        return np.stack([weights.T @ weights, shifted.T @ weights, np.square(shifted).T @ weights, shifted.T @ shifted])
-
-    # Entry [a, b] of `sums` and `squares` covers column a in the rows where column b is present too.
-    counts, sums, squares, crossed = sum_over_rows(df, vector(columns), (4, width, width), products)
+    counts, _, scatter, crossed, squares = co_moments(df, vector(columns), width, complete_only=False)
     with np.errstate(divide="ignore", invalid="ignore"):
-        scatter = squares - sums**2 / counts
-        matrix = (crossed - sums * sums.T / counts) / np.sqrt(scatter) / np.sqrt(scatter.T)
+        matrix = crossed / np.sqrt(scatter) / np.sqrt(scatter.T)
     cancelled = (counts > 1) & (scatter < _TRUSTED_SHARE * squares)
     pairs = list(combinations(range(width), 2))
     doubtful = [(a, b) for a, b in pairs if cancelled[a, b] or cancelled[b, a]]

@@ -1,176 +1,164 @@
-"""Exact nearest neighbours within classes, as a partitioned search instead of a self-join.
+"""Exact nearest neighbours within groups, as a search in a tree of cells instead of a self-join.
 
-A class is cut into the Voronoi cells of some pivots (Lu et al., "Efficient processing of k nearest
-neighbor joins using MapReduce", 2012). Every row first searches its own cell, which gives it a radius, and
-then only the cells that this radius reaches. The pivots decide how much work there is, never the result.
-Crowded cells are split into shards and their visitors into chunks, so a task's input is always bounded.
+Every group starts as one cell. Level by level, a task grows a tree of boxes on a sample of each crowded cell, and
+the cell's rows move to its leaves. A row then searches its own cell, which gives it a radius, and descends the
+trees into those other cells whose boxes this radius reaches. The trees decide how much work there is, never the
+result. They are tables like the rows, so there may be any number of groups and nothing is collected.
+
+With many independent features the boxes rule out little, and the work per row then grows with its group.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from prepspark.functions.draws import random_fraction
-from prepspark.operators.kernels import (
-    cells_within_reach,
-    nearest_pivot,
-    nearest_rows,
-    place_pivots,
-    to_lists,
-    to_matrix,
-)
-from prepspark.session import parallelism
+from prepspark.operators.box_trees import Block, BoxTree
+from prepspark.operators.kernels import key_runs, to_lists, to_matrix
+from prepspark.operators.skew import LANE, KeySpread
+from prepspark.session import concurrently, parallelism
 from prepspark.settings import NEIGHBOUR_CELL_ROWS
 from prepspark.sources.scratch import materialize
-from prepspark.sources.tables import small_table
 
 NEIGHBOURS = 5
 
-# These two bound the sample that places the pivots, and every table that is broadcast here.
-_MAX_PIVOT_VALUES = 2**20
-_SAMPLES_PER_PIVOT = 16
-# The sizes of a shard of candidates and of a chunk of queries, in cells.
-_SHARD_CELLS = 2
-_CHUNK_CELLS = 4
+# One level cuts a cell into about this many at most, judging by so many sampled rows for each.
+_FAN_OUT = 256
+_SAMPLES_PER_LEAF = 32
+_ROWS_AT_ONCE = 4096
+_FOUND = "ARRAY<STRUCT<distance: DOUBLE, neighbour_id: BIGINT>>"
 
-_CELL = ["label", "cell"]
-_SHARD = [*_CELL, "shard"]
-_TASK = [*_SHARD, "chunk"]
-_FOUND = "id BIGINT, label INT, found ARRAY<STRUCT<distance: DOUBLE, neighbour_id: BIGINT>>"
-_FOUND_AT_HOME = f"{_FOUND}, vector ARRAY<DOUBLE>, cell INT, shard INT, radius DOUBLE, reach ARRAY<INT>"
+# Given a cell's residents, the function that answers a batch of its visitors.
+Host = Callable[[pa.RecordBatch], Callable[[pa.RecordBatch], pa.Array]]
 
 
-def nearest_neighbours(points: DataFrame, sizes: Mapping[int, int], width: int, count: int = NEIGHBOURS) -> DataFrame:
-    """Each point's nearest others of its class by Euclidean distance, ties going to the lower id.
+def nearest_neighbours(points: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+    """The nearest others of its group by Euclidean distance for each `wanted` point. Ties go to the lower id.
 
-    `points` has a unique `id`, an integer `label` and a complete `vector` of `width` doubles; `sizes` has
-    the number of points per label. Returns `id`, `label`, `place` from 1, `neighbour_id` and `distance`.
-    """
-    spark = points.sparkSession
-    cell_rows = NEIGHBOUR_CELL_ROWS.of(spark)
-    # Stored first: a filter on a vector of derived columns makes Catalyst infer exponentially many constraints.
-    placed = materialize(points.withColumn("cell", F.lit(0)), "points")
-    pivots = spark.sparkContext.broadcast(_choose_pivots(placed, sizes, width, cell_rows, count + 1))
-    if pivots.value:
-        placed = materialize(placed.withColumn("cell", _home_cell(pivots)), "placed-points")
+    `points` has a group `label`, an `id` that is unique in the group, and a complete `vector` of doubles that is
+    equally long throughout the group. Returns `id`, `label`, `place` from 1, `neighbour_id` and `distance`.
 
+    Store the points first: a filter on a vector of derived columns makes Catalyst infer exponentially many constraints.
+    """
+    cell_rows = NEIGHBOUR_CELL_ROWS.of(points.sparkSession)
+    points = points.withColumn("cell", F.xxhash64("label"))
     # Of many equal vectors, only those with the lowest ids can be anyone's neighbour.
-    copy_no = F.row_number().over(Window.partitionBy("label", "vector").orderBy("id"))
-    candidates = placed.withColumn("copy_no", copy_no).where(f"copy_no <= {count + 1}").drop("copy_no")
-    candidates = materialize(candidates, "candidates")
-    shards = F.broadcast(_parts(candidates.groupBy(*_CELL).count(), _SHARD_CELLS * cell_rows, "shards"))
-    own_shard = F.pmod(F.hash("vector"), F.coalesce("shards", F.lit(1)))
-    candidates = candidates.join(shards, _CELL).withColumn("shard", own_shard).drop("shards")
-
-    at_home = placed.join(shards, _CELL, "left").withColumns({"shard": own_shard, "radius": F.lit(math.inf)})
-    first = _search(at_home.drop("shards"), candidates, cell_rows, _home_search(pivots, count), _FOUND_AT_HOME)
-    if not pivots.value and max(sizes.values(), default=0) <= _SHARD_CELLS * cell_rows:
-        return _ranked(first, count)
-
-    first = materialize(first, "home-neighbours")
-    reached = first.select("id", "label", "vector", "radius", F.struct("cell", "shard").alias("home"), "reach")
-    # Equal vectors share a shard, so a row whose neighbours all equal it needs no other shard of a cell.
-    wanted_shards = F.when(F.col("radius") == 0, F.array(own_shard)).otherwise(F.expr("sequence(0, shards - 1)"))
-    visits = reached.withColumn("cell", F.explode("reach")).join(shards, _CELL)
-    visits = visits.withColumn("shard", F.explode(wanted_shards)).where("struct(cell, shard) <> home")
-    second = _search(visits.drop("home", "reach", "shards"), candidates, cell_rows, _visit_search(count), _FOUND)
-    return _ranked(first.select(second.columns).unionByName(second), count)
-
-
-def _choose_pivots(
-    points: DataFrame, sizes: Mapping[int, int], width: int, cell_rows: int, kept_copies: int
-) -> dict[int, np.ndarray]:
-    """Pivots for the classes that need more than one cell."""
-    rows_per_pivot = max(cell_rows, math.ceil(sum(sizes.values()) * width / _MAX_PIVOT_VALUES))
-    large = [label for label, size in sizes.items() if size > rows_per_pivot]
-    if not large:
-        return {}
-    # Drawing by vector samples the distinct vectors evenly, however often some of them repeat.
-    share = min(1.0, _SAMPLES_PER_PIVOT / rows_per_pivot)
-    drawn = points.where(F.col("label").isin(large)).withColumn("draw", random_fraction(0, "pivots", "vector"))
-    sample = drawn.where(F.col("draw") < share).groupBy("label", "draw", "vector").count().toArrow().sort_by("draw")
-    labels, copies = sample["label"].to_numpy(), sample["count"].to_numpy().clip(max=kept_copies)
-    pivots = {}
-    for label in np.unique(labels).tolist():
-        candidate_count = min(sizes[label], copies[labels == label].sum() / share)
-        vectors = to_matrix(sample["vector"].filter(labels == label))
-        pivots[label] = place_pivots(vectors, math.ceil(candidate_count / rows_per_pivot))
-    return pivots
-
-
-def _home_cell(pivots: Broadcast) -> Column:
-    @F.arrow_udf("int")
-    def home_cell(labels: pa.Array, vectors: pa.Array) -> pa.Array:
-        classes, points = labels.to_numpy(), to_matrix(vectors)
-        cells = np.zeros(len(points), np.int32)
-        for label in pivots.value.keys() & set(np.unique(classes).tolist()):
-            cells[classes == label] = nearest_pivot(points[classes == label], pivots.value[label])
-        return pa.array(cells)
-
-    return home_cell("label", "vector")
-
-
-def _parts(sizes: DataFrame, part_rows: int, name: str) -> DataFrame:
-    """From a number of rows per cell, into how many parts they have to be split."""
-    parts = [(label, cell, math.ceil(size / part_rows)) for label, cell, size in sizes.collect()]
-    return small_table(sizes.sparkSession, parts, f"label INT, cell INT, {name} INT")
-
-
-def _search(
-    queries: DataFrame, candidates: DataFrame, cell_rows: int, search: Callable[..., pa.Table], schema: str
-) -> DataFrame:
-    """Bring each chunk of a shard's queries together with that shard's candidates."""
-    busiest = queries.groupBy(*_SHARD).count().groupBy(*_CELL).agg(F.max("count"))
-    chunks = F.broadcast(_parts(busiest, _CHUNK_CELLS * cell_rows, "chunks"))
-    left = queries.join(chunks, _CELL).withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
-    right = candidates.join(chunks, _CELL).selectExpr("*", "explode(sequence(0, chunks - 1)) AS chunk")
-    tasks = parallelism(queries.sparkSession)
-    left, right = (side.drop("chunks").repartition(tasks, *_TASK).groupBy(*_TASK) for side in (left, right))
-    return left.cogroup(right).applyInArrow(search, schema)
-
-
-def _visit_search(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def search(queries: pa.Table, block: pa.Table) -> pa.Table:
-        places, ids, distances = np.empty(0, int), np.empty(0, np.int64), np.empty(0)
-        if queries.num_rows and block.num_rows:
-            places, ids, distances = nearest_rows(queries, block, count)
-        pairs = pa.StructArray.from_arrays([pa.array(distances), pa.array(ids)], ["distance", "neighbour_id"])
-        found = to_lists(pairs, np.bincount(places, minlength=queries.num_rows))
-        return pa.table({"id": queries["id"], "label": queries["label"], "found": found})
-
-    return search
-
-
-def _home_search(pivots: Broadcast, count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Search the own shard, and add the resulting `radius` and the cells within its `reach`."""
-    nearest = _visit_search(count)
-
-    def search(queries: pa.Table, block: pa.Table) -> pa.Table:
-        result, size = nearest(queries, block), queries.num_rows
-        found = result["found"].combine_chunks()
-        ends = found.offsets.to_numpy()
-        complete = np.diff(ends) == count
-        radii = np.full(size, np.inf)
-        radii[complete] = found.values.field("distance").to_numpy()[ends[1:][complete] - 1]
-        own_pivots = pivots.value.get(queries["label"][0].as_py()) if size else None
-        if own_pivots is None:
-            reach = to_lists(np.zeros(size, np.int32), np.ones(size, int))
-        else:
-            reach = cells_within_reach(to_matrix(queries["vector"]), radii, own_pivots, queries["cell"][0].as_py())
-        carried = {name: queries[name] for name in ("vector", "cell", "shard")}
-        return pa.table({**dict(zip(result.column_names, result.columns)), **carried, "radius": radii, "reach": reach})
-
-    return search
-
-
-def _ranked(results: DataFrame, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-    ranked = results.selectExpr("id", "label", "inline(found)").withColumn("place", place)
-    return ranked.where(f"place <= {count}").select("id", "label", "place", "neighbour_id", "distance")
+    copy_no = F.row_number().over(Window.partitionBy("cell", "vector").orderBy("id"))
+    distinct = points.withColumn("copy_no", copy_no).where(f"copy_no <= {count + 1}").select("cell", "id", "vector")
+    candidates, queries = materialize(distinct, "candidates"), points.where("wanted").drop("wanted")
+
+    levels: list[DataFrame] = []
+    while (trees := _grow_trees(candidates, cell_rows)) is not None:
+        levels.append(trees)
+        moves = (partial(_descend, rows, trees, cell_rows) for rows in (candidates, queries))
+        candidates, queries = concurrently(points.sparkSession, *moves)
+    search = partial(_visit, residents=candidates, host=_searcher(count), answer=_FOUND, lane_rows=cell_rows)
+    at_home = search(queries.withColumn("radius", F.lit(np.inf)))
+    if not levels:
+        return _ranked([at_home], count)
+
+    at_home = materialize(at_home, "home-neighbours")
+    radius = F.coalesce(F.get("answer.distance", count - 1), F.lit(np.inf))
+    visits = at_home.withColumns({"radius": radius, "home": F.col("cell"), "cell": F.xxhash64("label")}).drop("answer")
+    for trees in levels:
+        visits = _descend(visits.where("cell <> home"), trees, cell_rows)
+    return _ranked([at_home, search(visits.where("cell <> home"))], count)
+
+
+def _grow_trees(candidates: DataFrame, cell_rows: int) -> DataFrame | None:
+    """A stored `tree` for each crowded cell that can be cut, or None if there is no such cell."""
+
+    def grow(sample: pa.Table) -> pa.Table:
+        leaves = min(sample["count"][0].as_py() / cell_rows, _FAN_OUT)
+        tree = BoxTree.grow(to_matrix(sample.sort_by("id")["vector"]), sample.num_rows / leaves)
+        return pa.table({"cell": sample["cell"][:1], "tree": [tree.to_lists()]}).slice(0, min(len(tree.splits), 1))
+
+    sizes = candidates.groupBy("cell").count().where(F.col("count") > cell_rows)
+    spread = KeySpread.from_counts(sizes, ["cell"], "count", cell_rows)
+    if spread.lanes is None:
+        return None
+    draw, largest_share = random_fraction(0, "tree", "cell", "id"), _SAMPLES_PER_LEAF / cell_rows
+    thinned = spread.join(candidates.where(draw < 4 * largest_share), sizes, ["cell"], salt="id")
+    sample = thinned.where(draw * F.col("count") < _FAN_OUT * _SAMPLES_PER_LEAF)
+    trees = materialize(sample.groupBy("cell").applyInArrow(grow, "cell BIGINT, tree ARRAY<ARRAY<DOUBLE>>"), "trees")
+    return None if trees.isEmpty() else trees
+
+
+def _descend(rows: DataFrame, trees: DataFrame, cell_rows: int) -> DataFrame:
+    """Move the rows of cells that have a tree to their own leaf, or with a `radius` to every leaf within it."""
+    by_radius = "radius" in rows.columns
+
+    def host(residents: pa.RecordBatch) -> Callable[[pa.RecordBatch], pa.Array]:
+        tree = BoxTree.from_lists(residents["tree"][0].as_py())
+
+        def leaves(visitors: pa.RecordBatch) -> pa.Array:
+            points = to_matrix(visitors["vector"])
+            if not by_radius:
+                return to_lists(tree.leaves_of(points), np.ones(len(points), int))
+            reached = tree.least_distances(points) <= visitors["radius"].to_numpy()[:, None]
+            return to_lists(np.nonzero(reached)[1], reached.sum(axis=1))
+
+        return leaves
+
+    routed = _visit(rows, trees, host, "ARRAY<BIGINT>", 16 * cell_rows).withColumn("leaf", F.explode_outer("answer"))
+    moved = routed.withColumn("cell", F.expr("IF(leaf IS NULL, cell, xxhash64(cell, leaf))"))
+    return materialize(moved.select(rows.columns), "placed")
+
+
+def _searcher(count: int) -> Host:
+    def host(residents: pa.RecordBatch) -> Callable[[pa.RecordBatch], pa.Array]:
+        block = Block(residents["id"].to_numpy(), to_matrix(residents["vector"]))
+
+        def nearest(visitors: pa.RecordBatch) -> pa.Array:
+            own_ids, radii = visitors["id"].to_numpy(), visitors["radius"].to_numpy()
+            distances, ids = block.nearest(own_ids, to_matrix(visitors["vector"]), radii, count)
+            found = np.isfinite(distances)
+            pairs = pa.StructArray.from_arrays([distances[found], ids[found]], ["distance", "neighbour_id"])
+            return to_lists(pairs, found.sum(axis=1))
+
+        return nearest
+
+    return host
+
+
+def _visit(visitors: DataFrame, residents: DataFrame, host: Host, answer: str, lane_rows: int) -> DataFrame:
+    """Add each visitor's `answer` from the residents of its cell, or null if it has none.
+
+    A task holds one cell's residents and streams the visitors past them. A busy cell is served in several lanes.
+    """
+    names, rows_at_once = visitors.columns, _ROWS_AT_ONCE
+    schema = T.StructType([*visitors.schema.toNullable(), T.StructField("answer", T.DataType.fromDDL(answer))])
+    no_answer = to_arrow_type(schema["answer"].dataType)
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lane in key_runs(batches, "task"):
+            held, respond = [], None
+            for batch in lane:
+                resident_rows = batch["visiting"].false_count
+                held += [batch.slice(0, resident_rows)] * bool(resident_rows)
+                for start in range(resident_rows, len(batch), rows_at_once):
+                    respond = respond or (held and host(pa.concat_batches(held)))
+                    arrived = batch.slice(start, rows_at_once).select(names)
+                    answers = respond(arrived) if held else pa.nulls(len(arrived), no_answer)
+                    yield arrived.append_column("answer", answers)
+
+    sides = KeySpread.measure(visitors, ["cell"], 2 * lane_rows).in_lanes(visitors, residents, "id")
+    left, right = (side.withColumn("visiting", F.lit(side is sides[0])) for side in sides)
+    both = left.unionByName(right, allowMissingColumns=True).withColumn("task", F.xxhash64("cell", LANE))
+    ordered = both.repartition(parallelism(visitors.sparkSession), "task").sortWithinPartitions("task", "visiting")
+    return ordered.mapInArrow(serve, schema)
+
+
+def _ranked(results: Sequence[DataFrame], count: int) -> DataFrame:
+    found = reduce(DataFrame.union, (result.selectExpr("id", "label", "inline(answer)") for result in results))
+    place = F.row_number().over(Window.partitionBy("label", "id").orderBy("distance", "neighbour_id"))
+    ranked = found.withColumn("place", place).where(f"place <= {count}")
+    return ranked.select("id", "label", "place", "neighbour_id", "distance")

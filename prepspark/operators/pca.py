@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from prepspark.errors import ConvergenceError
 from prepspark.functions.names import unique_names
 from prepspark.functions.sql import array, double, quoted, vector
-from prepspark.operators.kernels import to_lists, to_matrix
+from prepspark.operators.kernels import falling_eigenpairs, principal_axes, signed, to_lists, to_matrix
 from prepspark.operators.long_form import melt_vectors
 from prepspark.operators.matrices import covariance, sum_over_rows
 from prepspark.operators.statistics import feature_moments
@@ -23,8 +23,6 @@ from prepspark.operators.steps import FittedStage, Step
 
 DEFAULT_VARIANCE_SHARE = 0.95
 
-# Loadings this close to the largest count as tied with it when the sign is chosen.
-_SIGN_TIE = 1e-9
 # Directions that are iterated beyond those asked for, which speeds up convergence.
 _SPARE_DIRECTIONS = 27
 _COORDINATES = "_coordinates"
@@ -124,14 +122,8 @@ def principal_components(df: DataFrame, values: str, width: int, keep: float = D
     if found.means is None:
         return Components(0)
     matrix = np.zeros((width, width)) if found.matrix is None else found.matrix
-    variances, directions = _falling_eigenpairs(matrix)
-    total = float(np.trace(matrix))
-    if keep >= 1:
-        count = int(keep)
-    else:
-        count = int(np.searchsorted(np.cumsum(variances) / total, keep, side="right")) + 1 if total else 0
-    loadings = _signed(directions.T[:count])
-    return Components(found.row_count, found.means.tolist(), loadings, variances[:count].tolist(), total)
+    variances, loadings = principal_axes(matrix, keep)
+    return Components(found.row_count, found.means.tolist(), loadings, variances, float(np.trace(matrix)))
 
 
 def leading_components(
@@ -154,13 +146,13 @@ def leading_components(
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((width, tracked)))[0]
     for passes in range(1, max_passes + 1):
         image = _scatter_times(df, values, means, basis) / (row_count - 1)
-        variances, rotation = _falling_eigenpairs(basis.T @ image)
+        variances, rotation = falling_eigenpairs(basis.T @ image)
         variances, rotation = variances[:tracked], rotation[:, :tracked]
         directions = basis @ rotation
         residuals = image @ rotation - directions * variances
         allowed = np.maximum(tolerance * variances[:count], 1e-11 * variances[0])
         if np.all(np.linalg.norm(residuals[:, :count], axis=0) <= allowed):
-            loadings = _signed(directions.T[:count])
+            loadings = signed(directions.T[:count])
             return Components(row_count, means.tolist(), loadings, variances[:count].tolist(), total), passes
         basis, previous = np.linalg.qr(np.hstack([directions, residuals, previous]))[0], directions
     raise ConvergenceError(f"The first {count} principal components did not converge in {max_passes} passes")
@@ -189,17 +181,3 @@ def _coordinates(values: Column, means: np.ndarray, loadings: np.ndarray) -> Col
         return to_lists(projected.ravel(), np.full(len(projected), len(loadings)))
 
     return project(values)
-
-
-def _falling_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    eigenvalues, eigenvectors = np.linalg.eigh((matrix + matrix.T) / 2)
-    return eigenvalues[::-1].clip(min=0), eigenvectors[:, ::-1]
-
-
-def _signed(directions: np.ndarray) -> list[list[float]]:
-    signed = []
-    for direction in directions:
-        sizes = np.abs(direction)
-        leader = np.argmax(sizes >= sizes.max() - _SIGN_TIE)
-        signed.append((direction * np.sign(direction[leader])).tolist())
-    return signed

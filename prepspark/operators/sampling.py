@@ -6,17 +6,16 @@ No class is ever sorted or numbered in one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
-from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepspark.functions.draws import DEFAULT_SEED, random_bits, random_index
 from prepspark.functions.sql import column, numbers, quoted
 from prepspark.operators import ordering
-from prepspark.operators.classes import ClassBalance
+from prepspark.operators.classes import SIZE, ClassBalance
 from prepspark.operators.ordering import DRAW, POSITION, SLICE, SLICE_ROWS, SLICE_START
 from prepspark.operators.skew import COPY_NO, repeat_rows
 from prepspark.sources.scratch import materialize
@@ -47,13 +46,13 @@ def with_row_key(df: DataFrame) -> DataFrame:
 def draw_with_replacement(rows: DataFrame, groups: Sequence[str], key: str, quotas: DataFrame, seed: int) -> DataFrame:
     """How many `TIMES` each row is hit by independent uniform draws from its group.
 
-    `quotas` has one row per group with its `_size` and the number of `_draws`. Returns the groups' columns,
+    `quotas` has one row per group with its `SIZE` and the number of `_draws`. Returns the groups' columns,
     the key and `TIMES` of the rows that were drawn.
     """
     keys = [column(name) for name in groups]
     sliced = ordering.random_slices(rows.select(*keys, column(key)), key, seed, "numbering")
     numbered = ordering.positions_in_slices(sliced, ordering.slice_offsets(sliced, groups), groups, [DRAW, key])
-    position = random_index(F.col("_size"), seed, "replacement", *groups, COPY_NO).alias(POSITION)
+    position = random_index(F.col(SIZE), seed, "replacement", *groups, COPY_NO).alias(POSITION)
     hits = repeat_rows(quotas, "_draws", groups).groupBy(*keys, position).agg(F.count("*").alias(TIMES))
     # The hits grow out of a tiny table, so without the hint the planner would take them for small and broadcast them.
     return numbered.join(hits.hint("merge"), [*groups, POSITION]).select(*keys, column(key), TIMES)
@@ -63,46 +62,41 @@ def oversample(df: DataFrame, balance: ClassBalance, key: str, seed: int = DEFAU
     """Add random copies of rows of the smallest class until it is as large as the largest."""
     if balance.smallest == balance.largest:
         return df
-    label = balance.minority
-    minority = df.where(balance.is_class(label))
-    quotas = balance.per_class(
-        df.sparkSession, _size={label: balance.smallest}, _draws={label: balance.largest - balance.smallest}
-    )
+    is_minority = balance.is_class(balance.minority)
+    minority = df.where(is_minority)
+    quotas = balance.sizes.where(is_minority).withColumn("_draws", balance.largest - F.col(SIZE))
     drawn = draw_with_replacement(minority, [balance.target], key, quotas, seed).select(column(key), TIMES)
     return df.unionByName(repeat_rows(minority.join(drawn, key), TIMES, [key]).drop(COPY_NO))
 
 
-def mark_sample(
-    df: DataFrame, balance: ClassBalance, sizes: Mapping[Any, int], key: str, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Add `KEPT`, true for a uniform sample of exactly `sizes[label]` rows and for all rows of other classes.
+def mark_sample(df: DataFrame, balance: ClassBalance, is_cut: Column, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add `KEPT`: true for a uniform sample as large as the smallest class where `is_cut`, and for all other rows.
 
     A class keeps its rows with the lowest draws. Counts per slice show which slice holds the last of them,
     so only that slice's keys are shuffled; the table itself is just compared with one cutoff per class.
     """
-    target = [balance.target]
-    lasts = {label: size - 1 for label, size in sizes.items() if size < balance.counts[label]}
-    wanted = F.broadcast(balance.per_class(df.sparkSession, _last=lasts))
+    target, last = column(balance.target), balance.smallest - 1
     drawn = ordering.random_slices(df, key, seed, "sample")
-    keys = drawn.select(column(balance.target), column(key), DRAW, SLICE).join(wanted, target, "left_semi")
-    offsets = ordering.slice_offsets(keys, target).join(wanted, target)
-    holding = F.broadcast(offsets.where(f"_last BETWEEN {SLICE_START} AND {SLICE_START} + {SLICE_ROWS} - 1"))
+    keys = drawn.where(is_cut & target.isNotNull()).select(target, column(key), DRAW, SLICE)
+    offsets = ordering.slice_offsets(keys, [balance.target])
+    holding = offsets.where(f"{last}L BETWEEN {SLICE_START} AND {SLICE_START} + {SLICE_ROWS} - 1")
+    wanted = holding.select(target, F.col(SLICE).alias("_wanted_slice"), SLICE_START)
+    in_slice = F.row_number().over(Window.partitionBy(target).orderBy(DRAW, column(key)))
+    numbered = balance.attach(keys, wanted).where(f"{SLICE} = _wanted_slice").withColumn(POSITION, in_slice - 1)
     rank = f"struct({DRAW} AS draw, {quoted(key)} AS key)"
-    numbered = ordering.positions_in_slices(keys, holding, target, [DRAW, key])
-    cutoffs = numbered.where(f"{POSITION} = _last").selectExpr(quoted(balance.target), f"{rank} AS _cutoff")
-    marked = drawn.join(F.broadcast(materialize(cutoffs, "cutoffs")), target, "left")
+    cutoffs = numbered.where(f"{SLICE_START} + {POSITION} = {last}L").select(target, F.expr(f"{rank} AS _cutoff"))
+    marked = balance.attach(drawn, materialize(cutoffs, "cutoffs"), "left")
     return marked.selectExpr(*map(quoted, df.columns), f"_cutoff IS NULL OR {rank} <= _cutoff AS {KEPT}")
 
 
 def mark_undersample(df: DataFrame, balance: ClassBalance, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Mark the largest class down to the size of the smallest. Other and unlabelled rows are all `KEPT`."""
-    sizes = {balance.majority: balance.smallest} if balance.counts else {}
-    return mark_sample(df, balance, sizes, key, seed)
+    return mark_sample(df, balance, balance.is_class(balance.majority), key, seed)
 
 
 def mark_even_sample(df: DataFrame, balance: ClassBalance, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Mark every class down to the size of the smallest. Unlabelled rows are never `KEPT`."""
-    marked = mark_sample(df, balance, dict.fromkeys(balance.counts, balance.smallest), key, seed)
+    marked = mark_sample(df, balance, F.lit(True), key, seed)
     return marked.withColumn(KEPT, F.col(KEPT) & column(balance.target).isNotNull())
 
 

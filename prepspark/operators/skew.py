@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from prepspark.functions.sql import column
 from prepspark.session import parallelism
-from prepspark.settings import HOT_KEY_ROWS
+from prepspark.settings import HOT_KEY_ROWS, TRACKED_HOT_KEYS
+from prepspark.sources.scratch import materialize
 
 COPY_NO = "_copy_no"
-_MIN_TRACKED_KEYS = 4096
+LANE = "_lane"
 _COPIES_PER_TASK_ROW = 2**16
 
 
@@ -21,35 +22,44 @@ _COPIES_PER_TASK_ROW = 2**16
 class KeySpread:
     """The hot values of a key, each with the number of lanes that its rows are spread over.
 
-    At least as many keys are tracked as a shuffle has tasks. So `lanes` is small enough to broadcast,
-    and a key that isn't in it holds less than one task's fair share of the rows.
+    At least as many keys are tracked as a shuffle has tasks. So `lanes` is small enough to broadcast, and a key
+    that isn't in it holds less than one task's fair share of the rows, which a join streams through. If there are
+    more hot keys than that, `all_hot` is a stored table of them all, so that none ends up in one buffer or window.
     """
 
     keys: tuple[str, ...]
     lanes: DataFrame | None
+    all_hot: DataFrame | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> KeySpread:
-        return cls.from_counts(rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows")), keys, "_rows")
+    def measure(cls, rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> KeySpread:
+        counts = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
+        return cls.from_counts(counts, keys, "_rows", hot_rows)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, keys: Sequence[str], size: str) -> KeySpread:
-        """Find the hot keys in a table with one row per key and its number of rows in `size`."""
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], size: str, hot_rows: int | None = None) -> KeySpread:
+        """Find the keys with over `hot_rows` rows in a table with one row per key and its number of rows in `size`."""
         spark = counts.sparkSession
-        tasks, hot_rows = parallelism(spark), HOT_KEY_ROWS.of(spark)
+        tasks, hot_rows = parallelism(spark), hot_rows or HOT_KEY_ROWS.of(spark)
+        tracked = max(tasks, TRACKED_HOT_KEYS.of(spark))
         renamed = [column(key).alias(f"_hot{place}") for place, key in enumerate(keys)]
-        largest = counts.where(F.col(size) > hot_rows).select(*renamed, size).orderBy(F.desc(size))
-        hot = largest.limit(max(tasks, _MIN_TRACKED_KEYS)).toArrow()
+        large = counts.where(F.col(size) > hot_rows)
+        largest = large.select(*renamed, size).orderBy(F.desc(size))
+        hot = largest.limit(tracked).toArrow()
         if not hot.num_rows:
             return cls(tuple(keys), None)
         lane_rows = max(hot_rows // 2, sum(hot[size].to_pylist()) // tasks, 1)
         lanes = spark.createDataFrame(hot, largest.schema).withColumn("_lanes", F.ceil(F.col(size) / lane_rows))
-        return cls(tuple(keys), lanes.drop(size))
+        all_hot = materialize(large.select(*map(column, keys)), "hot-keys") if hot.num_rows == tracked else None
+        return cls(tuple(keys), lanes.drop(size), all_hot)
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any."""
         if self.lanes is None:
             return df, None
+        if self.all_hot is not None:
+            ordinary, hot = (self.join(df, self.all_hot, self.keys, how) for how in ("left_anti", "left_semi"))
+            return ordinary, hot
         marked, is_hot = self._with_lanes(df), F.col("_lanes").isNotNull()
         return marked.where(~is_hot).drop("_lanes"), marked.where(is_hot).drop("_lanes")
 
@@ -63,11 +73,18 @@ class KeySpread:
         """
         if self.lanes is None:
             return rows.join(lookup, list(on), how)
+        left, right = self.in_lanes(rows, lookup, salt)
+        return left.join(right, [*on, LANE], how).drop(LANE)
+
+    def in_lanes(self, rows: DataFrame, lookup: DataFrame, salt: str | None) -> tuple[DataFrame, DataFrame]:
+        """The rows with their `LANE`, and the lookup rows once for each lane of their key."""
+        if self.lanes is None:
+            return rows.withColumn(LANE, F.lit(0)), lookup.withColumn(LANE, F.lit(0))
         lanes = F.coalesce("_lanes", F.lit(1))
         source = F.hash(salt) if salt else F.spark_partition_id()
-        left = self._with_lanes(rows).withColumn("_lane", F.pmod(source, lanes))
-        right = self._with_lanes(lookup).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return left.drop("_lanes").join(right.drop("_lanes"), [*on, "_lane"], how).drop("_lane")
+        left = self._with_lanes(rows).withColumn(LANE, F.pmod(source, lanes))
+        right = self._with_lanes(lookup).withColumn(LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return left.drop("_lanes"), right.drop("_lanes")
 
     def _with_lanes(self, df: DataFrame) -> DataFrame:
         hot_names = [f"_hot{place}" for place in range(len(self.keys))]

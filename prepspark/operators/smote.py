@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,49 +11,43 @@ from pyspark.sql import functions as F
 from prepspark.functions.draws import DEFAULT_SEED, random_fraction, random_index
 from prepspark.functions.families import all_present
 from prepspark.functions.sql import column, quoted, vector
-from prepspark.operators.classes import ClassBalance
+from prepspark.operators.classes import SIZE, ClassBalance
 from prepspark.operators.neighbours import nearest_neighbours
 from prepspark.operators.sampling import TIMES, draw_with_replacement
 from prepspark.operators.skew import COPY_NO, repeat_rows
 from prepspark.session import concurrently
+from prepspark.sources.scratch import materialize
 
 # Where a synthetic row came from. Its key column holds the base row's key; both are null for originals.
 NEIGHBOUR = "_neighbour"
 GAP = "_gap"
 
+_NAMED_CLASSES = 20
+
 
 @dataclass(frozen=True)
 class Synthesis:
-    """The original and the synthetic rows, and the classes with too few complete rows to interpolate."""
+    """The original and the synthetic `rows`, and each class's `label`, `count_before` and `count_after`."""
 
     rows: DataFrame
-    before: ClassBalance
-    too_small: tuple[Any, ...]
-
-    def records(self) -> list[dict[str, Any]]:
-        largest = self.before.largest
-        return [
-            {"label": label, "count_before": count, "count_after": count if label in self.too_small else largest}
-            for label, count in self.before.counts.items()
-        ]
+    classes: DataFrame
+    largest: int
 
     def warnings(self) -> list[str]:
-        return [f"Class {label!r} has under two complete rows and got no synthetic ones" for label in self.too_small]
+        """Name the first classes that had too few complete rows to interpolate, and count the others."""
+        short = self.classes.where(F.col("count_after") < self.largest)
+        labels = [row.label for row in short.orderBy("label").take(_NAMED_CLASSES)]
+        named = [f"Class {label!r} has under two complete rows and got no synthetic ones" for label in labels]
+        others = short.count() - len(labels) if len(labels) == _NAMED_CLASSES else 0
+        return named + [f"The same holds for {others:,} more classes"] * bool(others)
 
 
-def class_neighbours(
-    df: DataFrame, features: Sequence[str], balance: ClassBalance, labels: Collection[Any], key: str
-) -> DataFrame:
-    """The nearest same-class rows for the rows of some classes, whose features must all be present.
+def class_neighbours(df: DataFrame, features: Sequence[str], target: str, key: str) -> DataFrame:
+    """The nearest same-class rows for every row. No feature may be missing.
 
-    Returns `id`, `place`, `neighbour_id` and `distance`, and the class as `_class`.
+    Returns `id`, the class as `label`, `place`, `neighbour_id` and `distance`.
     """
-    codes = {label: code for code, label in enumerate(labels)}
-    names = balance.per_class(df.sparkSession, _code=codes)
-    names = F.broadcast(names.selectExpr(f"{quoted(balance.target)} AS _class", "int(_code) AS label"))
-    points = _points(df, features, balance.target, key).join(names, "_class").drop("_class")
-    sizes = {code: balance.counts[label] for label, code in codes.items()}
-    return nearest_neighbours(points, sizes, len(features)).join(names, "label").drop("label")
+    return nearest_neighbours(materialize(_points(df, features, target, key, "true AS wanted"), "points"))
 
 
 def smote(df: DataFrame, features: Sequence[str], target: str, key: str, seed: int = DEFAULT_SEED) -> Synthesis:
@@ -70,39 +63,41 @@ def smote(df: DataFrame, features: Sequence[str], target: str, key: str, seed: i
     before, usable = concurrently(
         spark, lambda: ClassBalance.measure(df, target), lambda: ClassBalance.measure(donors, target)
     )
-    lacking = {label: before.largest - count for label, count in before.counts.items() if count < before.largest}
-    needs = {label: count for label, count in lacking.items() if usable.counts.get(label, 0) > 1}
+    fertile = usable.sizes.where(F.col(SIZE) > 1)
+    classes = before.sizes.withColumnRenamed(SIZE, "_before").join(fertile, target, "left")
+    classes = classes.withColumn("_draws", F.expr(f"IF({SIZE} IS NULL, 0, {before.largest}L - _before)"))
+    quotas = classes.where("_draws > 0").drop("_before")
     rows = df.selectExpr("*", f"bigint(NULL) AS {NEIGHBOUR}", f"double(NULL) AS {GAP}")
-    if needs:
-        quotas = usable.per_class(spark, _draws=needs, _size=usable.counts)
-        donors = donors.join(F.broadcast(quotas), target, "left_semi")
+    if before.smallest < before.largest and usable.largest > 1:
+        donors = usable.attach(donors, quotas, "left_semi")
         drawn = draw_with_replacement(donors, [target], key, quotas, seed).select(column(key), TIMES)
-        pairs = class_neighbours(donors, features, usable, needs, key)
-        choices = _neighbour_vectors(donors, features, target, key, pairs)
-        bases = repeat_rows(donors.join(drawn, key).join(choices, key), TIMES, [key])
-        rows = rows.unionByName(_interpolate(bases, features, key, seed).select(*map(column, rows.columns)))
-    return Synthesis(rows, before, tuple(label for label in lacking if label not in needs))
+        others = f"struct({', '.join(quoted(name) for name in df.columns if name not in features)}) AS row"
+        made = synthesise(_points(donors.join(drawn, key, "left"), features, target, key, TIMES, others), seed)
+        moved = (f"vector[{place}] AS {quoted(name)}" for place, name in enumerate(features))
+        rows = rows.unionByName(made.selectExpr("row.*", *moved, NEIGHBOUR, GAP))
+    counts = [f"{quoted(target)} AS label", "_before AS count_before", "_before + _draws AS count_after"]
+    return Synthesis(rows, classes.selectExpr(*counts), before.largest)
 
 
-def _points(df: DataFrame, features: Sequence[str], target: str, key: str) -> DataFrame:
-    return df.selectExpr(f"bigint({quoted(key)}) AS id", f"{quoted(target)} AS _class", f"{vector(features)} AS vector")
+def synthesise(points: DataFrame, seed: int) -> DataFrame:
+    """Each point as many `TIMES` as it says, with its `vector` moved by a `GAP` towards a `NEIGHBOUR` of its `label`.
 
-
-def _neighbour_vectors(df: DataFrame, features: Sequence[str], target: str, key: str, pairs: DataFrame) -> DataFrame:
-    """Per row, the ids and vectors of its up to five neighbours as `_choices`."""
-    vectors = _points(df, features, target, key).selectExpr("id AS source", "vector")
+    Ids are unique within a label, and other columns are carried along. Only points that are drawn are searched for.
+    """
+    points, point = materialize(points, "donors"), ["label", "id"]
+    pairs = nearest_neighbours(points.selectExpr(*point, "vector", f"{TIMES} IS NOT NULL AS wanted"))
     # A large group of equal rows shares the same few neighbours. Its members look up their own,
     # equal vector instead, which keeps those neighbours from becoming hot join keys.
-    located = pairs.withColumn("source", F.expr("IF(distance = 0, id, neighbour_id)")).join(vectors, "source")
-    choices = F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "vector")))
-    return located.groupBy(F.col("id").alias(key)).agg(choices.alias("_choices"))
-
-
-def _interpolate(bases: DataFrame, features: Sequence[str], key: str, seed: int) -> DataFrame:
-    place = random_index(F.size("_choices"), seed, "neighbour", key, COPY_NO).cast("int")
-    chosen = bases.withColumns({"_chosen": F.get("_choices", place), GAP: random_fraction(seed, "gap", key, COPY_NO)})
-    moved = {
-        name: F.expr(f"{quoted(name)} + {GAP} * (_chosen.vector[{place}] - {quoted(name)})")
-        for place, name in enumerate(features)
-    }
-    return chosen.withColumns({**moved, NEIGHBOUR: F.col("_chosen.neighbour_id")})
+    sourced = pairs.withColumn("source", F.expr("IF(distance = 0, id, neighbour_id)"))
+    located = sourced.join(points.selectExpr("label", "id AS source", "vector"), ["label", "source"])
+    choices = F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "vector"))).alias("choices")
+    bases = repeat_rows(points.join(located.groupBy(*point).agg(choices), point), TIMES, point)
+    place = random_index(F.size("choices"), seed, "neighbour", *point, COPY_NO).cast("int")
+    chosen = bases.withColumns({"chosen": F.get("choices", place), GAP: random_fraction(seed, "gap", *point, COPY_NO)})
+    moved = F.expr(f"zip_with(vector, chosen.vector, (own, other) -> own + {GAP} * (other - own))")
+    return chosen.withColumns({"vector": moved, NEIGHBOUR: F.col("chosen.neighbour_id")}).drop("choices", "chosen")
+
+
+def _points(df: DataFrame, features: Sequence[str], target: str, key: str, *carried: str) -> DataFrame:
+    named = [f"bigint({quoted(key)}) AS id", f"{quoted(target)} AS label", f"{vector(features)} AS vector"]
+    return df.selectExpr(*named, *carried)

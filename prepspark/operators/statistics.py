@@ -10,15 +10,20 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from prepspark.functions import formulas
+from prepspark.functions.families import scalar_columns
 from prepspark.functions.rounding import percent
-from prepspark.functions.sql import quoted
+from prepspark.functions.sql import column, quoted
 from prepspark.operators.long_form import ValueCounts, melt, per_feature
 from prepspark.operators.quantiles import Quartiles, feature_quartiles
+from prepspark.settings import BROADCAST_BYTES
+from prepspark.sources.scratch import materialize
 
 TOP_PLACES = 5
 
+_BYTES_PER_HASH = 16
 _MOMENTS = {
     "count": "count(x)",
     "mean": formulas.mean("x"),
@@ -148,8 +153,29 @@ class TableStats:
         return self._row_count
 
     def duplicate_rows(self) -> int:
-        """The rows beyond the first of each group that is equal in all columns."""
-        return self.row_count() - self.df.distinct().count()
+        """The rows beyond the first of each group that is equal in all columns.
+
+        Only hashes of the rows are shuffled at first. If few of them repeat, just their rows are compared in full.
+        """
+        floats = {field.name for field in self.df.schema if isinstance(field.dataType, (T.FloatType, T.DoubleType))}
+        # Adding zero turns -0.0 into 0.0, which equals it but has another hash.
+        hashed = [column(name) + 0.0 if name in floats else column(name) for name in scalar_columns(self.df)]
+        rows = self.df.select(F.struct("*").alias("row"), F.xxhash64(F.lit(0), *hashed).alias("hash"))
+        limit = BROADCAST_BYTES.of(self.df.sparkSession) // _BYTES_PER_HASH
+        repeated = materialize(rows.groupBy("hash").count().where("count > 1"), "repeated-rows")
+        hashes, candidates = repeated.agg(F.count("*"), F.sum("count")).first()
+        if hashes > limit:
+            return self.row_count() - self.df.distinct().count()
+        return candidates - rows.join(F.broadcast(repeated), "hash", "semi").distinct().count() if hashes else 0
+
+    def unique_columns(self, columns: Sequence[str]) -> list[str]:
+        """Those with another value in every row. A sketch rules out most, and the rest are counted exactly."""
+        if not columns:
+            return []
+        sketches = (f"approx_count_distinct({quoted(name)})" for name in columns)
+        self._row_count, *estimates = self.source_of(columns).selectExpr("count(*)", *sketches).first()
+        likely = [name for name, estimate in zip(columns, estimates) if 2 * estimate > self._row_count]
+        return [name for name, found in self.frequencies(likely).items() if found.distinct_count == self._row_count]
 
     def missing_counts(self, columns: Sequence[str] | None = None) -> dict[str, int]:
         return self._remembered("missing", self.df.columns if columns is None else columns, self._count_missing)

@@ -21,6 +21,7 @@ AUTO = "auto"
 Choice = str | Mapping[str, Any]
 
 _OPTIONS = {"dimensionality": {"strategy", "keep"}, "sampling": {"strategy", "shuffle"}}
+_UNSUPERVISED = ("cluster", "unsupervised")
 _FAMILY_AFTER = {"constant": CATEGORICAL, "label": NUMERICAL, "frequency": NUMERICAL}
 
 
@@ -33,9 +34,12 @@ class Plan:
     Attributes:
         stages: None lets the rules choose the stages too. `keep` is a number of features or components, or a
             share of the variance. Sampling takes `"shuffle": True` to mix the rows afterwards.
-        objective: free text; the words "classification" and "regression" matter.
+        objective: free text; the words "classification", "regression", "cluster" and "unsupervised" matter.
         target: the label column. It is detected if a stage needs one and none is named.
-        identifiers: columns that are no features, besides those named like ids.
+        has_classes: whether the rules may balance the target. By default they may if the target is named or the
+            objective is a classification.
+        identifiers: columns that are no features, besides those of the input that are named like ids. If there are
+            none of either kind, the rules also spare integer columns that differ in every row.
         row_key: a unique integer column, which spares the sampling stage from deriving one.
         empty_fill: the mean or median of a column without values; by default it stays null.
         exact: False estimates quartiles to within 0.1% of the rows, which takes fewer passes.
@@ -50,6 +54,7 @@ class Plan:
     exact: bool = True
     seed: int = DEFAULT_SEED
     rules: Rules = Rules()
+    has_classes: bool | None = None
 
     def __post_init__(self) -> None:
         for stage, choice in (self.stages or {}).items():
@@ -72,14 +77,19 @@ class Plan:
 
     @property
     def needs_target(self) -> bool:
+        may_have_one = not any(mentions(self.objective, word) for word in _UNSUPERVISED)
         if self.stages is None:
-            return True
+            return may_have_one
         return any(
-            choice == AUTO or (stage in TABLE_STRATEGIES and choice["strategy"] not in ("none", "pca"))
+            may_have_one if choice == AUTO else stage in TABLE_STRATEGIES and choice["strategy"] not in ("none", "pca")
             for stage, choice in self.stages.items()
             if stage != "profiling" and not (stage == "sampling" and self.is_regression)
         )
 
+    @property
+    def uses_rules(self) -> bool:
+        return self.stages is None or AUTO in (choice for stage, choice in self.stages.items() if stage != "profiling")
+
     @property
     def spared(self) -> set[str]:
         """The columns that are named as not being features."""

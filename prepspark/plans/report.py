@@ -6,6 +6,8 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
+from pyspark.sql import functions as F
+
 from prepspark.operators.profile import TableProfile
 from prepspark.plans.audit import Shape
 from prepspark.plans.runner import COMPLETED, Run, StageReport
@@ -20,6 +22,7 @@ _STAGE_TITLES = {
     "dimensionality": "Dimensions",
     "sampling": "Class balance",
 }
+_LISTED_CLASSES = 50
 _PROFILE_FIELDS = ("column_name", "data_type", "missing_count", "missing_pct", "distinct_count", "target_kind")
 _NUMERIC_FIELDS = ("column_name", "mean_value", "median_value", "std_value", "min_value", "max_value", "skewness")
 
@@ -84,7 +87,10 @@ def _stage(report: StageReport | None) -> str:
         parts = [f"Skipped. {report.skip_reason}."]
     if balance := report.outcome.balance:
         parts.append(f"The largest class of {_cell(balance.target)} was {balance.imbalance_ratio} times the smallest.")
-        parts.append(_table(balance.records(), ("label", "class_count", "class_pct")))
+        largest = balance.report().orderBy(F.desc("class_count"), "label").take(_LISTED_CLASSES)
+        parts.append(_table(largest, ("label", "class_count", "class_pct")))
+        if balance.class_count > len(largest):
+            parts.append(f"The table class_balance has all {balance.class_count:,} classes.")
     if actions := report.actions():
         parts.append(_table(actions, ("column_name", "strategy", "figures", "affected", "rows_after")))
     return "\n\n".join(parts)

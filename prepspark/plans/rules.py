@@ -6,9 +6,9 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from prepspark.functions.families import numeric_columns, text_columns
-from prepspark.functions.names import looks_like_identifier
 from prepspark.functions.requests import CLASSIFICATION, REGRESSION, mentions
 from prepspark.functions.rounding import percent
 from prepspark.operators.classes import ClassBalance
@@ -40,9 +40,8 @@ class ReductionAdvice:
 class Rules:
     """The thresholds of the rules. In each rule the first case that applies wins.
 
-    With `as_reported`, a rule sees the figures that the profile shows: percentages rounded to two decimals
-    and outliers by the unrounded fences. Without it, a rule sees what a step would really do: exact shares,
-    and the values outside the rounded bounds.
+    A rule sees the figures that the profile shows: percentages rounded to two decimals, and outliers by the
+    unrounded fences.
     """
 
     drop_column_above_pct: float = 60
@@ -50,19 +49,17 @@ class Rules:
     skew_limit: float = 1
     winsorize_above_pct: float = 20
     drop_rows_below_pct: float = 2
-    drop_rows_total_pct: float = 25
+    warn_above_dropped_pct: float = 25
     free_text_above_pct: float = 90
     label_up_to: int = 2
     onehot_up_to: int = 20
-    keep_indicators: bool = True
     reduce_from_columns: int = 10
     pca_from_columns: int = 15
     strong_correlation: float = 0.8
     pca_above_pairs_pct: float = 30
     few_rows_per_column: int = 10
     smote_from_rows: int = 500
-    smote_up_to_rows: int = 1_000_000
-    as_reported: bool = True
+    unique_id_from_rows: int = 100
 
     def stages(self, stats: TableStats, balance: ClassBalance | None) -> list[StageAdvice]:
         """Which stages the raw table needs, with the columns that call for each. Regression has no `balance`."""
@@ -72,7 +69,7 @@ class Rules:
         )
         evidence = {
             "imputation": [name for name, count in missing.items() if count],
-            "outlier": [name for name, shape in shapes.items() if self._outliers(shape)],
+            "outlier": [name for name, shape in shapes.items() if shape.outliers],
             "encoding": text_columns(df),
             "transformation": [name for name, shape in shapes.items() if abs(shape.skewness or 0) > self.skew_limit],
         }
@@ -87,7 +84,7 @@ class Rules:
         """A strategy for each numeric or text column with gaps."""
         numeric, text = set(numeric_columns(stats.df)), set(text_columns(stats.df))
         missing_pct = {
-            name: self._percent(count, stats.row_count())
+            name: percent(count, stats.row_count())
             for name, count in stats.missing_counts().items()
             if count and name not in spared and (name in numeric or name in text)
         }
@@ -100,24 +97,17 @@ class Rules:
             if name in text:
                 return "constant" if missing_pct[name] > self.constant_above_pct else "mode"
             is_skewed = abs(shapes[name].skewness or 0) > self.skew_limit
-            return "median" if is_skewed or self._outliers(shapes[name]) else "mean"
+            return "median" if is_skewed or shapes[name].outliers else "mean"
 
         return {name: choose(name) for name in missing_pct}
 
     def outliers(self, stats: TableStats, spared: Collection[str] = ()) -> dict[str, str]:
-        """A strategy for each column with outliers. Steps that drop rows come first.
-
-        Small losses add up in a wide table. If together they pass `drop_rows_total_pct`, those columns are clipped.
-        """
+        """A strategy for each column with outliers. Steps that drop rows come first."""
         shapes = stats.distributions(numeric_columns(stats.df))
-        outlier_pct = {
-            name: self._percent(self._outliers(shape), shape.moments.count)
-            for name, shape in shapes.items()
-            if self._outliers(shape)
-        }
+        outlier_pct = {name: shape.outlier_pct for name, shape in shapes.items() if shape.outliers}
 
         def choose(name: str) -> str:
-            if name in spared or looks_like_identifier(name):
+            if name in spared:
                 return "keep"
             if outlier_pct[name] > self.winsorize_above_pct:
                 return "winsorize"
@@ -126,10 +116,7 @@ class Rules:
             return "log_transform" if (shapes[name].skewness or 0) > self.skew_limit else "winsorize"
 
         chosen = {name: choose(name) for name in outlier_pct}
-        dropping = columns_with(chosen, "drop_rows")
-        if sum(outlier_pct[name] for name in dropping) > self.drop_rows_total_pct:
-            return chosen | dict.fromkeys(dropping, "winsorize")
-        return dict.fromkeys(dropping, "drop_rows") | chosen
+        return dict.fromkeys(columns_with(chosen, "drop_rows"), "drop_rows") | chosen
 
     def encoding(self, stats: TableStats, spared: Collection[str] = ()) -> dict[str, str]:
         """A strategy for each text column. Nearly unique ones, such as names, are dropped."""
@@ -149,11 +136,11 @@ class Rules:
         """A strategy for each numeric column."""
 
         def choose(name: str, shape: Distribution) -> str:
-            if name in spared or looks_like_identifier(name) or (self.keep_indicators and shape.is_indicator):
+            if name in spared or shape.is_indicator:
                 return "keep"
             if (shape.skewness or 0) > self.skew_limit:
                 return "log_transform"
-            return "robust_scaler" if self._outliers(shape) else "standard_scaler"
+            return "robust_scaler" if shape.outliers else "standard_scaler"
 
         return {name: choose(name, shape) for name, shape in stats.distributions(numeric_columns(stats.df)).items()}
 
@@ -170,16 +157,16 @@ class Rules:
         return ReductionAdvice(*evidence, "select_k_best", default_k(columns))
 
     def sampling(self, balance: ClassBalance) -> str:
-        """Small tables have too few neighbours to interpolate, and in very large ones searching them doesn't pay."""
+        """Small tables have too few neighbours to interpolate, so their rows are copied."""
         if not balance.is_imbalanced:
             return "none"
-        return "smote" if self.smote_from_rows <= balance.row_count <= self.smote_up_to_rows else "oversample"
-
-    def _percent(self, part: int, whole: int) -> float:
-        return percent(part, whole) if self.as_reported else 100 * part / whole
+        return "smote" if balance.row_count >= self.smote_from_rows else "oversample"
 
-    def _outliers(self, shape: Distribution) -> int:
-        return shape.outliers if self.as_reported else shape.out_of_bounds
+    def row_numbers(self, stats: TableStats, spared: Collection[str] = ()) -> list[str]:
+        """The integer columns that differ in every row. In a few dozen rows that says nothing."""
+        integers = [field.name for field in stats.df.schema if isinstance(field.dataType, T.IntegralType)]
+        unique = stats.unique_columns([name for name in integers if name not in spared])
+        return unique if unique and stats.row_count() >= self.unique_id_from_rows else []
 
 
 def find_target(df: DataFrame, objective: str) -> str:

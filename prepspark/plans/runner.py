@@ -22,7 +22,7 @@ from prepspark.session import concurrently
 
 COMPLETED = "completed"
 SKIPPED = "skipped"
-_CHARTED_STAGES = ("outlier", "encoding", "transformation")
+CHARTED_STAGES = ("outlier", "encoding", "transformation")
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,7 @@ class Run:
     def charts(self) -> list[dict[str, Any]]:
         """Bars of the first columns that the outlier, encoding and scaling stages changed, before and after."""
         requests = {}
-        for outcome in filter(None, map(self.outcome, _CHARTED_STAGES)):
+        for outcome in filter(None, map(self.outcome, CHARTED_STAGES)):
             changed = [step.column for step in outcome.fitted.steps if step.outputs() or step.keeps()]
             for phase, stats in (("before", outcome.before), ("after", outcome.after)):
                 requests[outcome.fitted.name, phase] = partial(column_charts, stats, changed[:STAGE_CHART_COLUMNS])

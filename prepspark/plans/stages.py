@@ -8,9 +8,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from prepspark.errors import InputError
 from prepspark.functions.families import numeric_columns, text_columns
 from prepspark.functions.names import looks_like_identifier
+from prepspark.functions.requests import CLASSIFICATION, mentions
 from prepspark.operators import sampling
 from prepspark.operators.classes import ClassBalance
 from prepspark.operators.encoding import fit_encoding
@@ -21,7 +21,7 @@ from prepspark.operators.scaling import fit_scaling
 from prepspark.operators.selection import fit_selection
 from prepspark.operators.smote import GAP, NEIGHBOUR, smote
 from prepspark.operators.statistics import TableStats
-from prepspark.operators.steps import FittedStage, Step
+from prepspark.operators.steps import FittedStage, Step, columns_with
 from prepspark.plans.plan import AUTO, Choice, Plan
 from prepspark.plans.rules import find_target
 from prepspark.session import concurrently
@@ -64,28 +64,33 @@ class StageOutcome:
 
 
 def settle_plan(stats: TableStats, plan: Plan) -> Plan:
-    """Check the plan against the table, and fill in the target and the stages if they were left open."""
+    """Check the plan against the table, and settle the columns' roles and the stages where they were left open.
+
+    Roles are settled once, on the input, so a column that a stage creates is a feature whatever its name.
+    """
     df = stats.df
     plan.check(df)
-
-    def with_target() -> Plan:
-        return replace(plan, target=find_target(df, plan.objective)) if plan.needs_target and not plan.target else plan
-
+    if plan.has_classes is None:
+        plan = replace(plan, has_classes=plan.target is not None or mentions(plan.objective, CLASSIFICATION))
+    named = list(dict.fromkeys([*plan.identifiers, *filter(looks_like_identifier, df.columns)]))
+    target, numbering, _ = concurrently(
+        df.sparkSession,
+        lambda: plan.target or (find_target(df, plan.objective) if plan.needs_target else None),
+        lambda: plan.rules.row_numbers(stats, plan.spared) if plan.uses_rules and not named else [],
+        lambda: stats.distributions(numeric_columns(df)) if plan.stages is None else None,
+    )
+    plan = replace(plan, target=target, identifiers=[*named, *numbering])
     if plan.stages is not None:
-        return with_target()
-    settled, _ = concurrently(df.sparkSession, with_target, lambda: stats.distributions(numeric_columns(df)))
-    advice = plan.rules.stages(stats, class_balance(df, settled))
-    return replace(settled, stages={entry.stage: AUTO for entry in advice if entry.selected})
+        return plan
+    advice = plan.rules.stages(stats, class_balance(df, plan))
+    return replace(plan, stages={entry.stage: AUTO for entry in advice if entry.selected})
 
 
 def class_balance(df: DataFrame, plan: Plan) -> ClassBalance | None:
-    """The target's classes, or None for regression and for a target that is absent or no class label."""
-    if plan.is_regression or plan.target not in df.columns:
-        return None
-    try:
-        return ClassBalance.measure(df, plan.target)
-    except InputError:
+    """The classes of a settled plan's target, or None if it is absent or no class label."""
+    if plan.is_regression or not plan.has_classes or plan.target not in df.columns:
         return None
+    return ClassBalance.measure(df, plan.target)
 
 
 def run_stage(stage: str, stats: TableStats, plan: Plan) -> StageOutcome:
@@ -98,7 +103,18 @@ def run_stage(stage: str, stats: TableStats, plan: Plan) -> StageOutcome:
             return _reduce(stats, choice, plan)
         case "sampling":
             return _rebalance(stats, choice, plan)
-    return _treat_columns(stage, stats, _by_rule(stage, stats, plan) if choice == AUTO else choice, plan)
+    if choice != AUTO:
+        return _treat_columns(stage, stats, choice, plan)
+    strategies = _by_rule(stage, stats, plan)
+    outcome = _treat_columns(stage, stats, strategies, plan)
+    return replace(outcome, warnings=_loss_warnings(stats, strategies, plan)) if stage == "outlier" else outcome
+
+
+def _loss_warnings(stats: TableStats, strategies: Mapping[str, str], plan: Plan) -> list[str]:
+    """Each column is judged on its own, and in a wide table their small losses add up."""
+    loss = sum(shape.outlier_pct for shape in stats.distributions(columns_with(strategies, "drop_rows")).values())
+    warning = f"Dropping rare outliers may remove up to {min(loss, 100):.0f}% of the rows; winsorize would keep them"
+    return [warning] if loss > plan.rules.warn_above_dropped_pct else []
 
 
 def _by_rule(stage: str, stats: TableStats, plan: Plan) -> dict[str, str]:
@@ -107,7 +123,7 @@ def _by_rule(stage: str, stats: TableStats, plan: Plan) -> dict[str, str]:
     match stage:
         case "imputation":
             unlabelled = {target: "drop_rows"} if stats.missing_counts().get(target) else {}
-            return unlabelled | rules.imputation(stats, spared | set(filter(looks_like_identifier, stats.df.columns)))
+            return unlabelled | rules.imputation(stats, spared)
         case "encoding":
             return rules.encoding(stats, spared) | ({target: "label"} if target in text_columns(stats.df) else {})
         case "outlier":
@@ -130,7 +146,7 @@ def _treat_columns(stage: str, stats: TableStats, strategies: Mapping[str, str],
 
 
 def _features(df: DataFrame, plan: Plan) -> list[str]:
-    return [name for name in numeric_columns(df) if name not in plan.spared and not looks_like_identifier(name)]
+    return [name for name in numeric_columns(df) if name not in plan.spared]
 
 
 def _reduce(stats: TableStats, choice: Choice, plan: Plan) -> StageOutcome:
@@ -157,8 +173,10 @@ def _rebalance(stats: TableStats, choice: Choice, plan: Plan) -> StageOutcome:
     stage = "sampling"
     if plan.is_regression:
         return StageOutcome.skipped(stage, stats, "A regression has no classes to balance")
-    balance = class_balance(stats.source_of([plan.target]), plan)
-    if balance is None or not balance.counts:
+    if choice == AUTO and not plan.has_classes:
+        return StageOutcome.skipped(stage, stats, "The objective is no classification, and no target was named")
+    balance = class_balance(stats.source_of([plan.target]), replace(plan, has_classes=True))
+    if balance is None or not balance.class_count:
         return StageOutcome.skipped(stage, stats, "There is no class label to balance")
     if choice == AUTO:
         choice = {"strategy": plan.rules.sampling(balance)}

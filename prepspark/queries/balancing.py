@@ -16,22 +16,20 @@ from prepspark.plans.plan import Plan
 from prepspark.plans.runner import run_plan
 from prepspark.queries.columns import GAUGES
 from prepspark.sources.outputs import publish_dataset
-from prepspark.sources.tables import read_raw_table, read_table, small_table
+from prepspark.sources.tables import read_raw_table, read_table
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and share of each defect class, and how imbalanced they are."""
     balance = ClassBalance.measure(read_table(spark, data_dir, "inspections"), "defect")
-    schema = """label STRING, class_count BIGINT, class_pct DOUBLE, is_minority BOOLEAN, is_majority BOOLEAN,
-        imbalance_ratio DOUBLE, is_imbalanced BOOLEAN"""
-    return small_table(spark, balance.records(), schema).withColumnRenamed("label", "defect")
+    return balance.report().withColumnRenamed("label", "defect")
 
 
 def oversample_minority(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Store the passengers with the smaller survival class copied up to the larger, and count each one's copies."""
     passengers = read_raw_table(spark, data_dir, "passengers")
     balance = ClassBalance.measure(passengers, "survived")
-    written = publish_dataset(oversample(passengers, balance, "passenger_id"), job_dir, before=balance.records())
+    written = publish_dataset(oversample(passengers, balance, "passenger_id"), job_dir, before=balance.report())
     copies = written.groupBy("passenger_id", "survived").agg(F.count("*").alias("copies"))
     return with_class_rows(copies, written, "survived")
 
@@ -54,9 +52,9 @@ def smote_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five exact nearest same-class neighbours of every complete inspection outside the largest class."""
     inspections = _complete_inspections(spark, data_dir)
     balance = ClassBalance.measure(inspections, "defect")
-    smaller = [label for label in balance.counts if label != balance.majority]
-    found = class_neighbours(inspections, GAUGES, balance, smaller, "inspection_id")
-    return found.selectExpr("id AS inspection_id", "place", "_class AS defect", "neighbour_id", "distance")
+    smaller = inspections.where(~balance.is_class(balance.majority))
+    found = class_neighbours(smaller, GAUGES, "defect", "inspection_id")
+    return found.selectExpr("id AS inspection_id", "place", "label AS defect", "neighbour_id", "distance")
 
 
 def smote_balance(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
@@ -90,7 +88,7 @@ def _complete_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_kept(marked: DataFrame, balance: ClassBalance, key: str, job_dir: str | None) -> DataFrame:
-    written = publish_dataset(kept_rows(marked), job_dir, before=balance.records())
+    written = publish_dataset(kept_rows(marked), job_dir, before=balance.report())
     return with_class_rows(marked.select(key, balance.target, F.col(KEPT).alias("kept")), written, balance.target)
 
 
@@ -101,7 +99,7 @@ def _publish_smote(df: DataFrame, features: Sequence[str], target: str, key: str
     written = publish_dataset(
         synthesis.rows.selectExpr(*origin, *features, target),
         job_dir,
-        classes=synthesis.records(),
+        classes=synthesis.classes,
         warnings=[{"warning": warning} for warning in synthesis.warnings()],
     )
     return written.selectExpr(target, "synthetic", "base_id", "neighbour_id", "gap", f"{vector(features)} AS features")

@@ -8,8 +8,8 @@ raw AS (
 imputations AS (
     SELECT column_name, CASE
         WHEN count(x) = count(*) THEN 'none'
-        WHEN 100 * (count(*) - count(x)) > 60 * count(*) THEN 'drop_column'
-        WHEN bool_or(out_of_bounds) OR abs(max(skew)) > 1 THEN 'median'
+        WHEN 100 * (count(*) - count(x)) >= 60.005 * count(*) THEN 'drop_column'
+        WHEN bool_or(is_outlier) OR abs(max(skew)) > 1 THEN 'median'
         ELSE 'mean'
     END AS imputation
     FROM raw GROUP BY column_name
@@ -23,9 +23,9 @@ filled AS (
 ),
 actions AS (
     SELECT column_name, CASE
-        WHEN NOT bool_or(out_of_bounds) THEN 'keep'
-        WHEN 100 * count_if(out_of_bounds) > 20 * count(*) THEN 'winsorize'
-        WHEN 100 * count_if(out_of_bounds) < 2 * count(*) THEN 'drop_rows'
+        WHEN NOT bool_or(is_outlier) THEN 'keep'
+        WHEN 100 * count_if(is_outlier) >= 20.005 * count(*) THEN 'winsorize'
+        WHEN 100 * count_if(is_outlier) < 1.995 * count(*) THEN 'drop_rows'
         WHEN max(skew) > 1 THEN 'log_transform'
         ELSE 'winsorize'
     END AS outlier_action
@@ -45,8 +45,9 @@ treated AS (
 ),
 scaled AS (
     SELECT column_name, CASE
+        WHEN bool_and(x IN (0, 1)) OVER (PARTITION BY column_name) THEN 'keep'
         WHEN skew > 1 THEN 'log_transform'
-        WHEN bool_or(out_of_bounds) OVER (PARTITION BY column_name) THEN 'robust_scaler'
+        WHEN bool_or(is_outlier) OVER (PARTITION BY column_name) THEN 'robust_scaler'
         ELSE 'standard_scaler'
     END AS scaling,
         CASE scaling WHEN 'log_transform' THEN logged WHEN 'robust_scaler' THEN robust ELSE standardised END AS y

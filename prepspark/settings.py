@@ -21,9 +21,13 @@ class Limit:
 
 # A key with more rows than this is spread over several tasks in joins, windows and quantiles.
 HOT_KEY_ROWS = Limit("spark.prepspark.hotKeyRows", 50_000)
-# A category mapping is broadcast up to this measured size, and joined by shuffle beyond it.
+# So many of the hottest keys, or one per task of a shuffle, are broadcast to spread them. The others are joined.
+TRACKED_HOT_KEYS = Limit("spark.prepspark.trackedHotKeys", 4096)
+# A lookup table is broadcast up to this measured size, and joined by shuffle beyond it.
 BROADCAST_BYTES = Limit("spark.prepspark.broadcastBytes", 32 * 2**20)
 # How many histogram buckets one pass of the exact quantile search may collect.
 QUANTILE_BUCKETS = Limit("spark.prepspark.quantileBuckets", 2**19)
 # How many rows a cell of the nearest-neighbour search should hold.
 NEIGHBOUR_CELL_ROWS = Limit("spark.prepspark.neighbourCellRows", 4096)
+# How many bytes of files a stream takes in one batch, so that a backlog is worked off in steps.
+TRIGGER_BYTES = Limit("spark.prepspark.triggerBytes", 8 * 2**30)

@@ -12,11 +12,13 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from prepspark.errors import InputError
+from prepspark.session import concurrently
 from prepspark.sources import files
 from prepspark.sources.scratch import scratch_folder
 
@@ -44,6 +46,11 @@ class Version:
         df.write.parquet(self.path(name), partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def write_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write several tables side by side, and return the written rows by name."""
+        written = concurrently(self.spark, *(partial(self.write_table, name, df) for name, df in tables.items()))
+        return dict(zip(tables, written))
+
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
@@ -99,13 +106,16 @@ def job_folder(spark: SparkSession, job_dir: str | None) -> str:
     return job_dir or scratch_folder(spark, "job")
 
 
-def publish_dataset(df: DataFrame, job_dir: str | None, **reports: Iterable[Mapping[str, Any]]) -> DataFrame:
-    """Publish a dataset together with its reports, and return the written rows."""
+def publish_dataset(
+    df: DataFrame, job_dir: str | None, **reports: DataFrame | Iterable[Mapping[str, Any]]
+) -> DataFrame:
+    """Publish a dataset with its reports, which are tables or a few records, and return the written rows."""
     spark = df.sparkSession
     with Output(spark, job_folder(spark, job_dir)).publish() as version:
-        for name, records in reports.items():
-            version.write_records(name, records)
-        return version.write_table(DATASET, df)
+        tables = {name: report for name, report in reports.items() if isinstance(report, DataFrame)}
+        for name in reports.keys() - tables.keys():
+            version.write_records(name, reports[name])
+        return version.write_tables(**tables, **{DATASET: df})[DATASET]
 
 
 def publish_reports(spark: SparkSession, job_dir: str | None, **reports: Iterable[Mapping[str, Any]]) -> None:

@@ -9,8 +9,9 @@ from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     local = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
@@ -37,6 +38,7 @@ def tight_limits(spark):
     """Size limits so low that a few hundred rows take the paths meant for very large tables."""
     limits = {
         settings.HOT_KEY_ROWS: 20,
+        settings.TRACKED_HOT_KEYS: 6,
         settings.BROADCAST_BYTES: 0,
         settings.QUANTILE_BUCKETS: 64,
         settings.NEIGHBOUR_CELL_ROWS: 8,

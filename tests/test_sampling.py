@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from prepspark import InputError
+from prepspark import Plan, run_plan
 from prepspark.operators import sampling
 from prepspark.operators.classes import ClassBalance
 from prepspark.operators.neighbours import nearest_neighbours
 from prepspark.operators.skew import COPY_NO, KeySpread, repeat_rows
 from prepspark.operators.smote import GAP, smote
+from prepspark.plans.score import score_run
 from prepspark.sources.tables import small_table
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -69,9 +70,30 @@ def test_ties_in_class_size_go_to_the_lowest_label(spark):
     assert (balance.minority, balance.majority, balance.imbalance_ratio) == ("Z", "b", 2)
 
 
-def test_a_nearly_unique_column_is_no_class_label(spark):
-    with pytest.raises(InputError):
-        ClassBalance.measure(spark.range(10_001), "id")
+@pytest.mark.parametrize("limits", [None, "tight_limits"])
+def test_ten_thousand_and_one_classes_are_counted_balanced_and_scored(spark, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    df = spark.range(23_000).selectExpr("id", "least(id DIV 2, 10000) AS label")
+    run = run_plan(df, Plan({"sampling": {"strategy": "undersample_all"}}, target="label", row_key="id"))
+    balance = run.outcome("sampling").balance
+    assert (balance.class_count, balance.smallest, balance.largest, balance.majority) == (10_001, 2, 3_000, 10_000)
+    assert run.data.groupBy("label").count().groupBy("count").count().collect() == [(2, 10_001)]
+    assert score_run(run).where("dimension = 'balance'").first().score_before == 6
+
+
+def test_thousands_of_classes_are_raised_by_interpolation(spark):
+    df = spark.range(4_005).selectExpr("id", "IF(id < 4, id, least(id DIV 2 + 2, 2002)) AS label", "id AS x")
+    synthesis = smote(df, ["x"], "label", "id")
+    assert sorted(synthesis.rows.groupBy("label").count().groupBy("count").count().collect()) == [(1, 4), (5, 1_999)]
+    assert len(synthesis.warnings()) == 4
+
+
+def test_every_large_group_is_treated_as_hot_however_many_there_are(spark, tight_limits):
+    rows = spark.range(1_000).selectExpr("IF(id < 900, id % 30, id) AS key")
+    spread = KeySpread.measure(rows, ["key"])
+    assert spread.lanes.count() < 30
+    assert [part.count() for part in spread.split(rows)] == [100, 900]
 
 
 def test_row_keys_tell_copies_apart_whatever_the_layout(spark):
@@ -114,7 +136,7 @@ def test_neighbours_are_exact_across_cells(spark, tight_limits, layout):
     rows = [(int(own), 0, vector) for own, vector in zip(frame.index, points.tolist())]
     df = small_table(spark, rows, "id BIGINT, label INT, vector ARRAY<DOUBLE>")
 
-    found = nearest_neighbours(df, {0: 400}, points.shape[1]).collect()
+    found = nearest_neighbours(df.withColumn("wanted", F.lit(True))).collect()
 
     expected = [
         (own, 0, place, other, distance)

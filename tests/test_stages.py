@@ -96,6 +96,12 @@ def test_onehot_columns_stay_apart_whatever_their_values(spark):
     assert flags == [[0, 0, 1, 0], [0, 1, 0, 0], [0, 0, 0, 1], [1, 0, 0, 0], [0, 0, 0, 0]]
 
 
+def test_onehot_leaves_out_none_of_many_categories(spark):
+    encoded = encode(spark.range(1_500).selectExpr("id", "format_string('v%04d', id) AS x"), {"x": "onehot"})
+    assert encoded.columns == ["id", *(f"x_v{number:04d}" for number in range(1_500))]
+    assert list(encoded.where("id = 1234").first()[1:]) == [int(number == 1234) for number in range(1_500)]
+
+
 def test_numbers_are_coded_in_numeric_order(spark):
     df = column_of(spark, "DOUBLE", 10.0, 9.0, -0.0, 0.0, None)
     assert values(encode(df, {"x": "label"}), "x") == [2, 1, 0, 0, None]
@@ -128,7 +134,7 @@ def test_unsuitable_strategies_are_refused(spark):
         (impute, {"name": "median"}),
         (impute, {"list": "mode"}),
         (scale, {"name": "quantile"}),
-        (encode, {"name": "onehot"}),
+        (encode, {"list": "onehot"}),
     ]:
         with pytest.raises(PlanError):
             treat(df, strategies)

@@ -121,3 +121,19 @@ def test_profile_passes_over_nested_columns(spark):
     profile = profile_table(TableStats(df))
     assert profile.duplicate_rows == 2
     assert [(r["family"], r["distinct_count"]) for r in profile.records()] == [("other", n) for n in (None, 2, 1)]
+
+
+@pytest.mark.parametrize("gaps", ["id < 300", "id >= 700"])
+def test_covariance_is_the_same_wherever_the_gaps_are(spark, gaps):
+    df = spark.range(0, 1_000, 1, 3).selectExpr(f"IF({gaps}, NULL, 1e9D + id % 7 / 4) AS far", "id % 7 / 4 AS near")
+    found = covariance(df, "array(far, near)", 2)
+    assert found.row_count == 700
+    assert found.matrix.ravel().tolist() == pytest.approx([0.25 * 700 / 699] * 4, rel=1e-8)
+
+
+@pytest.mark.parametrize("limits", [None, "tight_limits"])
+def test_repeated_rows_are_counted_exactly(spark, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    df = spark.range(8).selectExpr("IF(id = 0, -0.0D, 0.0D) AS zero", "array(id % 3) AS nested", "id > 5 AS late")
+    assert TableStats(df).duplicate_rows() == 3
