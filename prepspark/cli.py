@@ -19,6 +19,7 @@ from prepspark.session import build_session
 from prepspark.sources import files
 from prepspark.sources.csv_files import CsvOptions, read_csv
 from prepspark.sources.outputs import Output
+from prepspark.sources.scratch import scratch_space
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -26,7 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     spark = build_session(options.master)
     try:
-        options.job(spark, options)
+        with scratch_space(spark):
+            options.job(spark, options)
     except PreparationError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -38,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("input", help="a file, folder or glob on any file system that Spark can reach")
     shared.add_argument("job_dir", help="the folder to publish the results in")
-    shared.add_argument("--format", choices=["csv", "multiline-csv", "parquet"], default="csv")
+    shared.add_argument("--format", choices=["csv", "parquet"], default="csv")
     shared.add_argument("--misfit-share", type=float, default=0.0, help="share of typos that a numeric column may have")
     shared.add_argument("--master", help="the Spark master, unless spark-submit sets it")
 
@@ -77,7 +79,7 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _csv_options(options: argparse.Namespace) -> CsvOptions:
-    return CsvOptions(misfit_share=options.misfit_share, multiline=options.format == "multiline-csv")
+    return CsvOptions(misfit_share=options.misfit_share)
 
 
 def _read(spark: SparkSession, options: argparse.Namespace, known: T.StructType | None = None) -> DataFrame:

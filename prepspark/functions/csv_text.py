@@ -38,6 +38,7 @@ BOOLEAN_TOKENS = ("True", "TRUE", "true", "False", "FALSE", "false")
 # All repetitions are possessive, so matching takes linear time and no stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 _RECORD = rf"\A(?:(?:{_FIELD}),)*+\z"
+_OPEN_RECORD = rf'\A(?:(?:{_FIELD}),)*+"[^"]*+(?:""[^"]*+)*+\z'
 _NEXT_FIELD = rf"\G({_FIELD}),"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
@@ -59,6 +60,21 @@ def fields(line: str) -> str:
     END"""
 
 
+def leaves_quote_open(line: str) -> str:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return f"""(contains({line}, '"') AND {line} RLIKE {text(_OPEN_RECORD)})"""
+
+
+def completes_open_record(line: str) -> str:
+    """For a line that starts inside a quoted field: true if it ends the record, false if it breaks it, else null."""
+    reopened = f"""concat('"', {line})"""
+    return f"""IF(
+        contains({line}, '"') AND NOT {leaves_quote_open(reopened)},
+        concat(trim(TRAILING char(13) FROM {reopened}), ',') RLIKE {text(_RECORD)},
+        NULL
+    )"""
+
+
 def padded(split: str, width: str) -> str:
     """The fields of a record that isn't overlong, with an empty one for each that it lacks."""
     return f"IF(size({split}) < {width}, concat({split}, array_repeat('', {width} - size({split}))), {split})"

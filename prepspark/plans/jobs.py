@@ -1,4 +1,4 @@
-"""The jobs that a team schedules: prepare a table or CSV files, profile a table, replay a preparation.
+"""The jobs that a team schedules: prepare a table or CSV files, load or profile them, replay a preparation.
 
 A job publishes one version of its folder, which holds:
 
@@ -11,7 +11,8 @@ A job publishes one version of its folder, which holds:
     actions.json        each step's fitted values and affected rows
     preview.json        the dataset's first rows as text
     quality.json        the quality score
-    class_balance.json  the classes before balancing, if the plan has a sampling stage
+    charts.json         bars of the first columns that each stage changed, before and after it
+    class_balance/      the classes before balancing, if the plan has a sampling stage
     profile.json        the column profile and summary.json, if the plan has a profiling stage
     quarantine/         the lines of a CSV input that couldn't be loaded
 """
@@ -36,6 +37,7 @@ from prepspark.session import concurrently
 from prepspark.sources import files
 from prepspark.sources.csv_files import CsvOptions, read_csv, write_csv
 from prepspark.sources.outputs import DATASET, Output, Version, job_folder, publish_dataset
+from prepspark.sources.scratch import scratch_space
 
 PREPARATION = "preparation"
 QUARANTINE = "quarantine"
@@ -63,7 +65,7 @@ def prepare_table(
 ) -> JobResult:
     """Run a plan on a table and publish the result. A plan that doesn't suit the table raises before any write.
 
-    Without `with_report`, the readable report, the preview and the scans for the quality score are left out.
+    Without `with_report`, the readable report, the preview, the charts and the quality score are left out.
     """
     run = run_plan(df, plan)
     with Output(df.sparkSession, job_folder(df.sparkSession, job_dir)).publish() as version:
@@ -97,6 +99,18 @@ def prepare_csv(
         return _write_run(run, version, path, as_csv=True, with_report=True, warnings=warnings)
 
 
+def load_csv(spark: SparkSession, path: str, job_dir: str | None, options: CsvOptions = CsvOptions()) -> JobResult:
+    """Publish CSV files as one typed table and a quarantine. An unreadable file is recorded as the job's error."""
+    with Output(spark, job_folder(spark, job_dir)).publish() as version, scratch_space(spark):
+        try:
+            lines = read_csv(spark, path, options)
+        except InputError as error:
+            return _write_failure(version, path, "", [str(error)])
+        written = version.write_tables(**{DATASET: lines.rows(), QUARANTINE: lines.quarantine()})
+        version.write_records("status", [{"status": "completed", "errors": [], "warnings": lines.warnings()}])
+        return JobResult(version, {}, dataset=written[DATASET])
+
+
 def profile_job(df: DataFrame, job_dir: str | None, exact: bool = True) -> TableProfile:
     """Publish a table's profile, changing no data."""
     profile = profile_table(TableStats(blank_non_finite(df), exact))
@@ -128,19 +142,20 @@ def _write_run(
         version.write_records("actions", run.action_log())
         return score
 
-    dataset, score, profile, _ = concurrently(
+    dataset, score, profile, *_ = concurrently(
         spark,
         lambda: write_csv(run.data, version.path(DATASET)) if as_csv else version.write_table(DATASET, run.data),
         measure,
         lambda: run.profile,
         lambda: run.preparation.save(spark, version.path(PREPARATION)),
+        lambda: version.write_records("charts", run.charts()) if with_report else None,
     )
     files.write_text(spark, version.path("plan.json"), run.plan.to_json())
     version.write_records("status", [{"status": "completed", "errors": [], "warnings": warnings}])
     if profile:
         _write_profile(profile, version)
     if (sampling := run.outcome("sampling")) and sampling.balance:
-        version.write_records("class_balance", sampling.balance.records())
+        version.write_table("class_balance", sampling.balance.report())
     sections = {}
     if with_report:
         sections = report.run_sections(run, source, score, warnings)

@@ -8,8 +8,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prepspark.errors import PlanError
+from prepspark.errors import InputError, PlanError
 from prepspark.functions.families import blank_non_finite
+from prepspark.functions.sql import quoted
 from prepspark.operators.statistics import TableStats
 from prepspark.plans.jobs import PREPARATION
 from prepspark.plans.plan import Plan
@@ -76,15 +77,18 @@ class ResumableRun:
         return [Event(**record) for name in names for record in files.read_records(self.spark, f"{folder}/{name}")]
 
     def _settled(self, stats: TableStats, plan: Plan) -> Plan:
-        """The plan as the first attempt settled it. Another plan would mix stages that don't belong together."""
+        """The plan as the first attempt settled it. Another plan or input would mix stages that don't fit together."""
         output = Output(self.spark, f"{self.job_dir}/plan")
+        given = {"plan": plan.to_json(), "input": _identity(stats.df)}
         if output.newest() is None:
             settled = settle_plan(stats, plan)
             with output.publish() as version:
-                version.write_records("plans", [{"given": plan.to_json(), "settled": settled.to_json()}])
+                version.write_records("plans", [{**given, "settled": settled.to_json()}])
         stored = output.current().read_records("plans")[0]
-        if stored["given"] != plan.to_json():
+        if stored["plan"] != given["plan"]:
             raise PlanError(f"{self.job_dir} holds the run of another plan")
+        if stored["input"] != given["input"]:
+            raise InputError(f"{self.job_dir} holds the run of another table")
         return Plan.from_json(stored["settled"])
 
     def _run_stage(self, output: Output, stage: str, data: DataFrame, plan: Plan, attempt: int) -> Version:
@@ -112,3 +116,11 @@ class ResumableRun:
         files.write_records(self.spark, f"{folder}/{event_no:06d}.json", [asdict(event)])
         if self.listener:
             self.listener(event)
+
+
+def _identity(df: DataFrame) -> str:
+    """A table's columns, size and a checksum of its rows that doesn't depend on their order. It takes one scan."""
+    # Spark can't hash maps.
+    values = (f"string({quoted(name)})" if "map<" in kind else quoted(name) for name, kind in df.dtypes)
+    rows, checksum = df.selectExpr("count(*)", f"sum(CAST(xxhash64({', '.join(values)}) AS DECIMAL(38)))").first()
+    return f"{df.schema.simpleString()}, {rows} rows, checksum {checksum}"

@@ -18,7 +18,6 @@ from prepspark.plans.plan import AUTO, Plan
 from prepspark.plans.preparation import Preparation
 from prepspark.plans.refit import publish_batches, rerun_with_refit, with_refitted_stages
 from prepspark.plans.resume import Event, ResumableRun
-from prepspark.plans.rules import Rules
 from prepspark.plans.runner import run_plan
 from prepspark.queries.columns import GAUGES, MANIFEST_SCHEMA, MEASURES
 from prepspark.session import concurrently
@@ -32,7 +31,7 @@ def prepare_csv_auto(spark: SparkSession, data_dir: str, job_dir: str | None = N
     """Prepare the manifest files knowing only the objective, and return the written dataset.
 
     Column names and types are inferred, and rules choose the target, the stages and every strategy. A few
-    typos don't turn a numeric column into text; their lines are quarantined.
+    typos don't turn a numeric column into text: each becomes a gap and is reported, and its row stays.
     """
     path, options = _land_manifest(spark, data_dir), CsvOptions(misfit_share=0.02)
     return prepare_csv(spark, path, "binary classification", job_dir, options=options).or_raise().dataset
@@ -119,7 +118,6 @@ def prepare_auto_regression(spark: SparkSession, data_dir: str, job_dir: str | N
         objective="regression",
         target="pm25",
         identifiers=["reading_id"],
-        rules=Rules(keep_indicators=False, as_reported=False),
     )
     readings = read_table(spark, data_dir, "air_readings").where("pm25 IS NOT NULL").select("reading_id", *MEASURES)
     result = prepare_table(readings, plan, job_dir, with_report=False)
@@ -248,5 +246,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, job_dir: str | None =
 def _land_manifest(spark: SparkSession, data_dir: str) -> str:
     """Write the stored manifest lines back as the CSV files that they came from, and return their folder."""
     folder = scratch_folder(spark, "manifest-files")
-    write_lines(read_raw_table(spark, data_dir, "manifest_lines"), folder, order="line_id")
+    lines = read_raw_table(spark, data_dir, "manifest_lines")
+    headed = lines.withColumn("header", F.lit(",".join(MANIFEST_SCHEMA.names)))
+    write_lines(headed, folder, order="line_id", header="header")
     return folder

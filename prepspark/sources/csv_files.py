@@ -1,19 +1,19 @@
 """Loading CSV files into typed tables, and writing tables as CSV.
 
-Files are read line by line, so that one large file is split between tasks and a bad line never affects
-another. Files whose quoted fields hold line breaks can't be split; `CsvOptions.multiline` is for those.
+One large file is split between tasks, quoted fields may hold line breaks, and a bad record never affects another.
+Records end in LF or CRLF. Each file's columns are matched by the names in its own header.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,9 +21,14 @@ from prepspark.errors import InputError
 from prepspark.functions import csv_text
 from prepspark.functions.names import unique_names
 from prepspark.functions.sql import array, quoted, text
+from prepspark.operators.skew import KeySpread
+from prepspark.settings import BROADCAST_BYTES
+from prepspark.sources.csv_records import whole_records
 from prepspark.sources.scratch import materialize
+from prepspark.sources.tables import small_table
 
 OK = "ok"
+BLANKED = "blanked"
 SKIPPED = ("header", "empty")
 QUARANTINED = ("broken", "overlong", "bad_value")
 
@@ -44,6 +49,7 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _PARTS_FOLDER = "parts_of"
+_LAYOUT = "path STRING, records BIGINT, header STRING, width INT, places ARRAY<INT>"
 
 
 @dataclass(frozen=True)
@@ -51,18 +57,16 @@ class CsvOptions:
     """How to read CSV files.
 
     Attributes:
-        schema: the columns in file order. Without it, names come from the header and types from all the rows.
+        schema: the columns to load. A file whose first record names none of them is taken to have them in this
+            order. Without it, names come from the headers and types from all the rows.
         known_types: types by column name that take the place of inferred ones.
         misfit_share: the share of a column's values that may be no numbers while it is still inferred as
-            numeric. Their lines are quarantined. By default a single one makes the column text.
-        multiline: quoted fields may hold line breaks. Each file is then read by one task, and a malformed
-            record fails the load.
+            numeric. They become gaps and are reported, and their rows stay. By default one makes the column text.
     """
 
     schema: T.StructType | None = None
     known_types: T.StructType | None = None
     misfit_share: float = 0.0
-    multiline: bool = False
 
 
 @dataclass(frozen=True)
@@ -73,69 +77,70 @@ class CheckedLines:
     """
 
     table: DataFrame
+    header_warnings: Sequence[str] = ()
 
     def rows(self) -> DataFrame:
-        return self.table.where(F.col("status") == OK).select("record.*")
+        return self.table.where(F.col("status").isin(OK, BLANKED)).select("record.*")
 
     def quarantine(self) -> DataFrame:
-        """The bad lines with where they came from, their text and the `reason`."""
-        bad = self.table.where(F.col("status").isin(*QUARANTINED))
+        """The lines that weren't loaded, or not wholly, with where they came from, their text and the `reason`."""
+        bad = self.table.where(F.col("status").isin(BLANKED, *QUARANTINED))
         return bad.drop("record").withColumnRenamed("status", "reason")
 
     def warnings(self) -> list[str]:
-        reasons = sorted(self.quarantine().groupBy("reason").count().collect())
-        return [f"Lines quarantined as {reason}: {count:,}" for reason, count in reasons]
+        reasons = dict(sorted(self.quarantine().groupBy("reason").count().collect()))
+        blanked = [f"Lines loaded with a gap for a misfit: {reasons.pop(BLANKED):,}"] if BLANKED in reasons else []
+        return [*self.header_warnings, *blanked, *(f"Lines quarantined as {why}: {n:,}" for why, n in reasons.items())]
 
     def without_good_text(self) -> CheckedLines:
         """Forget the text of lines that loaded, which halves what has to be stored."""
-        return CheckedLines(self.table.withColumn("line_text", F.when(F.col("status") != OK, F.col("line_text"))))
+        return replace(self, table=self.table.withColumn("line_text", F.expr(f"IF(status = '{OK}', NULL, line_text)")))
 
     def materialized(self) -> CheckedLines:
-        return CheckedLines(materialize(self.without_good_text().table, "csv-lines"))
+        return replace(self, table=materialize(self.without_good_text().table, "csv-lines"))
 
 
-def check_lines(lines: DataFrame, schema: T.StructType, header: str | None = None) -> CheckedLines:
-    """Judge every `line_text` on its own against the schema. Other columns are carried along.
+def check_lines(lines: DataFrame, schema: T.StructType) -> CheckedLines:
+    """Judge every record `line_text` on its own against the schema. Other columns are carried along.
 
     The status is the first that applies of header, empty, broken, overlong, bad_value and ok. Missing
     tokens and the fields that a short line lacks become null.
     """
-    header = ",".join(schema.names) if header is None else header
-    carried = [quoted(name) for name in lines.columns]
-    places = range(len(schema))
-    split = lines.selectExpr("*", f"{csv_text.fields('line_text')} AS fields")
-    raw = split.selectExpr("*", *(f"{csv_text.value(f'get(fields, {i})')} AS raw{i}" for i in places))
-    typed = raw.selectExpr("*", *(f"{csv_text.typed(f'raw{i}', schema[i].dataType)} AS typed{i}" for i in places))
-    misfits = " ".join(f"WHEN raw{i} IS NOT NULL AND typed{i} IS NULL THEN {text(schema[i].name)}" for i in places)
-    judged = typed.selectExpr("*", f"CASE {misfits} END AS misfit").selectExpr(
+    split = lines.selectExpr(
         "*",
-        f"""CASE
-            WHEN line_text = {text(header)} THEN 'header'
-            WHEN {csv_text.is_empty("line_text")} THEN 'empty'
-            WHEN fields IS NULL THEN 'broken'
-            WHEN size(fields) > {len(schema)} THEN 'overlong'
-            WHEN misfit IS NOT NULL THEN 'bad_value'
-            ELSE '{OK}'
-        END AS status""",
-    )
-    record = ", ".join(f"typed{i} AS {quoted(schema[i].name)}" for i in places)
-    return CheckedLines(
-        judged.selectExpr(
-            *carried,
-            "status",
-            "IF(status = 'bad_value', misfit, NULL) AS bad_field",
-            f"IF(status = '{OK}', struct({record}), NULL) AS record",
-        )
+        f"line_text = {text(','.join(schema.names))} AS is_header",
+        f"{csv_text.fields('line_text')} AS fields",
+        f"{len(schema)} AS width",
     )
+    return _judge(split, lines.columns, schema, [f"get(fields, {place})" for place in range(len(schema))])
+
+
+def check_records(records: DataFrame, options: CsvOptions) -> CheckedLines:
+    """Judge the result of `whole_records`, matching each file's columns by name. Those it lacks are missing."""
+    spark, filled = records.sparkSession, f"NOT {csv_text.is_empty('line_text')}"
+    first_line = F.expr(f"min_by(line_text, struct(block, position)) FILTER (WHERE {filled}) AS first_line")
+    starts = records.groupBy("path", "file_name").agg(first_line, F.count("*").alias("records")).dropna()
+    # One row per file, like the listing that Spark has already made.
+    files = sorted(starts.withColumn("names", F.expr(csv_text.fields("first_line"))).collect())
+    names, layouts, warnings = _match_headers(files, options.schema)
+
+    lookup = small_table(spark, layouts, _LAYOUT)
+    if sum(len(file.path) + len(file.first_line) + 8 * len(names) for file in files) <= BROADCAST_BYTES.of(spark):
+        located = records.join(F.broadcast(lookup), "path", "left")
+    else:
+        located = KeySpread.from_counts(lookup, ["path"], "records").join(records, lookup, ["path"], "left")
+    split = located.selectExpr("*", "line_text <=> header AS is_header", f"{csv_text.fields('line_text')} AS fields")
+    fields = [f"get(fields, places[{place}])" for place in range(len(names))]
+    schema = options.schema or _infer_schema(split, fields, names, options)
+    lenient = options.schema is None and options.misfit_share > 0
+    return replace(_judge(split, ["file_name", "line_text"], schema, fields, lenient), header_warnings=warnings)
 
 
 def read_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> CheckedLines:
-    """Parse a CSV file, folder or glob once into a stored table. Raises `InputError` if it is unreadable.
-
-    All the files must have the same header.
-    """
+    """Parse a CSV file, folder or glob once into a stored table. Raises `InputError` if it is unreadable."""
     try:
-        return (_read_records if options.multiline else _read_lines)(spark, path, options).materialized()
+        lines = named_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
+        return check_records(whole_records(lines), options).materialized()
     except (PySparkException, Py4JJavaError) as error:
         cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
         raise InputError(f"Could not read {path}: {cause.strip().splitlines()[0]}") from error
@@ -145,86 +150,123 @@ def write_csv(df: DataFrame, folder: str) -> DataFrame:
     """Write a table as UTF-8 CSV files with a header each, and return the rows as read back from them."""
     # In a single column an unquoted gap would be an empty line, which readers skip.
     df.write.options(**_DIALECT).csv(folder, nullValue="", emptyValue="", quoteAll=len(df.columns) == 1)
-    return _typed_records(df.sparkSession, folder, CsvOptions(df.schema))
+    reader = df.sparkSession.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    raw = reader.csv(folder, schema=T.StructType([T.StructField(name, T.StringType()) for name in df.columns]))
+    return raw.selectExpr(*(f"CAST({csv_text.value(quoted(c))} AS {kind}) AS {quoted(c)}" for c, kind in df.dtypes))
 
 
 def named_lines(text_files: DataFrame) -> DataFrame:
-    """The `file_name` and `line_text` of a batch or stream of text files.
+    """The `path`, `file_name`, `block` and `line_text` of a batch or stream of text files.
 
     A file that `write_lines` stored in parts goes by its original name.
     """
     folder_name = F.regexp_extract("_metadata.file_path", rf"/{_PARTS_FOLDER}=(~[^/]*)/[^/]+$", 1)
     original = F.url_decode(F.translate(F.substr(folder_name, F.lit(2)), "~", "%"))
-    file_name = F.when(folder_name != "", original).otherwise(_uri_decode(F.col("_metadata.file_name")))
-    return text_files.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+    return text_files.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.when(folder_name != "", original).otherwise(_uri_decode(F.col("_metadata.file_name"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
 
 
-def write_lines(lines: DataFrame, folder: str, *subfolders: str, order: str | None = None) -> None:
-    """Store `line_text` as one folder of parts per `file_name`, so that no task writes a large file alone.
+def write_lines(lines: DataFrame, folder: str, *subfolders: str, order: str, header: str | None = None) -> None:
+    """Store `line_text` as one folder of parts per `file_name`, without a shuffle and with no task alone on a file.
 
-    With the column `order`, a file's parts hold its lines in that order.
+    A part holds its lines by the column `order`, after the text in the column `header` if there is one.
     """
+
+    def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[str] = set()
+        for batch in filter(len, batches):
+            names = batch["file_name"].dictionary_encode()
+            starts = np.zeros(len(batch), bool)
+            firsts = np.unique(names.indices, return_index=True)[1]
+            starts[firsts] = [name not in seen for name in names.dictionary.to_pylist()]
+            seen.update(names.dictionary.to_pylist())
+            yield batch.append_column("starts_part", pa.array(starts))
+
+    rows = lines.withColumn("is_header", F.lit(False))
+    if header:
+        marked = lines.mapInArrow(with_headers, f"{lines.schema.toDDL()}, starts_part BOOLEAN")
+        rows = marked.withColumn("is_header", F.expr("explode(IF(starts_part, array(true, false), array(false)))"))
+        rows = rows.withColumn("line_text", F.expr(f"IF(is_header, {quoted(header)}, line_text)"))
     # Percent escapes are written with a tilde, which neither paths, URIs nor globs give a meaning to.
     escaped = F.replace(F.translate(F.url_encode("file_name"), "%", "~"), F.lit("*"), F.lit("~2A"))
     folders = [*subfolders, _PARTS_FOLDER]
-    named = lines.withColumn(_PARTS_FOLDER, F.concat(F.lit("~"), escaped))
-    placed = named.orderBy(*folders, order) if order else named
+    named = rows.withColumn(_PARTS_FOLDER, F.concat(F.lit("~"), escaped))
+    placed = named.sortWithinPartitions(*folders, F.desc("is_header"), order)
     placed.select(*folders, "line_text").write.partitionBy(*folders).text(folder)
 
 
-def _read_lines(spark: SparkSession, path: str, options: CsvOptions) -> CheckedLines:
-    lines = named_lines(spark.read.text(path, recursiveFileLookup=True))
-    if options.schema:
-        return check_lines(lines, options.schema)
-    header, names = _read_header(spark, sorted(lines.inputFiles()))
-    records = lines.where(f"line_text <> {text(header)} AND NOT {csv_text.is_empty('line_text')}")
-    split = records.selectExpr(f"{csv_text.fields('line_text')} AS fields")
-    fitting = f"IF(array_size(fields) <= {len(names)}, {csv_text.padded('fields', str(len(names)))}, NULL)"
-    return check_lines(lines, _infer_schema(split, fitting, names, options), header)
-
-
-def _read_records(spark: SparkSession, path: str, options: CsvOptions) -> CheckedLines:
-    unknown = (f"string(NULL) AS {name}" for name in ("file_name", "line_text", "bad_field"))
-    records = _typed_records(spark, path, options)
-    return CheckedLines(records.selectExpr(*unknown, f"'{OK}' AS status", "struct(*) AS record"))
-
-
-def _typed_records(spark: SparkSession, path: str, options: CsvOptions) -> DataFrame:
-    """Well-formed files through Spark's own parser, which follows quoted fields across line breaks."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
-    raw = reader.csv(path, schema=_all_text(options.schema.names) if options.schema else None)
-    fields = raw.selectExpr(*(f"{csv_text.value(quoted(name))} AS {quoted(name)}" for name in raw.columns))
-    schema = options.schema or _infer_schema(raw, array(map(quoted, raw.columns)), raw.columns, options)
-    types = {field.name: field.dataType.simpleString() for field in schema}
-    return fields.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items()))
+def _judge(
+    split: DataFrame, carried: Sequence[str], schema: T.StructType, fields: Sequence[str], lenient: bool = False
+) -> CheckedLines:
+    """`split` has `line_text`, `is_header`, its `fields` and their expected `width`. `fields` is SQL by column."""
+    places = range(len(schema))
+    raw = split.selectExpr("*", *(f"{csv_text.value(fields[i])} AS raw{i}" for i in places))
+    typed = raw.selectExpr("*", *(f"{csv_text.typed(f'raw{i}', schema[i].dataType)} AS typed{i}" for i in places))
+    misfits = " ".join(f"WHEN raw{i} IS NOT NULL AND typed{i} IS NULL THEN {text(schema[i].name)}" for i in places)
+    judged = typed.selectExpr("*", f"CASE {misfits} END AS misfit").selectExpr(
+        "*",
+        f"""CASE
+            WHEN is_header THEN 'header'
+            WHEN {csv_text.is_empty("line_text")} THEN 'empty'
+            WHEN fields IS NULL THEN 'broken'
+            WHEN size(fields) > width THEN 'overlong'
+            WHEN misfit IS NOT NULL THEN '{BLANKED if lenient else "bad_value"}'
+            ELSE '{OK}'
+        END AS status""",
+    )
+    record = ", ".join(f"typed{i} AS {quoted(schema[i].name)}" for i in places)
+    return CheckedLines(
+        judged.selectExpr(
+            *map(quoted, carried),
+            "status",
+            f"IF(status IN ('bad_value', '{BLANKED}'), misfit, NULL) AS bad_field",
+            f"IF(status IN ('{OK}', '{BLANKED}'), struct({record}), NULL) AS record",
+        )
+    )
 
 
-def _infer_schema(df: DataFrame, fields: str, names: Sequence[str], options: CsvOptions) -> T.StructType:
-    """The types of the named columns, from the SQL array `fields` of every row."""
-    long = df.selectExpr(f"posexplode({fields}) AS (place, raw)").withColumn("field", F.expr(csv_text.value("raw")))
-    found = dict(long.groupBy("place").agg(F.expr(csv_text.inferred_type("field", options.misfit_share))).collect())
+def _infer_schema(split: DataFrame, fields: Sequence[str], names: Sequence[str], options: CsvOptions) -> T.StructType:
+    """The types of the named columns, from the `fields` of every row."""
+    rows = split.where(f"NOT is_header AND NOT {csv_text.is_empty('line_text')}")
+    long = rows.selectExpr(f"posexplode(IF(array_size(fields) <= width, {array(fields)}, NULL)) AS (place, raw)")
+    inferred = F.expr(csv_text.inferred_type("field", options.misfit_share))
+    found = dict(long.withColumn("field", F.expr(csv_text.value("raw"))).groupBy("place").agg(inferred).collect())
     types = {name: _INFERRED_TYPES[found.get(place, "string")] for place, name in enumerate(names)}
     known = {field.name: field.dataType for field in options.known_types or ()}
     return T.StructType([T.StructField(name, known.get(name, inferred)) for name, inferred in types.items()])
 
 
-def _all_text(names: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(name, T.StringType()) for name in names])
-
-
 def _uri_decode(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
-def _read_header(spark: SparkSession, paths: Sequence[str]) -> tuple[str, list[str]]:
-    """The first line that isn't empty, and usable column names from it."""
-    for path in paths:
-        literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(path))
-        lines = spark.read.text(literal).where(f"NOT {csv_text.is_empty('value')}")
-        first = lines.selectExpr("value", f"{csv_text.fields('value')} AS names").first()
-        if first is None:
-            continue
-        if first.names is None:
-            raise InputError(f"The header of {path} has an unclosed or misplaced quote")
-        return first.value, unique_names(name or f"column_{place}" for place, name in enumerate(first.names, 1))
-    raise InputError("The input has no file with a header line")
+def _match_headers(files: Sequence[Row], schema: T.StructType | None) -> tuple[list[str], list[tuple], list[str]]:
+    """The columns' names, a row of `_LAYOUT` for each file, and warnings about columns that don't match."""
+    headers = {}
+    names = dict.fromkeys(schema.names if schema else ())
+    for file in files:
+        own = unique_names(name or f"column_{place}" for place, name in enumerate(file.names or (), 1))
+        if "\r" in file.first_line and '"' not in file.first_line:
+            raise InputError(f"The lines of {file.file_name} end in a bare carriage return")
+        if names.keys() & own or own and not names:
+            headers[file.path] = own
+            names |= {} if schema else dict.fromkeys(own)
+        elif not schema:
+            problem = "shares no column with the other files" if own else "has an unclosed or misplaced quote"
+            raise InputError(f"The header of {file.file_name} {problem}")
+    if not names:
+        raise InputError("The input has no file with a header line")
+
+    layouts, mismatches = [], {}
+    for file in files:
+        own = {name: place for place, name in enumerate(headers.get(file.path, names))}
+        header = file.first_line if file.path in headers else ",".join(names)
+        layouts.append((file.path, file.records, header, len(own), [own.get(name, -1) for name in names]))
+        for kind, columns in (("lacks", names.keys() - own), ("has the unknown", own.keys() - names)):
+            if columns:
+                mismatches.setdefault(f"{kind} columns {sorted(columns)}", file.file_name)
+    return unique_names(names), layouts, [f"{file_name} {mismatch}" for mismatch, file_name in mismatches.items()]

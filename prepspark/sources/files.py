@@ -10,38 +10,38 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
-    file_system, location = _locate(spark, source)
-    if exists(spark, destination) or not file_system.rename(location, _locate(spark, destination)[1]):
+    file_system, location = locate(spark, source)
+    if exists(spark, destination) or not file_system.rename(location, locate(spark, destination)[1]):
         raise OSError(f"Could not move {source} to {destination}")
 
 
 def write_text(spark: SparkSession, path: str, content: str) -> None:
     """Write a new UTF-8 file. An existing file is an error, not replaced."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(bytearray(content.encode()))
@@ -50,7 +50,7 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

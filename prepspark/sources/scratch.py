@@ -7,17 +7,41 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from prepspark.errors import PreparationError
+from prepspark.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A property of the thread, which `concurrently` passes on.
+_SPACE = "prepspark.scratchSpace"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path that all executors can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/prepspark/{label}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SPACE) or f"{_shared_root(spark).rstrip('/')}/prepspark"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's intermediate tables in one new folder, and remove that folder when the block ends.
+
+    Whatever is needed afterwards must have been written to a path that was chosen before the block.
+    """
+    outer, folder = spark.sparkContext.getLocalProperty(_SPACE), scratch_folder(spark, "space")
+    spark.sparkContext.setLocalProperty(_SPACE, folder)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_SPACE, outer)
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -34,5 +58,10 @@ def _shared_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise PreparationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="prepspark-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """On one machine any folder is shared. The session's own settings stay as they are."""
+    return Path(tempfile.mkdtemp(prefix="prepspark-")).as_uri()

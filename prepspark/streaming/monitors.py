@@ -23,16 +23,22 @@ _RUNNING_FIGURES = {
     "skewness": formulas.skewness("x"),
 }
 _DAILY_COUNTS = ("row_count", "duplicate_rows", "missing_cells", "outlier_cells")
+_SIGHTINGS = "_sightings"
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch where it first appears. The query must run in update mode.
+def with_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with `_SIGHTINGS` -1, and a row for each key in the batch with its count so far. Needs update mode.
 
-    `dropDuplicates` would send all copies of a row to one task, while an aggregation merges them before the
-    shuffle. The clock is the batch's, which the checkpoint keeps, so a repeated batch decides alike.
+    `dropDuplicates` would send all copies of a row to one task, while an aggregation merges them before the shuffle.
     """
-    seen = stream.withColumn("_seen", F.current_timestamp()).groupBy(*map(column, stream.columns))
-    return seen.agg(F.expr("min(_seen) = max(_seen) AS _is_new")).where("_is_new").drop("_is_new")
+    totals = stream.groupBy(*map(column, keys)).agg(F.count("*").alias(_SIGHTINGS))
+    return stream.withColumn(_SIGHTINGS, F.lit(-1)).unionByName(totals, allowMissingColumns=True)
+
+
+def first_sightings(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of a batch of `with_sightings` that are new: all their rows so far are in this batch."""
+    earlier = batch.groupBy(*map(column, keys)).agg(F.sum(_SIGHTINGS).alias(_SIGHTINGS))
+    return earlier.where(F.col(_SIGHTINGS) == 0).drop(_SIGHTINGS)
 
 
 class RunningProfile:
@@ -95,35 +101,36 @@ class DailyQuality:
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Every row counts as a repeat, and the first sighting of its key takes that back."""
-        day = f"date({quoted(self.timestamp)}) AS day"
         gaps = count_true(f"{quoted(name)} IS NULL" for name in self.bounds)
         outliers = count_true(
             f"{formulas.outside(quoted(name), double(lower), double(upper))} IS TRUE"
             for name, (lower, upper) in self.bounds.items()
         )
         rows = blank_non_finite(stream).selectExpr(
-            day,
+            f"{quoted(self.key)} AS key",
+            f"date({quoted(self.timestamp)}) AS day",
             "1L AS row_count",
             "1L AS duplicate_rows",
             f"bigint({gaps}) AS missing_cells",
             f"bigint({outliers}) AS outlier_cells",
             f"IF({quoted(self.timestamp)} IS NULL, struct(*), NULL) AS undated",
         )
-        firsts = first_sightings(stream.selectExpr(f"{quoted(self.key)} AS key", day).where("day IS NOT NULL"))
-        counts = rows.unionByName(firsts.selectExpr("day", "-1L AS duplicate_rows"), allowMissingColumns=True)
-        updating = counts.writeStream.outputMode("update").foreachBatch(self._update)
+        updating = with_sightings(rows, ["key", "day"]).writeStream.outputMode("update").foreachBatch(self._update)
         return updating.option("checkpointLocation", f"{self.job_dir}/checkpoint")
 
     def table(self) -> DataFrame:
         return self._days.read()
 
-    def _update(self, counts: DataFrame, batch_id: int) -> None:
-        counts.persist()
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         try:
-            self._days.merge(counts.where("day IS NOT NULL").drop("undated"), batch_id)
-            self.set_aside.append(batch_id, undated=counts.where("day IS NULL").select("undated.*"))
+            rows = batch.where(F.col(_SIGHTINGS) < 0)
+            firsts = first_sightings(batch, ["key", "day"]).selectExpr("day", "-1L AS duplicate_rows")
+            counts = rows.select("day", *_DAILY_COUNTS).unionByName(firsts, allowMissingColumns=True)
+            self._days.merge(counts.where("day IS NOT NULL"), batch_id)
+            self.set_aside.append(batch_id, undated=rows.where("day IS NULL").select("undated.*"))
         finally:
-            counts.unpersist()
+            batch.unpersist()
 
 
 class CategoryRefresh:
@@ -143,9 +150,13 @@ class CategoryRefresh:
         self._counts.create(self._counts.combine(self._categories(fitted_on, fitted=1, new=0)))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        once = first_sightings(stream.selectExpr(*map(quoted, [self.key, *self.columns])))
-        updates = self._categories(once, fitted=0, new=1).writeStream.outputMode("update")
-        merging = updates.foreachBatch(self._counts.merge)
+        keys = [self.key, *self.columns]
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            self._counts.merge(self._categories(first_sightings(batch, keys), fitted=0, new=1), batch_id)
+
+        sighted = with_sightings(stream.select(*map(column, keys)), keys)
+        merging = sighted.writeStream.outputMode("update").foreachBatch(merge)
         return merging.option("checkpointLocation", f"{self.job_dir}/checkpoint")
 
     def table(self) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import product
 
 import pytest
 
-from prepspark import InputError
+from prepspark import InputError, load_csv
 from prepspark.functions import csv_text
 from prepspark.sources.csv_files import CsvOptions, read_csv, write_csv
 from prepspark.sources.tables import small_table
@@ -44,20 +44,61 @@ def test_names_and_types_are_inferred_from_all_rows(spark, tmp_path):
     assert sorted(map(tuple, rows.collect())) == [(1, 1.5, 7, True, 1, "1"), (2, 2, 8, False, None, "1d")]
 
 
-def test_rare_typos_can_be_quarantined_instead_of_making_a_column_text(spark, tmp_path):
+@pytest.mark.parametrize(("share", "kind", "reported"), [(0, "string", 0), (0.02, "bigint", 1)])
+def test_type_inference_loses_no_row(spark, tmp_path, share, kind, reported):
     (tmp_path / "a+b c.csv").write_text("\n".join(["n", *map(str, range(99)), "1O0"]))
-    lines = read_csv(spark, str(tmp_path), CsvOptions(misfit_share=0.02))
-    assert (lines.rows().dtypes, lines.rows().count()) == ([("n", "bigint")], 99)
-    assert [tuple(row) for row in lines.quarantine().collect()] == [("a+b c.csv", "1O0", "bad_value", "n")]
-
-
-def test_quoted_line_breaks_need_the_multiline_option(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('id,note\n1,"two\nlines"\n2,NA\n')
-    assert values(read_csv(spark, str(tmp_path), CsvOptions(multiline=True)).rows(), "note") == ["two\nlines", None]
-    assert read_csv(spark, str(tmp_path)).warnings() == ["Lines quarantined as broken: 1"]
-
-
-@pytest.mark.parametrize(("name", "content"), [("a.csv", b""), ("a.csv", b'"open\n1'), ("a.csv.gz", b"no gzip")])
+    lines = read_csv(spark, str(tmp_path), CsvOptions(misfit_share=share))
+    assert (lines.rows().dtypes, lines.rows().count()) == ([("n", kind)], 100)
+    assert [tuple(row) for row in lines.quarantine().collect()] == [("a+b c.csv", "1O0", "blanked", "n")] * reported
+
+
+def test_quoted_line_breaks_load_and_an_unclosed_quote_costs_one_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note,x\n1,"two\nlines",5\n2,"cut\n3,ok,6\n4,"a, b",7\n5,"cut\n6,last,8\n')
+    lines = read_csv(spark, str(tmp_path))
+    loaded = [(1, "two\nlines", 5), (3, "ok", 6), (4, "a, b", 7), (6, "last", 8)]
+    assert sorted(map(tuple, lines.rows().collect())) == loaded
+    assert lines.warnings() == ["Lines quarantined as broken: 2"]
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    settings = {"spark.sql.files.maxPartitionBytes": 1_500, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+def test_an_export_loads_row_for_row_however_its_files_are_split(spark, tmp_path, tiny_splits):
+    texts = ["".join(letters) for length in (1, 2, 3, 4) for letters in product('a",\n\r', repeat=length)]
+    rows = [(text, number, texts[-number]) for number, text in enumerate([*texts, "plain line\n" * 500])]
+    write_csv(small_table(spark, rows, "a STRING, id BIGINT, b STRING").coalesce(2), str(tmp_path / "out"))
+    lines = read_csv(spark, str(tmp_path / "out"))
+    assert [tuple(row) for row in lines.rows().orderBy("id").collect()] == rows
+    assert lines.warnings() == []
+
+
+@pytest.mark.parametrize("limits", [None, "tight_limits"])
+def test_files_are_aligned_by_their_own_headers(spark, tmp_path, job_dir, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for name, content in {"a": "age,fare\n1,2.5\n", "b": "fare,age\r\n4.5,3\r\n", "c": "age\n5\n", "d": "\n"}.items():
+        (folder / f"{name}.csv").write_text(content, newline="")
+    result = load_csv(spark, str(folder), job_dir).or_raise()
+    assert sorted(map(tuple, result.dataset.collect())) == [(1, 2.5), (3, 4.5), (5, None)]
+    assert result.version.read_records("status")[0]["warnings"] == ["c.csv lacks columns ['fare']"]
+
+    (folder / "e.csv").write_text("7,8\n")
+    failed = load_csv(spark, str(folder), job_dir)
+    assert "e.csv" in failed.version.read_records("status")[0]["errors"][0] and not failed.version.holds("dataset")
+
+
+@pytest.mark.parametrize(
+    ("name", "content"), [("a.csv", b""), ("a.csv", b'"open\n1'), ("a.csv", b"a\r1\r2"), ("a.csv.gz", b"no gzip")]
+)
 def test_unreadable_files(spark, tmp_path, name, content):
     (tmp_path / name).write_bytes(content)
     with pytest.raises(InputError):

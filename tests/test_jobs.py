@@ -21,14 +21,15 @@ from prepspark import (
     prepare_csv,
     prepare_table,
     run_plan,
+    scratch_space,
 )
 from prepspark.cli import main
 from prepspark.errors import RunStopped
 from prepspark.operators.classes import ClassBalance
-from prepspark.operators.statistics import TableStats
 from prepspark.plans.refit import publish_batches, rerun_with_refit
 from prepspark.plans.rules import find_target
 from prepspark.queries import reporting, runs
+from prepspark.session import concurrently
 from prepspark.sources.scratch import CHECKPOINT_SETTING, materialize
 from prepspark.sources.tables import read_raw_table, small_table
 from tests.support import assert_same_rows, load, values
@@ -84,16 +85,41 @@ def test_target_detection(spark, objective, columns, target):
 
 @pytest.mark.parametrize(
     ("sizes", "strategy"),
-    [((300, 450), "none"), ((99, 400), "oversample"), ((100, 400), "smote"), ((10**6, 10**7), "oversample")],
+    [((300, 450), "none"), ((99, 400), "oversample"), ((100, 400), "smote"), ((10**6, 10**7), "smote")],
 )
-def test_the_sampling_rule(sizes, strategy):
-    assert Rules().sampling(ClassBalance("label", "int", dict(enumerate(sizes)))) == strategy
+def test_the_sampling_rule(spark, sizes, strategy):
+    labels = spark.range(sum(sizes)).selectExpr(f"id < {sizes[0]} AS label")
+    assert Rules().sampling(ClassBalance.measure(labels, "label")) == strategy
 
 
-@pytest.mark.parametrize(("width", "strategy"), [(10, "drop_rows"), (30, "winsorize")])
-def test_rare_outliers_are_clipped_when_dropping_them_would_add_up(spark, width, strategy):
-    df = spark.range(100).selectExpr(*(f"IF(id = {place}, 999, id) AS x{place}" for place in range(width)))
-    assert Rules().outliers(TableStats(df)) == dict.fromkeys(df.columns, strategy)
+@pytest.mark.parametrize(("width", "warnings"), [(10, 0), (30, 1)])
+def test_the_outlier_rule_is_the_same_at_any_width_but_warns_of_large_losses(spark, width, warnings):
+    df = spark.range(100).selectExpr(*(f"double(IF(id = {place}, 999, id)) AS x{place}" for place in range(width)))
+    run = run_plan(df, Plan({"outlier": AUTO}, objective="clustering"))
+    assert [step.strategy for step in run.preparation.stage("outlier").steps] == ["drop_rows"] * width
+    assert len(run.warnings) == warnings
+
+
+@pytest.mark.parametrize("keys", [["id * 7 AS o_orderkey", "id % 9 AS o_custkey"], ["id * 7 AS serial"]])
+def test_keys_are_not_scaled(spark, keys):
+    df = spark.range(120).selectExpr(*keys, "id % 40 AS turkey", "id / 3 AS price")
+    scaling = run_plan(df, Plan({"transformation": AUTO}, objective="clustering")).preparation.stage("transformation")
+    assert [step.strategy for step in scaling.steps] == ["keep"] * len(keys) + ["standard_scaler"] * 2
+
+
+def test_a_flag_named_like_an_id_is_a_feature(spark):
+    df = spark.range(30).selectExpr("id AS row_id", "IF(id % 3 = 0, 'ID', 'NY') AS port", "id % 2 AS label")
+    plan = Plan({"encoding": {"port": "onehot"}, "dimensionality": {"strategy": "select_k_best"}}, target="label")
+    (selection,) = run_plan(df, plan).preparation.stage("dimensionality").steps
+    assert selection.features == ["port_ID", "port_NY"]
+
+
+@pytest.mark.parametrize(("stages", "objective"), [(None, "clustering"), ({"sampling": AUTO}, "find segments")])
+def test_an_objective_without_classes_adds_no_rows(spark, stages, objective):
+    df = spark.range(400).selectExpr("IF(id < 40, 'a', 'b') AS flag", "sin(id) AS x")
+    run = run_plan(df, Plan(stages, objective))
+    assert run.data.count() == 400
+    assert all(report.skip_reason for report in run.reports if report.stage == "sampling")
 
 
 @pytest.mark.parametrize(
@@ -173,7 +199,8 @@ def test_the_automatic_job_gives_balanced_numbers_without_gaps(spark, sample_dir
     assert version.read_records("stages")[-1]["row_count"] == len(dataset)
     assert [list(row) for row in version.read_records("preview")] == [list(dataset)] * 8
     assert version.read_records("quality")[-1]["improvement"] > 0
-    assert all(map(version.holds, ["preparation", "quarantine", "profile.json", "class_balance.json", "report.md"]))
+    assert all(map(version.holds, ["preparation", "quarantine", "profile.json", "class_balance", "report.md"]))
+    assert {bar["phase"] for bar in version.read_records("charts")} == {"before", "after"}
 
 
 def test_the_automatic_job_copes_with_odd_files(spark, odd_dir):
@@ -230,6 +257,8 @@ def test_a_stopped_run_resumes_to_the_same_result(spark, passengers, job_dir):
     assert files_in(job_dir) == finished
     with pytest.raises(PlanError):
         job.run(passengers, Plan({"encoding": AUTO}))
+    with pytest.raises(InputError):
+        job.run(passengers.withColumn("fare", F.col("fare") + 1), plan)
 
 
 def test_rerunning_a_batch_replaces_only_that_batch(spark, job_dir):
@@ -244,9 +273,18 @@ def test_rerunning_a_batch_replaces_only_that_batch(spark, job_dir):
 
 
 def test_intermediate_tables_go_to_the_session_s_checkpoint_folder(spark):
-    stored = materialize(spark.range(1), "probe")
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert root.removeprefix("file:") in stored.inputFiles()[0]
+    assert spark.conf.get(CHECKPOINT_SETTING) in materialize(spark.range(1), "probe").inputFiles()[0]
+
+
+def test_a_scratch_space_releases_its_own_tables_and_no_others(spark):
+    def stored_file() -> Path:
+        return Path(materialize(spark.range(1), "probe").inputFiles()[0].removeprefix("file:"))
+
+    before = stored_file()
+    with scratch_space(spark):
+        inside = [stored_file(), *concurrently(spark, stored_file)]
+        assert all(map(Path.exists, inside))
+    assert before.exists() and stored_file().exists() and not any(map(Path.exists, inside))
 
 
 def test_command_line_prepares_and_replays(spark, tmp_path, job_dir, capsys):
