@@ -25,8 +25,8 @@ def share_score(flaws: str, whole: str) -> str:
     return _score(f"coalesce({score}, {FULL_MARKS})")
 
 
-def readiness_score(text_count: str, numeric_count: str) -> str:
-    columns = f"({text_count} + {numeric_count})"
+def readiness_score(text_count: str, numeric_count: str, scaled_count: str = "0") -> str:
+    columns = f"({text_count} + {numeric_count} + {scaled_count})"
     points = f"{FULL_MARKS} * {columns} - {TEXT_PENALTY} * {text_count} - {NUMERIC_PENALTY} * {numeric_count}"
     return _score(f"coalesce({ratio_sql(points, columns, 1)}, {FULL_MARKS})")
 

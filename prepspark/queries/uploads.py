@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepspark.session import concurrently
-from prepspark.sources.outputs import Output, job_folder
+from prepspark.sources.outputs import DATASET, Output, job_folder
 from prepspark.sources.scratch import materialize
 from prepspark.sources.tables import read_raw_table
 from prepspark.uploads.advice import detect_targets, sampling_advice, stage_skips
-from prepspark.uploads.datasets import COLUMN, Datasets
+from prepspark.uploads.balancing import balance_uploads, undersample_uploads
+from prepspark.uploads.datasets import COLUMN, ROW, Datasets
 from prepspark.uploads.intake import infer_types, preview, take_in
-from prepspark.uploads.prepare import REPORTS, prepare_uploads
+from prepspark.uploads.prepare import REPORTS, STAGES, prepare_uploads, prepare_uploads_by_rule
 from prepspark.uploads.profile import column_histograms, profile_columns, score_uploads, summarise_uploads
+from prepspark.uploads.reduction import project_uploads
 from prepspark.uploads.steps import Turn
 from prepspark.uploads.validation import OK, accepted_steps, judge_steps, stage_orders
 
@@ -42,25 +43,52 @@ def uploads_plan_validation(spark: SparkSession, data_dir: str, job_dir: str | N
     """Judge every chosen step against its file, and store the accepted and the refused ones."""
     judged = materialize(judge_steps(_steps(spark, data_dir), _datasets(spark, data_dir)), "judged-steps")
     with Output(spark, job_folder(spark, job_dir)).publish() as version:
-        concurrently(
-            spark,
-            lambda: version.write_table("accepted", judged.where(F.col("verdict") == OK).drop("verdict")),
-            lambda: version.write_table("refused", judged.where(F.col("verdict") != OK)),
-        )
+        is_ok = F.col("verdict") == OK
+        version.write_tables(accepted=judged.where(is_ok).drop("verdict"), refused=judged.where(~is_ok))
     return judged.select("step_id", "upload_id", "verdict")
 
 
 def uploads_prepare_by_plan(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Prepare every upload by its own stages and steps, store the datasets, and return one report per upload."""
     lines = read_raw_table(spark, data_dir, "upload_lines")
-    return prepare_uploads(_uploads(spark, data_dir), lines, _steps(spark, data_dir), job_dir).read_table(REPORTS)
+    version = prepare_uploads(_uploads(spark, data_dir), lines, _steps(spark, data_dir), job_dir)
+    return _with_total_scores(version.read_table(REPORTS))
+
+
+def uploads_run_report(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Run every upload's stages in its own order, and return each stage's status, shapes and quality scores."""
+    lines = read_raw_table(spark, data_dir, "upload_lines")
+    version = prepare_uploads(_uploads(spark, data_dir), lines, _steps(spark, data_dir), job_dir)
+    return _with_total_scores(version.read_table(STAGES))
+
+
+def uploads_prepare_auto(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Impute, encode and scale every upload by rule, and return each written row as numbers."""
+    written = prepare_uploads_by_rule(read_raw_table(spark, data_dir, "upload_lines"), job_dir).read_table(DATASET)
+    features = "IF(line_text = '', array(), try_cast(split(line_text, ',') AS ARRAY<DOUBLE>)) AS features"
+    return written.where("line_no > 0").selectExpr(*ROW, features)
+
+
+def uploads_pca_project(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Replace each upload's features by its own principal components that explain 95% of the variance."""
+    return project_uploads(_uploads(spark, data_dir), _datasets(spark, data_dir), job_dir)
+
+
+def uploads_balance_classes(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Balance every classification upload: small ones by random copies, large ones by interpolated rows."""
+    return balance_uploads(_uploads(spark, data_dir), _datasets(spark, data_dir), job_dir)
+
+
+def uploads_undersample(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Shrink the largest class of every imbalanced classification upload, and say which rows stayed."""
+    return undersample_uploads(_uploads(spark, data_dir), _datasets(spark, data_dir), job_dir)
 
 
 def uploads_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, distinct values and numeric statistics or the top value of every uploaded column."""
     sizes = ["is_numeric", "row_count", "missing_count", "distinct_count"]
-    figures = ["mean_value", "median_value", "std_value", "outlier_count", "top_value"]
-    return profile_columns(_datasets(spark, data_dir)).select(*COLUMN, *sizes, *figures)
+    figures = ["mean_value", "median AS median_value", "std_value", "outlier_count", "top_value"]
+    return profile_columns(_datasets(spark, data_dir)).selectExpr(*COLUMN, *sizes, *figures)
 
 
 def uploads_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +144,15 @@ def uploads_scale_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_stage(spark, data_dir, "transformation", "is_numeric").numbers().withColumnRenamed("x", "scaled_value")
 
 
+def _with_total_scores(reports: DataFrame) -> DataFrame:
+    totals = (
+        f"quality_{phase}.{field} AS {name}_{phase}"
+        for field, name in (("total", "score"), ("grade", "grade"))
+        for phase in ("before", "after")
+    )
+    return reports.selectExpr("* EXCEPT (quality_before, quality_after)", *totals)
+
+
 def _fit_stage(spark: SparkSession, data_dir: str, stage: str, which_steps: str = "true") -> Turn:
     datasets = _datasets(spark, data_dir)
     steps = accepted_steps(_steps(spark, data_dir), datasets, stage).where(which_steps)

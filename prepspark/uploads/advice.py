@@ -9,7 +9,7 @@ from prepspark.functions.requests import CLASSIFICATION, REGRESSION, column_ment
 from prepspark.operators.classes import IMBALANCE_LIMIT
 from prepspark.plans.rules import Rules
 from prepspark.uploads.datasets import UPLOAD, Datasets
-from prepspark.uploads.profile import IS_CANDIDATE, column_classes, with_outliers
+from prepspark.uploads.profile import IS_CANDIDATE, column_classes, profile_columns
 
 
 def tasks(uploads: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def detect_targets(uploads: DataFrame, datasets: Datasets, classes_only: bool =
 
     The first rule that finds a column wins. `classes_only` leaves out the rule for regression targets.
     """
-    described = "struct(column_no, column_name, distinct_count, imbalance_ratio, row_count)"
+    described = "struct(column_no, column_name, is_numeric, distinct_count, imbalance_ratio, row_count)"
     picks = {
         "binary": f"min(IF(is_classification AND distinct_count = 2, {described}, NULL))",
         "last_numeric": f"max(IF(is_regression AND is_numeric, {described}, NULL))",
@@ -62,7 +62,7 @@ def sampling_advice(uploads: DataFrame, datasets: Datasets, rules: Rules = Rules
 
 def stage_skips(uploads: DataFrame, datasets: Datasets, rules: Rules = Rules()) -> DataFrame:
     """For every dataset and stage, the `skip_reason` if the stage would find nothing to do."""
-    columns = with_outliers(datasets.columns, datasets).groupBy(*UPLOAD)
+    columns = profile_columns(datasets).groupBy(*UPLOAD)
     facts = columns.agg(
         F.expr("sum(missing_count) = 0 AS no_missing"),
         F.expr("coalesce(sum(outlier_count), 0) = 0 AS no_outliers"),

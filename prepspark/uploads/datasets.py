@@ -43,21 +43,65 @@ def split_cells(rows: DataFrame, *carried: str) -> DataFrame:
     return long.selectExpr(*ROW, *carried, "place + 1 AS column_no", f"{csv_text.value('field')} AS field")
 
 
-class Datasets:
+class Tables:
+    """One table per upload: stored `rows` with an array of `fields`, and the `column_names` by `column_no`.
+
+    A column is numeric if all its values are numbers.
+    """
+
+    def __init__(self, rows: DataFrame, column_names: DataFrame, spread: KeySpread):
+        self.rows = rows
+        self.column_names = column_names
+        self.spread = spread
+
+    def attach(self, rows: DataFrame, per_upload: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows with a table that has one row per upload."""
+        return self.spread.join(rows, per_upload, UPLOAD, how, salt="line_no")
+
+    @cached_property
+    def columns(self) -> DataFrame:
+        """A stored table of every column's name, family, size, gaps and, if numeric, its moments and range."""
+        numbers = split_cells(self.rows).selectExpr("*", f"{csv_text.typed('field', T.DoubleType())} AS x")
+        counted = numbers.groupBy(*COLUMN).agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count(*) - count(field) AS missing_count"),
+            F.expr("count(x) = count(field) AS is_numeric"),
+            F.expr(f"IF(count(x) = count(field), {formulas.mean('x')}, NULL) AS mean_value"),
+            F.expr("IF(count(x) = count(field), stddev_samp(x), NULL) AS std_value"),
+            F.expr(f"IF(count(x) = count(field), coalesce({formulas.skewness('x')}, 0D), NULL) AS skewness"),
+            F.expr("IF(count(x) = count(field), min(x), NULL) AS minimum"),
+            F.expr("IF(count(x) = count(field), max(x), NULL) AS maximum"),
+        )
+        columns = self.column_names.join(counted, COLUMN, "left")
+        return materialize(columns.fillna({"row_count": 0, "missing_count": 0, "is_numeric": True}), "columns")
+
+    @cached_property
+    def value_counts(self) -> DataFrame:
+        """A stored table of every column's distinct values with their `value_count`."""
+        counted = self.cells(self.rows).where("field IS NOT NULL").groupBy(*COLUMN, "number_value", "text_value")
+        return materialize(counted.agg(F.count("*").alias("value_count")), "value-counts")
+
+    def cells(self, rows: DataFrame, columns: DataFrame | None = None) -> DataFrame:
+        """The rows' cells in all or some `columns`: numbers of numeric columns as `number_value`, else `text_value`."""
+        families = listed(self.columns if columns is None else columns, "columns", "is_numeric")
+        cells = self.attach(rows, families).selectExpr(*ROW, "fields", "inline(columns)")
+        typed = cells.selectExpr(*ROW, "column_no", "is_numeric", f"{field_at('column_no')} AS field").withColumn(
+            "number_value", F.expr(f"IF(is_numeric, {number_in('field')}, NULL)")
+        )
+        return typed.withColumn("text_value", F.expr("IF(number_value IS NULL, field, NULL)")).drop("is_numeric")
+
+
+class Datasets(Tables):
     """The datasets in a table of `upload_id`, `line_no` and `line_text`.
 
     Line 0 names the columns, numbered from 1; if it is absent, empty or broken there is no dataset. The rows
-    are the later lines that aren't empty, broken or overlong. A column is numeric if all its values are numbers.
+    are the later lines that aren't empty, broken or overlong.
     """
 
     def __init__(self, lines: DataFrame):
         self._lines = lines
         self.spread = KeySpread.measure(lines, UPLOAD)
 
-    def attach(self, rows: DataFrame, per_upload: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows with a table that has one row per upload."""
-        return self.spread.join(rows, per_upload, UPLOAD, how, salt="line_no")
-
     @cached_property
     def split_lines(self) -> DataFrame:
         """The lines that aren't empty, with their `fields`, which are null if the line is broken."""
@@ -90,34 +134,3 @@ class Datasets:
     def rows(self) -> DataFrame:
         """The parsed rows as a stored table, for jobs that read them more than once."""
         return materialize(self.parsed_rows, "rows")
-
-    @cached_property
-    def columns(self) -> DataFrame:
-        """A stored table of every column's name, family, size, gaps and, if numeric, mean, deviation and range."""
-        numbers = split_cells(self.rows).selectExpr("*", f"{csv_text.typed('field', T.DoubleType())} AS x")
-        counted = numbers.groupBy(*COLUMN).agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(*) - count(field) AS missing_count"),
-            F.expr("count(x) = count(field) AS is_numeric"),
-            F.expr(f"IF(count(x) = count(field), {formulas.mean('x')}, NULL) AS mean_value"),
-            F.expr("IF(count(x) = count(field), stddev_samp(x), NULL) AS std_value"),
-            F.expr("IF(count(x) = count(field), min(x), NULL) AS minimum"),
-            F.expr("IF(count(x) = count(field), max(x), NULL) AS maximum"),
-        )
-        columns = self.column_names.join(counted, COLUMN, "left")
-        return materialize(columns.fillna({"row_count": 0, "missing_count": 0, "is_numeric": True}), "columns")
-
-    @cached_property
-    def value_counts(self) -> DataFrame:
-        """A stored table of every column's distinct values with their `value_count`."""
-        counted = self.cells(self.rows).where("field IS NOT NULL").groupBy(*COLUMN, "number_value", "text_value")
-        return materialize(counted.agg(F.count("*").alias("value_count")), "value-counts")
-
-    def cells(self, rows: DataFrame, columns: DataFrame | None = None) -> DataFrame:
-        """The rows' cells in all or some `columns`: numbers of numeric columns as `number_value`, else `text_value`."""
-        families = listed(self.columns if columns is None else columns, "columns", "is_numeric")
-        cells = self.attach(rows, families).selectExpr(*ROW, "fields", "inline(columns)")
-        typed = cells.selectExpr(*ROW, "column_no", "is_numeric", f"{field_at('column_no')} AS field").withColumn(
-            "number_value", F.expr(f"IF(is_numeric, {number_in('field')}, NULL)")
-        )
-        return typed.withColumn("text_value", F.expr("IF(number_value IS NULL, field, NULL)")).drop("is_numeric")

@@ -1,38 +1,52 @@
-"""Preparing many uploads in one job, each by its own stages and steps.
+"""Preparing many uploads in one job. A file that can't be loaded and a step that can't run affect nothing else.
 
-Uploads advance in at most four turns, one per stage that treats columns, in the order that each asked for.
-Feature selection and class balancing need the finished features, so they come last and are chosen by rule.
-A file that can't be loaded and a step that can't run are reported, and affect nothing else.
+A job publishes these tables, all keyed by `upload_id`:
+
+    dataset      the prepared CSV lines; line 0 is the header, and `copy_no` counts the rows that balancing added
+    reports      one row per upload: its status or error, target, and shape and quality score before and after
+    stages       each stage's status, strategy or skip reason, and the same measures before and after it
+    actions      every step, the rules' too, with its verdict and fitted values
+    categories   the fitted encoders' categories, by the `column_no` of their action
+    profile      the figures of every column as it was uploaded
+    charts       bars of the first columns that each stage changed, before and after it
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepspark.functions import csv_text
 from prepspark.functions.draws import DEFAULT_SEED
-from prepspark.operators.sampling import TIMES
-from prepspark.operators.skew import COPY_NO, repeat_rows
+from prepspark.functions.sql import array, text
 from prepspark.plans.rules import Rules
 from prepspark.session import concurrently
 from prepspark.sources.outputs import DATASET, Output, Version, job_folder
-from prepspark.sources.scratch import materialize
-from prepspark.uploads import finishing
-from prepspark.uploads.advice import detect_targets
-from prepspark.uploads.datasets import COLUMN, ROW, UPLOAD, Datasets, listed
+from prepspark.sources.scratch import materialize, scratch_space
+from prepspark.sources.tables import empty_table
+from prepspark.uploads import report
+from prepspark.uploads.advice import detect_targets, tasks
+from prepspark.uploads.datasets import UPLOAD, Datasets, Tables, listed
 from prepspark.uploads.intake import LOADED, intake_status
-from prepspark.uploads.profile import column_classes
-from prepspark.uploads.schedule import schedule_steps
-from prepspark.uploads.steps import Turn
+from prepspark.uploads.layouts import IS_IDENTIFIER, TARGET, as_lines, with_roles
+from prepspark.uploads.run import WORK, UploadRun, stacked
+from prepspark.uploads.treatment import ACTION
 from prepspark.uploads.validation import OK, judge_steps, stage_orders
 
 REPORTS = "reports"
-ACTIONS = "actions"
-# One-hot columns are numbered from their source's number times this, which puts them after all others.
-_FLAG_NUMBERS = 2**32
+STAGES = "stages"
+_NO_STEPS = (
+    "upload_id BIGINT, stage STRING, step_id BIGINT, origin INT, column_name STRING, strategy STRING, verdict STRING"
+)
+_NO_CATEGORIES = "upload_id BIGINT, column_no INT, category STRING, value_count BIGINT, code BIGINT, share DOUBLE"
+# A column's type may still change before a step's stage is reached, so that is judged then.
+_VERDICT_AT_START = f"""CASE
+    WHEN verdict NOT IN ('{OK}', 'wrong_type') THEN verdict
+    WHEN NOT status <=> '{LOADED}' THEN 'not_loaded'
+    WHEN NOT array_contains(stages, stage) THEN 'stage_not_requested'
+    ELSE '{OK}'
+END"""
 
 
 def prepare_uploads(
@@ -43,146 +57,100 @@ def prepare_uploads(
     rules: Rules = Rules(),
     seed: int = DEFAULT_SEED,
 ) -> Version:
-    """Publish three tables keyed by `upload_id`, since a folder per upload would mean millions of tiny files.
+    """Take every upload that loads through the stages that it asks for, in its own order.
 
-    `dataset` has the prepared CSV lines (line 0 is the header, `copy_no` counts balancing copies), `reports`
-    has one row per upload, and `actions` has every step with its verdict and fitted values.
+    A stage that treats columns follows the upload's own steps for it, or the rules if it has none. The rules
+    also choose between principal components and selection, and between copies and synthetic rows.
     """
     spark = uploads.sparkSession
-    datasets = Datasets(lines)
-    columns, requests = concurrently(
-        spark,
-        lambda: column_classes(datasets),
-        lambda: materialize(intake_status(uploads, datasets).join(stage_orders(uploads), UPLOAD), "requests"),
-    )
-    loaded = requests.where(F.col("status") == LOADED).select("upload_id", "stages")
-    schedule, detected = concurrently(
-        spark,
-        lambda: materialize(schedule_steps(judge_steps(steps, datasets), requests, columns), "schedule"),
-        lambda: materialize(detect_targets(uploads, datasets).join(loaded, UPLOAD), "targets"),
-    )
-
-    rows, turns = _take_turns(datasets, schedule)
-    layout = _layout(datasets.columns.join(loaded, UPLOAD, "left_semi"), schedule, turns)
-    targets = detected.join(layout.select(*COLUMN, "has_numbers"), COLUMN).selectExpr(
-        "upload_id", "column_no AS target_no", "has_numbers", "is_regression", "stages"
-    )
-
-    def balance() -> tuple[DataFrame, DataFrame]:
-        labels = finishing.class_labels(datasets, rows, targets)
-        found = finishing.class_balances(labels, rules)
-        return found, materialize(finishing.extra_copies(datasets, labels, found, seed), "copies")
-
-    weak, (balances, copies) = concurrently(
-        spark, lambda: materialize(finishing.weak_features(datasets, rows, layout, targets, rules), "weak"), balance
-    )
-    prepared = _csv_lines(datasets, rows, layout.join(weak, COLUMN, "left_anti"), copies)
-    with Output(spark, job_folder(spark, job_dir)).publish() as version:
-        written, _ = concurrently(
+    with Output(spark, job_folder(spark, job_dir)).publish() as version, scratch_space(spark):
+        datasets = Datasets(lines)
+        asked = intake_status(uploads, datasets).join(stage_orders(uploads), UPLOAD).join(tasks(uploads), UPLOAD)
+        requests, detected = concurrently(
+            spark, lambda: materialize(asked, "requests"), lambda: detect_targets(uploads, datasets)
+        )
+        loaded = requests.where(F.col("status") == LOADED)
+        targets = detected.withColumnRenamed("column_no", "target_no").join(loaded, UPLOAD, "left_semi")
+        judged = judge_steps(steps, datasets).withColumnRenamed("column_no", "origin").join(requests, UPLOAD, "left")
+        columns, verdicts = concurrently(
             spark,
-            lambda: version.write_table(DATASET, prepared),
-            lambda: version.write_table(ACTIONS, _actions(schedule, turns)),
+            lambda: materialize(with_roles(datasets, targets), "roles"),
+            lambda: materialize(judged.withColumn("verdict", F.expr(_VERDICT_AT_START)).select(ACTION), "steps"),
         )
-        version.write_table(REPORTS, _reports(requests, datasets, schedule, detected, weak, balances, written))
+        _run_and_write(datasets, requests, columns, verdicts, rules, seed, version)
         return version
 
 
-def _take_turns(datasets: Datasets, schedule: DataFrame) -> tuple[DataFrame, list[Turn]]:
-    stages_by_turn = schedule.where("turn IS NOT NULL").groupBy("turn").agg(F.collect_set("stage"))
-    rows, turns = datasets.rows, []
-    for turn, stages in sorted(stages_by_turn.collect()):
-        turns.append(Turn(datasets, rows, schedule.where(f"turn = {turn}"), stages))
-        rows = materialize(turns[-1].rows(), "rows")
-    return rows, turns
-
-
-def _layout(columns: DataFrame, schedule: DataFrame, turns: list[Turn]) -> DataFrame:
-    """The columns of the prepared datasets: those that no step removed, and then the one-hot flags."""
-    used = schedule.where("turn IS NOT NULL").groupBy(*COLUMN).agg(F.collect_set("strategy").alias("used"))
-    treated = columns.join(used, COLUMN, "left").withColumn("used", F.expr("coalesce(used, array())"))
-    is_encoded = "arrays_overlap(used, array('label', 'frequency'))"
-    layout = treated.where("NOT arrays_overlap(used, array('drop', 'drop_column', 'onehot'))").selectExpr(
-        *COLUMN,
-        "column_name",
-        "column_no AS source_no",
-        "string(NULL) AS code",
-        f"is_numeric OR {is_encoded} AS has_numbers",
-        f"{is_encoded} OR is_numeric AND NOT (array_contains(used, 'constant') AND missing_count > 0) AS is_numeric",
-    )
-    sources = treated.where("array_contains(used, 'onehot')").select(*COLUMN, "column_name")
-    for mappings in (turn.mappings for turn in turns if turn.mappings is not None):
-        flags = mappings.where("code IS NOT NULL").join(sources, COLUMN)
-        number, name = f"column_no * {_FLAG_NUMBERS}L + code", "concat(column_name, '_', category)"
-        layout = layout.union(flags.selectExpr("upload_id", number, name, "column_no", "string(code)", "true", "true"))
-    return materialize(layout, "layout")
-
-
-def _csv_lines(datasets: Datasets, rows: DataFrame, layout: DataFrame, copies: DataFrame) -> DataFrame:
-    """The headers, rows and balancing copies as CSV records. Fields that no step changed stay as they were written."""
-    layouts = listed(layout, "layout", "column_name", "source_no", "code")
-    headers = layouts.selectExpr("upload_id", "0L AS line_no", "layout.column_name AS fields")
-    laid_out = f"transform(layout, c -> {finishing.laid_out_field('c.')}) AS fields"
-    joined = f"array_join(transform(fields, f -> {csv_text.escaped('f')}), ',')"
-    records = headers.unionByName(datasets.attach(rows, layouts).selectExpr(*ROW, laid_out)).selectExpr(
-        *ROW,
-        f"""coalesce(nullif({joined}, ''), '""') AS line_text""",
-        "size(fields) AS column_count",
-        "size(fields) - size(array_compact(fields)) AS missing_cells",
-    )
-    records = materialize(records, "records")
-    repeats = repeat_rows(records.join(copies, ROW), TIMES, ROW).withColumn("copy_no", F.col(COPY_NO) + 1)
-    return records.withColumn("copy_no", F.lit(0)).unionByName(repeats.drop(COPY_NO)).orderBy(*ROW, "copy_no")
-
+def prepare_uploads_by_rule(
+    lines: DataFrame, job_dir: str | None, labels: Collection[str] = ("outcome",), rules: Rules = Rules()
+) -> Version:
+    """Impute, encode and scale every dataset by rule. Bad lines are left out, and all rows that can be read stay.
 
-def _actions(schedule: DataFrame, turns: list[Turn]) -> DataFrame:
-    judged = schedule.drop("is_numeric", "has_numbers")
-    if not turns:
-        return judged
-    fitted = reduce(DataFrame.unionByName, (turn.steps for turn in turns))
-    return judged.join(fitted.drop(*COLUMN, "stage", "strategy", "has_numbers"), "step_id", "left")
+    Numeric columns that are named as `labels` or like ids pass unchanged.
+    """
+    spark = lines.sparkSession
+    with Output(spark, job_folder(spark, job_dir)).publish() as version, scratch_space(spark):
+        datasets = Datasets(lines)
+        asked = lines.select(*UPLOAD).distinct().join(datasets.headers, UPLOAD, "left").selectExpr(
+            "upload_id",
+            f"IF(column_count IS NULL, 'failed', '{LOADED}') AS status",
+            "IF(column_count IS NULL, 'The file has no readable header', NULL) AS error",
+            "array('imputation', 'encoding', 'transformation') AS stages",
+            "false AS is_classification",
+            "false AS is_regression",
+            "int(NULL) AS target_no",
+        )
+        requests = materialize(asked, "requests")
+        is_label = f"is_numeric AND array_contains(CAST({array(map(text, labels))} AS ARRAY<STRING>), column_name)"
+        columns = with_roles(datasets, requests, f"{IS_IDENTIFIER} OR {is_label}")
+        _run_and_write(datasets, requests, columns, empty_table(spark, _NO_STEPS), rules, DEFAULT_SEED, version)
+        return version
 
 
-def _reports(
-    requests: DataFrame,
+def _run_and_write(
     datasets: Datasets,
-    schedule: DataFrame,
-    targets: DataFrame,
-    weak: DataFrame,
-    balances: DataFrame,
-    written: DataFrame,
-) -> DataFrame:
-    def per_upload(df: DataFrame, *aggregates: str) -> DataFrame:
-        return df.groupBy(*UPLOAD).agg(*map(F.expr, aggregates))
-
-    facts = (
-        per_upload(datasets.columns, "sum(missing_count) AS missing_before"),
-        per_upload(schedule, f"count_if(verdict = '{OK}') AS applied", f"count_if(verdict <> '{OK}') AS refused"),
-        per_upload(weak, "count(*) AS features_removed"),
-        per_upload(
-            written, "count_if(line_no > 0) AS rows", "max(column_count) AS columns", "sum(missing_cells) AS missing"
-        ),
-        targets.selectExpr("upload_id", "column_name AS target"),
-        balances.select("upload_id", "imbalance_ratio", "strategy"),
-    )
-    joined = reduce(lambda left, right: left.join(right, UPLOAD, "left"), facts, requests)
-    outcomes = {
-        "target": "target",
-        "rows_before": "row_count",
-        "rows_after": "coalesce(rows, 0)",
-        "columns_before": "column_count",
-        "columns_after": "coalesce(columns, 0)",
-        "missing_before": "missing_before",
-        "missing_after": "coalesce(missing, 0)",
-        "features_removed": "coalesce(features_removed, 0)",
-        "imbalance_ratio": "IF(strategy = 'skipped', NULL, imbalance_ratio)",
-        "oversampled": "coalesce(strategy IN ('oversample', 'smote'), false)",
+    requests: DataFrame,
+    columns: DataFrame,
+    steps: DataFrame,
+    rules: Rules,
+    seed: int,
+    version: Version,
+) -> None:
+    loaded = requests.where(F.col("status") == LOADED)
+    plans = loaded.select("upload_id", "stages", "is_classification", "is_regression")
+    start = Tables(datasets.rows.selectExpr("*", "0L AS copy_no"), columns, datasets.spread)
+    start.columns, start.value_counts = columns, datasets.value_counts
+    run = UploadRun.of(start, plans, steps.where(F.col("verdict") == OK), rules, seed)
+
+    all_actions = stacked([steps.where(F.col("verdict") != OK), *(done.actions for done in run.treatments)])
+    encoders = [done.categories for done in run.treatments if done.categories is not None]
+    layouts = plans.join(listed(run.final(run.figures), "layout", "column_name"), UPLOAD, "left")
+    headers = layouts.selectExpr("upload_id", "coalesce(layout.column_name, array()) AS column_names")
+    tables = {
+        DATASET: as_lines(run.final(turn.rows for turn in run.tables), headers),
+        "categories": stacked([empty_table(version.spark, _NO_CATEGORIES), *encoders]),
+        "profile": run.figures[0],
     }
-    return joined.selectExpr(
-        "upload_id",
-        f"IF(status = '{LOADED}', 'prepared', status) AS status",
-        "error",
-        "stages",
-        "coalesce(applied, 0) AS steps_applied",
-        "coalesce(refused, 0) AS steps_refused",
-        *(f"IF(error IS NULL, {sql}, NULL) AS {name}" for name, sql in outcomes.items()),
+
+    def write_reports() -> None:
+        turns = report.measure_turns(run)
+        targets = run.figures[0].where(F.col("role") == TARGET).selectExpr("upload_id", "column_name AS target")
+        overall = requests.join(targets, UPLOAD, "left").selectExpr(
+            "upload_id",
+            f"IF(status = '{LOADED}', 'prepared', status) AS status",
+            "error",
+            "stages",
+            "target",
+            "0 AS turn_before",
+            f"size({WORK}) AS turn_after",
+        )
+        version.write_tables(
+            **{REPORTS: report.before_and_after(overall, turns), STAGES: report.stage_reports(run, turns)}
+        )
+
+    concurrently(
+        version.spark,
+        write_reports,
+        lambda: version.write_tables(**tables),
+        lambda: version.write_table("charts", report.stage_charts(run, version.write_table("actions", all_actions))),
     )

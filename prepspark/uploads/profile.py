@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,37 +12,42 @@ from prepspark.functions.rounding import ratio_sql
 from prepspark.functions.sql import array
 from prepspark.operators.charts import BARS, bin_of
 from prepspark.operators.profile import MAX_TARGET_CLASSES
-from prepspark.operators.quantiles import group_quartiles
-from prepspark.uploads.datasets import COLUMN, UPLOAD, Datasets, field_at, listed, number_in
+from prepspark.operators.quantiles import SHARES, group_quartiles
+from prepspark.sources.scratch import materialize
+from prepspark.uploads.datasets import COLUMN, UPLOAD, Datasets, Tables, field_at, listed, number_in
 
 IS_CANDIDATE = f"distinct_count BETWEEN 2 AND {MAX_TARGET_CLASSES}"
+_CLASSES = (
+    "count(*) AS distinct_count",
+    f"{ratio_sql('max(value_count)', 'min(value_count)', 2)} AS imbalance_ratio",
+    "min(struct(-value_count, text_value)).text_value AS top_value",
+)
 
 
-def column_classes(datasets: Datasets) -> DataFrame:
+def column_classes(tables: Tables) -> DataFrame:
     """The columns with their `distinct_count`, `imbalance_ratio` and, for text, `top_value`."""
-    classes = datasets.value_counts.groupBy(*COLUMN).agg(
-        F.expr("count(*) AS distinct_count"),
-        F.expr(f"{ratio_sql('max(value_count)', 'min(value_count)', 2)} AS imbalance_ratio"),
-        F.expr("min(struct(-value_count, text_value)).text_value AS top_value"),
+    classes = tables.value_counts.groupBy(*COLUMN).agg(*map(F.expr, _CLASSES))
+    return tables.columns.join(classes, COLUMN, "left").fillna({"distinct_count": 0})
+
+
+def profile_columns(tables: Tables) -> DataFrame:
+    """`column_classes`, and for numeric columns their quartiles, `outlier_count` and `is_indicator` (only 0 and 1)."""
+    values = tables.value_counts.withColumnRenamed("number_value", "x")
+    quartiles = group_quartiles(values, COLUMN, tables.spread, "value_count")
+    figures = (
+        *_CLASSES,
+        *(f"max({name}) AS {name}" for name in SHARES),
+        f"sum(IF({formulas.is_outlier('x', 'q1', 'q3')}, value_count, 0)) AS outlier_count",
+        "every(x IN (0, 1)) AS is_indicator",
     )
-    return datasets.columns.join(classes, COLUMN, "left").fillna({"distinct_count": 0})
-
+    found = tables.spread.join(values, quartiles, COLUMN, "left").groupBy(*COLUMN).agg(*map(F.expr, figures))
+    columns = tables.columns.join(found, COLUMN, "left").fillna({"distinct_count": 0})
+    return columns.withColumn("outlier_count", F.expr("IF(is_numeric, coalesce(outlier_count, 0), NULL)"))
 
-def with_outliers(columns: DataFrame, datasets: Datasets) -> DataFrame:
-    """Add `median_value` and `outlier_count` to a table of columns. Both are null for text columns."""
-    values = datasets.value_counts.where("number_value IS NOT NULL").withColumnRenamed("number_value", "x")
-    quartiles = group_quartiles(values, COLUMN, datasets.spread, "value_count")
-    judged = datasets.spread.join(values, quartiles, COLUMN, salt="x")
-    counts = judged.groupBy(*COLUMN).agg(
-        F.expr("max(median) AS median_value"),
-        F.expr(f"sum(IF({formulas.is_outlier('x', 'q1', 'q3')}, value_count, 0)) AS outlier_count"),
-    )
-    outlier_count = F.expr("IF(is_numeric, coalesce(outlier_count, 0), NULL)")
-    return columns.join(counts, COLUMN, "left").withColumn("outlier_count", outlier_count)
 
-
-def profile_columns(datasets: Datasets) -> DataFrame:
-    return with_outliers(column_classes(datasets), datasets)
+def column_figures(tables: Tables) -> DataFrame:
+    """The profile as a stored table."""
+    return materialize(profile_columns(tables), "figures")
 
 
 def summarise_uploads(datasets: Datasets) -> DataFrame:
@@ -59,20 +66,19 @@ def summarise_uploads(datasets: Datasets) -> DataFrame:
     return shapes.join(different, UPLOAD, "left").selectExpr(*shapes.columns, repeats)
 
 
-def column_histograms(datasets: Datasets) -> DataFrame:
-    """Twelve equal-width bins for every numeric column with values, with heights relative to the fullest."""
-    ranges = datasets.columns.where("is_numeric AND minimum IS NOT NULL").selectExpr(
-        *COLUMN,
-        "IF(minimum = maximum, minimum - 0.5D, minimum) AS start",
-        "IF(minimum = maximum, 1D, maximum - minimum) AS span",
-    )
-    rows = datasets.attach(datasets.rows, listed(ranges, "ranges", "start", "span"))
-    values = rows.selectExpr("*", "inline(ranges)").withColumn("x", F.expr(number_in(field_at("column_no"))))
-    binned = values.selectExpr(*ranges.columns, f"IF(x IS NULL, -1, {bin_of('x', 'start', 'span')}) AS bin")
-    counts = array(f"count_if(bin = {place})" for place in range(BARS))
-    bars = binned.groupBy(*ranges.columns).agg(F.expr(f"{counts} AS counts"))
+def bin_ranges(columns: DataFrame) -> DataFrame:
+    """Add the `start` and `span` of each numeric column's histogram. A constant lies in the middle of a unit range."""
+    start, span = "IF(minimum = maximum, minimum - 0.5D, minimum)", "IF(minimum = maximum, 1D, maximum - minimum)"
+    return columns.selectExpr("*", f"{start} AS start", f"{span} AS span")
+
+
+def histograms(values: DataFrame, groups: Sequence[str], weight: str = "1") -> DataFrame:
+    """Twelve equal-width bins of `x` for each group with a `start` and `span`, with heights relative to the fullest."""
+    binned = values.withColumn("bin", F.expr(f"IF(x IS NULL, -1, {bin_of('x', 'start', 'span')})"))
+    counts = array(f"sum(IF(bin = {place}, {weight}, 0))" for place in range(BARS))
+    bars = binned.groupBy(*groups, "start", "span").agg(F.expr(f"{counts} AS counts"))
     return bars.selectExpr("*", "posexplode(counts) AS (place, value_count)").selectExpr(
-        *COLUMN,
+        *groups,
         "place + 1 AS bin_no",
         f"start + span * place / {BARS} AS left_edge",
         "value_count",
@@ -80,18 +86,34 @@ def column_histograms(datasets: Datasets) -> DataFrame:
     )
 
 
-def score_uploads(datasets: Datasets) -> DataFrame:
-    """The quality score and grade of every dataset that has rows, as it was uploaded.
+def column_histograms(datasets: Datasets) -> DataFrame:
+    """The histogram of every numeric column with values."""
+    ranges = bin_ranges(datasets.columns.where("is_numeric AND minimum IS NOT NULL"))
+    rows = datasets.attach(datasets.rows, listed(ranges, "ranges", "start", "span"))
+    values = rows.selectExpr("*", "inline(ranges)").withColumn("x", F.expr(number_in(field_at("column_no"))))
+    return histograms(values, COLUMN)
+
 
-    Balance is that of the first column that could be a class label.
+def quality_scores(
+    profile: DataFrame, groups: Sequence[str], label_order: str = "column_no", is_scaled: str = "false"
+) -> DataFrame:
+    """The quality score and grade of every table with rows, from the profile of its columns.
+
+    Balance is that of the first column by the SQL `label_order` that could be a class label.
     """
-    totals = profile_columns(datasets).where("row_count > 0").groupBy(*UPLOAD)
+    numbers = [f"count_if(is_numeric AND {condition})" for condition in (f"NOT ({is_scaled})", is_scaled)]
     parts = {
         "completeness": quality.share_score("sum(missing_count)", "sum(row_count)"),
         "outlier_health": quality.share_score("coalesce(sum(outlier_count), 0)", "max(row_count)"),
-        "feature_readiness": quality.readiness_score("count_if(NOT is_numeric)", "count_if(is_numeric)"),
-        "balance": quality.balance_score(f"min_by(imbalance_ratio, IF({IS_CANDIDATE}, column_no, NULL))"),
+        "feature_readiness": quality.readiness_score("count_if(NOT is_numeric)", *numbers),
+        "balance": quality.balance_score(f"min_by(imbalance_ratio, IF({IS_CANDIDATE}, {label_order}, NULL))"),
     }
+    totals = profile.where("row_count > 0").groupBy(*groups)
     scores = totals.agg(*(F.expr(f"{sql} AS {name}") for name, sql in parts.items()))
     with_total = scores.withColumn("total", F.expr(quality.total(*parts)))
     return with_total.withColumn("grade", F.expr(quality.grade("total")))
+
+
+def score_uploads(datasets: Datasets) -> DataFrame:
+    """The quality score of every dataset as it was uploaded."""
+    return quality_scores(profile_columns(datasets), UPLOAD)

@@ -15,10 +15,10 @@ from prepspark.operators.quantiles import group_quartiles
 from prepspark.operators.skew import KeySpread
 from prepspark.session import concurrently
 from prepspark.sources.scratch import materialize
-from prepspark.uploads.datasets import COLUMN, ROW, Datasets, field_at, listed, number_in
+from prepspark.uploads.datasets import COLUMN, Tables, field_at, listed, number_in
 
 _STEP = ["step_id", "strategy", "has_numbers"]
-_BOUNDS = ["lower_bound", "upper_bound"]
+BOUNDS = ["lower_bound", "upper_bound"]
 _IS_ENCODED = "strategy IN ('label', 'onehot', 'frequency')"
 
 
@@ -40,6 +40,11 @@ def with_value(cells: DataFrame, field: str) -> DataFrame:
     )
 
 
+def labelled(tables: Tables, targets: DataFrame) -> DataFrame:
+    """The rows of the uploads in a table of `target_no` and `has_numbers`, with their target's value and `label`."""
+    return with_value(tables.attach(tables.rows, targets), field_at("target_no")).withColumn("label", F.expr(CATEGORY))
+
+
 class Turn:
     """Accepted steps, of one stage per upload and at most one per column, fitted on the uploads' current rows.
 
@@ -52,52 +57,59 @@ class Turn:
         mappings: the categories of the encoded columns, if `stages` includes encoding.
     """
 
-    def __init__(self, datasets: Datasets, rows: DataFrame, steps: DataFrame, stages: Collection[str]):
+    def __init__(self, datasets: Tables, rows: DataFrame, steps: DataFrame, stages: Collection[str]):
         self.datasets = datasets
         self._rows = rows
-        steps = self._with_bounds(steps.select(*COLUMN, "stage", *_STEP), "outlier" in stages)
+        self._key = rows.drop("fields").columns
+        steps = self._with_bounds(steps, "outlier" in stages)
         seen = self._step_cells(self._tagged(steps)).where("dropped_at IS NULL OR dropped_at > step_id")
         unfitted = F.col("strategy").isin("constant", "drop", "drop_column", "drop_rows", "keep", "winsorize")
-        self._seen = materialize(seen.where(~unfitted).select(*ROW, "column_no", "strategy", "x", "word"), "seen")
+        cells = seen.where(~unfitted).select(*self._key, "column_no", "strategy", "x", "word")
+        self._seen = materialize(cells, "seen")
         self.steps, self.mappings = concurrently(
             rows.sparkSession,
             lambda: self._fit(steps),
             lambda: self._fit_mappings() if "encoding" in stages else None,
         )
 
-    def rows(self) -> DataFrame:
-        """The remaining rows. Dropped columns are still in place, and a one-hot column holds codes for now."""
-        kept = self._tagged(self.steps, "fill", *FITTED_VALUES, how="left").where("dropped_at IS NULL")
+    def rows(self, how: str = "left") -> DataFrame:
+        """The remaining rows, or with `inner` only those of uploads that have steps.
+
+        Dropped columns are still in place, and a one-hot column holds codes for now.
+        """
+        kept = self._tagged(self.steps, "fill", *FITTED_VALUES, how=how).where("dropped_at IS NULL")
         field = csv_text.value("f")
         changed = f"""CASE
             WHEN s.strategy IS NULL THEN f
             WHEN {field} IS NULL THEN coalesce(s.fill, f)
+            WHEN s.strategy = 'constant' AND s.has_numbers THEN {number_text(number_in("f"))}
             ELSE coalesce(string({_new_number(number_in("f"), "s.")}), f)
         END"""
-        rows = kept.selectExpr(*ROW, f"coalesce(zip_with(fields, by_column, (f, s) -> {changed}), fields) AS fields")
+        fields = f"coalesce(zip_with(fields, by_column, (f, s) -> {changed}), fields) AS fields"
+        rows = kept.selectExpr(*self._key, fields)
         if self.mappings is None:
             return rows
         entries = F.collect_list(F.expr(f"struct(column_no - 1, {number_text('x')})"))
-        codes = self.codes().groupBy(*ROW).agg(F.map_from_entries(entries).alias("codes"))
+        codes = self.codes().groupBy(*self._key).agg(F.map_from_entries(entries).alias("codes"))
         encoded = "IF(codes IS NULL, fields, transform(fields, (f, place) -> coalesce(codes[place], f))) AS fields"
-        return rows.join(codes, ROW, "left").selectExpr(*ROW, encoded)
+        return rows.join(codes, self._key, "left").selectExpr(*self._key, encoded)
 
     def numbers(self) -> DataFrame:
         """The new number `x` of every remaining cell that an outlier or scaling step treats."""
         cells = self._step_cells(self._tagged(self.steps, *FITTED_VALUES).where("dropped_at IS NULL"))
-        return cells.selectExpr(*ROW, "column_no", "strategy", f"coalesce({_new_number('x')}, x) AS x")
+        return cells.selectExpr(*self._key, "column_no", "strategy", f"coalesce({_new_number('x')}, x) AS x")
 
     def codes(self) -> DataFrame:
         """The code or share `x` of every cell that an encoding step treats."""
         on = [*COLUMN, "category"]
         hot = KeySpread.from_counts(self.mappings, on, "value_count")
         coded = hot.join(self._categories(), self.mappings.select(*on, "code", "share"), on, "left", salt="line_no")
-        return coded.selectExpr(*ROW, "column_no", "strategy", "IF(strategy = 'frequency', share, code) AS x")
+        return coded.selectExpr(*self._key, "column_no", "strategy", "IF(strategy = 'frequency', share, code) AS x")
 
     def _tagged(self, steps: DataFrame, *carried: str, how: str = "inner") -> DataFrame:
         """The rows with their upload's `steps`, also `by_column`, and the first step that drops them."""
         own_step = "get(steps, int(array_position(steps.column_no, number)) - 1)"
-        plans = listed(steps, "steps", *_STEP, *_BOUNDS, *carried).selectExpr(
+        plans = listed(steps, "steps", *_STEP, *BOUNDS, *carried).selectExpr(
             "*",
             "filter(steps, s -> s.strategy = 'drop_rows') AS drops",
             f"transform(sequence(1, array_max(steps.column_no)), number -> {own_step}) AS by_column",
@@ -112,13 +124,17 @@ class Turn:
         return with_value(rows.selectExpr("*", "inline(steps)"), field_at("column_no"))
 
     def _with_bounds(self, steps: DataFrame, needed: bool) -> DataFrame:
+        """The steps with their outlier bounds. The quartiles are measured unless the steps bring `q1` and `q3`."""
+        own, is_bounded = [*COLUMN, "stage", *_STEP], "stage = 'outlier' AND strategy IN ('winsorize', 'drop_rows')"
         if not needed:
-            return steps.selectExpr("*", *(f"double(NULL) AS {name}" for name in _BOUNDS))
-        bounded = listed(steps.where("stage = 'outlier' AND strategy IN ('winsorize', 'drop_rows')"), "steps", *_STEP)
+            return steps.selectExpr(*own, *(f"double(NULL) AS {name}" for name in BOUNDS))
+        bounds = [f"IF({is_bounded}, {sql}, NULL) AS {name}" for name, sql in zip(BOUNDS, formulas.bounds("q1", "q3"))]
+        if "q1" in steps.columns:
+            return steps.selectExpr(*own, *bounds)
+        bounded = listed(steps.where(is_bounded), "steps", *_STEP)
         values = self._step_cells(self.datasets.attach(self._rows, bounded)).select(*COLUMN, "x")
         quartiles = group_quartiles(materialize(values, "bounded-values"), COLUMN, self.datasets.spread)
-        bounds = quartiles.selectExpr(*COLUMN, *formulas.bounds("q1", "q3")).toDF(*COLUMN, *_BOUNDS)
-        return materialize(steps.join(bounds, COLUMN, "left"), "bounds")
+        return materialize(steps.join(quartiles, COLUMN, "left").selectExpr(*own, *bounds), "bounds")
 
     def _fit(self, steps: DataFrame) -> DataFrame:
         numbers = self._seen.where(F.col("strategy").isin("mean", "median", *scalers("x")))

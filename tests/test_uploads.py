@@ -1,144 +1,285 @@
-"""Preparing many uploads at once, against preparing each alone in pandas."""
+"""Preparing many uploads at once, against preparing each alone in pandas and against values worked out by hand."""
 
 from __future__ import annotations
 
-import csv
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from prepspark import Output, prepare_uploads
-from prepspark.functions.csv_text import MISSING_TOKENS
-from prepspark.queries.uploads import uploads_prepare_by_plan
+from prepspark import Output, Rules, prepare_uploads
+from prepspark.functions.requests import COLUMN_STRATEGIES, NEEDS_NUMBERS
+from prepspark.functions.rounding import ratio
+from prepspark.queries import uploads as queries
+from prepspark.queries.statements import sql_statements
 from prepspark.sources.tables import small_table
-from tests import brute_force
-from tests.support import assert_same_rows, load
-
-
-def as_frame(lines: pd.DataFrame) -> pd.DataFrame:
-    """CSV lines as a frame indexed by line number. Of columns with the same name only the first stays."""
-    lines = lines[lines.line_text.str.strip(" ") != ""].sort_values("line_no")
-    header, *rows = csv.reader(lines.line_text)
-    frame = pd.DataFrame([row + [""] * (len(header) - len(row)) for row in rows], lines.line_no[1:], header, object)
-    frame = frame.loc[:, ~frame.columns.duplicated()].pipe(lambda cells: cells.mask(cells.isin(MISSING_TOKENS)))
-    numbers = {name: pd.to_numeric(frame[name], errors="coerce") for name in frame}
-    return frame.assign(**{name: x.astype(float) for name, x in numbers.items() if x.count() == frame[name].count()})
-
-
-def treated(x: pd.Series, strategy: str, bounds: tuple[float, float] | None) -> pd.Series:
-    if not x.count() and strategy != "constant":
-        return x
-    treatments = {
-        "mean": lambda: x.fillna(x.min() if x.nunique() == 1 else x.mean()),
-        "median": lambda: x.fillna(x.median()),
-        "mode": lambda: x.fillna(x.mode()[0]),
-        "constant": lambda: x.astype(object).where(x.notna(), "Unknown") if x.hasnans else x,
-        "winsorize": lambda: x.clip(*bounds),
-        "log_transform": lambda: np.log(x if x.min() > 0 else x - x.min() + 1),
-        "standard_scaler": lambda: x * 0 if x.nunique() == 1 else (x - x.mean()) / x.std(ddof=0),
-        "minmax_scaler": lambda: (x - x.min()) / (x.max() - x.min() or 1),
-        "robust_scaler": lambda: (x - x.median()) / (x.quantile(0.75) - x.quantile(0.25) or 1),
-        "label": lambda: x.map({value: float(code) for code, value in enumerate(categories(x))}),
-        "frequency": lambda: x.map(x.value_counts(normalize=True)),
-    }
-    return treatments.get(strategy, lambda: x)()
+from prepspark.uploads.balancing import balance_uploads
+from prepspark.uploads.datasets import Datasets
+from tests.single_upload import Upload, as_upload, each_upload, numeric, rule_steps, with_steps
+from tests.support import assert_same_rows, load, run_sql
 
 
-def categories(x: pd.Series) -> list:
-    return sorted(x.dropna().unique(), key=lambda value: (isinstance(value, str), value))
+def published(spark, job_dir: str, *names: str) -> list[pd.DataFrame]:
+    return [pd.read_parquet(Output(spark, job_dir).current().path(name)) for name in names]
 
 
-def prepared_alone(frame: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
-    for _, stage in steps.sort_values("step_id").groupby("turn"):
-        start = frame
-        for step in stage.itertuples():
-            x, bounds = frame[step.column_name], None
-            if step.stage == "outlier" and step.strategy != "keep":
-                bounds = brute_force.bounds(start[step.column_name])
-            if step.strategy == "drop_rows":
-                frame = frame[x.between(*bounds) if bounds else x.notna()]
-            elif step.strategy in ("drop", "drop_column", "onehot"):
-                frame = frame.drop(columns=step.column_name)
-            else:
-                frame = frame.assign(**{step.column_name: treated(x, step.strategy, bounds)})
-    return frame
+def cells(frame: pd.DataFrame) -> list[tuple]:
+    return list(frame.astype(object).where(frame.notna(), None).itertuples(name=None))
 
 
-def comparable(x: pd.Series) -> list[tuple]:
-    numbers = pd.to_numeric(x, errors="coerce").astype(float)
-    return list(numbers.astype(object).where(numbers.notna(), x).where(x.notna(), None).items())
+def own_steps(upload: Upload, frame: pd.DataFrame, stage: str, steps: pd.DataFrame) -> dict | None:
+    """The upload's steps that can run in this stage, or None if it chose nothing usable for it."""
+    first_named = {name: no for no, name in reversed(upload.names.items())}
+    own = steps[(steps.upload_id == upload.upload_id) & (steps.stage == stage) & steps.column_name.isin(first_named)]
+    last = own.sort_values("step_id").drop_duplicates("column_name", keep="last")
+    known = last[last.strategy.isin(COLUMN_STRATEGIES[stage])]
+    if known.empty:
+        return None
+    return {
+        no: strategy
+        for no, strategy in zip(known.column_name.map(first_named), known.strategy)
+        if no in (numeric(frame) if (stage, strategy) in NEEDS_NUMBERS else frame)
+    }
 
 
 def test_every_upload_matches_its_own_run(spark, data_dir, job_dir):
-    reports = uploads_prepare_by_plan(spark, data_dir, job_dir).toPandas().set_index("upload_id")
-
-    version, lines = Output(spark, job_dir).current(), load(data_dir, "upload_lines")
-    written, actions = pd.read_parquet(version.path("dataset")), pd.read_parquet(version.path("actions"))
-    assert sorted(reports.index) == sorted(load(data_dir, "uploads").upload_id)
-    assert sorted(actions.step_id) == sorted(load(data_dir, "plan_steps").step_id)
-    assert (reports.error.isna() == (reports.status == "prepared")).all()
-    assert set(written.upload_id) == set(reports.index[reports.columns_after > 0])
-    for upload_id, own in written.groupby("upload_id"):
-        steps = actions[(actions.upload_id == upload_id) & (actions.verdict == "ok")]
-        expected = prepared_alone(as_frame(lines[lines.upload_id == upload_id]), steps)
-        found, report = as_frame(own[own.copy_no == 0]), reports.loc[upload_id]
-        assert list(found.index) == list(expected.index)
-        assert report.rows_after == len(own) - 1
-        assert len(set(expected) - set(found)) <= report.features_removed
-        for name in set(expected) & set(found) - ({"amount"} if report.features_removed else set()):
-            assert_same_rows(comparable(found[name]), comparable(expected[name]))
-
-
-def run_files(spark, job_dir: str, files: list[list[str]], request: str, steps: list[tuple[str, str, str]]):
-    """Give all files the same request and steps, and return the first one's prepared lines and all reports."""
-    uploads = small_table(
-        spark,
-        [(upload_id, "file", "a.csv", "classification", request) for upload_id in range(len(files))],
-        "upload_id BIGINT, source_kind STRING, file_name STRING, learning_objective STRING, requested_stages STRING",
-    )
-    lines = [(upload_id, *line) for upload_id, texts in enumerate(files) for line in enumerate(texts)]
-    chosen = [(upload_id, *step) for upload_id in range(len(files)) for step in steps]
+    returned = queries.uploads_run_report(spark, data_dir, job_dir).toPandas().set_index(["upload_id", "stage"])
+
+    written, actions, reports = published(spark, job_dir, "dataset", "actions", "reports")
+    statements, steps = sql_statements(), load(data_dir, "plan_steps")
+    loaded = {row[0] for row in run_sql(statements["upload_intake"], data_dir)[1] if row[1] == "loaded"}
+    orders = {row[0]: row[1] for row in run_sql(statements["uploads_stage_order"], data_dir)[1]}
+    assert sorted(reports.upload_id) == sorted(orders) and set(reports.upload_id[reports.error.isna()]) == loaded
+    assert sorted(actions.step_id.dropna()) == sorted(steps.step_id)
+    assert set(written.upload_id) == loaded and len(returned) == sum(len(orders[own]) for own in loaded)
+    assert ((returned.status == "skipped") == returned.skip_reason.notna()).all()
+
+    compared = 0
+    for upload in (upload for upload in each_upload(data_dir) if upload.upload_id in loaded):
+        frame, derived = upload.frame, set()
+        for stage_no, stage in enumerate(orders[upload.upload_id], 1):
+            report = returned.loc[upload.upload_id, stage]
+            assert (report.stage_no, report.rows_before, report.columns_before) == (stage_no, *frame.shape)
+            if stage in COLUMN_STRATEGIES:
+                chosen = own_steps(upload, frame, stage, steps)
+                if chosen is None:
+                    chosen = rule_steps(frame, stage, upload.target(), upload.identifiers(), derived)
+                frame = with_steps(frame, stage, chosen)
+                derived |= {no for no, strategy in chosen.items() if strategy in ("label", "frequency")}
+            elif stage != "profiling" and report.status == "completed":
+                break
+        else:
+            result = as_upload(upload.upload_id, written[written.upload_id == upload.upload_id])
+            assert_same_rows(cells(result.frame) if result else [], cells(frame) if frame.shape[1] else [])
+            compared += 1
+    assert compared > len(loaded) / 3
+
+
+@pytest.fixture(scope="module")
+def by_hand(spark, tmp_path_factory) -> dict[str, pd.DataFrame]:
+    """The published tables of one job over small files, indexed by the files' names."""
+    rng, rare = np.random.default_rng(6), np.arange(40) < 10
+    ports = ["port,zip,size", '"a,b",007,s', "NA,010,l", "A,011,m"]
+    sized = [("encoding", "port", "onehot"), ("encoding", "size", "label"), ("transformation", "size", "minmax_scaler")]
+    uneven = ["x,label", *(f"{x},{'rare' if x >= 20 else 'usual'}" for x in (*range(8), 20, 30))]
+    scaled = [("transformation", "x", "standard_scaler")]
+    wide = pd.DataFrame({f"f{n}": rng.normal(size=40) + 9 * rare * (n % 2) for n in range(10)}).assign(label=rare)
+    aligned = pd.DataFrame({"label": rare, "row_id": range(40), **{f"f{n}": np.arange(40) - 19.5 for n in range(16)}})
+    files = {
+        "encoded_first": (["encoding", "transformation"], ports, sized),
+        "scaled_first": (["transformation", "encoding"], ports, sized),
+        # This file is corrupted on purpose.
+        "broken": (["encoding"], [*ports, '"open'], sized),
+        "sampled_first": (["sampling", "transformation"], uneven, scaled),
+        "sampled_last": (["transformation", "sampling"], uneven, scaled),
+        "interpolated": (["sampling"], ["x,label", *(f"{x * x},{x < 6}" for x in range(60))], []),
+        "selected": (["dimensionality", "sampling"], wide.to_csv(index=False).splitlines(), []),
+        "projected": (["dimensionality"], aligned.to_csv(index=False).splitlines(), []),
+        "no_target": (["encoding", "sampling"], uneven, [("encoding", "label", "onehot")]),
+        "by_rule": (["profiling", "imputation", "encoding"], ["y,x,c", "0,1,a", "1,NA,b", "0,2,c", "1,3,a"], []),
+        "many_values": (["encoding"], ["v", *(f"v{n:04d}" for n in range(1_500))], [("encoding", "v", "onehot")]),
+    }
+    numbered = list(enumerate(files.values()))
+    steps = [(upload_id, *step) for upload_id, (_, _, own) in numbered for step in own]
     version = prepare_uploads(
-        uploads,
-        small_table(spark, lines, "upload_id BIGINT, line_no BIGINT, line_text STRING"),
         small_table(
             spark,
-            [(step_id, *step) for step_id, step in enumerate(chosen)],
-            "step_id BIGINT, upload_id BIGINT, stage STRING, column_name STRING, strategy STRING",
+            [(upload_id, "file", "a.csv", "classification", str(stages)) for upload_id, (stages, _, _) in numbered],
+            "upload_id LONG, source_kind STRING, file_name STRING, learning_objective STRING, requested_stages STRING",
         ),
-        job_dir,
+        small_table(
+            spark,
+            [(upload_id, *line) for upload_id, (_, lines, _) in numbered for line in enumerate(lines)],
+            "upload_id LONG, line_no LONG, line_text STRING",
+        ),
+        small_table(
+            spark,
+            [(step_id, *step) for step_id, step in enumerate(steps)],
+            "step_id LONG, upload_id LONG, stage STRING, column_name STRING, strategy STRING",
+        ),
+        str(tmp_path_factory.mktemp("by-hand")),
+        Rules(smote_from_rows=50),
     )
-    written = pd.read_parquet(version.path("dataset"))
-    return written[written.upload_id == 0].line_text.tolist(), sorted(version.read_table("reports").collect())
+    names = ("dataset", "reports", "stages", "actions", "charts")
+    tables = {name: pd.read_parquet(version.path(name)) for name in names}
+    tables["dataset"] = tables["dataset"].sort_values(["line_no", "copy_no"])
+    return {name: table.set_index(table.upload_id.map(dict(enumerate(files)))) for name, table in tables.items()}
+
+
+def lines_of(by_hand, name: str) -> list[str]:
+    return by_hand["dataset"].line_text[name].tolist()
+
+
+def first_numbers(lines: list[str]) -> np.ndarray:
+    return np.array([float(line.split(",")[0]) for line in lines])
+
+
+def test_stage_order_matters_and_a_broken_file_stops_nothing(by_hand):
+    for name, sizes in {"encoded_first": ["1.0", "0.0", "0.5"], "scaled_first": ["2", "0", "1"]}.items():
+        rows = map(",".join, zip(["007", "010", "011"], sizes, ["0,1", "0,0", "1,0"]))
+        assert lines_of(by_hand, name) == ['zip,size,port_A,"port_a,b"', *rows]
+    assert sorted(by_hand["actions"].verdict["scaled_first"]) == ["ok", "ok", "wrong_type"]
+    assert by_hand["reports"].status["broken"] == "parse_error" and "broken" not in by_hand["dataset"].index
+
+
+def test_sampling_runs_at_its_requested_place(by_hand):
+    first, last = (first_numbers(lines_of(by_hand, name)[1:]) for name in ("sampled_first", "sampled_last"))
+    assert len(first) == len(last) == 16
+    assert first.mean() == pytest.approx(0, abs=1e-12) and last.mean() > 0.4
+
+
+def test_a_large_upload_is_interpolated(by_hand):
+    added = first_numbers(by_hand["dataset"].query("copy_no > 0").line_text["interpolated"])
+    assert len(set(added)) == 48 and 0 < added.min() < added.max() < 25
+    assert by_hand["stages"].strategy[["interpolated"]].tolist() == ["smote"]
+
+
+def test_wide_uploads_are_selected_from_or_projected(by_hand):
+    selected, projected = lines_of(by_hand, "selected"), lines_of(by_hand, "projected")
+    assert selected[0] == "f1,f3,f5,f7,f9,label"
+    assert [sum(line.endswith(label) for line in selected) for label in ("True", "False")] == [30, 30]
+    assert projected[0] == "row_id,PC1,label"
+    assert [float(line.split(",")[1]) for line in projected[1:]] == pytest.approx(4 * (np.arange(40) - 19.5))
+
+
+def test_a_removed_target_is_given_as_the_reason_for_a_skip(by_hand):
+    assert by_hand["stages"].skip_reason["no_target"].dropna().tolist() == ["There is no target column"]
+
+
+def test_no_category_is_left_out(by_hand):
+    header, *rows = lines_of(by_hand, "many_values")
+    assert header.count(",") == 1_499 and [row.split(",").index("1") for row in rows] == list(range(1_500))
+
+
+def test_rules_stand_in_for_missing_steps_and_the_report_follows_them(by_hand):
+    assert lines_of(by_hand, "by_rule") == ["y,x,c_a,c_b,c_c", "0,1,1,0,0", "1,2,0,1,0", "0,2,0,0,1", "1,3,1,0,0"]
+    stages = by_hand["stages"].loc["by_rule"].sort_values("stage_no")
+    assert stages[["status", "columns_after", "missing_after"]].values.tolist() == [
+        ["completed", 3, 1],
+        ["completed", 3, 0],
+        ["completed", 5, 0],
+    ]
+    report = by_hand["reports"].loc["by_rule"]
+    assert list(map(str, report.quality_before.values())) == ["22.9", "25.0", "19.7", "25.0", "92.6", "Excellent"]
+    assert list(map(str, report.quality_after.values())) == ["25.0", "25.0", "21.0", "25.0", "96.0", "Excellent"]
+    bars = by_hand["charts"].loc["by_rule"].sort_values("bin_no")
+    assert bars[["category", "value_count", "height"]].values.tolist() == [["a", 2, 1], ["b", 1, 0.5], ["c", 1, 0.5]]
+    scaling = by_hand["charts"].loc["encoded_first"].query("stage == 'transformation' and value_count > 0")
+    assert scaling.sort_values(["phase", "bin_no"]).left_edge.tolist() == pytest.approx([0, 0.5, 11 / 12, 0, 1, 11 / 6])
+
+
+def test_rules_prepare_every_upload(spark, data_dir, job_dir):
+    rows = queries.uploads_prepare_auto(spark, data_dir, job_dir).collect()
+
+    expected, strategies = [], Counter()
+    for upload in each_upload(data_dir):
+        frame, texts = upload.frame, set(upload.frame) - set(numeric(upload.frame))
+        spared = [*upload.identifiers(), *(no for no in numeric(frame) if upload.names[no] == "outcome")]
+        for stage in ("imputation", "encoding", "transformation"):
+            steps = rule_steps(frame, stage, None, spared, texts)
+            frame = with_steps(frame, stage, steps)
+            strategies.update(steps.values())
+        expected += [(upload.upload_id, line_no, features) for line_no, *features in cells(frame)]
+    assert_same_rows(rows, expected)
+    actions, categories, reports, charts = published(spark, job_dir, "actions", "categories", "reports", "charts")
+    assert Counter(actions.strategy[actions.strategy != "keep"]) == strategies
+    assert categories.groupby(["upload_id", "column_no"]).share.sum().tolist() == pytest.approx(
+        [1] * (strategies["label"] + strategies["onehot"] + strategies["frequency"])
+    )
+    assert set(reports.upload_id[reports.error.isna()]) == {upload.upload_id for upload in each_upload(data_dir)}
+    assert set(charts.stage) == {"encoding", "transformation"} and set(charts.phase) == {"before", "after"}
+
 
+def test_components_of_every_upload(spark, data_dir, job_dir):
+    found = queries.uploads_pca_project(spark, data_dir, job_dir).toPandas().sort_values("line_no")
 
-@pytest.mark.parametrize(
-    ("request_text", "sizes", "refused"),
-    [
-        ("['encoding', 'transformation']", ["1.0", "0.0", "0.5"], 0),
-        ("['transformation', 'encoding']", ["2", "0", "1"], 1),
-    ],
-)
-def test_stage_order_matters_and_a_broken_file_stops_nothing(spark, job_dir, request_text, sizes, refused):
-    good = ["port,zip,size", '"a,b",007,s', "NA,010,l", "A,011,m"]
-    steps = [("encoding", "port", "onehot"), ("encoding", "size", "label"), ("transformation", "size", "minmax_scaler")]
+    written, reports = (table.set_index("upload_id") for table in published(spark, job_dir, "dataset", "reports"))
+    uploads = [upload for upload in each_upload(data_dir) if upload.objective is not None and len(upload.frame)]
+    assert set(found.upload_id) == {upload.upload_id for upload in uploads}
+    for upload in uploads:
+        own, features = found[found.upload_id == upload.upload_id], upload.frame[upload.features()]
+        assert list(own.line_no) == list(upload.frame.index) and set(own.target_no) == {upload.target()}
+        centred = (features - features.mean()).fillna(0).loc[:, features.nunique() > 1].to_numpy()
+        if not centred.size:
+            assert own.variance_explained.isna().all() and reports.skip_reason[upload.upload_id]
+            continue
+        _, singular, axes = np.linalg.svd(centred, full_matrices=False)
+        shares = np.cumsum(singular**2) / np.sum(singular**2)
+        axes = axes[: np.searchsorted(shares, 0.95, side="right") + 1]
+        axes *= np.sign([[axis[np.argmax(abs(axis) >= abs(axis).max() - 1e-9)]] for axis in axes])
+        assert np.stack(own.components) == pytest.approx(centred @ axes.T, abs=1e-6)
+        assert own.variance_explained.to_numpy() == pytest.approx(shares[len(axes) - 1])
+        header = as_upload(0, written.loc[[upload.upload_id]]).names.values()
+        assert list(header) == [*(f"PC{n + 1}" for n in range(len(axes))), upload.names[upload.target()]]
 
-    # The second file is corrupted on purpose.
-    lines, reports = run_files(spark, job_dir, [good, [*good, '"open']], request_text, steps)
 
-    rows = map(",".join, zip(["007", "010", "011"], sizes, ["0,1", "0,0", "1,0"]))
-    assert lines == ['zip,size,port_A,"port_a,b"', *rows]
-    assert [(report.status, report.steps_refused) for report in reports] == [("prepared", refused), ("parse_error", 3)]
+def test_balancing_every_upload(spark, data_dir, job_dir):
+    tables = [spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("uploads", "upload_lines")]
+    classifications = tables[0].selectExpr("upload_id", "IF(upload_id = 2, '', 'classification') AS learning_objective")
+    found = balance_uploads(classifications, Datasets(tables[1]), job_dir, Rules(smote_from_rows=20)).toPandas()
 
+    written, reports = published(spark, job_dir, "dataset", "reports")
+    assert (written.line_no > 0).sum() == len(found) == reports.rows_after.sum()
+    assert (reports.strategy.isna() == reports.skip_reason.notna()).all() and "smote" in set(reports.strategy)
+    for upload in each_upload(data_dir):
+        upload.objective = None if upload.objective is None or upload.upload_id == 2 else "classification"
+        own = found[found.upload_id == upload.upload_id]
+        if not upload.has_classes():
+            assert own.empty
+            continue
+        labels = upload.frame[upload.target()].dropna()
+        features = upload.frame.loc[labels.index, upload.features()].pipe(lambda x: x.fillna(x.median()).fillna(0))
+        sizes = labels.value_counts().sort_index()
+        if ratio(int(sizes.max()), int(sizes.min()), 2) > 1.5:
+            sizes[sizes > 1 if len(labels) >= 20 else sizes.index == sizes.idxmin()] = sizes.max()
+        assert sorted(own.base_line[~own.added]) == list(labels.index) and set(own.target_no) == {upload.target()}
+        assert own.base_line.map(labels).value_counts().to_dict() == sizes.to_dict()
+        assert list(own.class_rows) == list(own.base_line.map(labels).map(sizes))
+        assert list(own.gap.notna()) == list(own.added & (len(labels) >= 20))
+        for row in own.itertuples():
+            expected = base = features.loc[row.base_line]
+            if not pd.isna(row.gap):
+                others = features[labels == labels[row.base_line]].drop(row.base_line)
+                distances = np.sqrt(np.square(others - base).sum(axis=1))
+                assert distances[row.neighbour_line] <= distances.nsmallest(5).max() + 1e-9
+                expected = base + row.gap * (others.loc[row.neighbour_line] - base)
+            assert list(row.features) == pytest.approx(list(expected), abs=1e-9)
 
-def test_wide_uneven_uploads_are_narrowed_and_balanced(spark, job_dir):
-    rng = np.random.default_rng(6)
-    labels = np.arange(40) < 10
-    frame = pd.DataFrame({f"f{n}": rng.normal(size=40) + 9 * labels * (n % 2) for n in range(10)}).assign(label=labels)
 
-    lines, (report,) = run_files(spark, job_dir, [frame.to_csv(index=False).splitlines()], "unreadable", [])
+def test_undersampling_every_upload(spark, data_dir, job_dir):
+    found = queries.uploads_undersample(spark, data_dir, job_dir).toPandas().sort_values("line_no")
 
-    assert lines[0] == "f1,f3,f5,f7,f9,label"
-    assert [sum(line.endswith(label) for line in lines) for label in ("True", "False")] == [30, 30]
-    assert (report.target, report.features_removed, report.oversampled) == ("label", 5, True)
+    written, reports = published(spark, job_dir, "dataset", "reports")
+    uploads = [upload for upload in each_upload(data_dir) if upload.has_classes()]
+    assert set(found.upload_id) == {upload.upload_id for upload in uploads} and not found.kept.all()
+    assert set(reports.upload_id[reports.skip_reason.isna()]) == set(found.upload_id[~found.kept])
+    for upload in uploads:
+        own, labels = found[found.upload_id == upload.upload_id].set_index("line_no"), upload.frame[upload.target()]
+        sizes = labels.value_counts().sort_index()
+        if ratio(int(sizes.max()), int(sizes.min()), 2) > 1.5:
+            sizes[sizes.idxmax()] = sizes.min()
+        assert labels[own.kept].value_counts().to_dict() == sizes.to_dict() and own.kept[labels.isna()].all()
+        assert list(own.class_rows) == list(labels.map(sizes).fillna(labels.isna().sum()))
+        stored = as_upload(0, written[written.upload_id == upload.upload_id])
+        assert (stored.names, list(stored.frame.index)) == (upload.names, list(own.index[own.kept]))
