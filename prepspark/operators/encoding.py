@@ -107,7 +107,10 @@ class Recode(Rewrite):
 
 @dataclass(frozen=True)
 class Lookup(Rewrite):
-    """`Recode` for any number of categories, from a `table` of `category`, `value_count` and `encoded`."""
+    """`Recode` for any number of categories, from a `table` of `category`, `value_count` and `encoded`.
+
+    `size_in_bytes` counts this mapping and the smaller ones of its stage, which share one limit for broadcasts.
+    """
 
     distinct_count: int
     size_in_bytes: int
@@ -182,7 +185,9 @@ class Categories:
         vocabulary, feature = self.vocabularies[name], self.columns.index(name)
         own = table.where(f"feature = {feature}")
         mapping = own.selectExpr(f"{self.counts.slots[feature]} AS category", "value_count", f"{encoded} AS encoded")
-        return Lookup(name, strategy, vocabulary.distinct_count, vocabulary.size_in_bytes, mapping)
+        sizes = (other.size_in_bytes for other in self.vocabularies.values())
+        together = sum(size for size in sizes if size <= vocabulary.size_in_bytes)
+        return Lookup(name, strategy, vocabulary.distinct_count, together, mapping)
 
     def _entries(self, features: list[int]) -> dict[int, list[tuple[str, int]]]:
         """The sorted (category, count) pairs of the features."""

@@ -59,10 +59,9 @@ def fit_imputation(stats: TableStats, strategies: Mapping[str, str], empty_fill:
     strategies = usable_strategies("imputation", strategies, stats.df)
     drops = {name: DropMissing(name, "drop_rows") for name in columns_with(strategies, "drop_rows")}
     seen = stats_in_order(stats, dict.fromkeys(strategies) | {name: step.keeps() for name, step in drops.items()})
-    moments, quartiles, frequencies = concurrently(
+    (moments, quartiles), frequencies = concurrently(
         stats.df.sparkSession,
-        lambda: seen.moments(columns_with(strategies, "mean")),
-        lambda: seen.quartiles(columns_with(strategies, "median")),
+        lambda: seen.moments_and_quartiles(columns_with(strategies, "mean"), columns_with(strategies, "median")),
         lambda: seen.frequencies(columns_with(strategies, "mode")),
     )
     data_types = dict(stats.df.dtypes)

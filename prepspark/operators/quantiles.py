@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,28 +93,40 @@ class _Histogram(NamedTuple):
         return _Bucket(feature, int(ends[place]) - size, size, float(self.lows[place]), float(self.highs[place]))
 
 
-def feature_quartiles(values: DataFrame, width: int, exact: bool = True) -> dict[int, Quartiles]:
-    """The quartiles of each of `width` melted features. Features without values are left out."""
-    found = feature_quantiles(values, width, list(SHARES.values()), exact)
+def feature_quartiles(
+    values: DataFrame, width: int, exact: bool = True, first_counts: pa.Table | None = None
+) -> dict[int, Quartiles]:
+    """The quartiles of each of `width` melted features, from their `first_pass` if that has been made.
+
+    Features without values are left out.
+    """
+    counts = first_pass(values, width) if first_counts is None else first_counts
+    found = _narrow(values, counts, width, list(SHARES.values()), exact)
     return {feature: Quartiles(*quartiles) for feature, quartiles in found.items()}
 
 
 def exact_quantile(df: DataFrame, name: str, share: float) -> float | None:
     """One quantile of a column of finite numbers; None if it has no values."""
     values = df.select(F.lit(0).alias("feature"), column(name).cast("double").alias("x")).where("x IS NOT NULL")
-    return feature_quantiles(values, 1, [share]).get(0, [None])[0]
+    return _narrow(values, first_pass(values, 1), 1, [share], exact=True).get(0, [None])[0]
 
 
-def feature_quantiles(
-    values: DataFrame, width: int, shares: Sequence[float], exact: bool = True
-) -> dict[int, list[float]]:
+def first_pass(values: DataFrame, width: int, *further: str) -> pa.Table:
+    """Count the first `width` features in logarithmic buckets. Any later ones get one bucket, for `further` SQL."""
     budget = QUANTILE_BUCKETS.of(values.sparkSession)
-    rank_error = 0 if exact else ESTIMATE_RANK_ERROR
     resolution = max(1, min(_FINEST_RESOLUTION, budget // (_USUAL_LOG_RANGE * width)))
     log_bucket = f"bigint(signum(x) * (ln(abs(x)) + {_LOG_OFFSET}) * {resolution})"
+    return _bucket_counts(values, "feature", f"IF(feature < {width}, {log_bucket}, 0)", *further)
+
+
+def _narrow(
+    values: DataFrame, first_counts: pa.Table, width: int, shares: Sequence[float], exact: bool
+) -> dict[int, list[float]]:
+    budget = QUANTILE_BUCKETS.of(values.sparkSession)
+    rank_error = 0 if exact else ESTIMATE_RANK_ERROR
     sizes: dict[int, int] = {}
     holders: dict[tuple[int, int], _Bucket] = {}
-    for feature, histogram in _histograms(values, "feature", log_bucket):
+    for feature, histogram in _histograms(first_counts, "feature"):
         sizes[feature] = int(histogram.sizes.sum())
         for share in shares:
             for rank in _ranks(sizes[feature], share):
@@ -192,15 +205,19 @@ def _split(values: DataFrame, buckets: set[_Bucket], width: int, budget: int) ->
     parts = max(_FEWEST_PARTS, budget // len(buckets))
     spans = [bucket.high - bucket.low if bucket and bucket.size > parts else None for bucket in slots]
     part = f"coalesce(floor((x - {per_feature(lows, 'slot')}) / {per_feature(spans, 'slot')} * {parts}), x)"
-    return {slots[slot]: histogram for slot, histogram in _histograms(inside, "slot", part if any(spans) else "x")}
+    counts = _bucket_counts(inside, "slot", part if any(spans) else "x")
+    return {slots[slot]: histogram for slot, histogram in _histograms(counts, "slot")}
 
 
-def _histograms(values: DataFrame, group: str, bucket: str) -> Iterator[tuple[int, _Histogram]]:
-    """Each group's buckets in rising order. `bucket` must never fall as `x` rises."""
-    counted = values.groupBy(group, F.expr(f"coalesce({bucket}, 0) AS bucket")).agg(
-        F.count("*").alias("size"), F.min("x").alias("low"), F.max("x").alias("high")
-    )
-    table = counted.drop("bucket").toArrow().sort_by([(group, "ascending"), ("low", "ascending")])
+def _bucket_counts(values: DataFrame, group: str, bucket: str, *further: str) -> pa.Table:
+    """The `size`, `low` and `high` of each group's buckets. `bucket` must never fall as `x` rises."""
+    aggregates = map(F.expr, ("count(*) AS size", "min(x) AS low", "max(x) AS high", *further))
+    return values.groupBy(group, F.expr(f"coalesce({bucket}, 0) AS bucket")).agg(*aggregates).drop("bucket").toArrow()
+
+
+def _histograms(counts: pa.Table, group: str) -> Iterator[tuple[int, _Histogram]]:
+    """Each group's buckets in rising order."""
+    table = counts.sort_by([(group, "ascending"), ("low", "ascending")])
     groups, sizes, lows, highs = (table[name].to_numpy() for name in (group, "size", "low", "high"))
     names, starts = np.unique(groups, return_index=True)
     for name, start, end in zip(names, starts, [*starts[1:], len(groups)]):

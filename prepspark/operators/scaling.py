@@ -25,7 +25,6 @@ from prepspark.operators.steps import (
     fit_and_apply,
     usable_strategies,
 )
-from prepspark.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -68,10 +67,9 @@ class ScaleRobustly(Rewrite):
 def fit_scaling(stats: TableStats, strategies: Mapping[str, str]) -> FittedStage:
     """Fit one scaler per column. Gaps are left out of the fit and stay gaps."""
     strategies = usable_strategies("transformation", strategies, stats.df)
-    moments, quartiles = concurrently(
-        stats.df.sparkSession,
-        lambda: stats.moments(columns_with(strategies, "standard_scaler", "minmax_scaler", "log_transform")),
-        lambda: stats.quartiles(columns_with(strategies, "robust_scaler")),
+    moments, quartiles = stats.moments_and_quartiles(
+        columns_with(strategies, "standard_scaler", "minmax_scaler", "log_transform"),
+        columns_with(strategies, "robust_scaler"),
     )
 
     def step(name: str, strategy: str) -> Step:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +18,7 @@ from prepspark.functions.families import scalar_columns
 from prepspark.functions.rounding import percent
 from prepspark.functions.sql import column, quoted
 from prepspark.operators.long_form import ValueCounts, melt, per_feature
-from prepspark.operators.quantiles import Quartiles, feature_quartiles
+from prepspark.operators.quantiles import Quartiles, feature_quartiles, first_pass
 from prepspark.settings import BROADCAST_BYTES
 from prepspark.sources.scratch import materialize
 
@@ -186,6 +187,24 @@ class TableStats:
     def quartiles(self, columns: Sequence[str]) -> dict[str, Quartiles | None]:
         return self._remembered("quartiles", columns, self._measure_quartiles)
 
+    def moments_and_quartiles(
+        self, for_moments: Sequence[str], for_quartiles: Sequence[str]
+    ) -> tuple[dict[str, Moments], dict[str, Quartiles | None]]:
+        """The moments of some columns are gathered in the first pass for the quartiles of others."""
+        ranked = [name for name in for_quartiles if name not in self._known["quartiles"]]
+        summed = [name for name in for_moments if name not in self._known["moments"]]
+        if ranked and summed:
+            further = (f"{_MOMENTS[name]} AS {name}" for name in ("mean", "variance"))
+            counts = first_pass(self._melted([*ranked, *summed]), len(ranked), *further)
+            is_ranked = pc.field("feature") < len(ranked)
+            found = feature_quartiles(self._melted(ranked), len(ranked), self.exact, counts.filter(is_ranked))
+            self._known["quartiles"].update((name, found.get(feature)) for feature, name in enumerate(ranked))
+            self._known["moments"].update(dict.fromkeys(summed, Moments()))
+            for row in counts.filter(~is_ranked).to_pylist():
+                figures = (row[name] for name in ("size", "mean", "variance", "low", "high"))
+                self._known["moments"][summed[row["feature"] - len(ranked)]] = Moments(*figures)
+        return self.moments(for_moments), self.quartiles(for_quartiles)
+
     def distributions(self, columns: Sequence[str]) -> dict[str, Distribution]:
         return self._remembered("distributions", columns, self._measure_distributions)
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from prepspark.functions.families import all_present, numeric_columns, text_columns
@@ -14,10 +15,11 @@ from prepspark.functions.sql import array, count_true, quoted
 from prepspark.operators.encoding import Lookup
 from prepspark.operators.pca import Project
 from prepspark.operators.steps import FittedStage, Step, first_drop
-from prepspark.session import unfused
+from prepspark.session import concurrently, unfused
 
 _ALIVE = "_alive"
 _MAX_FUSED_COLUMNS = 12
+_MAX_OBSERVED_STEPS = 32
 
 
 @dataclass(frozen=True)
@@ -56,20 +58,25 @@ def _with_stand_ins(stage: FittedStage) -> FittedStage:
     return FittedStage(stage.name, tuple(steps))
 
 
-def audit(df: DataFrame, stages: Sequence[FittedStage]) -> tuple[Shape, list[StageCounts]]:
+def audit(
+    df: DataFrame, stages: Sequence[FittedStage], sink: Callable[[DataFrame], None] | None = None
+) -> tuple[Shape, list[StageCounts]]:
     """The shape of the table that the stages were fitted on, and the counts of each stage in turn.
 
     Dropped rows are marked instead of removed. Each row so gathers its share of every count on its way
-    through the stages, and one aggregation adds them all up.
+    through the stages, and one aggregation adds them all up. If a `sink` writes the prepared rows, they are
+    counted as they pass, which saves a scan. Wide tables are faster counted on their own.
     """
-    tallies: list[str] = []
+    tallies: dict[str, int] = {}
+    observed = sink is not None and sum(len(stage.steps) for stage in stages) <= _MAX_OBSERVED_STEPS
 
     def data(marked: DataFrame) -> DataFrame:
         return marked.drop(_ALIVE, *tallies)
 
     def tally(marked: DataFrame, shares: Iterable[str]) -> DataFrame:
-        tallies.append(f"_tally{len(tallies)}")
-        tallied = marked.withColumn(tallies[-1], F.expr(array(shares)))
+        name, listed = f"_tally{len(tallies)}", list(shares)
+        tallies[name] = len(listed)
+        tallied = marked.withColumn(name, F.expr(array(listed)))
         return unfused(tallied) if len(df.columns) > _MAX_FUSED_COLUMNS else tallied
 
     def tally_shape(marked: DataFrame) -> DataFrame:
@@ -87,14 +94,21 @@ def audit(df: DataFrame, stages: Sequence[FittedStage]) -> tuple[Shape, list[Sta
     for place, stage in enumerate(stages):
         if stage.steps:
             # Only the outlier stage's counts depend on values. The others' depend on gaps alone.
-            values_matter = any(later.name == "outlier" for later in stages[place:])
+            values_matter = observed or any(later.name == "outlier" for later in stages[place:])
             rewrite = (stage if values_matter else _with_stand_ins(stage)).rewrite
             marked = tally_shape(rewrite(tally_steps(marked, stage.steps)))
         results.append(data(marked))
 
-    shares = marked.selectExpr(f"posexplode(concat({', '.join(tallies)})) AS (place, share)").where("share > 0")
-    sums = dict(shares.groupBy("place").agg(F.sum("share")).collect())
-    totals = (sums.get(place, 0) for place in count())
+    if observed:
+        observation, cells = Observation(), (F.col(name)[at] for name, size in tallies.items() for at in range(size))
+        sink(data(marked.observe(observation, F.array(*map(F.sum, cells)).alias("sums")).where(_ALIVE)))
+        sums = dict(enumerate(observation.get["sums"]))
+    else:
+        shares = marked.selectExpr(f"posexplode(concat({', '.join(tallies)})) AS (place, share)").where("share > 0")
+        prepared = reduce(lambda rows, stage: stage.apply(rows), stages, df) if sink else None
+        added_up = shares.groupBy("place").agg(F.sum("share"))
+        sums = dict(concurrently(df.sparkSession, added_up.collect, lambda: sink and sink(prepared))[0])
+    totals = (sums.get(place) or 0 for place in count())
 
     def next_shape(table: DataFrame) -> Shape:
         rows, gaps = next(totals), next(totals)

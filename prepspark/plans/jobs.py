@@ -32,7 +32,7 @@ from prepspark.plans import report
 from prepspark.plans.plan import Plan
 from prepspark.plans.preparation import Preparation
 from prepspark.plans.runner import Run, run_plan
-from prepspark.plans.score import score_run
+from prepspark.plans.score import count_outliers, score_run
 from prepspark.session import concurrently
 from prepspark.sources import files
 from prepspark.sources.csv_files import CsvOptions, read_csv, write_csv
@@ -136,20 +136,19 @@ def _write_run(
 ) -> JobResult:
     spark, warnings = version.spark, [*warnings, *run.warnings]
 
-    def measure() -> list[dict]:
-        score = [row.asDict() for row in score_run(run).collect()] if with_report else []
-        version.write_records("stages", [stage.record() for stage in run.reports])
-        version.write_records("actions", run.action_log())
-        return score
+    def sink(rows: DataFrame) -> DataFrame:
+        return write_csv(rows, version.path(DATASET)) if as_csv else version.write_table(DATASET, rows)
 
-    dataset, score, profile, *_ = concurrently(
+    dataset, profile, *_ = concurrently(
         spark,
-        lambda: write_csv(run.data, version.path(DATASET)) if as_csv else version.write_table(DATASET, run.data),
-        measure,
+        lambda: run.write(sink),
         lambda: run.profile,
         lambda: run.preparation.save(spark, version.path(PREPARATION)),
         lambda: version.write_records("charts", run.charts()) if with_report else None,
+        lambda: count_outliers(run) if with_report else None,
     )
+    version.write_records("stages", [stage.record() for stage in run.reports])
+    version.write_records("actions", run.action_log())
     files.write_text(spark, version.path("plan.json"), run.plan.to_json())
     version.write_records("status", [{"status": "completed", "errors": [], "warnings": warnings}])
     if profile:
@@ -158,6 +157,7 @@ def _write_run(
         version.write_table("class_balance", sampling.balance.report())
     sections = {}
     if with_report:
+        score = [row.asDict() for row in score_run(run).collect()]
         sections = report.run_sections(run, source, score, warnings)
         version.write_records("quality", score)
         version.write_records("preview", preview_rows(dataset))

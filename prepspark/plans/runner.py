@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import cached_property, partial
 from typing import Any
 
@@ -80,6 +80,7 @@ class Run:
     plan: Plan
     source: TableStats
     outcomes: Sequence[StageOutcome]
+    _counts: list = field(default_factory=list, init=False, repr=False, compare=False)
 
     @property
     def data(self) -> DataFrame:
@@ -131,16 +132,29 @@ class Run:
             for bar in bars
         ]
 
-    @cached_property
-    def _audit(self) -> tuple[Shape, list[StageCounts]]:
+    def write(self, sink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Give the prepared rows to a function that writes them, and take the reports' counts on the way."""
+        written = []
+        self._counts[:] = self._count(lambda rows: written.append(sink(rows)))
+        return written[0]
+
+    @property
+    def _audit(self) -> list:
+        self._counts[:] = self._counts or self._count()
+        return self._counts
+
+    def _count(self, sink: Callable[[DataFrame], None] | None = None) -> tuple[Shape, list[StageCounts]]:
         """One scan for the stages before class balancing, and one for those after it."""
         stages = [outcome.fitted for outcome in self.outcomes]
-        cut = next((place for place, outcome in enumerate(self.outcomes) if outcome.resampled), len(stages))
-        first, counts = audit(self.source.df, stages[:cut])
-        if cut == len(stages):
-            return first, counts
+        cut = next((place for place, outcome in enumerate(self.outcomes) if outcome.resampled), None)
+        if cut is None:
+            return audit(self.source.df, stages, sink)
+        (first, counts), (balanced, later) = concurrently(
+            self.data.sparkSession,
+            lambda: audit(self.source.df, stages[:cut]),
+            lambda: audit(self.outcomes[cut].after.df, stages[cut + 1 :], sink),
+        )
         unbalanced = counts[-1].after if counts else first
-        balanced, later = audit(self.outcomes[cut].after.df, stages[cut + 1 :])
         balancing = StageCounts(unbalanced, balanced, [abs(balanced.row_count - unbalanced.row_count)])
         return first, [*counts, balancing, *later]
 

@@ -66,7 +66,7 @@ def measure_quality(phases: Mapping[str, TableStats]) -> DataFrame:
 def _dimensions(run: Run) -> dict[str, tuple[str, str]]:
     """SQL for each dimension's score before and after."""
     reports, outliers, imbalance = concurrently(
-        run.data.sparkSession, lambda: run.reports, partial(_count_outliers, run), partial(_imbalance_ratio, run)
+        run.data.sparkSession, lambda: run.reports, partial(count_outliers, run), partial(_imbalance_ratio, run)
     )
     completed = {report.stage for report in reports if report.status == COMPLETED}
     first = run.input_shape
@@ -85,7 +85,7 @@ def _dimensions(run: Run) -> dict[str, tuple[str, str]]:
     }
 
 
-def _count_outliers(run: Run) -> int:
+def count_outliers(run: Run) -> int:
     """The outliers that the outlier stage met, or those of the input if there was no such stage."""
     stage = run.outcome("outlier")
     stats = stage.before if stage else run.source

@@ -6,6 +6,7 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prepspark.functions.names import looks_like_identifier
 from prepspark.functions.rounding import percent
 from prepspark.operators.classes import ClassBalance
 from prepspark.operators.statistics import TableStats
@@ -40,7 +41,7 @@ def suggest_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_outlier_handling(spark: SparkSession, data_dir: str) -> DataFrame:
     """A treatment for every column of the air readings that has outliers, sparing ids and the target."""
     stats = TableStats(read_table(spark, data_dir, "air_readings"))
-    chosen = Rules().outliers(stats, spared=["pm25"])
+    chosen = Rules().outliers(stats, spared=["pm25", *filter(looks_like_identifier, stats.df.columns)])
     rows = [(name, shape.outlier_pct, chosen[name]) for name, shape in stats.distributions(list(chosen)).items()]
     return small_table(spark, rows, "column_name STRING, outlier_pct DOUBLE, strategy STRING")
 
@@ -61,7 +62,7 @@ def suggest_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scaler for every numeric column of the inspections, from its role, skew and outliers."""
     stats = TableStats(read_table(spark, data_dir, "inspections"))
-    chosen = Rules().scaling(stats, spared=["service_hours"])
+    chosen = Rules().scaling(stats, spared=["service_hours", *filter(looks_like_identifier, stats.df.columns)])
     rows = [(name, shape.outliers, chosen[name]) for name, shape in stats.distributions(list(chosen)).items()]
     return small_table(spark, rows, "column_name STRING, outlier_count BIGINT, strategy STRING")
 
