@@ -8,16 +8,18 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column
+from pyspark.sql.pandas.types import from_arrow_type
 
 from prepspark.llm.texts import evaluated_once, valid_text
 
@@ -25,6 +27,7 @@ from prepspark.llm.texts import evaluated_once, valid_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # No match of that pattern runs from another character into white space, or looks across such a place.
 _SAFE_BOUNDARY = re.compile(r"(?<=\S)[ \t\r\n]")
+_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -84,22 +87,32 @@ class _Codec:
 
 def encode(text: Column | str, ranks: Ranks) -> Column:
     """The ids of each whole text. Null and empty texts have none, and special tokens' strings are ordinary text."""
-
-    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _Codec(ranks)
-        for texts in batches:
-            yield pa.array((codec.encode(text.as_py() or "") for text in texts), pa.binary(), size=len(texts))
-
-    return evaluated_once(encode_batches, "BINARY")(valid_text(text))
+    return _per_value(lambda codec, own: codec.encode(own or ""), ranks, pa.binary())(valid_text(text))
 
 
 def decode(ids: Column | str, ranks: Ranks) -> Column:
     """The bytes that the ids stand for. Null if the value is null, cut off, or holds an id that has no token."""
+    return _per_value(lambda codec, own: None if own is None else codec.decode(own), ranks, pa.binary())(ids)
+
+
+def encode_and_decode(text: Column | str, ranks: Ranks) -> Column:
+    """A struct of the `ids` that `encode` gives and the bytes `decoded` from them, computed in one Python worker."""
+
+    def both(codec: _Codec, own: str | None) -> tuple[bytes, bytes | None]:
+        ids = codec.encode(own or "")
+        return ids, codec.decode(ids)
+
+    return _per_value(both, ranks, pa.struct({"ids": pa.binary(), "decoded": pa.binary()}))(valid_text(text))
+
+
+def _per_value(function: Callable[[_Codec, Any], Any], ranks: Ranks, result: pa.DataType) -> Callable[..., Column]:
+    """Build the codec once per task. Results are larger than their input, so they go back in small batches."""
 
-    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _Codec(ranks)
         for values in batches:
-            decoded = (codec.decode(value.as_py()) if value.is_valid else None for value in values)
-            yield pa.array(decoded, pa.binary(), size=len(values))
+            for start in range(0, len(values), _ROWS_AT_ONCE):
+                part = values[start : start + _ROWS_AT_ONCE]
+                yield pa.array([function(codec, value) for value in part.to_pylist()], result)
 
-    return evaluated_once(decode_batches, "BINARY")(ids)
+    return evaluated_once(apply, from_arrow_type(result).simpleString())

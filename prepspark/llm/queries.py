@@ -120,12 +120,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of BPE tokens, with checksums of its ids and of the bytes that they decode to."""
     ranks = bpe.Ranks.load(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = read_raw_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", ranks).alias("ids"))
-    return encoded.select(
+    docs = read_raw_table(spark, data_dir, "documents")
+    return docs.select("doc_id", bpe.encode_and_decode("text", ranks).alias("coded")).select(
         "doc_id",
-        F.expr("octet_length(ids) DIV 4").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.expr("octet_length(coded.ids) DIV 4").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
