@@ -86,7 +86,10 @@ class _Codec:
 
 
 def encode(text: Column | str, ranks: Ranks) -> Column:
-    """The ids of each whole text. Null and empty texts have none, and special tokens' strings are ordinary text."""
+    """The ids of each whole text, however long. Equal texts get equal ids, and no other column is touched.
+
+    Null and empty texts have no ids, and the strings of special tokens are ordinary text.
+    """
     return _per_value(lambda codec, own: codec.encode(own or ""), ranks, pa.binary())(valid_text(text))
 
 

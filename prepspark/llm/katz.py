@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepspark.llm.arrays import find, first_occurrences, key_runs, mix
+from prepspark.llm.arrays import find, first_occurrences, mix
 from prepspark.llm.ngrams import (
     END,
     LARGEST_DISCOUNTED,
@@ -41,6 +41,7 @@ from prepspark.llm.ngrams import (
 )
 from prepspark.llm.tables import stored
 from prepspark.llm.texts import blocks, id_and_text, valid_text
+from prepspark.operators.kernels import key_runs
 from prepspark.sources.tables import small_table
 
 _BLOCK_BYTES = 2**22
@@ -108,7 +109,8 @@ def score_texts(docs: DataFrame, model: KatzModel, *, id_col: str = "doc_id", te
 
     `unigram_score` is the same under unigrams with half a count added, a yardstick for what context gains. A null
     text is empty. Rows that share an id are summed into one, and rows without an id aren't scored. To a model that
-    saw no rows every token is unknown, with probability 1.
+    saw no rows every token is unknown, with probability 1. Texts of any length are scored whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     layout, spark = model.estimates.layout, docs.sparkSession
     lanes = _lanes(model)

@@ -116,7 +116,8 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
     """A struct of the whole text's `language` and a confidence `score` from 0 to 1.
 
     A null text, a text without a letter, and any text under a model that had no examples is `und` with score 0.
-    Equal texts get equal results, and an exact tie goes to the language that sorts first.
+    Equal texts get equal results, and an exact tie goes to the language that sorts first. A text of any length
+    is read whole, and no other column is touched.
     """
     return per_block(model.predict, text, "language STRING, score DOUBLE", **_BLOCK)
 

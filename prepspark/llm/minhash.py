@@ -70,14 +70,13 @@ class Similarity:
         """Unite the class of each probe with those of all indexed texts like it, under the smallest of their labels.
 
         Pairs already in one class aren't compared, so a group of near copies costs about one probe and not all pairs.
-        No text may be without words.
         """
         hashes, bounds = self.shingle_sets(texts)
         index, least = InvertedIndex(self.signatures(hashes, bounds)), self.least_matches()
         distinct, shingles = first_occurrences(hashes)
         in_probe, sizes = np.zeros(len(distinct), bool), np.diff(bounds)
-        classes, waiting = classes.copy(), indexed.copy()
-        for probe in np.flatnonzero(probes):
+        classes, waiting = classes.copy(), indexed & (sizes > 0)
+        for probe in np.flatnonzero(probes & (sizes > 0)):
             waiting[probe] = False
             found = index.colliding(probe, least, among=waiting & (classes != classes[probe]))
             if len(found):

@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepspark.functions.sql import column
-from prepspark.llm.arrays import key_runs
 from prepspark.llm.components import connected_components
 from prepspark.llm.minhash import Similarity
 from prepspark.llm.tables import broadcast_if_small, helper_name, stored
 from prepspark.llm.texts import Texts, id_and_text, per_block
+from prepspark.operators.kernels import key_runs
 
 # A block holds about this weight. A document weighs its shingles and a fixed amount, which bounds a block's pairs.
 BLOCK_WEIGHT = 2**19
@@ -46,18 +46,19 @@ def near_duplicates(
     """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links reach) and whether it is `kept`.
 
     A text that is null or has no words is linked with nothing. So is a row without an id, which is kept and has a
-    null component. Rows that repeat an id count as one document and share its component.
+    null component. Rows that repeat an id count as one document and share its component. Texts of any length are
+    compared whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(docs, id_col, text_col)
     described = texts.select("id", per_block(similarity.describe, "text", _DESCRIPTION, 2**18).alias("set"))
     sets = stored(described.select("id", "set.*"), "signatures")
     linkable = sets.where("size > 0 AND id IS NOT NULL")
     copies = _equal_sets(linkable)
-    representatives = linkable.join(broadcast_if_small(copies), "id", "anti")
+    representatives = linkable.join(broadcast_if_small(copies), ["id", "first_sum"], "anti")
     members = _neighbourhoods(_prefixes(representatives, similarity.least_matches()), block_weight)
     links = _links(members, texts, similarity, block_weight)
 
-    components = connected_components(links.union(copies))
+    components = connected_components(links.union(copies.select("id", "label")))
     component = F.coalesce("component", "id")
     return sets.join(components, "id", "left").select(
         F.col("id").alias("doc_id"),
@@ -93,7 +94,7 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
     groups = sets.groupBy(*identity).agg(F.min("id").alias("label"), F.count("*").alias("copies"))
     repeated = stored(groups.where("copies > 1").drop("copies"), "repeated-sets")
     labelled = sets.select("id", *identity).join(broadcast_if_small(repeated), identity)
-    return stored(labelled.where("id != label").select("id", "label"), "copies")
+    return stored(labelled.where("id != label").select("id", "first_sum", "label"), "copies")
 
 
 def _prefixes(sets: DataFrame, least_matches: int) -> DataFrame:

@@ -24,22 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prepspark.functions.sql import column
-from prepspark.llm.arrays import (
-    bounds_of,
-    first_occurrences,
-    key_runs,
-    list_array,
-    mix,
-    ranges,
-    row_lists,
-    sorted_distinct,
-)
+from prepspark.llm.arrays import bounds_of, first_occurrences, list_array, mix, ranges, row_lists, sorted_distinct
 from prepspark.llm.forest import Forest
-from prepspark.operators.kernels import to_matrix
+from prepspark.operators.kernels import key_runs, to_matrix
 from prepspark.sources.tables import empty_table
 
 _RESULT = "query_id LONG, rank INT, vec_id LONG, distance DOUBLE"
 _FEWEST_SAMPLE_POINTS_PER_LEAF = 8
+_FEWEST_LEAVES_PER_TREE = 4
 _QUERIES_AT_ONCE = 64
 
 
@@ -108,7 +100,7 @@ def build_index(
     _, cell_of_leaf = np.unique((np.cumsum(leaf_sizes) - leaf_sizes / 2) // cell_rows, return_inverse=True)
     cell_tasks = bounds_of(np.bincount(cell_of_leaf, leaf_sizes) // (2 * cell_rows) + 1)
     needed = _leaves_needed(forest, corpus, sample.slice(0, probes), k)
-    budget = max(int(np.quantile(needed or [0], recall, method="higher")), 2 * trees)
+    budget = max(int(np.quantile(needed or [0], recall, method="higher")), _FEWEST_LEAVES_PER_TREE * trees)
     return VectorIndex(forest, cell_of_leaf, cell_tasks, k, budget)
 
 
@@ -123,7 +115,8 @@ def nearest_neighbours(
     """Per `query_id`, the nearest `vec_id` found other than its own, by `rank` from 1, with their exact `distance`.
 
     Ties go to the smaller id, and repeated rows count once. Rows take no part, on either side, if they lack an id
-    or their vector is null, zero, not of the indexed length, or holds a null or non-finite value.
+    or their vector is null, zero, not of the indexed length, or holds a null or non-finite value. Other columns are
+    ignored, and an empty table on either side gives no rows.
     """
     if index is None:
         return empty_table(vectors.sparkSession, _RESULT)

@@ -57,7 +57,8 @@ def find_personal_data(
 
     `seeds` may list the `kind` and `value` of further known identifiers. A pattern is trusted from `min_confidence`
     and `min_support` different instances. Of equally likely kinds the first in the alphabet wins. Every row gets a
-    result, also repeated ones and those without an id. A null or empty text has no spans.
+    result, also repeated ones and those without an id. A null or empty text has no spans, and a text of any length
+    is scanned whole. Other columns are ignored, and an empty table gives no rows.
     """
     if iterations < 1:
         raise ValueError("Bootstrapping needs at least one iteration")

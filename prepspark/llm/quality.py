@@ -90,7 +90,10 @@ def fit_ranker(
 
 
 def strength(text: Column | str, ranker: QualityRanker) -> Column:
-    """The strength of each whole text. Null counts as the empty text, and equal texts are equally strong."""
+    """The strength of each whole text, however long. No other column is touched.
+
+    Null counts as the empty text, whose shares are all 0. Equal texts are equally strong.
+    """
     return per_block(ranker.strengths, text, "DOUBLE")
 
 

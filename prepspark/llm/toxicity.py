@@ -137,7 +137,8 @@ def toxicity(text: Column | str, model: ToxicityModel, max_e_value: float = 0.05
 
     A passage runs from code point `start` to just before `end`. It is significant if a clean text of this length
     is expected to hold at most `max_e_value` as strong. Of segments with equal scores the shortest is taken. A text
-    without a significant passage, such as a null or empty one, has score 0 and p-value 1.
+    without a significant passage, such as a null or empty one, has score 0 and p-value 1. A text of any length is
+    scanned whole, equal texts get equal results, and no other column is touched.
     """
     return per_block(lambda texts: model.judge(texts, max_e_value), text, _RESULT)
 

@@ -84,6 +84,12 @@ def test_dropping_keeps_one_row_of_each_group_and_respects_the_exact_limit(spark
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [10, 5, 7, 8, 9, None]
 
 
+def test_an_id_with_several_texts_is_linked_through_each(spark):
+    first, second = (prose(random.Random(seed), 80) for seed in (1, 2))
+    rows = [(1, first), (5, first), (5, second), (5, None), (7, f"{second} more"), (7, "")]
+    assert [row.component_id for row in near_duplicates(documents(spark, rows)).collect()] == [1] * 6
+
+
 def test_an_empty_table_has_no_groups(spark, empty_corpus_dir):
     assert queries.duplicate_groups(spark, empty_corpus_dir).collect() == []
 
