@@ -17,6 +17,7 @@ from prepspark.llm.personal_data import find_personal_data, redact
 from prepspark.llm.quality import fit_ranker, quantile_cutoff, strength
 from prepspark.llm.queries import tokenizer_file
 from prepspark.llm.tables import stored
+from prepspark.sources.scratch import scratch_folder, scratch_space
 from prepspark.sources.tables import read_raw_table
 
 LEAST_LANGUAGE_SCORE = 0.5
@@ -71,5 +72,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's table `documents` through all stages, and return the stored pieces."""
     docs = read_raw_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with scratch_space(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
