@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM doesn't compile longer methods, which fused stages over wide tables would produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs over many uploads repeat the same plans in every turn, and so need to compile them only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams that recognise repeats keep one entry per id, which belongs on disk and not in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
