@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepspark.llm.arrays import binary_array, bounds_of, first_occurrences, mix, ranges
+from prepspark.llm.arrays import binary_array, bounds_of, first_occurrences, mix, ranges, struct_array
 from prepspark.llm.texts import Texts, blocks, evaluated_once, per_block, valid_text
 
 WINDOW = 64
@@ -103,12 +103,17 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
     Equal fingerprints give 1, also empty ones. An empty one and any other give 0. Null gives null.
     """
+    return evaluated_once(_compare_batch, "DOUBLE")(first, second)
 
-    def compare_batch(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = zip(left.to_pylist(), right.to_pylist())
-        return pa.array([None if None in pair else _compare(*pair) for pair in pairs], pa.float64())
 
-    return evaluated_once(compare_batch, "DOUBLE")(first, second)
+def match(text: Column | str, known: Column | str, rarity: Rarity) -> Column:
+    """A struct of the text's `fingerprint` and its `likeness` to a known one, computed in one Python worker."""
+
+    def match_batch(texts: pa.Array, others: pa.Array) -> pa.Array:
+        digests = pa.concat_arrays([rarity.digests(block) for _, block in blocks(texts, _BLOCK_BYTES)])
+        return struct_array(fingerprint=digests, likeness=_compare_batch(digests, others))
+
+    return evaluated_once(match_batch, "fingerprint BINARY, likeness DOUBLE")(valid_text(text), known)
 
 
 def entropies(texts: Texts) -> np.ndarray:
@@ -137,6 +142,11 @@ def entropies(texts: Texts) -> np.ndarray:
     return classes
 
 
+def _compare_batch(left: pa.Array, right: pa.Array) -> pa.Array:
+    pairs = zip(left.to_pylist(), right.to_pylist())
+    return pa.array([None if None in pair else _compare(*pair) for pair in pairs], pa.float64())
+
+
 def _compare(first: bytes, second: bytes) -> float:
     """Match each filter of the smaller chain with its best in the other, and average by the filters' bits."""
     if first == second or not first or not second:

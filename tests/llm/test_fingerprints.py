@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from prepspark.llm.fingerprints import ENTROPY_CLASSES, entropies, fingerprint, fit_rarity, likeness
+from prepspark.llm.fingerprints import ENTROPY_CLASSES, entropies, fingerprint, fit_rarity, likeness, match
 from prepspark.llm.texts import Texts
 from prepspark.sources.tables import small_table
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose
@@ -65,8 +65,8 @@ def test_likeness_follows_the_shared_part(spark):
     pairs = small_table(spark, expected, "a STRING, b STRING")
     rarity = fit_rarity(pairs, "a")
     digests = pairs.withColumns({"x": fingerprint("a", rarity), "y": fingerprint("b", rarity)})
-    for a, b, there, back in digests.select("a", "b", likeness("x", "y"), likeness("y", "x")).collect():
-        assert there == back == expected[a, b]
+    for a, b, y, there, back in digests.select("a", "b", "y", likeness("x", "y"), match("b", "x", rarity)).collect():
+        assert there == expected[a, b] and tuple(back) == (y, there)
 
 
 def test_empty_tables_and_null_fingerprints(spark):
