@@ -57,7 +57,7 @@ def pack_documents(
         raise ValueError("Packing needs at least one tier, and sizes of at least 1")
     windows = sorted(set(tiers))
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shuffled_type = np.min_scalar_type(max(TokenEncoder(definition).largest_id(), end_id))
+    shuffled_type = np.min_scalar_type(max(TokenEncoder(definition).largest_id, end_id))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder(definition)

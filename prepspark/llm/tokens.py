@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from prepspark.llm.arrays import binary_array, bounds_of, list_array
 from prepspark.llm.texts import Texts, byte_set
 
 _REMEMBERED_WORDS = 2**20
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 1024
 # The first UTF-8 bytes of all characters that may count as white space.
 _MAY_START_SPACE = np.frombuffer(byte_set([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]), bool)
 
@@ -31,20 +32,16 @@ class TokenEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        self._by_word = (
-            isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and self._tokenizer.normalizer is None
-            and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
-        )
+        self._tokenizer.post_processor = None
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._by_word = _is_plain_byte_level(self._tokenizer) and vocabulary.keys() >= set(ByteLevel.alphabet())
+        # A byte-level token is spelled with one character for each byte.
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
-
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
         if not self._by_word:
@@ -70,10 +67,27 @@ class TokenEncoder:
         return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return list_array(np.array(encoding.ids, np.uint32), bounds)
+        """Words that start like ordinary ones are strung together, and the ids are parted by their lengths."""
+        block = Texts.of(words)
+        starts, octets = block.bounds[:-1], np.append(block.octets(), np.uint8(0))
+        follows = (np.diff(block.bounds) > 1) & (octets[starts] == ord(" ")) & ~_MAY_START_SPACE[octets[starts + 1]]
+        runs = list(Texts(block.data, np.append(starts[~follows | (starts == 0)], len(block.data))))
+        (encoding,) = self._tokenizer.encode_batch_fast([runs], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        return list_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), block.bounds))
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+        and tokenizer.normalizer is None
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    )
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
