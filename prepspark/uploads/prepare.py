@@ -119,10 +119,12 @@ def _run_and_write(
     loaded = requests.where(F.col("status") == LOADED)
     plans = loaded.select("upload_id", "stages", "is_classification", "is_regression")
     start = Tables(datasets.rows.selectExpr("*", "0L AS copy_no"), columns, datasets.spread)
+    # Both have been measured already to find the targets, so the first turn reuses them.
     start.columns, start.value_counts = columns, datasets.value_counts
     run = UploadRun.of(start, plans, steps.where(F.col("verdict") == OK), rules, seed)
 
-    all_actions = stacked([steps.where(F.col("verdict") != OK), *(done.actions for done in run.treatments)])
+    refused = steps.where(F.col("verdict") != OK).selectExpr("*", "int(NULL) AS column_no")
+    all_actions = stacked([refused, *(done.actions for done in run.treatments)])
     encoders = [done.categories for done in run.treatments if done.categories is not None]
     layouts = plans.join(listed(run.final(run.figures), "layout", "column_name"), UPLOAD, "left")
     headers = layouts.selectExpr("upload_id", "coalesce(layout.column_name, array()) AS column_names")

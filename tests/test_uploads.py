@@ -13,7 +13,7 @@ from prepspark.functions.requests import COLUMN_STRATEGIES, NEEDS_NUMBERS
 from prepspark.functions.rounding import ratio
 from prepspark.queries import uploads as queries
 from prepspark.queries.statements import sql_statements
-from prepspark.sources.tables import small_table
+from prepspark.sources.tables import read_raw_table, small_table
 from prepspark.uploads.balancing import balance_uploads
 from prepspark.uploads.datasets import Datasets
 from tests.single_upload import Upload, as_upload, each_upload, numeric, rule_steps, with_steps
@@ -77,6 +77,13 @@ def test_every_upload_matches_its_own_run(spark, data_dir, job_dir):
     assert compared >= 8
 
 
+def test_a_job_in_which_no_upload_loads_reports_them_all(spark, odd_dir, job_dir):
+    uploads, lines, steps = (read_raw_table(spark, odd_dir, name) for name in ("uploads", "upload_lines", "plan_steps"))
+    version = prepare_uploads(uploads, lines.where("line_no > 0"), steps, job_dir)
+    assert version.read_table("reports").where("error IS NOT NULL").count() == uploads.count()
+    assert version.read_table("dataset").isEmpty() and version.read_table("charts").isEmpty()
+
+
 @pytest.fixture(scope="module")
 def by_hand(spark, tmp_path_factory) -> dict[str, pd.DataFrame]:
     """The published tables of one job over small files, indexed by the files' names."""
