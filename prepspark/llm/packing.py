@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepspark.llm.arrays import binary_array, bounds_of, owners
-from prepspark.llm.texts import blocks, id_and_text
+from prepspark.llm.texts import blocks, id_and_text, release_memory
 from prepspark.llm.tokens import TokenEncoder
 
 # A document travels in segments of at most so many windows, so that no pool depends on the longest text.
@@ -66,6 +66,8 @@ def pack_documents(
                 ids, bounds = encoder.encode(texts)
                 ended = np.insert(ids.astype(shuffled_type), bounds[1:], end_id)
                 yield _segments(batch["id"][rows], ended, np.diff(bounds) + 1, _SEGMENT_WINDOWS * windows[-1])
+        del encoder
+        release_memory()
 
     def pack(key: tuple[pa.Scalar, ...], segments: pa.Table) -> pa.Table:
         return _pack_pool(key[0].as_py(), segments, shuffled_type, windows, sequences_per_step)

@@ -110,6 +110,13 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES, row_bytes: int = 64) -> Ite
     cuts = np.flatnonzero(np.diff(np.cumsum(weights) // size)) + 1
     for start, end in pairwise([0, *cuts, len(texts)]):
         yield slice(start, end), Texts.of(texts[start:end])
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back. Spark keeps idle Python workers, which would else stay as large as they ever were."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def valid_text(text: Column | str) -> Column:
