@@ -23,11 +23,12 @@ from functools import partial, reduce
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepspark.llm.arrays import find, first_occurrences, mix
+from prepspark.llm.arrays import first_occurrences, mix
 from prepspark.llm.ngrams import (
     END,
     LARGEST_DISCOUNTED,
@@ -135,17 +136,15 @@ class _Shard:
 
     def __init__(self, estimates: Estimates, rows: pa.Table) -> None:
         self._estimates = estimates
-        contexts = rows.select(["context", "total", "backoff"]).drop_null().sort_by("context")
-        self._contexts = contexts["context"].to_numpy()
+        contexts = rows.select(["context", "total", "backoff"]).drop_null()
+        self._contexts = pd.Index(contexts["context"].to_numpy())
         # The last entries stand for an unseen context, which passes all of its probability on.
         self._log_totals = np.log10(np.append(contexts["total"].to_numpy(), 1))
         self._log_backoffs = np.log10(np.append(contexts["backoff"].to_numpy(), 1))
         self._ngrams = {}
         for page in rows["pages"].combine_chunks().flatten():
             *grams, counts = from_page(page.as_py())
-            keys = mix(*grams)
-            order = np.argsort(keys)
-            self._ngrams[len(grams)] = keys[order], discounted(counts[order], estimates.losses[len(grams) - 1])
+            self._ngrams[len(grams)] = pd.Index(mix(*grams)), discounted(counts, estimates.losses[len(grams) - 1])
 
     def log_probability(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 P(last word | those before) of each column, and where the unigram of a rare word is yet to be added."""
@@ -153,8 +152,8 @@ class _Shard:
             rare, known = grams[0] < 0, self._estimates
             counts = discounted(known.layout.count_of(grams[0]), known.losses[0])
             return np.log10(np.where(counts > 0, counts / known.total, 1)), rare
-        keys, counts = self._ngrams.get(len(grams), (np.empty(0, np.int64), np.empty(0)))
-        entry, context = find(keys, mix(*grams)), find(self._contexts, mix(*grams[:-1]))
+        keys, counts = self._ngrams.get(len(grams), (pd.Index([], np.int64), np.empty(0)))
+        entry, context = keys.get_indexer(mix(*grams)), self._contexts.get_indexer(mix(*grams[:-1]))
         seen = entry >= 0
         result, rare = np.empty(len(seen)), np.zeros(len(seen), bool)
         result[seen] = np.log10(counts[entry[seen]]) - self._log_totals[context[seen]]
@@ -232,12 +231,17 @@ def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             {
                 "shard": batch["shard"][:1],
                 "tokens": [tables[0][-1].sum()],
-                "pages": [[to_page(table[:, np.lexsort(table[-2::-1])]) for table in tables]],
+                "pages": [[to_page(_by_first_two_words(table)) for table in tables]],
                 "times_seen": [[np.bincount(np.minimum(table[-1], beyond))[:beyond] for table in tables]],
             }
         )
 
 
+def _by_first_two_words(table: np.ndarray) -> np.ndarray:
+    """An order in which a page compresses well. Rare words sort as one."""
+    return table.take(np.argsort(table[0].clip(min=0) << 32 | table[1].clip(min=0)), axis=1)
+
+
 def _times_seen_by_order(ngrams: DataFrame, order: int) -> list[dict[int, int]]:
     """From the bigrams on, how many n-grams have each small count."""
     levels = ngrams.select(F.posexplode("times_seen").alias("level", "tally"))
@@ -280,9 +284,7 @@ def _context_sums(estimates: Estimates, batches: Iterator[pa.RecordBatch]) -> It
             lower_counts = estimates.layout.count_of(grams[-1])
         else:
             *shorter, shorter_counts = from_page(pages[-2].as_py())
-            keys = mix(*shorter)
-            order = np.argsort(keys)
-            lower_counts = shorter_counts[order[find(keys[order], mix(*grams[1:]))]]
+            lower_counts = shorter_counts[pd.Index(mix(*shorter)).get_indexer(mix(*grams[1:]))]
         contexts = mix(*grams[:-1])
         firsts, rows = first_occurrences(contexts)
         home, salts = estimates.layout.shard_range(grams[-2][firsts])

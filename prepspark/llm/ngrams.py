@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import zstandard
 
-from prepspark.llm.arrays import find, first_occurrences, mix, owners
+from prepspark.llm.arrays import mix, owners
 from prepspark.llm.texts import Texts, Words
 
 BEGIN, END = 0, 1
@@ -30,7 +32,7 @@ def word_keys(words: Words) -> np.ndarray:
 class Layout:
     """How tokens are coded and n-grams are dealt.
 
-    The frequent words, with the sorted `keys`, have small `codes`, by which `counts` is indexed. Any other word is
+    The frequent words, with these `keys`, have small `codes`, by which `counts` is indexed. Any other word is
     coded by its key. The n-grams after a word of over `salt_tokens` occurrences are spread over several shards.
     """
 
@@ -41,11 +43,15 @@ class Layout:
     codes: np.ndarray
     counts: np.ndarray
 
+    @cached_property
+    def _places(self) -> pd.Index:
+        return pd.Index(self.keys)
+
     def ngrams(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """A column of `order` codes for every word and end of a text, and the number of that text."""
         words = texts.lower().words()
         codes = word_keys(words)
-        known = find(self.keys, codes)
+        known = self._places.get_indexer(codes)
         codes[known >= 0] = self.codes[known[known >= 0]]
         bounds = words.bounds + np.arange(len(words.bounds))
         grams = np.empty((self.order, bounds[-1]), np.int64)
@@ -69,13 +75,20 @@ class Layout:
         shards = ((home + mix(records[self.order - 1]) % salts) % self.shards).astype(np.min_scalar_type(self.shards))
         by_shard = np.argsort(shards, kind="stable")
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(shards[by_shard])) + 1), len(shards)]):
-            yield int(shards[by_shard[start]]), records[:, by_shard[start:end]]
+            yield int(shards[by_shard[start]]), records.take(by_shard[start:end], axis=1)
 
 
 def tally(columns: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-    """The distinct columns in the order in which they first occur, with a last row of their counts."""
-    firsts, codes = first_occurrences(mix(*columns))
-    return np.vstack([columns[:, firsts], np.bincount(codes, weights).astype(np.int64)])
+    """One of each kind of column, in their given order, with a last row of their counts or summed weights."""
+    keys = mix(*columns)
+    order = np.argsort(keys)
+    keys, starts = keys[order], np.ones(len(order), bool)
+    starts[1:] = keys[1:] != keys[:-1]
+    firsts, counts = np.flatnonzero(starts), np.zeros(len(order), np.int64)
+    summed = np.diff(firsts, append=len(order)) if weights is None else np.add.reduceat(weights[order], firsts)
+    counts[order[firsts]] = summed
+    kept = np.flatnonzero(counts)
+    return np.vstack([columns.take(kept, axis=1), counts[kept]])
 
 
 def to_page(matrix: np.ndarray) -> bytes:
@@ -84,7 +97,7 @@ def to_page(matrix: np.ndarray) -> bytes:
     wide = matrix >> 31 != 0
     planes = np.where(wide, 0, matrix + 1).astype("<u4").view(np.uint8).reshape(-1, 4).T
     shape = np.array(matrix.shape, "<u4")
-    return zstandard.compress(shape.tobytes() + planes.tobytes() + matrix[wide].astype("<i8").tobytes(), 1)
+    return zstandard.compress(shape.tobytes() + planes.copy().tobytes() + matrix[wide].astype("<i8").tobytes(), 1)
 
 
 def from_page(page: bytes) -> np.ndarray:
