@@ -26,6 +26,13 @@ _LOOK_ALIKE = re.compile(
     rb"(?<![\w.%+@/-])(?:\((?=[0-9]++\)))?[A-Za-z._%+/-]*+[0-9@][\w.%+@/-]*+(?:(?<=[0-9])\)? ?\(?[0-9][0-9.-]*+)*+"
 )
 _SHORTEST_LOOK_ALIKE = 6
+# What stands before a credential in code and settings: one of its usual names, and an assignment.
+_CREDENTIAL_NAME = re.compile(
+    rb"""(?i)(?:token|secret|password|passwd|(?:api|access|private|secret)[ _-]?key)["']? *[:=] *["']?\Z"""
+)
+_CREDENTIAL_NAME_BYTES = 32
+_SHORTEST_SECRET = 8
+SECRET = "secret"
 # A word is context only if at most so many bytes lie between it and the identifier.
 _CONTEXT_GAP = 6
 # The lexical patterns: so many words before or after the identifier.
@@ -75,8 +82,16 @@ RULES = {
 }
 
 
+def _is_secret(text: bytes, start: int, end: int) -> bool:
+    """Whether a look-alike is assigned to a credential's name. Dates and amounts, which have no letter, never are."""
+    value = text[start:end]
+    if len(value) < _SHORTEST_SECRET or value.lower() == value.upper():
+        return False
+    return bool(_CREDENTIAL_NAME.search(text, max(start - _CREDENTIAL_NAME_BYTES, 0), start))
+
+
 def identifier_spans(text: bytes) -> list[tuple[str | None, int, int]]:
-    """The rules' spans by kind and start, then without a kind the look-alikes that overlap none of them."""
+    """The rules' spans by kind and start, then the look-alikes that overlap none of them: secrets, or of no kind."""
     spans = [(kind, start, end) for kind, rule in RULES.items() for start, end in rule(text)]
     taken = np.zeros(len(text), bool)
     for _, start, end in spans:
@@ -84,7 +99,7 @@ def identifier_spans(text: bytes) -> list[tuple[str | None, int, int]]:
     for match in _LOOK_ALIKE.finditer(text):
         start, end = match.start(), match.start() + len(match[0].rstrip(b"./-"))
         if end - start >= _SHORTEST_LOOK_ALIKE and not taken[start:end].any():
-            spans.append((None, start, end))
+            spans.append((SECRET if _is_secret(text, start, end) else None, start, end))
     return spans
 
 

@@ -1,10 +1,11 @@
 """Personal data by bootstrapping from seeds, after Snowball (Agichtein and Gravano, 2000).
 
-Validated e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words next to a seed or
-a look-alike are its lexical patterns, which gives a graph of patterns and instances. Spark then scores both sides
-in turns. A pattern's confidence is the share of *all* its occurrences in the corpus at which a known instance of
-one kind stands, so an everyday word never qualifies. An instance's confidence is the chance that at least one of
-its trusted patterns is right. New instances lead to new patterns, and are marked wherever they occur.
+Validated e-mail addresses, IP addresses, card numbers and phone numbers are the seeds, and so are secrets that a
+text assigns to a name such as `password`. The words next to a seed or a look-alike are its lexical patterns, which
+gives a graph of patterns and instances. Spark then scores both sides in turns. A pattern's confidence is the share
+of *all* its occurrences in the corpus at which a known instance of one kind stands, so an everyday word never
+qualifies. An instance's confidence is the chance that at least one of its trusted patterns is right. New instances
+lead to new patterns. Seeds and new instances are marked wherever they occur, also where nothing gives them away.
 
 The intermediate tables hold hashes of the identifiers and not the identifiers themselves.
 """
@@ -24,11 +25,9 @@ from prepspark.functions.sql import column
 from prepspark.llm.identifiers import MENTIONS, RULES, find_mentions, pattern_keys
 from prepspark.llm.tables import broadcast_if_small, helper_name, stored
 from prepspark.llm.texts import LETTERS, blocks, evaluated_once, id_and_text, per_block, valid_text
-from prepspark.sources.tables import empty_table
 
 KINDS = tuple(RULES)
 _FILTER_BITS = 2**24
-_INSTANCES = "value LONG, kind STRING, confidence DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -36,7 +35,7 @@ class Findings:
     """`documents` has a `doc_id`, a `row_key` and `spans` per row. `patterns` has each trusted `cue` with its kind.
 
     A span is a struct of `kind`, the code points `start` and `end` (exclusive), and whether it was found `by_rule`.
-    They are ordered by kind as in `KINDS`, then by start.
+    They are ordered by kind as in `KINDS`, with other kinds after those in the alphabet's order, then by start.
     """
 
     documents: DataFrame
@@ -70,13 +69,11 @@ def find_personal_data(
     mentions = rows.select("row_key", F.inline("mentions"))
 
     known = mentions.where("kind IS NOT NULL").select("value", "kind")
-    given = empty_table(docs.sparkSession, _INSTANCES)
     if seeds is not None:
-        given = _certain(seeds.dropna(subset=["kind", "value"]).select(F.xxhash64("value").alias("value"), "kind"))
-    known = stored(_certain(known.union(given.select("value", "kind"))), "seeds")
+        known = known.union(seeds.dropna(subset=["kind", "value"]).select(F.xxhash64("value"), "kind"))
+    known = stored(_certain(known), "seeds")
 
     edges = _pattern_graph(mentions, texts, min_support)
-    learned = given
     for _ in range(iterations):
         patterns = stored(_trusted_patterns(edges, known, min_confidence, min_support), "patterns")
         if patterns.isEmpty():
@@ -84,9 +81,9 @@ def find_personal_data(
         discovered = stored(_new_instances(edges, patterns, known), "instances")
         if discovered.isEmpty():
             break
-        known, learned = known.union(discovered), learned.union(discovered)
+        known = known.union(discovered)
 
-    unseen = mentions.where("kind IS NULL").drop("kind").join(learned, "value")
+    unseen = mentions.where("kind IS NULL").drop("kind").join(known, "value")
     return Findings(_spans_by_row(rows, unseen), patterns.select("cue", "kind", "confidence", "support"))
 
 

@@ -95,9 +95,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's spans of personal data, with counts and a checksum of those that the rules alone find."""
+    """Every document's spans of personal data, with counts and a checksum of those that the four rules validate."""
     found = find_personal_data(read_raw_table(spark, data_dir, "documents")).documents
-    by_rule = F.filter("spans", lambda span: span["by_rule"])
+    by_rule = F.filter("spans", lambda span: span["by_rule"] & span["kind"].isin(*KINDS))
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -1,4 +1,4 @@
-"""All addresses and numbers here are made up for the tests."""
+"""All addresses, numbers and credentials here are made up for the tests."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ def test_the_linear_scanners_equal_the_plain_patterns(parts):
     assert [span for span in identifier_spans(text.encode()) if span[0]] == plain_spans(text)
 
 
-@pytest.mark.parametrize("run", [b"a", b"1", b"1 ", b"1.", b"a@", b"+1(", b"@a.b", b"(1"])
+@pytest.mark.parametrize("run", [b"a", b"1", b"1 ", b"1.", b"a@", b"+1(", b"@a.b", b"(1", b"token=a1b2c3d4 "])
 def test_long_runs_take_linear_time(run):
     assert identifier_spans(run * 100_000 + b"! x@y.z")[:1]
 
@@ -53,7 +53,9 @@ def test_the_query_keeps_all_spans_of_the_rules(spark, request, folder):
         spans = plain_spans(doc["text"] or "")
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in KINDS]
-        expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        secrets = [("secret", *m.span(1)) for m in re.finditer(r'token = "(\w+)"', doc["text"] or "")]
+        with_secrets = ",".join(":".join(map(str, span)) for span in spans + secrets)
+        expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), with_secrets))
     assert sorted(map(tuple, queries.personal_data_spans(spark, data_dir).collect())) == sorted(expected)
 
 
@@ -81,3 +83,21 @@ def test_bootstrapping_discovers_unseen_identifiers_and_redacts_them(spark):
     assert redacted.columns == docs.columns
     expected = [(doc_id, changes.get(text, text)) for doc_id, text, *_ in docs.collect()]
     assert sorted((tuple(row[:2]) for row in redacted.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_assigned_secrets_are_seeds_and_are_redacted_wherever_they_occur(spark):
+    keys = [f"kq{n}Zx81mWp" for n in range(4)]
+    changes = {
+        f"API_KEY={keys[0]}": "API_KEY=[SECRET]",
+        f'{{"password": "{keys[1]}"}}': '{"password": "[SECRET]"}',
+        f"é auth_token = '{keys[2]}'": "é auth_token = '[SECRET]'",
+        f"Secret key: {keys[3]}.": "Secret key: [SECRET].",
+        # No rule knows this word. It is learned from the secrets above, and then gives a new one away.
+        **{f"Bearer {key}": "Bearer [SECRET]" for key in keys},
+        "Bearer n0tSeenBefore": "Bearer [SECRET]",
+        "I pasted n0tSeenBefore by mistake": "I pasted [SECRET] by mistake",
+    }
+    unchanged = ["kept secret: 2024-01-31", "token = x1", "a token of version1.2", "commit 9fceb02d0ae598e9", None]
+    docs = documents(spark, enumerate([*changes, *unchanged]))
+    redacted = redact(docs, find_personal_data(docs)).orderBy("doc_id")
+    assert [row.text for row in redacted.collect()] == [*changes.values(), *unchanged]
