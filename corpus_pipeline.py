@@ -50,7 +50,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and count `n_chars` anew. All rows stay, and null texts stay null."""
+    """Replace personal data and secrets by tags and count `n_chars` anew. All rows stay, and nulls stay null."""
     return redact(docs, find_personal_data(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
