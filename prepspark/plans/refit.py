@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial, reduce
@@ -24,6 +25,7 @@ from prepspark.sources.outputs import DATASET, Output
 from prepspark.sources.scratch import materialize
 from prepspark.sources.tables import empty_table
 
+_BATCHES = "batches"
 _ENCODED_BY = {"label": "code", "frequency": "share"}
 # One-hot columns are never refitted, so that all batches keep the same columns.
 _REFITTED = {"encoding": set(_ENCODED_BY), "transformation": set(scalers("x"))}
@@ -53,23 +55,33 @@ def rerun_with_refit(df: DataFrame, preparation: Preparation, batch: str) -> Dat
 
 
 def publish_batches(df: DataFrame, batch: str, job_dir: str) -> DataFrame:
-    """Write one folder per batch, replacing only the batches that `df` holds, and return all current rows."""
-    with Output(df.sparkSession, job_dir).publish() as version:
+    """Write one folder per batch, replacing only the batches that `df` holds, and return all current rows.
+
+    Each version records which version holds every current batch, so replaced ones are never looked into again.
+    """
+    spark, output = df.sparkSession, Output(df.sparkSession, job_dir)
+    with output.publish() as version:
         version.write_table(DATASET, df.hint("rebalance", batch), partition_by=batch)
-    return read_batches(df.sparkSession, job_dir, batch, df.schema)
+        written = (name for name in files.list_names(spark, version.path(DATASET)) if "=" in name)
+        holders = _holders(output) | dict.fromkeys(written, output.name_of(version))
+        version.write_records(_BATCHES, ({"batch": name, "version": holders[name]} for name in sorted(holders)))
+    return read_batches(spark, job_dir, df.schema)
 
 
-def read_batches(spark: SparkSession, job_dir: str, batch: str, schema: T.StructType) -> DataFrame:
+def read_batches(spark: SparkSession, job_dir: str, schema: T.StructType) -> DataFrame:
     """Each batch as the newest version that holds it wrote it."""
-    seen: set[str] = set()
-    parts = [empty_table(spark, schema)]
-    for version in Output(spark, job_dir).versions():
-        root = version.path(DATASET)
-        names = {name for name in files.list_names(spark, root) if name.startswith(f"{batch}=")} - seen
-        if names:
-            parts.append(spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{n}" for n in names)))
-        seen |= names
-    return reduce(DataFrame.unionByName, parts)
+    by_root: dict[str, list[str]] = defaultdict(list)
+    for name, version in _holders(Output(spark, job_dir)).items():
+        root = f"{job_dir}/{version}/{DATASET}"
+        by_root[root].append(f"{root}/{name}")
+    parts = (spark.read.schema(schema).option("basePath", root).parquet(*paths) for root, paths in by_root.items())
+    return reduce(DataFrame.unionByName, parts, empty_table(spark, schema))
+
+
+def _holders(output: Output) -> dict[str, str]:
+    """The name of the version that holds each current batch, by the batch's folder name."""
+    newest = output.newest()
+    return {record["batch"]: record["version"] for record in newest.read_records(_BATCHES)} if newest else {}
 
 
 def _encode(df: DataFrame, batch: str, strategies: Mapping[str, str], spread: KeySpread) -> DataFrame:

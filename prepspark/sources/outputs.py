@@ -2,7 +2,10 @@
 
 Every run writes a new version folder and then marks it as published. Readers take the newest published
 version, so a rerun replaces the earlier result, a run that dies halfway leaves it intact, and a mistyped
-path can't destroy data. Old versions are left to the storage's retention rules.
+path can't destroy data. Old versions are left to the storage's retention rules. A folder has one writer at a time.
+
+From the thousandth on, versions lie on *shelves*, subfolders of a thousand each. So a stream that has run for years
+finds its newest version in two short listings.
 """
 
 from __future__ import annotations
@@ -25,6 +28,9 @@ from prepspark.sources.scratch import scratch_folder
 DATASET = "dataset"
 _MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v([0-9]{8})-[0-9a-f]{8}")
+# Shelves sort after the versions beside them.
+_SHELF_NAME = re.compile(r"versions-from-[0-9]{8}")
+_SHELF_VERSIONS = 1000
 
 
 @dataclass(frozen=True)
@@ -69,13 +75,19 @@ class Output:
     folder: str
 
     def versions(self) -> Iterator[Version]:
-        """The published versions, newest first."""
+        """The published versions, newest first. A shelf is listed only when it is reached."""
         for name in reversed(files.list_names(self.spark, self.folder)):
-            if match := _VERSION_NAME.fullmatch(name):
+            if _SHELF_NAME.fullmatch(name):
+                yield from Output(self.spark, f"{self.folder}/{name}").versions()
+            elif match := _VERSION_NAME.fullmatch(name):
                 version = Version(self.spark, f"{self.folder}/{name}", int(match[1]))
                 if version.holds(_MARKER):
                     yield version
 
+    def name_of(self, version: Version) -> str:
+        """The version's path within this folder, which stays right if the folder is moved."""
+        return version.folder.removeprefix(f"{self.folder}/")
+
     def newest(self) -> Version | None:
         return next(self.versions(), None)
 
@@ -96,7 +108,9 @@ class Output:
         if number is None:
             newest = self.newest()
             number = newest.number + 1 if newest else 1
-        version = Version(self.spark, f"{self.folder}/v{number:08d}-{uuid.uuid4().hex[:8]}", number)
+        shelf = number - number % _SHELF_VERSIONS
+        parent = f"{self.folder}/versions-from-{shelf:08d}" if shelf else self.folder
+        version = Version(self.spark, f"{parent}/v{number:08d}-{uuid.uuid4().hex[:8]}", number)
         yield version
         files.write_text(self.spark, version.path(_MARKER), "")
 

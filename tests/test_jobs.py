@@ -272,6 +272,14 @@ def test_rerunning_a_batch_replaces_only_that_batch(spark, job_dir):
     assert_same_rows(current.collect(), [(1, 1, 0.0), (2, 1, 1.0), (5, 2, 0.0)])
 
 
+def test_the_newest_version_knows_where_every_current_batch_lies(spark, job_dir):
+    for rows in ([(1, 1), (2, 2), (3, None)], [(4, 2)], [(5, 2)], []):
+        current = publish_batches(small_table(spark, rows, "id INT, day INT"), "day", job_dir)
+    assert {tuple(row) for row in current.collect()} == {(1, 1), (3, None), (5, 2)}
+    records = Output(spark, job_dir).current().read_records("batches")
+    assert [record["version"].split("-")[0] for record in records] == ["v00000001", "v00000003", "v00000001"]
+
+
 def test_intermediate_tables_go_to_the_session_s_checkpoint_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in materialize(spark.range(1), "probe").inputFiles()[0]
 
