@@ -18,6 +18,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs over many uploads repeat the same plans in every turn, and so need to compile them only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan anew after every adaptive step, and records where each column was built.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams that recognise repeats keep one entry per id, which belongs on disk and not in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -72,13 +72,12 @@ class UploadRun:
             (["dimensionality"], reduce_dimensions),
             (["sampling"], partial(balance_stage, seed=seed)),
         ]
-
-        def run_kind(names: Collection[str], stage: Callable[..., StageResult]) -> tuple[StageResult, DataFrame]:
-            result = stage(tables, figures, due.where(F.col("stage").isin(*names)), rules=rules)
-            return result, materialize(result.rows.select(*COPY, "fields"), "rows")
-
-        needed = (partial(run_kind, names, stage) for names, stage in kinds if stages.intersection(names))
-        results, rows = zip(*concurrently(spark, *needed))
+        needed = (
+            partial(stage, tables, figures, due.where(F.col("stage").isin(*names)), rules=rules)
+            for names, stage in kinds
+            if stages.intersection(names)
+        )
+        results = concurrently(spark, *needed)
         reported = stacked([empty_table(spark, _OUTCOME), *(result.outcomes for result in results)])
         outcomes = due.select("upload_id", "stage").join(reported.drop("stage"), UPLOAD, "left").selectExpr(
             "upload_id",
@@ -89,8 +88,10 @@ class UploadRun:
         )
         self.outcomes.append(materialize(outcomes, "outcomes"))
         skipped = self.outcomes[-1].where("skip_reason IS NOT NULL").select(*UPLOAD)
-        waiting = materialize(tables.attach(tables.rows, skipped, "left_semi"), "rows")
+        # The next turn reads these rows many times, which one table makes one scan each.
+        parts = [tables.attach(tables.rows, skipped, "left_semi"), *(result.rows for result in results)]
+        rows = materialize(stacked(part.select(*COPY, "fields") for part in parts), "rows")
         layout = stacked([figures.join(skipped, UPLOAD, "left_semi").select(LAYOUT), *(r.layout for r in results)])
-        self.tables.append(Tables(stacked([*rows, waiting]), layout, tables.spread))
+        self.tables.append(Tables(rows, layout, tables.spread))
         self.figures.append(column_figures(self.tables[-1]))
         self.treatments += [result for result in results if isinstance(result, Treatment)]
