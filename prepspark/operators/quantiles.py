@@ -3,8 +3,7 @@
 Spark's `percentile` gathers all distinct values of a column in one buffer. Here a first pass counts
 values in logarithmic buckets, and each further pass splits only the buckets that hold a wanted rank. A
 pass is a plain hash aggregation that shuffles bucket counts. Millions of rows take two passes, and each
-further pass covers some ten thousand times as many. An estimate stops as soon as the buckets are small
-enough, usually after two passes at any size.
+further pass covers some ten thousand times as many. Estimates come from a sketch instead, in one pass.
 """
 
 from __future__ import annotations
@@ -39,6 +38,8 @@ _LOG_OFFSET = 750
 _FINEST_RESOLUTION = 256
 _USUAL_LOG_RANGE = 32
 _FEWEST_PARTS = 16
+# The sketch keeps to half of the allowed error.
+_SKETCH_ACCURACY = round(2 / ESTIMATE_RANK_ERROR)
 
 
 class Quartiles(NamedTuple):
@@ -71,14 +72,12 @@ class _Bucket:
     low: float
     high: float
 
-    def settles(self, rank: int, allowed_error: float) -> bool:
-        """Whether `value_at` is exact, or off by fewer ranks than allowed."""
-        return self.low == self.high or rank in (self.start, self.start + self.size - 1) or self.size <= allowed_error
+    def settles(self, rank: int) -> bool:
+        """Whether `value_at` knows the value of this rank."""
+        return self.low == self.high or rank in (self.start, self.start + self.size - 1)
 
     def value_at(self, rank: int) -> float:
-        if rank == self.start + self.size - 1:
-            return self.high
-        return min(self.high, self.low + (self.high - self.low) * ((rank - self.start) / (self.size - 1)))
+        return self.low if rank == self.start else self.high
 
 
 class _Histogram(NamedTuple):
@@ -93,22 +92,26 @@ class _Histogram(NamedTuple):
         return _Bucket(feature, int(ends[place]) - size, size, float(self.lows[place]), float(self.highs[place]))
 
 
-def feature_quartiles(
-    values: DataFrame, width: int, exact: bool = True, first_counts: pa.Table | None = None
-) -> dict[int, Quartiles]:
+def feature_quartiles(values: DataFrame, width: int, first_counts: pa.Table | None = None) -> dict[int, Quartiles]:
     """The quartiles of each of `width` melted features, from their `first_pass` if that has been made.
 
     Features without values are left out.
     """
     counts = first_pass(values, width) if first_counts is None else first_counts
-    found = _narrow(values, counts, width, list(SHARES.values()), exact)
+    found = _narrow(values, counts, width, list(SHARES.values()))
     return {feature: Quartiles(*quartiles) for feature, quartiles in found.items()}
 
 
+def estimate_quartiles(values: DataFrame) -> dict[int, Quartiles]:
+    """For each melted feature with values, three of them whose ranks are within `ESTIMATE_RANK_ERROR`."""
+    sketch = F.percentile_approx("x", list(SHARES.values()), _SKETCH_ACCURACY)
+    return {feature: Quartiles(*found) for feature, found in values.groupBy("feature").agg(sketch).collect()}
+
+
 def exact_quantile(df: DataFrame, name: str, share: float) -> float | None:
     """One quantile of a column of finite numbers; None if it has no values."""
     values = df.select(F.lit(0).alias("feature"), column(name).cast("double").alias("x")).where("x IS NOT NULL")
-    return _narrow(values, first_pass(values, 1), 1, [share], exact=True).get(0, [None])[0]
+    return _narrow(values, first_pass(values, 1), 1, [share]).get(0, [None])[0]
 
 
 def first_pass(values: DataFrame, width: int, *further: str) -> pa.Table:
@@ -119,11 +122,8 @@ def first_pass(values: DataFrame, width: int, *further: str) -> pa.Table:
     return _bucket_counts(values, "feature", f"IF(feature < {width}, {log_bucket}, 0)", *further)
 
 
-def _narrow(
-    values: DataFrame, first_counts: pa.Table, width: int, shares: Sequence[float], exact: bool
-) -> dict[int, list[float]]:
+def _narrow(values: DataFrame, first_counts: pa.Table, width: int, shares: Sequence[float]) -> dict[int, list[float]]:
     budget = QUANTILE_BUCKETS.of(values.sparkSession)
-    rank_error = 0 if exact else ESTIMATE_RANK_ERROR
     sizes: dict[int, int] = {}
     holders: dict[tuple[int, int], _Bucket] = {}
     for feature, histogram in _histograms(first_counts, "feature"):
@@ -132,10 +132,7 @@ def _narrow(
             for rank in _ranks(sizes[feature], share):
                 holders[feature, rank] = histogram.bucket_of(feature, rank)
 
-    def is_settled(feature: int, rank: int) -> bool:
-        return holders[feature, rank].settles(rank, rank_error * sizes[feature])
-
-    while unsettled := {wanted: bucket for wanted, bucket in holders.items() if not is_settled(*wanted)}:
+    while unsettled := {wanted: bucket for wanted, bucket in holders.items() if not bucket.settles(wanted[1])}:
         parts = _split(values, set(unsettled.values()), width, budget)
         for (feature, rank), bucket in unsettled.items():
             holders[feature, rank] = parts[bucket].bucket_of(feature, rank, bucket.start)

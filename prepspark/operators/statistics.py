@@ -18,7 +18,7 @@ from prepspark.functions.families import scalar_columns
 from prepspark.functions.rounding import percent
 from prepspark.functions.sql import column, quoted
 from prepspark.operators.long_form import ValueCounts, melt, per_feature
-from prepspark.operators.quantiles import Quartiles, feature_quartiles, first_pass
+from prepspark.operators.quantiles import Quartiles, estimate_quartiles, feature_quartiles, first_pass
 from prepspark.settings import BROADCAST_BYTES
 from prepspark.sources.scratch import materialize
 
@@ -125,7 +125,7 @@ class TableStats:
 
     Each call measures all the columns that it is asked for together, and remembers the results. So the
     profile, the rules and the fit of a stage share their scans. With `exact=False`, quartiles are
-    estimated, which takes fewer passes.
+    estimated, which takes one pass.
     """
 
     def __init__(self, df: DataFrame, exact: bool = True):
@@ -193,11 +193,11 @@ class TableStats:
         """The moments of some columns are gathered in the first pass for the quartiles of others."""
         ranked = [name for name in for_quartiles if name not in self._known["quartiles"]]
         summed = [name for name in for_moments if name not in self._known["moments"]]
-        if ranked and summed:
+        if ranked and summed and self.exact:
             further = (f"{_MOMENTS[name]} AS {name}" for name in ("mean", "variance"))
             counts = first_pass(self._melted([*ranked, *summed]), len(ranked), *further)
             is_ranked = pc.field("feature") < len(ranked)
-            found = feature_quartiles(self._melted(ranked), len(ranked), self.exact, counts.filter(is_ranked))
+            found = feature_quartiles(self._melted(ranked), len(ranked), counts.filter(is_ranked))
             self._known["quartiles"].update((name, found.get(feature)) for feature, name in enumerate(ranked))
             self._known["moments"].update(dict.fromkeys(summed, Moments()))
             for row in counts.filter(~is_ranked).to_pylist():
@@ -231,7 +231,8 @@ class TableStats:
         return [found.get(feature, Moments()) for feature in range(len(columns))]
 
     def _measure_quartiles(self, columns: list[str]) -> list[Quartiles | None]:
-        found = feature_quartiles(self._melted(columns), len(columns), self.exact)
+        values = self._melted(columns)
+        found = feature_quartiles(values, len(columns)) if self.exact else estimate_quartiles(values)
         return [found.get(feature) for feature in range(len(columns))]
 
     def _measure_distributions(self, columns: list[str]) -> list[Distribution]:
