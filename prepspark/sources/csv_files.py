@@ -1,7 +1,7 @@
 """Loading CSV files into typed tables, and writing tables as CSV.
 
 One large file is split between tasks, quoted fields may hold line breaks, and a bad record never affects another.
-Records end in LF or CRLF. Each file's columns are matched by the names in its own header.
+Records end in LF or CRLF, or in all files in a bare CR. Each file's columns are matched by its own header's names.
 """
 
 from __future__ import annotations
@@ -62,11 +62,18 @@ class CsvOptions:
         known_types: types by column name that take the place of inferred ones.
         misfit_share: the share of a column's values that may be no numbers while it is still inferred as
             numeric. They become gaps and are reported, and their rows stay. By default one makes the column text.
+        bare_returns: whether the lines of all files end in a bare CR. Within quotes it then loads as LF. Small
+            files are recognised without this. Set it for large ones, which would first be read as one line each.
     """
 
     schema: T.StructType | None = None
     known_types: T.StructType | None = None
     misfit_share: float = 0.0
+    bare_returns: bool = False
+
+
+class _BareReturns(InputError):
+    """All files were cut at line feeds, but their lines end in a bare carriage return."""
 
 
 @dataclass(frozen=True)
@@ -122,6 +129,7 @@ def check_records(records: DataFrame, options: CsvOptions) -> CheckedLines:
     starts = records.groupBy("path", "file_name").agg(first_line, F.count("*").alias("records")).dropna()
     # One row per file, like the listing that Spark has already made.
     files = sorted(starts.withColumn("names", F.expr(csv_text.fields("first_line"))).collect())
+    _check_line_ends(files)
     names, layouts, warnings = _match_headers(files, options.schema)
 
     lookup = small_table(spark, layouts, _LAYOUT)
@@ -139,8 +147,11 @@ def check_records(records: DataFrame, options: CsvOptions) -> CheckedLines:
 def read_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> CheckedLines:
     """Parse a CSV file, folder or glob once into a stored table. Raises `InputError` if it is unreadable."""
     try:
-        lines = named_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
+        line_end = "\r" if options.bare_returns else "\n"
+        lines = named_lines(spark.read.text(path, lineSep=line_end, recursiveFileLookup=True))
         return check_records(whole_records(lines), options).materialized()
+    except _BareReturns:
+        return read_csv(spark, path, replace(options, bare_returns=True))
     except (PySparkException, Py4JJavaError) as error:
         cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
         raise InputError(f"Could not read {path}: {cause.strip().splitlines()[0]}") from error
@@ -244,14 +255,21 @@ def _uri_decode(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
+def _check_line_ends(files: Sequence[Row]) -> None:
+    """A line break outside the quotes of a file's first record shows that the file was cut at the wrong character."""
+    uncut = [file for file in files if {"\r", "\n"}.intersection("".join(file.first_line.split('"')[::2]))]
+    if uncut and len(uncut) == len(files) and all("\r" in file.first_line for file in uncut):
+        raise _BareReturns(f"The lines of {uncut[0].file_name} end in a bare carriage return")
+    if uncut:
+        raise InputError(f"The lines of {uncut[0].file_name} don't end like those of the other files")
+
+
 def _match_headers(files: Sequence[Row], schema: T.StructType | None) -> tuple[list[str], list[tuple], list[str]]:
     """The columns' names, a row of `_LAYOUT` for each file, and warnings about columns that don't match."""
     headers = {}
     names = dict.fromkeys(schema.names if schema else ())
     for file in files:
         own = unique_names(name or f"column_{place}" for place, name in enumerate(file.names or (), 1))
-        if "\r" in file.first_line and '"' not in file.first_line:
-            raise InputError(f"The lines of {file.file_name} end in a bare carriage return")
         if names.keys() & own or own and not names:
             headers[file.path] = own
             names |= {} if schema else dict.fromkeys(own)

@@ -96,9 +96,18 @@ def test_files_are_aligned_by_their_own_headers(spark, tmp_path, job_dir, reques
     assert "e.csv" in failed.version.read_records("status")[0]["errors"][0] and not failed.version.holds("dataset")
 
 
-@pytest.mark.parametrize(
-    ("name", "content"), [("a.csv", b""), ("a.csv", b'"open\n1'), ("a.csv", b"a\r1\r2"), ("a.csv.gz", b"no gzip")]
-)
+@pytest.mark.parametrize("announced", [False, True])
+def test_bare_carriage_returns_end_lines_if_all_files_have_them(spark, tmp_path, tiny_splits, announced):
+    rows, options = [(number, "two\nlines") for number in range(300)], CsvOptions(bare_returns=announced)
+    (tmp_path / "a.csv").write_text('"id",note\r' + "".join(f'{n},"two\rlines"\r' for n, _ in rows), newline="")
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path), options).rows().collect())) == rows
+
+    (tmp_path / "b.csv").write_text("id,note\n1,x\n")
+    with pytest.raises(InputError, match="don't end like"):
+        read_csv(spark, str(tmp_path), options)
+
+
+@pytest.mark.parametrize(("name", "content"), [("a.csv", b""), ("a.csv", b'"open\n1'), ("a.csv.gz", b"no gzip")])
 def test_unreadable_files(spark, tmp_path, name, content):
     (tmp_path / name).write_bytes(content)
     with pytest.raises(InputError):
