@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", local)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
