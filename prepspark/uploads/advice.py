@@ -26,6 +26,11 @@ def detect_targets(uploads: DataFrame, datasets: Datasets, classes_only: bool =
 
     The first rule that finds a column wins. `classes_only` leaves out the rule for regression targets.
     """
+    return choose_targets(uploads, column_classes(datasets), classes_only)
+
+
+def choose_targets(uploads: DataFrame, classes: DataFrame, classes_only: bool = False) -> DataFrame:
+    """`detect_targets` for columns whose `column_classes` have been measured."""
     described = "struct(column_no, column_name, is_numeric, distinct_count, imbalance_ratio, row_count)"
     picks = {
         "binary": f"min(IF(is_classification AND distinct_count = 2, {described}, NULL))",
@@ -36,7 +41,7 @@ def detect_targets(uploads: DataFrame, datasets: Datasets, classes_only: bool =
     if classes_only:
         del picks["last_numeric"]
     chosen_by = " ".join(f"WHEN {pick} IS NOT NULL THEN '{rule}'" for rule, pick in picks.items())
-    columns = column_classes(datasets).join(tasks(uploads), UPLOAD)
+    columns = classes.join(tasks(uploads), UPLOAD)
     chosen = columns.groupBy("upload_id", "is_regression").agg(
         F.expr(f"coalesce({', '.join(picks.values())}) AS target"), F.expr(f"CASE {chosen_by} END AS chosen_by")
     )

@@ -58,6 +58,13 @@ class Tables:
         """Join rows with a table that has one row per upload."""
         return self.spread.join(rows, per_upload, UPLOAD, how, salt="line_no")
 
+    @cached_property
+    def large(self) -> Tables | None:
+        """The tables of the uploads that are too long for one task, if there are any."""
+        if self.spread.lanes is None:
+            return None
+        return Tables(self.spread.split(self.rows)[1], self.spread.split(self.column_names)[1], self.spread)
+
     @cached_property
     def columns(self) -> DataFrame:
         """A stored table of every column's name, family, size, gaps and, if numeric, its moments and range."""
@@ -68,6 +75,7 @@ class Tables:
             F.expr("count(x) = count(field) AS is_numeric"),
             F.expr(f"IF(count(x) = count(field), {formulas.mean('x')}, NULL) AS mean_value"),
             F.expr("IF(count(x) = count(field), stddev_samp(x), NULL) AS std_value"),
+            F.expr("IF(count(x) = count(field), stddev_pop(x), NULL) AS deviation"),
             F.expr(f"IF(count(x) = count(field), coalesce({formulas.skewness('x')}, 0D), NULL) AS skewness"),
             F.expr("IF(count(x) = count(field), min(x), NULL) AS minimum"),
             F.expr("IF(count(x) = count(field), max(x), NULL) AS maximum"),

@@ -13,10 +13,13 @@ from prepspark.functions.sql import array
 from prepspark.operators.charts import BARS, bin_of
 from prepspark.operators.profile import MAX_TARGET_CLASSES
 from prepspark.operators.quantiles import SHARES, group_quartiles
-from prepspark.sources.scratch import materialize
+from prepspark.sources.scratch import materialize_parts
+from prepspark.uploads.column_blocks import MEASURED, measure_blocks
 from prepspark.uploads.datasets import COLUMN, UPLOAD, Datasets, Tables, field_at, listed, number_in
 
 IS_CANDIDATE = f"distinct_count BETWEEN 2 AND {MAX_TARGET_CLASSES}"
+# A task holds so many columns of a small upload at a time.
+_BLOCK_COLUMNS = 16
 _CLASSES = (
     "count(*) AS distinct_count",
     f"{ratio_sql('max(value_count)', 'min(value_count)', 2)} AS imbalance_ratio",
@@ -39,6 +42,7 @@ def profile_columns(tables: Tables) -> DataFrame:
         *(f"max({name}) AS {name}" for name in SHARES),
         f"sum(IF({formulas.is_outlier('x', 'q1', 'q3')}, value_count, 0)) AS outlier_count",
         "every(x IN (0, 1)) AS is_indicator",
+        "min(struct(-value_count, x)).x AS top_number",
     )
     found = tables.spread.join(values, quartiles, COLUMN, "left").groupBy(*COLUMN).agg(*map(F.expr, figures))
     columns = tables.columns.join(found, COLUMN, "left").fillna({"distinct_count": 0})
@@ -46,8 +50,35 @@ def profile_columns(tables: Tables) -> DataFrame:
 
 
 def column_figures(tables: Tables) -> DataFrame:
-    """The profile as a stored table."""
-    return materialize(profile_columns(tables), "figures")
+    """The profile as a stored table.
+
+    The rows of small uploads cross one shuffle and are measured in blocks, which also gives the `bar_counts` and
+    `bar_texts` of their charts. Only large uploads are split into cells, and their bars are null.
+    """
+    rows, large = tables.rows, tables.large
+    parts = [lambda: _profile_in_blocks(tables.spread.split(rows)[0], tables.spread.split(tables.column_names)[0])]
+    if large is not None:
+        no_bars = ["CAST(NULL AS ARRAY<BIGINT>) AS bar_counts", "CAST(NULL AS ARRAY<STRING>) AS bar_texts"]
+        parts.append(lambda: profile_columns(large).selectExpr("*", *no_bars))
+    return materialize_parts(rows.sparkSession, "figures", *parts)
+
+
+def _profile_in_blocks(rows: DataFrame, column_names: DataFrame) -> DataFrame:
+    firsts = f"explode(sequence(1, size(fields), {_BLOCK_COLUMNS})) AS first_no"
+    cut = rows.where("size(fields) > 0").selectExpr("upload_id", "fields", firsts)
+    blocks = cut.withColumn("fields", F.slice("fields", "first_no", _BLOCK_COLUMNS))
+    gathered = blocks.repartition("upload_id", "first_no").sortWithinPartitions("upload_id", "first_no")
+    columns = column_names.join(gathered.mapInArrow(measure_blocks, MEASURED), COLUMN, "left")
+    sized = columns.fillna({"row_count": 0, "missing_count": 0, "is_numeric": True, "distinct_count": 0})
+    derived = {
+        "skewness": "IF(is_numeric AND row_count > 0, coalesce(skewness, 0D), NULL)",
+        "outlier_count": "IF(is_numeric, coalesce(outlier_count, 0), NULL)",
+        "imbalance_ratio": ratio_sql("most", "fewest", 2),
+        "top_value": "get(bar_texts, 0)",
+        "bar_counts": "coalesce(bin_counts, top_counts, array())",
+    }
+    figures = sized.withColumns({name: F.expr(sql) for name, sql in derived.items()})
+    return figures.drop("most", "fewest", "bin_counts", "top_counts")
 
 
 def summarise_uploads(datasets: Datasets) -> DataFrame:
@@ -76,8 +107,12 @@ def histograms(values: DataFrame, groups: Sequence[str], weight: str = "1") -> D
     """Twelve equal-width bins of `x` for each group with a `start` and `span`, with heights relative to the fullest."""
     binned = values.withColumn("bin", F.expr(f"IF(x IS NULL, -1, {bin_of('x', 'start', 'span')})"))
     counts = array(f"sum(IF(bin = {place}, {weight}, 0))" for place in range(BARS))
-    bars = binned.groupBy(*groups, "start", "span").agg(F.expr(f"{counts} AS counts"))
-    return bars.selectExpr("*", "posexplode(counts) AS (place, value_count)").selectExpr(
+    return listed_bars(binned.groupBy(*groups, "start", "span").agg(F.expr(f"{counts} AS counts")), groups)
+
+
+def listed_bars(charts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """One row for each of the `counts` of every chart. It has a `left_edge` if the chart has a `start` and `span`."""
+    return charts.selectExpr("*", "posexplode(counts) AS (place, value_count)").selectExpr(
         *groups,
         "place + 1 AS bin_no",
         f"start + span * place / {BARS} AS left_edge",

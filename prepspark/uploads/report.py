@@ -11,7 +11,7 @@ from prepspark.plans.runner import CHARTED_STAGES, COMPLETED, SKIPPED
 from prepspark.sources.scratch import materialize
 from prepspark.uploads.datasets import COLUMN, UPLOAD
 from prepspark.uploads.layouts import DERIVED, TARGET
-from prepspark.uploads.profile import bin_ranges, histograms, quality_scores
+from prepspark.uploads.profile import bin_ranges, histograms, listed_bars, quality_scores
 from prepspark.uploads.run import WORK, UploadRun, stacked
 
 _TURN = ["upload_id", "turn"]
@@ -66,9 +66,17 @@ def stage_charts(run: UploadRun, actions: DataFrame) -> DataFrame:
     moments = wanted.selectExpr("upload_id", "stage", "origin", phases)
     columns = moments.join(run.by_turn(run.figures), [*_TURN, "origin"])
     chart = ["upload_id", "stage", "phase", "origin", "column_name"]
-    charted = materialize(bin_ranges(columns).select(*chart, "turn", "column_no", "start", "span"), "charted")
+    measures = ["start", "span", "bar_counts AS counts", "bar_texts"]
+    charted = materialize(bin_ranges(columns).selectExpr(*chart, "turn", "column_no", *measures), "charted")
+    measured = listed_bars(charted, [*chart, "bar_texts"]).withColumn("category", F.expr("get(bar_texts, bin_no - 1)"))
+    bars = measured.drop("bar_texts")
+    if run.tables[0].large is None:
+        return bars
+    return bars.unionByName(_large_charts(run, charted.where("counts IS NULL").drop("counts", "bar_texts"), chart))
 
-    counts = run.by_turn(tables.value_counts for tables in run.tables)
+
+def _large_charts(run: UploadRun, charted: DataFrame, chart: list[str]) -> DataFrame:
+    counts = run.by_turn(tables.large.value_counts for tables in run.tables)
     values = run.tables[0].spread.join(counts, charted, [*COLUMN, "turn"]).withColumnRenamed("number_value", "x")
     by_count = Window.partitionBy(*chart).orderBy(F.desc("value_count"), "text_value")
     ranked = values.where("text_value IS NOT NULL").withColumn("bin_no", F.row_number().over(by_count))

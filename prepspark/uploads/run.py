@@ -48,10 +48,12 @@ class UploadRun:
     treatments: list[Treatment] = field(default_factory=list)
 
     @classmethod
-    def of(cls, start: Tables, plans: DataFrame, chosen: DataFrame, rules: Rules, seed: int) -> UploadRun:
-        """Run the plans. `chosen` has the users' steps; a stage without any is left to the rules."""
+    def of(
+        cls, start: Tables, figures: DataFrame, plans: DataFrame, chosen: DataFrame, rules: Rules, seed: int
+    ) -> UploadRun:
+        """Run the plans on measured tables. `chosen` has the users' steps; a stage without any is left to the rules."""
         spark = plans.sparkSession
-        run = cls(plans, [start], [column_figures(start)], [empty_table(spark, f"{_OUTCOME}, stage STRING")])
+        run = cls(plans, [start], [figures], [empty_table(spark, f"{_OUTCOME}, stage STRING")])
         schedule = plans.selectExpr("*", f"posexplode({WORK}) AS (turn, stage)").drop("stages")
         for turn, stages in sorted(schedule.groupBy("turn").agg(F.collect_set("stage")).collect()):
             run._take_turn(schedule.where(F.col("turn") == turn), set(stages), chosen, rules, seed)
