@@ -46,7 +46,7 @@ class Classes:
         judged = uploads.join(named, UPLOAD, "left").selectExpr(*named.columns, f"{_LEFT_OUT} AS left_out")
         self.tables, self.uploads = tables, materialize(judged, "class-targets")
         taking_part = self.uploads.where("left_out IS NULL").select("upload_id", "target_no", "has_numbers")
-        self.rows = materialize(labelled(tables, taking_part), "labelled-rows")
+        self.rows = materialize(labelled(tables.narrowed(taking_part), taking_part), "labelled-rows")
 
     @cached_property
     def sizes(self) -> DataFrame:
@@ -143,7 +143,7 @@ def balance_stage(tables: Tables, figures: DataFrame, due: DataFrame, rules: Rul
     feature = "get(vector, int(array_position(places, place + 1)) - 1)"
     fields = f"transform(fields, (f, place) -> coalesce(string({feature}), f)) AS fields"
     added = classes.raised(plan, features, seed).where("copy_no > 0").selectExpr(*COPY, fields)
-    rows = tables.attach(tables.rows, changing.select(*UPLOAD), "left_semi").unionByName(added)
+    rows = tables.among(tables.rows, changing).unionByName(added)
     return StageResult(outcomes, rows, figures.join(changing, UPLOAD, "left_semi").select(LAYOUT))
 
 

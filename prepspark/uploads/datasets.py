@@ -46,18 +46,30 @@ def split_cells(rows: DataFrame, *carried: str) -> DataFrame:
 class Tables:
     """One table per upload: stored `rows` with an array of `fields`, and the `column_names` by `column_no`.
 
-    A column is numeric if all its values are numbers.
+    A column is numeric if all its values are numbers. `few_uploads` tells that all their ids fit into a broadcast.
     """
 
-    def __init__(self, rows: DataFrame, column_names: DataFrame, spread: KeySpread):
+    def __init__(self, rows: DataFrame, column_names: DataFrame, spread: KeySpread, few_uploads: bool = False):
         self.rows = rows
         self.column_names = column_names
         self.spread = spread
+        self.few_uploads = few_uploads
 
     def attach(self, rows: DataFrame, per_upload: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows with a table that has one row per upload."""
         return self.spread.join(rows, per_upload, UPLOAD, how, salt="line_no")
 
+    def among(self, rows: DataFrame, uploads: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The rows of the uploads that a table lists once each, or with `left_anti` those of the others."""
+        ids = uploads.select(*UPLOAD)
+        return rows.join(F.broadcast(ids), UPLOAD, how) if self.few_uploads else self.attach(rows, ids, how)
+
+    def narrowed(self, uploads: DataFrame) -> Tables:
+        """These tables for work on the uploads that a table lists once each. Others go if that takes no shuffle."""
+        if not self.few_uploads:
+            return self
+        return Tables(self.among(self.rows, uploads), self.column_names, self.spread, self.few_uploads)
+
     @cached_property
     def large(self) -> Tables | None:
         """The tables of the uploads that are too long for one task, if there are any."""
@@ -109,6 +121,15 @@ class Datasets(Tables):
     def __init__(self, lines: DataFrame):
         self._lines = lines
         self.spread = KeySpread.measure(lines, UPLOAD)
+        self.few_uploads = False
+
+    @classmethod
+    def parsed_once(cls, lines: DataFrame) -> Datasets:
+        """Datasets whose `data_lines` are stored, for jobs that need the bad lines as well as the rows."""
+        datasets = cls(lines)
+        datasets.data_lines = materialize(datasets.data_lines, "lines")
+        datasets.rows = datasets.parsed_rows
+        return datasets
 
     @cached_property
     def split_lines(self) -> DataFrame:

@@ -6,6 +6,7 @@ number that the column had in the uploaded file, or null if a stage made it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from prepspark.functions import csv_text
 from prepspark.sources.scratch import materialize
-from prepspark.uploads.datasets import COLUMN, ROW, UPLOAD, Datasets, Tables, field_at, listed
+from prepspark.uploads.datasets import COLUMN, ROW, UPLOAD, Datasets, field_at, listed
 
 # Roles. Encoded categories and principal components are `DERIVED`: features that the rules don't clip or scale.
 TARGET, SPARED, FEATURE, DERIVED = "target", "spared", "feature", "derived"
@@ -40,18 +41,24 @@ def with_roles(datasets: Datasets, targets: DataFrame, is_spared: str = IS_IDENT
     return columns.withColumns({"origin": F.col("column_no"), "role": F.expr(role)}).drop("target_no")
 
 
-def rearranged(tables: Tables, rows: DataFrame, columns: DataFrame, *order: str) -> tuple[DataFrame, DataFrame]:
+def rearranged(
+    rows_with: Callable[[DataFrame], DataFrame], columns: DataFrame, *order: str
+) -> tuple[DataFrame, DataFrame]:
     """New rows and their stored layout, from `columns` in the order of some SQL expressions.
 
     A column takes the field `source_no` of the rows. If it has a `code`, it flags whether that field holds it.
+    `rows_with` gives the rows with the columns of a per-upload table, so that a stage needs to join them only once.
     """
     number = F.row_number().over(Window.partitionBy(*UPLOAD).orderBy(*map(F.expr, order)))
     layout = materialize(columns.withColumn("column_no", number).select(*LAYOUT, "source_no", "code"), "layout")
     source = field_at("c.source_no")
     field = f"IF(c.code IS NULL, {source}, IF({source} <=> string(c.code), '1', '0'))"
-    placed = tables.attach(rows, listed(layout, "layout", "source_no", "code"), "left")
-    fields = f"coalesce(transform(layout, c -> {field}), array()) AS fields"
-    return placed.selectExpr(*COPY, fields), layout.select(LAYOUT)
+    in_place = "forall(layout, c -> c.code IS NULL AND c.source_no = c.column_no)"
+    moves = listed(layout, "layout", "source_no", "code").selectExpr(
+        "upload_id", "size(layout) AS new_width", f"IF({in_place}, NULL, layout) AS layout"
+    )
+    fields = f"IF(layout IS NULL, slice(fields, 1, coalesce(new_width, 0)), transform(layout, c -> {field})) AS fields"
+    return rows_with(moves).selectExpr(*COPY, fields), layout.select(LAYOUT)
 
 
 def as_lines(rows: DataFrame, headers: DataFrame) -> DataFrame:

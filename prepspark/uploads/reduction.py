@@ -120,10 +120,11 @@ def reduce_dimensions(tables: Tables, figures: DataFrame, due: DataFrame, rules:
         F.expr(f"max(IF(role = '{TARGET}', column_no, NULL)) AS target_no"),
         F.expr(f"bool_or(role = '{TARGET}' AND is_numeric) AS has_numbers"),
     )
-    features = columns.where(IS_FEATURE).drop("is_regression")
-    many = features.join(facts.where(f"n + 1 >= {rules.pca_from_columns}"), UPLOAD, "left_semi")
+    facts = materialize(facts, "widths")
+    features, wide = figures.where(IS_FEATURE), facts.where(f"n + 1 >= {rules.pca_from_columns}")
+    many = features.join(wide, UPLOAD, "left_semi")
     strategy = f"IF(200 * correlated_pairs > {rules.pca_above_pairs_pct} * n * (n - 1), 'pca', 'select_k_best')"
-    plans = facts.join(fit_components(tables, many, rules), UPLOAD, "left").selectExpr(
+    plans = facts.join(fit_components(tables.narrowed(wide), many, rules), UPLOAD, "left").selectExpr(
         "*",
         f"greatest({FEWEST_SELECTED}, width DIV 2) AS k",
         f"{strategy} AS strategy",
@@ -140,15 +141,18 @@ def reduce_dimensions(tables: Tables, figures: DataFrame, due: DataFrame, rules:
     selecting, projecting = (running.where(F.col("strategy") == name) for name in ("select_k_best", "pca"))
 
     described = ["upload_id", "column_no AS source_no", "column_name", "origin", "role"]
-    others = columns.where(f"NOT ({IS_FEATURE})").join(running, UPLOAD, "left_semi").selectExpr(*described)
+    others = figures.where(f"NOT ({IS_FEATURE})").join(running, UPLOAD, "left_semi").selectExpr(*described)
     axes = projecting.selectExpr("upload_id", "width", "posexplode(loadings) AS (place, axis)")
     new = axes.selectExpr("upload_id", "int(width + place + 1)", "concat('PC', place + 1)", "NULL", f"'{DERIVED}'")
-    kept = others.union(_best_features(tables, features, selecting).selectExpr(*described)).union(new)
+    best = _best_features(tables.narrowed(selecting), features, selecting)
+    kept = others.union(best.selectExpr(*described)).union(new).withColumn("code", F.lit(None).cast("long"))
     fits = running.selectExpr("upload_id", "features", "IF(strategy = 'pca', loadings, NULL) AS loadings")
-    extended = "concat(fields, CAST(components AS ARRAY<STRING>)) AS fields"
-    rows = with_components(tables.attach(tables.rows, fits)).selectExpr(*COPY, extended)
-    kept = kept.withColumn("code", F.lit(None).cast("long"))
-    return StageResult(plans, *rearranged(tables, rows, kept, f"role = '{TARGET}'", "source_no"))
+
+    def rows_with(per_upload: DataFrame) -> DataFrame:
+        rows = tables.attach(tables.narrowed(running).rows, fits.join(per_upload, UPLOAD, "left"))
+        return with_components(rows).withColumn("fields", F.expr("concat(fields, CAST(components AS ARRAY<STRING>))"))
+
+    return StageResult(plans, *rearranged(rows_with, kept, f"role = '{TARGET}'", "source_no"))
 
 
 def _best_features(tables: Tables, features: DataFrame, plans: DataFrame) -> DataFrame:

@@ -91,9 +91,9 @@ class UploadRun:
         self.outcomes.append(materialize(outcomes, "outcomes"))
         skipped = self.outcomes[-1].where("skip_reason IS NOT NULL").select(*UPLOAD)
         # The next turn reads these rows many times, which one table makes one scan each.
-        parts = [tables.attach(tables.rows, skipped, "left_semi"), *(result.rows for result in results)]
+        parts = [tables.among(tables.rows, skipped), *(result.rows for result in results)]
         rows = materialize(stacked(part.select(*COPY, "fields") for part in parts), "rows")
         layout = stacked([figures.join(skipped, UPLOAD, "left_semi").select(LAYOUT), *(r.layout for r in results)])
-        self.tables.append(Tables(rows, layout, tables.spread))
+        self.tables.append(Tables(rows, layout, tables.spread, tables.few_uploads))
         self.figures.append(column_figures(self.tables[-1]))
         self.treatments += [result for result in results if isinstance(result, Treatment)]

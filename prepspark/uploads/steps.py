@@ -15,7 +15,7 @@ from prepspark.operators.quantiles import group_quartiles
 from prepspark.operators.skew import KeySpread
 from prepspark.session import concurrently
 from prepspark.sources.scratch import materialize
-from prepspark.uploads.datasets import COLUMN, Tables, field_at, listed, number_in
+from prepspark.uploads.datasets import COLUMN, UPLOAD, Tables, field_at, listed, number_in
 
 _STEP = ["step_id", "strategy", "has_numbers"]
 BOUNDS = ["lower_bound", "upper_bound"]
@@ -72,12 +72,15 @@ class Turn:
             lambda: self._fit_mappings() if "encoding" in stages else None,
         )
 
-    def rows(self, how: str = "left") -> DataFrame:
-        """The remaining rows, or with `inner` only those of uploads that have steps.
+    def rows(self, how: str = "left", per_upload: DataFrame | None = None) -> DataFrame:
+        """The remaining rows, or with `inner` only those of uploads that have steps, with the columns `per_upload`.
 
         Dropped columns are still in place, and a one-hot column holds codes for now.
         """
-        kept = self._tagged(self.steps, "fill", *FITTED_VALUES, how=how).where("dropped_at IS NULL")
+        plans, carried = self._plans(self.steps, "fill", *FITTED_VALUES), self._key
+        if per_upload is not None:
+            plans, carried = plans.join(per_upload, UPLOAD, "left"), [*carried, *per_upload.drop(*UPLOAD).columns]
+        rows = self._rows_for(self.steps) if how == "inner" else self._rows
         field = csv_text.value("f")
         changed = f"""CASE
             WHEN s.strategy IS NULL THEN f
@@ -86,13 +89,8 @@ class Turn:
             ELSE coalesce(string({_new_number(number_in("f"), "s.")}), f)
         END"""
         fields = f"coalesce(zip_with(fields, by_column, (f, s) -> {changed}), fields) AS fields"
-        rows = kept.selectExpr(*self._key, fields)
-        if self.mappings is None:
-            return rows
-        entries = F.collect_list(F.expr(f"struct(column_no - 1, {number_text('x')})"))
-        codes = self.codes().groupBy(*self._key).agg(F.map_from_entries(entries).alias("codes"))
-        encoded = "IF(codes IS NULL, fields, transform(fields, (f, place) -> coalesce(codes[place], f))) AS fields"
-        return rows.join(codes, self._key, "left").selectExpr(*self._key, encoded)
+        tagged = self._with_plans(rows if self.mappings is None else self._encoded(rows), plans, how)
+        return tagged.where("dropped_at IS NULL").selectExpr(*carried, fields)
 
     def numbers(self) -> DataFrame:
         """The new number `x` of every remaining cell that an outlier or scaling step treats."""
@@ -106,18 +104,36 @@ class Turn:
         coded = hot.join(self._categories(), self.mappings.select(*on, "code", "share"), on, "left", salt="line_no")
         return coded.selectExpr(*self._key, "column_no", "strategy", "IF(strategy = 'frequency', share, code) AS x")
 
-    def _tagged(self, steps: DataFrame, *carried: str, how: str = "inner") -> DataFrame:
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        entries = F.collect_list(F.expr(f"struct(column_no - 1, {number_text('x')})"))
+        codes = self.codes().groupBy(*self._key).agg(F.map_from_entries(entries).alias("codes"))
+        encoded = "IF(codes IS NULL, fields, transform(fields, (f, place) -> coalesce(codes[place], f))) AS fields"
+        return rows.join(codes, self._key, "left").selectExpr(*self._key, encoded)
+
+    def _rows_for(self, steps: DataFrame) -> DataFrame:
+        """The rows, less those of uploads without such steps if leaving them out takes no shuffle."""
+        if not self.datasets.few_uploads:
+            return self._rows
+        return self.datasets.among(self._rows, steps.select(*UPLOAD).distinct())
+
+    def _tagged(self, steps: DataFrame, *carried: str) -> DataFrame:
         """The rows with their upload's `steps`, also `by_column`, and the first step that drops them."""
+        return self._with_plans(self._rows_for(steps), self._plans(steps, *carried), "inner")
+
+    @staticmethod
+    def _plans(steps: DataFrame, *carried: str) -> DataFrame:
         own_step = "get(steps, int(array_position(steps.column_no, number)) - 1)"
-        plans = listed(steps, "steps", *_STEP, *BOUNDS, *carried).selectExpr(
+        return listed(steps, "steps", *_STEP, *BOUNDS, *carried).selectExpr(
             "*",
             "filter(steps, s -> s.strategy = 'drop_rows') AS drops",
             f"transform(sequence(1, array_max(steps.column_no)), number -> {own_step}) AS by_column",
         )
+
+    def _with_plans(self, rows: DataFrame, plans: DataFrame, how: str) -> DataFrame:
         field = field_at("s.column_no")
         outside = f"s.lower_bound IS NOT NULL AND {number_in(field)} NOT BETWEEN s.lower_bound AND s.upper_bound"
         dropped_at = f"array_min(transform(drops, s -> IF({field} IS NULL OR {outside}, s.step_id, NULL)))"
-        return self.datasets.attach(self._rows, plans, how).withColumn("dropped_at", F.expr(dropped_at))
+        return self.datasets.attach(rows, plans, how).withColumn("dropped_at", F.expr(dropped_at))
 
     @staticmethod
     def _step_cells(rows: DataFrame) -> DataFrame:

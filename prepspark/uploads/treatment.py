@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +91,7 @@ def treat_columns(
     accepted = steps.where(F.col("verdict") == OK).withColumns({"step_id": order, "has_numbers": F.col("is_numeric")})
     turn = Turn(tables, tables.rows, accepted, stages)
     flags_last = ["code IS NOT NULL", "source_no", "code"]
-    rows, layout = rearranged(tables, turn.rows("inner"), _remaining(figures, turn), *flags_last)
+    rows, layout = rearranged(partial(turn.rows, "inner"), _remaining(figures, turn), *flags_last)
 
     verdicts = due.join(steps.select("upload_id", "verdict", "step_id"), UPLOAD, "left").groupBy("upload_id", "stage")
     outcomes = verdicts.agg(

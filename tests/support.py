@@ -60,3 +60,11 @@ def _same(got: Any, wanted: Any) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def shuffled_rows(df) -> int:
+    """Run a query, and count the rows that its shuffles wrote, also those of stages that were planned away."""
+    df.collect()
+    stages = df._jdf.queryExecution().executedPlan().context().stageCache().values().toList()
+    written = (stages.apply(place).plan().metrics().get("shuffleRecordsWritten") for place in range(stages.size()))
+    return sum(metric.get().value() for metric in written if metric.isDefined())

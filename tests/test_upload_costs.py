@@ -5,12 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from prepspark import settings
-from prepspark.sources.tables import small_table
+from prepspark import Rules, settings
+from prepspark.sources.tables import empty_table, small_table
 from prepspark.uploads.datasets import Datasets, Tables
 from prepspark.uploads.prepare import prepare_uploads_by_rule
 from prepspark.uploads.profile import column_figures, profile_columns
-from tests.support import assert_same_rows
+from prepspark.uploads.treatment import treat_columns
+from tests.support import assert_same_rows, shuffled_rows
 
 
 def as_lines(spark, *files: list[str]):
@@ -63,3 +64,22 @@ def test_large_and_small_uploads_get_the_same_charts_and_profile(spark, configur
     for name in ("charts", "profile"):
         assert not small.read_table(name).isEmpty()
         assert_same_rows(rows_of(small.read_table(name)), rows_of(large.read_table(name)))
+
+
+def treated_by_rule(spark, stage: str, *files: list[str]):
+    """The rows that the rules make of the first file in one stage."""
+    datasets = Datasets(as_lines(spark, *files))
+    figures = column_figures(datasets).selectExpr("*", "column_no AS origin", "'feature' AS role")
+    tables = Tables(datasets.rows.selectExpr("*", "0L AS copy_no"), figures, datasets.spread)
+    tables.few_uploads = True
+    due = small_table(spark, [(0, stage)], "upload_id LONG, stage STRING")
+    steps = "upload_id LONG, stage STRING, step_id LONG, origin INT, column_name STRING, strategy STRING"
+    return treat_columns(tables, figures, due, empty_table(spark, steps), [stage], Rules()).rows
+
+
+def test_a_stage_shuffles_only_its_own_rows_and_those_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = treated_by_rule(spark, "transformation", ["x", *["2", "4"] * 250], ["x", *["7"] * 1_000])
+
+    assert shuffled_rows(rows) < 550
+    assert sorted(row.fields for row in rows.collect()) == [["-1.0"]] * 250 + [["1.0"]] * 250
