@@ -69,6 +69,6 @@ def as_lines(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """
     named = headers.selectExpr("upload_id", "0L AS line_no", "0L AS copy_no", "column_names AS fields")
     records = named.union(rows.selectExpr(*COPY, f"transform(fields, f -> {csv_text.value('f')})"))
-    joined = f"array_join(transform(fields, f -> {csv_text.escaped('f')}), ',')"
-    line = f"""IF(size(fields) = 0, '', coalesce(nullif({joined}, ''), '""')) AS line_text"""
+    is_lone_gap = "size(fields) = 1 AND coalesce(get(fields, 0), '') = ''"
+    line = f"""IF({is_lone_gap}, '""', {csv_text.record("fields")}) AS line_text"""
     return records.selectExpr(*COPY, line).sortWithinPartitions(*COPY)

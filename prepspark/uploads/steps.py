@@ -11,7 +11,7 @@ from prepspark.functions import csv_text, formulas
 from prepspark.functions.sql import text
 from prepspark.operators.grouped import FITTED_VALUES, group_mappings, group_statistics, scalers
 from prepspark.operators.imputation import CONSTANT_FILL
-from prepspark.operators.quantiles import group_quartiles
+from prepspark.operators.quantiles import SHARES, group_quartiles
 from prepspark.operators.skew import KeySpread
 from prepspark.session import concurrently
 from prepspark.sources.scratch import materialize
@@ -20,6 +20,15 @@ from prepspark.uploads.datasets import COLUMN, UPLOAD, Tables, field_at, listed,
 _STEP = ["step_id", "strategy", "has_numbers"]
 BOUNDS = ["lower_bound", "upper_bound"]
 _IS_ENCODED = "strategy IN ('label', 'onehot', 'frequency')"
+_NEEDS_MOMENTS = f"strategy IN {('mean', 'median', *scalers('x'))}"
+_NEEDS_QUARTILES = "strategy IN ('median', 'robust_scaler')"
+# An encoder with at most so many categories, of so many bytes together, travels with its upload's steps.
+_CARRIED_CATEGORIES = 32
+_CARRIED_BYTES = 1024
+# The fitted values of a step that sees all rows of its column, from that column's figures.
+KNOWN_FIT = """struct(
+    mean_value AS mean, deviation, minimum, maximum, q1, median, q3, top_number AS x, top_value AS word
+)"""
 
 
 def number_text(x: str) -> str:
@@ -50,7 +59,8 @@ class Turn:
 
     Whether a step drops a row depends on the stage's input alone. So each row is tagged with the first step
     that drops it, and every statistic is taken over the rows that reach its step. The number of jobs then
-    doesn't depend on how many steps the longest plan has.
+    doesn't depend on how many steps the longest plan has. A step that comes before any row is dropped may bring
+    its `KNOWN_FIT` in the column `known`, and its cells are then not read again.
 
     Attributes:
         steps: the steps with their fitted values.
@@ -61,31 +71,34 @@ class Turn:
         self.datasets = datasets
         self._rows = rows
         self._key = rows.drop("fields").columns
+        if "known" not in steps.columns:
+            figures = ", ".join(f"{name}: DOUBLE" for name in (*FITTED_VALUES, "x"))
+            steps = steps.withColumn("known", F.lit(None).cast(f"STRUCT<{figures}, word: STRING>"))
         steps = self._with_bounds(steps, "outlier" in stages)
-        seen = self._step_cells(self._tagged(steps)).where("dropped_at IS NULL OR dropped_at > step_id")
-        unfitted = F.col("strategy").isin("constant", "drop", "drop_column", "drop_rows", "keep", "winsorize")
-        cells = seen.where(~unfitted).select(*self._key, "column_no", "strategy", "x", "word")
-        self._seen = materialize(cells, "seen")
-        self.steps, self.mappings = concurrently(
+        seen, self.mappings = concurrently(
             rows.sparkSession,
-            lambda: self._fit(steps),
-            lambda: self._fit_mappings() if "encoding" in stages else None,
+            lambda: self._seen(steps.where("known IS NULL AND stage <> 'encoding'")),
+            lambda: self._fit_mappings(steps) if "encoding" in stages else None,
         )
+        self.steps = materialize(self._with_encoders(self._fit(steps, seen)), "fitted-steps")
 
     def rows(self, how: str = "left", per_upload: DataFrame | None = None) -> DataFrame:
         """The remaining rows, or with `inner` only those of uploads that have steps, with the columns `per_upload`.
 
         Dropped columns are still in place, and a one-hot column holds codes for now.
         """
-        plans, carried = self._plans(self.steps, "fill", *FITTED_VALUES), self._key
+        plans, carried = self._plans(self.steps, "fill", "encoder", *FITTED_VALUES), self._key
         if per_upload is not None:
             plans, carried = plans.join(per_upload, UPLOAD, "left"), [*carried, *per_upload.drop(*UPLOAD).columns]
         rows = self._rows_for(self.steps) if how == "inner" else self._rows
-        field = csv_text.value("f")
+        field, number = csv_text.value("f"), number_text(number_in("f"))
+        place = f"int(array_position(s.encoder.categories, IF(s.has_numbers, {number}, f)))"
         changed = f"""CASE
             WHEN s.strategy IS NULL THEN f
             WHEN {field} IS NULL THEN coalesce(s.fill, f)
-            WHEN s.strategy = 'constant' AND s.has_numbers THEN {number_text(number_in("f"))}
+            WHEN s.strategy = 'constant' AND s.has_numbers THEN {number}
+            WHEN s.fill IS NOT NULL THEN f
+            WHEN s.encoder IS NOT NULL THEN get(s.encoder.fields, {place} - 1)
             ELSE coalesce(string({_new_number(number_in("f"), "s.")}), f)
         END"""
         fields = f"coalesce(zip_with(fields, by_column, (f, s) -> {changed}), fields) AS fields"
@@ -99,16 +112,23 @@ class Turn:
 
     def codes(self) -> DataFrame:
         """The code or share `x` of every cell that an encoding step treats."""
-        on = [*COLUMN, "category"]
+        return self._codes(self.steps)
+
+    def _codes(self, steps: DataFrame) -> DataFrame:
+        on, cells = [*COLUMN, "category"], self._categories(steps)
         hot = KeySpread.from_counts(self.mappings, on, "value_count")
-        coded = hot.join(self._categories(), self.mappings.select(*on, "code", "share"), on, "left", salt="line_no")
+        coded = hot.join(cells, self.mappings.select(*on, "code", "share"), on, "left", salt="line_no")
         return coded.selectExpr(*self._key, "column_no", "strategy", "IF(strategy = 'frequency', share, code) AS x")
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
+        """Apply the encoders that are too large to travel with the steps, by a join of their cells."""
+        steps = self.steps.where(f"{_IS_ENCODED} AND encoder IS NULL")
+        uploads = steps.select(*UPLOAD).distinct()
+        joined, others = (self.datasets.among(rows, uploads, how) for how in ("left_semi", "left_anti"))
         entries = F.collect_list(F.expr(f"struct(column_no - 1, {number_text('x')})"))
-        codes = self.codes().groupBy(*self._key).agg(F.map_from_entries(entries).alias("codes"))
+        codes = self._codes(steps).groupBy(*self._key).agg(F.map_from_entries(entries).alias("codes"))
         encoded = "IF(codes IS NULL, fields, transform(fields, (f, place) -> coalesce(codes[place], f))) AS fields"
-        return rows.join(codes, self._key, "left").selectExpr(*self._key, encoded)
+        return joined.join(codes, self._key, "left").selectExpr(*self._key, encoded).unionByName(others)
 
     def _rows_for(self, steps: DataFrame) -> DataFrame:
         """The rows, less those of uploads without such steps if leaving them out takes no shuffle."""
@@ -141,7 +161,8 @@ class Turn:
 
     def _with_bounds(self, steps: DataFrame, needed: bool) -> DataFrame:
         """The steps with their outlier bounds. The quartiles are measured unless the steps bring `q1` and `q3`."""
-        own, is_bounded = [*COLUMN, "stage", *_STEP], "stage = 'outlier' AND strategy IN ('winsorize', 'drop_rows')"
+        own = [*COLUMN, "stage", *_STEP, "known"]
+        is_bounded = "stage = 'outlier' AND strategy IN ('winsorize', 'drop_rows')"
         if not needed:
             return steps.selectExpr(*own, *(f"double(NULL) AS {name}" for name in BOUNDS))
         bounds = [f"IF({is_bounded}, {sql}, NULL) AS {name}" for name, sql in zip(BOUNDS, formulas.bounds("q1", "q3"))]
@@ -152,27 +173,51 @@ class Turn:
         quartiles = group_quartiles(materialize(values, "bounded-values"), COLUMN, self.datasets.spread)
         return materialize(steps.join(quartiles, COLUMN, "left").selectExpr(*own, *bounds), "bounds")
 
-    def _fit(self, steps: DataFrame) -> DataFrame:
-        numbers = self._seen.where(F.col("strategy").isin("mean", "median", *scalers("x")))
-        statistics = group_statistics(numbers, COLUMN, self.datasets.spread, "strategy IN ('median', 'robust_scaler')")
-        counts = self._seen.where("strategy = 'mode'").groupBy(*COLUMN, "x", "word").count()
+    def _seen(self, steps: DataFrame) -> DataFrame:
+        """A stored table of the values that reach each step that needs statistics."""
+        cells = self._step_cells(self._tagged(steps)).where("dropped_at IS NULL OR dropped_at > step_id")
+        needed = cells.where(f"{_NEEDS_MOMENTS} OR strategy = 'mode'")
+        return materialize(needed.select(*COLUMN, "strategy", "x", "word"), "seen")
+
+    def _fit(self, steps: DataFrame, seen: DataFrame) -> DataFrame:
+        statistics = group_statistics(seen.where(_NEEDS_MOMENTS), COLUMN, self.datasets.spread, _NEEDS_QUARTILES)
+        counts = seen.where("strategy = 'mode'").groupBy(*COLUMN, "x", "word").count()
         modes = counts.where("x IS NOT NULL OR word IS NOT NULL").groupBy(*COLUMN)
         fitted = steps.join(statistics, COLUMN, "left").join(
             modes.agg(F.expr("min(struct(-count, x, word)) AS mode")), COLUMN, "left"
         )
+        needs = {name: _NEEDS_QUARTILES if name in SHARES else _NEEDS_MOMENTS for name in FITTED_VALUES}
+        fitted = fitted.withColumns(
+            {name: F.expr(f"IF({needed}, coalesce(known.{name}, {name}), NULL)") for name, needed in needs.items()}
+        )
         fill = f"""CASE strategy
             WHEN 'mean' THEN {number_text("mean")}
             WHEN 'median' THEN {number_text("median")}
-            WHEN 'mode' THEN coalesce(mode.word, {number_text("mode.x")})
+            WHEN 'mode' THEN coalesce(known.word, mode.word, {number_text("coalesce(known.x, mode.x)")})
             WHEN 'constant' THEN {text(CONSTANT_FILL)}
         END"""
-        return materialize(fitted.withColumn("fill", F.expr(fill)).drop("mode"), "fitted-steps")
+        return fitted.withColumn("fill", F.expr(fill)).drop("mode", "known")
+
+    def _with_encoders(self, steps: DataFrame) -> DataFrame:
+        """Add the `encoder`, its `categories` and their new `fields`, to the encoding steps that have a small one."""
+        if self.mappings is None:
+            absent = F.lit(None).cast("STRUCT<categories: ARRAY<STRING>, fields: ARRAY<STRING>>")
+            return steps.withColumn("encoder", absent)
+        first = self.mappings.where(f"code <= {_CARRIED_CATEGORIES}").groupBy(*COLUMN).agg(
+            F.expr("collect_list(struct(category, code, share)) AS entries"),
+            F.expr("sum(octet_length(category)) AS bytes"),
+        )
+        small = first.where(f"size(entries) <= {_CARRIED_CATEGORIES} AND bytes <= {_CARRIED_BYTES}")
+        field = number_text("IF(strategy = 'frequency', e.share, e.code)")
+        pairs = f"struct(entries.category AS categories, transform(entries, e -> {field}) AS fields)"
+        encoder = F.expr(f"IF(entries IS NULL, NULL, {pairs})")
+        return steps.join(small, COLUMN, "left").withColumn("encoder", encoder).drop("entries", "bytes")
 
-    def _categories(self) -> DataFrame:
-        return self._seen.where(_IS_ENCODED).withColumn("category", F.expr(CATEGORY))
+    def _categories(self, steps: DataFrame) -> DataFrame:
+        return self._step_cells(self._tagged(steps.where(_IS_ENCODED))).withColumn("category", F.expr(CATEGORY))
 
-    def _fit_mappings(self) -> DataFrame:
-        return group_mappings(self._categories(), COLUMN, ["word", "x", "category"], self.datasets.spread)
+    def _fit_mappings(self, steps: DataFrame) -> DataFrame:
+        return group_mappings(self._categories(steps), COLUMN, ["word", "x", "category"], self.datasets.spread)
 
 
 def _new_number(x: str, step: str = "") -> str:

@@ -6,7 +6,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepspark.functions.rounding import ratio_sql
@@ -15,7 +15,7 @@ from prepspark.plans.rules import Rules
 from prepspark.sources.scratch import materialize
 from prepspark.uploads.datasets import COLUMN, UPLOAD, Tables
 from prepspark.uploads.layouts import DERIVED, FEATURE, SPARED, TARGET, StageResult, rearranged
-from prepspark.uploads.steps import BOUNDS, Turn
+from prepspark.uploads.steps import BOUNDS, KNOWN_FIT, Turn
 from prepspark.uploads.validation import IS_NUMERIC_STRATEGY, OK
 
 ACTION = ["upload_id", "stage", "step_id", "origin", "column_name", "strategy", "verdict"]
@@ -84,10 +84,14 @@ def treat_columns(
     asked = own.join(columns.drop("stage", "column_name"), ["upload_id", "origin"], "left")
     ruled = columns.join(own, UPLOAD, "left_anti").withColumn("strategy", F.expr(strategy_by_rule(rules)))
     steps = asked.unionByName(ruled.where("strategy IS NOT NULL"), allowMissingColumns=True)
-    steps = materialize(steps.withColumn("verdict", F.expr(verdict)), "steps")
-
     # The rules' steps have no id. Those that drop rows go first.
     order = F.expr(f"coalesce(step_id, IF(strategy = 'drop_rows', 0, {2**32}) + column_no)")
+    may_drop = F.expr(f"verdict = '{OK}' AND strategy = 'drop_rows' AND (stage = 'outlier' OR missing_count > 0)")
+    first_drop = F.min(F.when(may_drop, order)).over(Window.partitionBy(*UPLOAD))
+    known = F.when(first_drop.isNull() | (order < first_drop), F.expr(KNOWN_FIT))
+    steps = steps.withColumn("verdict", F.expr(verdict)).withColumn("known", known)
+    steps = materialize(steps.select(*ACTION, "column_no", "is_numeric", "q1", "q3", "known"), "steps")
+
     accepted = steps.where(F.col("verdict") == OK).withColumns({"step_id": order, "has_numbers": F.col("is_numeric")})
     turn = Turn(tables, tables.rows, accepted, stages)
     flags_last = ["code IS NOT NULL", "source_no", "code"]

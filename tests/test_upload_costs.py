@@ -83,3 +83,19 @@ def test_a_stage_shuffles_only_its_own_rows_and_those_once(spark, configure):
 
     assert shuffled_rows(rows) < 550
     assert sorted(row.fields for row in rows.collect()) == [["-1.0"]] * 250 + [["1.0"]] * 250
+
+
+def test_small_encoders_are_applied_without_shuffling_cells(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = treated_by_rule(spark, "encoding", ["a,b", *["y,p", "n,q", "n,r", "n,r"] * 125])
+
+    assert shuffled_rows(rows) < 550
+    encoded = sorted(",".join(row.fields) for row in rows.collect())
+    assert encoded == ["0,0,0,1"] * 250 + ["0,0,1,0"] * 125 + ["1,1,0,0"] * 125
+
+
+def test_large_and_small_encoders_meet_in_one_upload(spark):
+    lines = ["many,long,few", *(f"v{n % 40},{'ab'[n % 2] * 600},{'yn'[n % 2]}" for n in range(80))]
+    rows = treated_by_rule(spark, "encoding", lines).orderBy("line_no")
+
+    assert [row.fields for row in rows.collect()] == [["0.025", "0", "1"], ["0.025", "1", "0"]] * 40
