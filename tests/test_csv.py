@@ -8,10 +8,12 @@ from datetime import datetime
 from itertools import product
 
 import pytest
+from pyspark.sql import types as T
 
 from prepspark import InputError, load_csv
 from prepspark.functions import csv_text
-from prepspark.sources.csv_files import CsvOptions, read_csv, write_csv
+from prepspark.sources.csv_files import CsvOptions, check_lines, read_csv, write_csv
+from prepspark.sources.scratch import materialize
 from prepspark.sources.tables import small_table
 from tests.support import values
 
@@ -125,3 +127,21 @@ def test_export_round_trips_awkward_text_and_all_digits(spark, tmp_path):
 def test_export_of_a_single_column_keeps_its_gaps(spark, tmp_path):
     written = write_csv(small_table(spark, zip([1, None, 2]), "x INT"), str(tmp_path / "out"))
     assert values(written, "x", "x") == [None, 1, 2]
+
+
+def test_lines_are_typed_by_methods_short_enough_for_the_jvm_to_compile(spark):
+    schema = T.StructType([T.StructField(f"c{place}", T.DoubleType()) for place in range(12)])
+    lines = spark.range(3).selectExpr("array_join(array_repeat(string(id), 12), ',') AS line_text")
+    plan = check_lines(lines, schema).table._jdf.queryExecution().executedPlan()
+
+    stages = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(plan)
+
+    assert max(stages.apply(place)._3().maxMethodCodeSize() for place in range(stages.size())) <= 8000
+
+
+def test_records_that_one_task_stored_are_read_by_several(spark):
+    records = materialize(spark.range(0, 120_000, 1, 1).selectExpr("sha2(string(id), 512) AS line_text"), "records")
+
+    sizes = records.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+
+    assert sum(row["count"] for row in sizes) == 120_000 and len(sizes) > 1
