@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +15,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Rotations and matrix products are only trusted up to this share of the lengths involved.
 _ROUNDING = 1e-11
 _LEAF_ROWS = 128
+# More rows than this are cut into inner blocks first, judging by every so-manyth of them.
+_BLOCK_ROWS = 4096
+_SAMPLE_STEP = 8
 _NO_ID = np.iinfo(np.int64).max
 
+# For each pair: the place of the point, the distance and the id of the other row.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class BoxTree(NamedTuple):
     """Median splits along principal axes, which cut space into boxes.
@@ -90,36 +97,77 @@ class BoxTree(NamedTuple):
 
 
 class Block:
-    """Candidate rows in small leaves. `compared` counts the pairs whose distance was looked at."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        tree = BoxTree.grow(vectors, _LEAF_ROWS)
+    """Candidate rows in small leaves, which are gathered in inner blocks if there are many."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, inner: bool = False) -> None:
+        if inner or len(ids) <= _BLOCK_ROWS:
+            tree, part, self._waves = BoxTree.grow(vectors, _LEAF_ROWS), _Leaf, [1, 4]
+        else:
+            tree = BoxTree.grow(vectors[::_SAMPLE_STEP], _BLOCK_ROWS / _SAMPLE_STEP)
+            part, self._waves = partial(Block, inner=True), [1]
         leaves = tree.leaves_of(vectors)
         self._tree = tree.tightened(vectors, leaves)
-        self._leaves = [(ids[leaves == leaf], vectors[leaves == leaf]) for leaf in range(len(tree.lows))]
-        self.compared = 0
+        self._parts = {leaf: part(ids[leaves == leaf], vectors[leaves == leaf]) for leaf in np.unique(leaves)}
+
+    @property
+    def compared(self) -> int:
+        """The number of pairs whose distance was looked at."""
+        return sum(part.compared for part in self._parts.values())
 
     def nearest(
         self, own_ids: np.ndarray, points: np.ndarray, radii: np.ndarray, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Distances and ids of each point's `count` nearest other rows within its radius; infinite where fewer.
 
-        Ties go to the lower id. A point starts with its nearest leaves, which shrinks its radius for the others.
+        Ties go to the lower id. A point starts with its nearest parts, which shrinks its radius for the others.
         """
         least = self._tree.least_distances(points)
-        waves = np.searchsorted([1, 4], np.argsort(np.argsort(least, axis=1), axis=1), side="right")
+        waves = np.searchsorted(self._waves, np.argsort(np.argsort(least, axis=1), axis=1), side="right")
+        least, waves = least.T.copy(), waves.T.astype(np.int8, order="C")
         distances, ids = np.full((len(points), count), np.inf), np.full((len(points), count), _NO_ID)
-        for wave in range(3):
-            for leaf, (leaf_ids, vectors) in enumerate(self._leaves):
-                reach = np.minimum(radii, distances[:, -1])
-                rows = np.flatnonzero((waves[:, leaf] == wave) & (least[:, leaf] <= reach))
-                if len(rows) and len(leaf_ids):
-                    self.compared += len(rows) * len(leaf_ids)
-                    row, other, found = _pairs_within(points[rows], reach[rows], vectors, count + 1)
-                    usable = own_ids[rows[row]] != leaf_ids[other]
-                    _merge_into(distances, ids, rows[row[usable]], found[usable], leaf_ids[other[usable]])
+        reach = np.array(radii, float)
+        for wave in range(len(self._waves) + 1):
+            for leaf, part in self._parts.items():
+                rows = np.flatnonzero((waves[leaf] == wave) & (least[leaf] <= reach))
+                if len(rows):
+                    row, found, found_ids = part.pairs_within(own_ids[rows], points[rows], reach[rows], count)
+                    if len(row):
+                        _merge_into(distances, ids, rows[row], found, found_ids)
+                        reach[rows] = np.minimum(reach[rows], distances[rows, -1])
         return distances, ids
 
+    def pairs_within(self, own_ids: np.ndarray, points: np.ndarray, reach: np.ndarray, count: int) -> Pairs:
+        distances, ids = self.nearest(own_ids, points, reach, count)
+        found = np.isfinite(distances)
+        return np.nonzero(found)[0], distances[found], ids[found]
+
+
+class _Leaf:
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self._ids, self._vectors, self._centre = ids, vectors, np.median(vectors, axis=0)
+        there = vectors - self._centre
+        self._factors, self._squares = -2 * there.T, (1 - _ROUNDING) * np.square(there).sum(axis=1)
+        self.compared = 0
+
+    def pairs_within(self, own_ids: np.ndarray, points: np.ndarray, reach: np.ndarray, count: int) -> Pairs:
+        """The pairs with other rows within reach, or for an infinite reach at least the `count` nearest ones.
+
+        A matrix product rules out most pairs, and the distances of the rest are computed directly.
+        """
+        vectors, here, enough = self._vectors, points - self._centre, count + 1
+        self.compared += len(points) * len(vectors)
+        at_least = here @ self._factors
+        at_least += self._squares
+        unbounded = np.flatnonzero(np.isinf(reach))
+        if len(unbounded) and len(vectors) > enough:
+            closest = np.argpartition(at_least[unbounded], enough, axis=1)[:, :enough]
+            reach[unbounded] = _distances(points[unbounded, None], vectors[closest]).max(axis=1)
+        allowed = reach**2 * (1 + _ROUNDING) - (1 - _ROUNDING) * np.square(here).sum(axis=1)
+        row, other = np.divmod(np.flatnonzero(at_least <= allowed[:, None]), len(vectors))
+        distances = _distances(points[row], vectors[other])
+        usable = (distances <= reach[row]) & (own_ids[row] != self._ids[other])
+        return row[usable], distances[usable], self._ids[other[usable]]
+
 
 def _median_split(placed: np.ndarray, tamed: np.ndarray) -> tuple[int, float] | None:
     """The widest axis on which the points differ, and the value nearest their median that parts them."""
@@ -134,27 +182,6 @@ def _median_split(placed: np.ndarray, tamed: np.ndarray) -> tuple[int, float] |
     return axis, middle if middle < ordered[gap + 1] else ordered[gap]
 
 
-def _pairs_within(
-    points: np.ndarray, reach: np.ndarray, vectors: np.ndarray, enough: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Point, vector and distance of the pairs within reach, or for an infinite reach those of `enough` near ones.
-
-    A matrix product rules out most pairs, and the distances of the rest are computed directly.
-    """
-    centre = np.median(vectors, axis=0)
-    here, there = points - centre, vectors - centre
-    at_least = here @ (-2 * there.T) + (1 - _ROUNDING) * np.square(there).sum(axis=1)
-    unbounded = np.flatnonzero(np.isinf(reach))
-    if len(unbounded) and len(vectors) > enough:
-        closest = np.argpartition(at_least[unbounded], enough, axis=1)[:, :enough]
-        reach[unbounded] = _distances(points[unbounded, None], vectors[closest]).max(axis=1)
-    allowed = reach**2 * (1 + _ROUNDING) - (1 - _ROUNDING) * np.square(here).sum(axis=1)
-    row, other = np.nonzero(at_least <= allowed[:, None])
-    distances = _distances(points[row], vectors[other])
-    within = distances <= reach[row]
-    return row[within], other[within], distances[within]
-
-
 def _merge_into(
     distances: np.ndarray, ids: np.ndarray, rows: np.ndarray, new_distances: np.ndarray, new_ids: np.ndarray
 ) -> None:

@@ -43,6 +43,21 @@ def key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[p
     return (map(itemgetter(1), run) for _, run in groupby(slices(), itemgetter(0)))
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of this size. The last may be smaller."""
+    waiting: list[pa.RecordBatch] = []
+    room = rows
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.concat_batches([*waiting, batch.slice(0, room)])
+            batch, waiting, room = batch.slice(room), [], rows
+        if len(batch):
+            waiting.append(batch)
+            room -= len(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 class CoMoments(NamedTuple):
     """Entry [a, b] of each matrix covers the rows where both columns are present.
 

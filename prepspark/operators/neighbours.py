@@ -5,6 +5,9 @@ the cell's rows move to its leaves. A row then searches its own cell, which give
 trees into those other cells whose boxes this radius reaches. The trees decide how much work there is, never the
 result. They are tables like the rows, so there may be any number of groups and nothing is collected.
 
+Each visit to another cell is a shuffled copy of the row. So a cell is as large as a task can easily hold, and the
+finer cuts are made inside the task, where a visit moves no data.
+
 With many independent features the boxes rule out little, and the work per row then grows with its group.
 """
 
@@ -22,10 +25,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from prepspark.functions.draws import random_fraction
 from prepspark.operators.box_trees import Block, BoxTree
-from prepspark.operators.kernels import key_runs, to_lists, to_matrix
+from prepspark.operators.kernels import key_runs, rebatched, to_lists, to_matrix
 from prepspark.operators.skew import LANE, KeySpread
 from prepspark.session import concurrently, parallelism
-from prepspark.settings import NEIGHBOUR_CELL_ROWS
+from prepspark.settings import NEIGHBOUR_CELL_BYTES, NEIGHBOUR_CELL_ROWS
 from prepspark.sources.scratch import materialize
 
 NEIGHBOURS = 5
@@ -34,6 +37,10 @@ NEIGHBOURS = 5
 _FAN_OUT = 256
 _SAMPLES_PER_LEAF = 32
 _ROWS_AT_ONCE = 4096
+# The own rows of a full cell are searched for by up to so many tasks.
+_LANES_PER_CELL = 4
+# Adding zero turns -0.0 into 0.0, which equals it.
+_VECTOR_HASH = "xxhash64(transform(vector, x -> x + 0D))"
 _FOUND = "ARRAY<STRUCT<distance: DOUBLE, neighbour_id: BIGINT>>"
 
 # Given a cell's residents, the function that answers a batch of its visitors.
@@ -48,19 +55,20 @@ def nearest_neighbours(points: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
 
     Store the points first: a filter on a vector of derived columns makes Catalyst infer exponentially many constraints.
     """
-    cell_rows = NEIGHBOUR_CELL_ROWS.of(points.sparkSession)
     points = points.withColumn("cell", F.xxhash64("label"))
-    # Of many equal vectors, only those with the lowest ids can be anyone's neighbour.
-    copy_no = F.row_number().over(Window.partitionBy("cell", "vector").orderBy("id"))
+    # Of many equal vectors, only those with the lowest ids can be anyone's neighbour. Hashes sort faster.
+    copy_no = F.row_number().over(Window.partitionBy(F.expr(_VECTOR_HASH), "cell", "vector").orderBy("id"))
     distinct = points.withColumn("copy_no", copy_no).where(f"copy_no <= {count + 1}").select("cell", "id", "vector")
     candidates, queries = materialize(distinct, "candidates"), points.where("wanted").drop("wanted")
+    cell_rows = _cell_rows(candidates)
 
     levels: list[DataFrame] = []
     while (trees := _grow_trees(candidates, cell_rows)) is not None:
         levels.append(trees)
         moves = (partial(_descend, rows, trees, cell_rows) for rows in (candidates, queries))
         candidates, queries = concurrently(points.sparkSession, *moves)
-    search = partial(_visit, residents=candidates, host=_searcher(count), answer=_FOUND, lane_rows=cell_rows)
+    sizes = {"lane_rows": max(cell_rows // _LANES_PER_CELL, 1), "rows_at_once": max(cell_rows // 2, _ROWS_AT_ONCE)}
+    search = partial(_visit, residents=candidates, host=_searcher(count), answer=_FOUND, **sizes)
     at_home = search(queries.withColumn("radius", F.lit(np.inf)))
     if not levels:
         return _ranked([at_home], count)
@@ -73,6 +81,12 @@ def nearest_neighbours(points: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     return _ranked([at_home, search(visits.where("cell <> home"))], count)
 
 
+def _cell_rows(candidates: DataFrame) -> int:
+    """How many of these rows a cell should hold. Long vectors make it fewer."""
+    spark, width = candidates.sparkSession, candidates.agg(F.max(F.size("vector"))).first()[0] or 1
+    return max(min(NEIGHBOUR_CELL_ROWS.of(spark), NEIGHBOUR_CELL_BYTES.of(spark) // (8 * width)), 1)
+
+
 def _grow_trees(candidates: DataFrame, cell_rows: int) -> DataFrame | None:
     """A stored `tree` for each crowded cell that can be cut, or None if there is no such cell."""
 
@@ -85,9 +99,9 @@ def _grow_trees(candidates: DataFrame, cell_rows: int) -> DataFrame | None:
     spread = KeySpread.from_counts(sizes, ["cell"], "count", cell_rows)
     if spread.lanes is None:
         return None
-    draw, largest_share = random_fraction(0, "tree", "cell", "id"), _SAMPLES_PER_LEAF / cell_rows
-    thinned = spread.join(candidates.where(draw < 4 * largest_share), sizes, ["cell"], salt="id")
-    sample = thinned.where(draw * F.col("count") < _FAN_OUT * _SAMPLES_PER_LEAF)
+    draw, samples = random_fraction(0, "tree", "cell", "id"), _FAN_OUT * _SAMPLES_PER_LEAF
+    thinned = spread.join(candidates.where(draw * cell_rows < samples / 4), sizes, ["cell"], salt="id")
+    sample = thinned.where(draw * F.col("count") < samples)
     trees = materialize(sample.groupBy("cell").applyInArrow(grow, "cell BIGINT, tree ARRAY<ARRAY<DOUBLE>>"), "trees")
     return None if trees.isEmpty() else trees
 
@@ -108,7 +122,7 @@ def _descend(rows: DataFrame, trees: DataFrame, cell_rows: int) -> DataFrame:
 
         return leaves
 
-    routed = _visit(rows, trees, host, "ARRAY<BIGINT>", 16 * cell_rows).withColumn("leaf", F.explode_outer("answer"))
+    routed = _visit(rows, trees, host, "ARRAY<BIGINT>", cell_rows).withColumn("leaf", F.explode_outer("answer"))
     moved = routed.withColumn("cell", F.expr("IF(leaf IS NULL, cell, xxhash64(cell, leaf))"))
     return materialize(moved.select(rows.columns), "placed")
 
@@ -129,26 +143,35 @@ def _searcher(count: int) -> Host:
     return host
 
 
-def _visit(visitors: DataFrame, residents: DataFrame, host: Host, answer: str, lane_rows: int) -> DataFrame:
+def _visit(
+    visitors: DataFrame,
+    residents: DataFrame,
+    host: Host,
+    answer: str,
+    lane_rows: int,
+    rows_at_once: int = _ROWS_AT_ONCE,
+) -> DataFrame:
     """Add each visitor's `answer` from the residents of its cell, or null if it has none.
 
     A task holds one cell's residents and streams the visitors past them. A busy cell is served in several lanes.
     """
-    names, rows_at_once = visitors.columns, _ROWS_AT_ONCE
+    names = visitors.columns
     schema = T.StructType([*visitors.schema.toNullable(), T.StructField("answer", T.DataType.fromDDL(answer))])
     no_answer = to_arrow_type(schema["answer"].dataType)
 
+    def arrivals(lane: Iterator[pa.RecordBatch], held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in lane:
+            resident_rows = batch["visiting"].false_count
+            held += [batch.slice(0, resident_rows)] * bool(resident_rows)
+            yield batch.slice(resident_rows).select(names)
+
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lane in key_runs(batches, "task"):
             held, respond = [], None
-            for batch in lane:
-                resident_rows = batch["visiting"].false_count
-                held += [batch.slice(0, resident_rows)] * bool(resident_rows)
-                for start in range(resident_rows, len(batch), rows_at_once):
-                    respond = respond or (held and host(pa.concat_batches(held)))
-                    arrived = batch.slice(start, rows_at_once).select(names)
-                    answers = respond(arrived) if held else pa.nulls(len(arrived), no_answer)
-                    yield arrived.append_column("answer", answers)
+            for arrived in rebatched(arrivals(lane, held), rows_at_once):
+                respond = respond or (held and host(pa.concat_batches(held)))
+                answers = respond(arrived) if held else pa.nulls(len(arrived), no_answer)
+                yield arrived.append_column("answer", answers)
 
     sides = KeySpread.measure(visitors, ["cell"], 2 * lane_rows).in_lanes(visitors, residents, "id")
     left, right = (side.withColumn("visiting", F.lit(side is sides[0])) for side in sides)

@@ -14,7 +14,7 @@ from prepspark.functions.sql import column, quoted, vector
 from prepspark.operators.classes import SIZE, ClassBalance
 from prepspark.operators.neighbours import nearest_neighbours
 from prepspark.operators.sampling import TIMES, draw_with_replacement
-from prepspark.operators.skew import COPY_NO, repeat_rows
+from prepspark.operators.skew import COPY_NO, FIRST_COPY, copies_of_runs, copy_runs, spread_runs
 from prepspark.session import concurrently
 from prepspark.sources.scratch import materialize
 
@@ -86,12 +86,15 @@ def synthesise(points: DataFrame, seed: int) -> DataFrame:
     """
     points, point = materialize(points, "donors"), ["label", "id"]
     pairs = nearest_neighbours(points.selectExpr(*point, "vector", f"{TIMES} IS NOT NULL AS wanted"))
+    runs, run = copy_runs(points, TIMES), [*point, FIRST_COPY]
+    pairs = pairs.join(runs.select(run), point)
     # A large group of equal rows shares the same few neighbours. Its members look up their own,
     # equal vector instead, which keeps those neighbours from becoming hot join keys.
     sourced = pairs.withColumn("source", F.expr("IF(distance = 0, id, neighbour_id)"))
     located = sourced.join(points.selectExpr("label", "id AS source", "vector"), ["label", "source"])
     choices = F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "vector"))).alias("choices")
-    bases = repeat_rows(points.join(located.groupBy(*point).agg(choices), point), TIMES, point)
+    gathered = spread_runs(located, point).groupBy(*run).agg(choices)
+    bases = copies_of_runs(spread_runs(runs, point).join(gathered, run), TIMES)
     place = random_index(F.size("choices"), seed, "neighbour", *point, COPY_NO).cast("int")
     chosen = bases.withColumns({"chosen": F.get("choices", place), GAP: random_fraction(seed, "gap", *point, COPY_NO)})
     moved = F.expr(f"zip_with(vector, chosen.vector, (own, other) -> own + {GAP} * (other - own))")

@@ -14,7 +14,7 @@ from prepspark.operators.smote import GAP, smote
 from prepspark.plans.score import score_run
 from prepspark.sources.tables import small_table
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_rows
 
 SAMPLERS = {
     "oversample": lambda df, balance, seed: sampling.oversample(df, balance, "id", seed),
@@ -144,3 +144,18 @@ def test_neighbours_are_exact_across_cells(spark, tight_limits, layout):
         for place, (distance, other) in enumerate(nearest, 1)
     ]
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_a_class_that_fits_a_task_is_searched_exactly_without_copying_its_rows(spark):
+    points = np.random.default_rng(3).integers(0, 4, size=(10_000, 32)).astype(float)
+    rows = [(own, 0, vector) for own, vector in enumerate(points.tolist())]
+    df = small_table(spark, rows, "id BIGINT, label INT, vector ARRAY<DOUBLE>")
+
+    found = nearest_neighbours(df.withColumn("wanted", F.lit(True)))
+
+    # Once as a candidate, once to search, and five answers.
+    assert shuffled_rows(found) <= 7 * len(points)
+    neighbours = found.toPandas().sort_values(["id", "place"]).neighbour_id.to_numpy().reshape(len(points), 5)
+    for own in range(0, len(points), 20):
+        by_distance = np.argsort(np.square(points - points[own]).sum(axis=1), kind="stable")
+        assert neighbours[own].tolist() == by_distance[1:6].tolist()
