@@ -97,6 +97,8 @@ def prepare_uploads_by_rule(
     spark = lines.sparkSession
     with Output(spark, job_folder(spark, job_dir)).publish() as version, scratch_space(spark):
         datasets = Datasets(lines)
+        # The requests, the rows and the profile all need the headers, and finding them takes a scan of all lines.
+        datasets.headers = materialize(datasets.headers, "headers")
         asked = lines.select(*UPLOAD).distinct().join(datasets.headers, UPLOAD, "left").selectExpr(
             "upload_id",
             f"IF(column_count IS NULL, 'failed', '{LOADED}') AS status",

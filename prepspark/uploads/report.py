@@ -31,11 +31,14 @@ def measure_turns(run: UploadRun) -> DataFrame:
     label_order = f"IF(origin IS NULL, NULL, struct(role <> '{TARGET}', origin))"
     scores = quality_scores(figures.join(since, UPLOAD, "left"), _TURN, label_order, "(turn >= scaled_in) IS TRUE")
     quality = scores.selectExpr(*_TURN, "struct(* EXCEPT (upload_id, turn)) AS quality")
-    rows = run.by_turn(tables.rows for tables in run.tables).groupBy(*_TURN).agg(F.count("*").alias("rows"))
-    columns = figures.groupBy(*_TURN).agg(F.count("*").alias("columns"), F.sum("missing_count").alias("missing"))
+    shapes = figures.groupBy(*_TURN).agg(
+        F.max("row_count").alias("rows"), F.count("*").alias("columns"), F.sum("missing_count").alias("missing")
+    )
     turns = run.plans.selectExpr("upload_id", f"explode(sequence(0, size({WORK}))) AS turn")
-    measured = turns.join(rows, _TURN, "left").join(columns, _TURN, "left").join(quality, _TURN, "left")
-    return materialize(measured.fillna(0, list(_SHAPE)), "turns")
+    measured = turns.join(shapes, _TURN, "left").join(quality, _TURN, "left")
+    # An upload without columns has no figures, but as many rows as before: a step that drops rows keeps its column.
+    rows = F.last("rows", ignorenulls=True).over(Window.partitionBy(*UPLOAD).orderBy("turn"))
+    return materialize(measured.withColumn("rows", rows).fillna(0, list(_SHAPE)), "turns")
 
 
 def before_and_after(spans: DataFrame, turns: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,9 +63,19 @@ class UploadRun:
         return stacked(table.withColumn("turn", F.lit(turn)) for turn, table in enumerate(tables))
 
     def final(self, tables: Iterable[DataFrame]) -> DataFrame:
-        """Of one table per turn, the rows that belong to their upload's last turn."""
-        last = self.plans.selectExpr("upload_id", f"size({WORK}) AS turn")
-        return self.tables[0].spread.join(self.by_turn(tables), last, ["upload_id", "turn"], "left_semi").drop("turn")
+        """Of one table per turn, the rows that belong to their upload's last turn.
+
+        Turns in which no upload ends aren't read. If all end after the same stage, its table holds nothing else.
+        """
+        rows = self.by_turn(tables).where(F.col("turn").isin(self._last_turns))
+        if len(self._last_turns) > 1 or 0 in self._last_turns:
+            last = self.plans.selectExpr("upload_id", f"size({WORK}) AS turn")
+            rows = self.tables[0].spread.join(rows, last, ["upload_id", "turn"], "left_semi")
+        return rows.drop("turn")
+
+    @cached_property
+    def _last_turns(self) -> list[int]:
+        return self.plans.selectExpr(f"collect_set(size({WORK}))").first()[0]
 
     def _take_turn(self, due: DataFrame, stages: set[str], chosen: DataFrame, rules: Rules, seed: int) -> None:
         spark, tables, figures = due.sparkSession, self.tables[-1], self.figures[-1]

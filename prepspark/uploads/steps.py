@@ -20,6 +20,7 @@ from prepspark.uploads.datasets import COLUMN, UPLOAD, Tables, field_at, listed,
 _STEP = ["step_id", "strategy", "has_numbers"]
 BOUNDS = ["lower_bound", "upper_bound"]
 _IS_ENCODED = "strategy IN ('label', 'onehot', 'frequency')"
+_IS_UNKNOWN = "known IS NULL AND stage <> 'encoding'"
 _NEEDS_MOMENTS = f"strategy IN {('mean', 'median', *scalers('x'))}"
 _NEEDS_QUARTILES = "strategy IN ('median', 'robust_scaler')"
 # An encoder with at most so many categories, of so many bytes together, travels with its upload's steps.
@@ -71,13 +72,14 @@ class Turn:
         self.datasets = datasets
         self._rows = rows
         self._key = rows.drop("fields").columns
+        all_known = "known" in steps.columns and steps.where(_IS_UNKNOWN).isEmpty()
         if "known" not in steps.columns:
             figures = ", ".join(f"{name}: DOUBLE" for name in (*FITTED_VALUES, "x"))
             steps = steps.withColumn("known", F.lit(None).cast(f"STRUCT<{figures}, word: STRING>"))
         steps = self._with_bounds(steps, "outlier" in stages)
         seen, self.mappings = concurrently(
             rows.sparkSession,
-            lambda: self._seen(steps.where("known IS NULL AND stage <> 'encoding'")),
+            lambda: None if all_known else self._seen(steps.where(_IS_UNKNOWN)),
             lambda: self._fit_mappings(steps) if "encoding" in stages else None,
         )
         self.steps = materialize(self._with_encoders(self._fit(steps, seen)), "fitted-steps")
@@ -179,21 +181,26 @@ class Turn:
         needed = cells.where(f"{_NEEDS_MOMENTS} OR strategy = 'mode'")
         return materialize(needed.select(*COLUMN, "strategy", "x", "word"), "seen")
 
-    def _fit(self, steps: DataFrame, seen: DataFrame) -> DataFrame:
+    def _measured(self, steps: DataFrame, seen: DataFrame) -> DataFrame:
+        """The steps, with `known` taken from the `seen` values where they didn't bring it."""
         statistics = group_statistics(seen.where(_NEEDS_MOMENTS), COLUMN, self.datasets.spread, _NEEDS_QUARTILES)
         counts = seen.where("strategy = 'mode'").groupBy(*COLUMN, "x", "word").count()
         modes = counts.where("x IS NOT NULL OR word IS NOT NULL").groupBy(*COLUMN)
-        fitted = steps.join(statistics, COLUMN, "left").join(
+        measured = steps.join(statistics, COLUMN, "left").join(
             modes.agg(F.expr("min(struct(-count, x, word)) AS mode")), COLUMN, "left"
         )
+        known = F.coalesce("known", F.struct(*FITTED_VALUES, "mode.x", "mode.word"))
+        return measured.withColumn("known", known).select(steps.columns)
+
+    def _fit(self, steps: DataFrame, seen: DataFrame | None) -> DataFrame:
+        if seen is not None:
+            steps = self._measured(steps, seen)
         needs = {name: _NEEDS_QUARTILES if name in SHARES else _NEEDS_MOMENTS for name in FITTED_VALUES}
-        fitted = fitted.withColumns(
-            {name: F.expr(f"IF({needed}, coalesce(known.{name}, {name}), NULL)") for name, needed in needs.items()}
-        )
+        fitted = steps.withColumns({name: F.expr(f"IF({sql}, known.{name}, NULL)") for name, sql in needs.items()})
         fill = f"""CASE strategy
             WHEN 'mean' THEN {number_text("mean")}
             WHEN 'median' THEN {number_text("median")}
-            WHEN 'mode' THEN coalesce(known.word, mode.word, {number_text("coalesce(known.x, mode.x)")})
+            WHEN 'mode' THEN coalesce(known.word, {number_text("known.x")})
             WHEN 'constant' THEN {text(CONSTANT_FILL)}
         END"""
         return fitted.withColumn("fill", F.expr(fill)).drop("mode", "known")

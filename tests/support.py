@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -68,3 +69,17 @@ def shuffled_rows(df) -> int:
     stages = df._jdf.queryExecution().executedPlan().context().stageCache().values().toList()
     written = (stages.apply(place).plan().metrics().get("shuffleRecordsWritten") for place in range(stages.size()))
     return sum(metric.get().value() for metric in written if metric.isDefined())
+
+
+def stages_of(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, list]:
+    """What an action returns, and Spark's counters for each stage of its jobs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return result, [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]

@@ -6,12 +6,16 @@ import numpy as np
 import pytest
 
 from prepspark import Rules, settings
+from prepspark.operators.skew import KeySpread
+from prepspark.sources.scratch import materialize
 from prepspark.sources.tables import empty_table, small_table
 from prepspark.uploads.datasets import Datasets, Tables
 from prepspark.uploads.prepare import prepare_uploads_by_rule
 from prepspark.uploads.profile import column_figures, profile_columns
+from prepspark.uploads.run import UploadRun
+from prepspark.uploads.steps import Turn
 from prepspark.uploads.treatment import treat_columns
-from tests.support import assert_same_rows, shuffled_rows
+from tests.support import assert_same_rows, shuffled_rows, stages_of
 
 
 def as_lines(spark, *files: list[str]):
@@ -99,3 +103,46 @@ def test_large_and_small_encoders_meet_in_one_upload(spark):
     rows = treated_by_rule(spark, "encoding", lines).orderBy("line_no")
 
     assert [row.fields for row in rows.collect()] == [["0.025", "0", "1"], ["0.025", "1", "0"]] * 40
+
+
+def test_a_run_by_rule_reads_no_rows_again_for_what_its_profile_tells(spark, job_dir, monkeypatch):
+    size = 5_000
+    lines = materialize(as_lines(spark, ["x,kind", *(f"{n % 7 or ''},k{n % 3}" for n in range(size))]), "lines")
+    monkeypatch.delattr(Turn, "_seen")
+
+    version, stages = stages_of(spark, lambda: prepare_uploads_by_rule(lines, job_dir))
+
+    # The lines four times, the rows of every turn to profile them and to treat them, and once to count categories.
+    assert size < sum(stage.inputRecords() for stage in stages) < 13 * size
+    assert version.read_table("dataset").count() == size + 1
+
+
+def test_odd_uploads_keep_their_row_counts_through_all_stages(spark, job_dir):
+    # These files are made up: they lose their columns, have no rows or no header, or hold null and repeated lines.
+    files = ["gaps", "NA", "NA", "NA"], ["name", "a", "b"], ["only,header"], ["", "1"], ["x", "1", None, "", "3"]
+    lines = as_lines(spark, *files)
+    lines = lines.union(small_table(spark, [(4, 1, "1"), (None, 0, "y"), (None, 1, "5")], lines.schema))
+
+    version = prepare_uploads_by_rule(lines, job_dir)
+
+    stages = version.read_table("stages").orderBy("upload_id", "stage_no")
+    shapes = rows_of(stages.select("upload_id", "rows_before", "rows_after", "columns_after"))
+    assert shapes == [(0, 3, 3, 0)] * 3 + [(1, 2, 2, 1)] + [(1, 2, 2, 0)] * 2 + [(2, 0, 0, 2)] * 3 + [(4, 3, 3, 1)] * 3
+    written = version.read_table("dataset").groupBy("upload_id").count()
+    assert dict(written.collect()) == {0: 4, 1: 3, 2: 1, 4: 4}
+
+
+@pytest.mark.parametrize("last_turns", [[2, 2], [1, 2], [0, 2], [0, 0], []])
+def test_final_rows_come_only_from_turns_in_which_an_upload_ends(spark, last_turns):
+    asked = [(upload, ["profiling", "imputation", "encoding"][: last + 1]) for upload, last in enumerate(last_turns)]
+    plans, not_loaded = small_table(spark, asked, "upload_id LONG, stages ARRAY<STRING>"), [(9, 0)]
+    tables = []
+    for turn in range(max(last_turns, default=0) + 1):
+        rows = [(upload, turn) for upload, last in enumerate(last_turns) if last >= turn] + not_loaded * (turn == 0)
+        tables.append(materialize(small_table(spark, rows, "upload_id LONG, made_in INT"), f"turn{turn}"))
+    run = UploadRun(plans, [Tables(rows, plans, KeySpread(("upload_id",), None)) for rows in tables])
+
+    final = run.final(tables)
+
+    assert sorted(rows_of(final)) == list(enumerate(last_turns))
+    assert {turn for turn in range(3) if any(f"/turn{turn}-" in path for path in final.inputFiles())} == set(last_turns)
