prepare_auto_regression: share scans between imputation and outlier rules

Symptom: The job scanned its 1,399,000 readings twelve times.
Evidence: One scan only counted gaps, and two more searched for all quartiles again after imputation, although a fill only moves values by a known number of ranks.
Fix: Count gaps in the first quartile pass and find the shifted ranks in the same search, so the exact quartiles of the filled columns need no scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1157 -> 620 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.24 GB, longest task 59 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5082 -> 1798 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 23.99 -> 19.43 GB, longest task 110 -> 17 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1073 -> 607 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.24 GB, longest task 57 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -46,6 +47,10 @@ class Fill(Rewrite):
     def touches(self) -> str:
         return "false" if self.fill is None else f"{self.x} IS NULL"
 
+    def numeric_fill(self) -> float | None:
+        is_number = self.data_type == "double" and isinstance(self.fill, float) and math.isfinite(self.fill)
+        return self.fill if is_number else None
+
     def figures(self) -> dict[str, Any]:
         return {"fill": self.fill}
 

@@ -26,6 +26,11 @@ def melt_vectors(df: DataFrame, values: str, *carried: str) -> DataFrame:
     return df.selectExpr(*carried, f"posexplode({values}) AS (feature, x)").where(is_finite("x"))
 
 
+def melt_with_gaps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`melt`, but with a row for every cell."""
+    return df.selectExpr(f"posexplode({vector(columns)}) AS (feature, x)")
+
+
 def per_feature(values: Iterable[float | None], index: str = "feature") -> str:
     """SQL that picks a melted row's own entry from one fitted value per feature."""
     return f"{numbers(values)}[{index}]"

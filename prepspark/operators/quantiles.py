@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prepspark.functions.families import is_finite
 from prepspark.functions.formulas import BOUND_DIGITS, NOISE_DIGITS, WHISKER
 from prepspark.functions.rounding import half_up
 from prepspark.functions.sql import array, column, double
@@ -61,6 +62,29 @@ class Quartiles(NamedTuple):
         return lower, upper
 
 
+class RankedValues(NamedTuple):
+    """A feature's number of values, and some of them by their 0-based rank."""
+
+    size: int
+    at: dict[int, float]
+
+    def quantile(self, share: float) -> float:
+        below, above = (self.at[rank] for rank in _ranks(self.size, share))
+        weight = (self.size - 1) * share % 1
+        return below if below == above else (1 - weight) * below + weight * above
+
+    def quartiles(self) -> Quartiles:
+        return Quartiles(*map(self.quantile, SHARES.values()))
+
+    def filled(self, gaps: int, fill: float) -> RankedValues:
+        """The values around the quartiles once `gaps` copies of `fill` have pushed all higher values up in rank."""
+        at = {
+            rank: min(max(fill, self.at.get(rank - gaps, -math.inf)), self.at.get(rank, math.inf))
+            for rank in _quartile_ranks(self.size + gaps)
+        }
+        return RankedValues(self.size + gaps, at)
+
+
 @dataclass(frozen=True)
 class _Bucket:
     """`size` values of a feature from `low` to `high`, the lowest of which has the 0-based rank `start`."""
@@ -101,36 +125,58 @@ def feature_quartiles(
     Features without values are left out.
     """
     counts = first_pass(values, width) if first_counts is None else first_counts
-    found = _narrow(values, counts, width, list(SHARES.values()), exact)
-    return {feature: Quartiles(*quartiles) for feature, quartiles in found.items()}
+    found = _narrow(values, counts, width, lambda _, size: _quartile_ranks(size), exact)
+    return {feature: ranked.quartiles() for feature, ranked in found.items()}
+
+
+def ranks_for_any_fill(values: DataFrame, first_counts: pa.Table, gaps: Sequence[int]) -> dict[int, RankedValues]:
+    """The values that give each melted feature's exact quartiles, now and once its `gaps` are `filled`."""
+
+    def wanted(feature: int, size: int) -> list[int]:
+        later = _quartile_ranks(size + gaps[feature])
+        ranks = *_quartile_ranks(size), *later, *(rank - gaps[feature] for rank in later)
+        return [rank for rank in ranks if 0 <= rank < size]
+
+    return _narrow(values, first_counts, len(gaps), wanted, exact=True)
 
 
 def exact_quantile(df: DataFrame, name: str, share: float) -> float | None:
     """One quantile of a column of finite numbers; None if it has no values."""
     values = df.select(F.lit(0).alias("feature"), column(name).cast("double").alias("x")).where("x IS NOT NULL")
-    return _narrow(values, first_pass(values, 1), 1, [share], exact=True).get(0, [None])[0]
+    found = _narrow(values, first_pass(values, 1), 1, lambda _, size: _ranks(size, share), exact=True)
+    return found[0].quantile(share) if found else None
 
 
 def first_pass(values: DataFrame, width: int, *further: str) -> pa.Table:
     """Count the first `width` features in logarithmic buckets. Any later ones get one bucket, for `further` SQL."""
+    return _bucket_counts(values, "feature", f"IF(feature < {width}, {_log_bucket(values, width)}, 0)", *further)
+
+
+def first_pass_with_gaps(cells: DataFrame, width: int) -> pa.Table:
+    """`first_pass` for unfiltered cells. A feature's nulls get a bucket of their own, and NaN and infinity another."""
+    # No number falls into the buckets next to zero's.
+    bucket = f"CASE WHEN {is_finite('x')} THEN {_log_bucket(cells, width)} WHEN x IS NULL THEN -1 ELSE 1 END"
+    return _bucket_counts(cells, "feature", bucket)
+
+
+def _log_bucket(values: DataFrame, width: int) -> str:
     budget = QUANTILE_BUCKETS.of(values.sparkSession)
     resolution = max(1, min(_FINEST_RESOLUTION, budget // (_USUAL_LOG_RANGE * width)))
-    log_bucket = f"bigint(signum(x) * (ln(abs(x)) + {_LOG_OFFSET}) * {resolution})"
-    return _bucket_counts(values, "feature", f"IF(feature < {width}, {log_bucket}, 0)", *further)
+    return f"bigint(signum(x) * (ln(abs(x)) + {_LOG_OFFSET}) * {resolution})"
 
 
 def _narrow(
-    values: DataFrame, first_counts: pa.Table, width: int, shares: Sequence[float], exact: bool
-) -> dict[int, list[float]]:
+    values: DataFrame, first_counts: pa.Table, width: int, ranks: Callable[[int, int], Iterable[int]], exact: bool
+) -> dict[int, RankedValues]:
+    """Find the values at the `ranks` that are wanted of a feature, given its number of values."""
     budget = QUANTILE_BUCKETS.of(values.sparkSession)
     rank_error = 0 if exact else ESTIMATE_RANK_ERROR
     sizes: dict[int, int] = {}
     holders: dict[tuple[int, int], _Bucket] = {}
     for feature, histogram in _histograms(first_counts, "feature"):
         sizes[feature] = int(histogram.sizes.sum())
-        for share in shares:
-            for rank in _ranks(sizes[feature], share):
-                holders[feature, rank] = histogram.bucket_of(feature, rank)
+        for rank in ranks(feature, sizes[feature]):
+            holders[feature, rank] = histogram.bucket_of(feature, rank)
 
     def is_settled(feature: int, rank: int) -> bool:
         return holders[feature, rank].settles(rank, rank_error * sizes[feature])
@@ -140,12 +186,10 @@ def _narrow(
         for (feature, rank), bucket in unsettled.items():
             holders[feature, rank] = parts[bucket].bucket_of(feature, rank, bucket.start)
 
-    def quantile(feature: int, share: float) -> float:
-        below, above = (holders[feature, rank].value_at(rank) for rank in _ranks(sizes[feature], share))
-        weight = (sizes[feature] - 1) * share % 1
-        return below if below == above else (1 - weight) * below + weight * above
-
-    return {feature: [quantile(feature, share) for share in shares] for feature in sizes}
+    found = {feature: RankedValues(size, {}) for feature, size in sizes.items()}
+    for (feature, rank), bucket in holders.items():
+        found[feature].at[rank] = bucket.value_at(rank)
+    return found
 
 
 def group_quartiles(values: DataFrame, groups: Sequence[str], spread: KeySpread, weight: str = "1") -> DataFrame:
@@ -174,6 +218,10 @@ def _ranks(size: int, share: float) -> tuple[int, int]:
     return math.floor(position), math.ceil(position)
 
 
+def _quartile_ranks(size: int) -> list[int]:
+    return [rank for share in SHARES.values() for rank in _ranks(size, share)]
+
+
 def _covers(start: str, size: str, share: float, end: str) -> str:
     return f"{end}(({GROUP_ROWS} - 1) * {share}D) BETWEEN {start} AND {start} + {size} - 1"
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,8 +18,15 @@ from prepspark.functions import formulas
 from prepspark.functions.families import scalar_columns
 from prepspark.functions.rounding import percent
 from prepspark.functions.sql import column, quoted
-from prepspark.operators.long_form import ValueCounts, melt, per_feature
-from prepspark.operators.quantiles import Quartiles, feature_quartiles, first_pass
+from prepspark.operators.long_form import ValueCounts, melt, melt_with_gaps, per_feature
+from prepspark.operators.quantiles import (
+    Quartiles,
+    RankedValues,
+    feature_quartiles,
+    first_pass,
+    first_pass_with_gaps,
+    ranks_for_any_fill,
+)
 from prepspark.settings import BROADCAST_BYTES
 from prepspark.sources.scratch import materialize
 
@@ -136,12 +144,20 @@ class TableStats:
         self._earlier: TableStats | None = None
         self._unchanged: frozenset[str] = frozenset()
 
-    def carried_to(self, df: DataFrame, unchanged: Collection[str]) -> TableStats:
-        """Statistics for a table with the same rows, keeping what is known of its unchanged columns."""
+    def carried_to(
+        self, df: DataFrame, unchanged: Collection[str], fills: Mapping[str, float] | None = None
+    ) -> TableStats:
+        """Statistics for a table with the same rows, keeping what is known of its unchanged columns.
+
+        After `rank_for_filling`, the quartiles of the columns whose gaps took `fills` are known too.
+        """
         carried = TableStats(df, self.exact)
         carried._row_count, carried._earlier, carried._unchanged = self._row_count, self, frozenset(unchanged)
         for kind, known in self._known.items():
             carried._known[kind] = {name: found for name, found in known.items() if name in unchanged}
+        for name, fill in (fills or {}).items():
+            if ranked := self._known["ranked"].get(name):
+                carried._known["quartiles"][name] = ranked.filled(self._known["missing"][name], fill).quartiles()
         return carried
 
     def source_of(self, columns: Collection[str]) -> DataFrame:
@@ -187,11 +203,19 @@ class TableStats:
     def quartiles(self, columns: Sequence[str]) -> dict[str, Quartiles | None]:
         return self._remembered("quartiles", columns, self._measure_quartiles)
 
+    def count_buckets(self, columns: Sequence[str]) -> None:
+        """Make the first pass for the exact quartiles of numeric columns now, as it also counts gaps and rows."""
+        self._remembered("buckets", self._unranked(columns), self._measure_buckets)
+
+    def rank_for_filling(self, columns: Sequence[str]) -> None:
+        """Measure exact quartiles so that filling the columns' gaps, with any number, takes no new scans for them."""
+        self._remembered("ranked", self._unranked(columns), self._measure_ranks)
+
     def moments_and_quartiles(
         self, for_moments: Sequence[str], for_quartiles: Sequence[str]
     ) -> tuple[dict[str, Moments], dict[str, Quartiles | None]]:
         """The moments of some columns are gathered in the first pass for the quartiles of others."""
-        ranked = [name for name in for_quartiles if name not in self._known["quartiles"]]
+        ranked = self._unranked(for_quartiles)
         summed = [name for name in for_moments if name not in self._known["moments"]]
         if ranked and summed:
             further = (f"{_MOMENTS[name]} AS {name}" for name in ("mean", "variance"))
@@ -220,6 +244,19 @@ class TableStats:
     def _melted(self, columns: list[str]) -> DataFrame:
         return melt(self.source_of(columns), columns)
 
+    def _unranked(self, columns: Sequence[str]) -> list[str]:
+        return [name for name in columns if name not in self._known["quartiles"]]
+
+    def _counted_buckets(self, columns: list[str]) -> pa.Table | None:
+        """The first pass for the columns' quartiles, if it has been made for all of them."""
+        known = self._known["buckets"]
+        if not all(name in known for name in columns):
+            return None
+        return pa.concat_tables(
+            known[name].append_column("feature", pa.repeat(feature, len(known[name])))
+            for feature, name in enumerate(columns)
+        )
+
     def _count_missing(self, columns: list[str]) -> list[int]:
         present = (f"count({quoted(name)})" for name in columns)
         counts = self.source_of(columns).selectExpr("count(*)", *present).first()
@@ -231,9 +268,26 @@ class TableStats:
         return [found.get(feature, Moments()) for feature in range(len(columns))]
 
     def _measure_quartiles(self, columns: list[str]) -> list[Quartiles | None]:
-        found = feature_quartiles(self._melted(columns), len(columns), self.exact)
+        found = feature_quartiles(self._melted(columns), len(columns), self.exact, self._counted_buckets(columns))
         return [found.get(feature) for feature in range(len(columns))]
 
+    def _measure_buckets(self, columns: list[str]) -> list[pa.Table]:
+        counts = first_pass_with_gaps(melt_with_gaps(self.source_of(columns), columns), len(columns))
+        self._row_count = sum(counts["size"].to_pylist()) // len(columns)
+        gaps = {row["feature"]: row["size"] for row in counts.filter(pc.is_null(counts["low"])).to_pylist()}
+        self._known["missing"].update((name, gaps.get(feature, 0)) for feature, name in enumerate(columns))
+        counts = counts.filter(pc.is_finite(counts["low"]))
+        features, buckets = counts["feature"], counts.drop_columns("feature")
+        return [buckets.filter(pc.equal(features, feature)) for feature in range(len(columns))]
+
+    def _measure_ranks(self, columns: list[str]) -> list[RankedValues | None]:
+        self.count_buckets(columns)
+        gaps = list(self.missing_counts(columns).values())
+        found = ranks_for_any_fill(self._melted(columns), self._counted_buckets(columns), gaps)
+        ranked = [found.get(feature) for feature in range(len(columns))]
+        self._known["quartiles"].update((name, own and own.quartiles()) for name, own in zip(columns, ranked))
+        return ranked
+
     def _measure_distributions(self, columns: list[str]) -> list[Distribution]:
         quartiles = list(self.quartiles(columns).values())
         lower, upper = (per_feature(q and q.bounds[end] for q in quartiles) for end in (0, 1))

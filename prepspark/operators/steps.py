@@ -59,6 +59,10 @@ class Step:
         """SQL by column name. Existing columns are replaced in place and new ones appended."""
         return {}
 
+    def numeric_fill(self) -> float | None:
+        """The finite number that the step puts into its column's gaps, if it leaves the other values as they are."""
+        return None
+
     def removes(self) -> Sequence[str]:
         return ()
 
@@ -158,7 +162,8 @@ class FittedStage:
         if self.conditions():
             return TableStats(result, stats.exact)
         changed = {name for step in self.steps for name in step.outputs()}
-        return stats.carried_to(result, set(result.columns) - changed)
+        fills = {step.column: fill for step in self.steps if (fill := step.numeric_fill()) is not None}
+        return stats.carried_to(result, set(result.columns) - changed, fills)
 
     def step_for(self, column: str) -> Step:
         return {step.column: step for step in self.steps}[column]

@@ -17,7 +17,7 @@ from prepspark.operators.statistics import TableStats
 from prepspark.plans.audit import Shape, StageCounts, audit
 from prepspark.plans.plan import Plan
 from prepspark.plans.preparation import Preparation
-from prepspark.plans.stages import StageOutcome, run_stage, settle_plan
+from prepspark.plans.stages import StageOutcome, measure_ahead, run_stage, settle_plan
 from prepspark.session import concurrently
 
 COMPLETED = "completed"
@@ -165,6 +165,7 @@ def run_plan(df: DataFrame, plan: Plan) -> Run:
     plan = settle_plan(stats, plan)
     outcomes = []
     for stage in plan.stages:
+        measure_ahead(stage, stats, plan)
         outcomes.append(run_stage(stage, stats, plan))
         stats = outcomes[-1].after
     return Run(plan, source, outcomes)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -93,6 +94,18 @@ def class_balance(df: DataFrame, plan: Plan) -> ClassBalance | None:
     return ClassBalance.measure(df, plan.target)
 
 
+def measure_ahead(stage: str, stats: TableStats, plan: Plan) -> None:
+    """Let the scans of an imputation by rule also find the quartiles that the rules of the next stage need."""
+    if stage != "imputation" or plan.stages[stage] != AUTO or not plan.exact:
+        return
+    following = dict(pairwise(name for name in plan.stages if name not in ("profiling", "encoding"))).get(stage)
+    if following in ("outlier", "transformation") and plan.stages[following] == AUTO:
+        stats.count_buckets(numeric_columns(stats.df))
+        # Rows without a label are dropped, after which everything is measured anew.
+        if not stats.missing_counts().get(plan.target):
+            stats.rank_for_filling(numeric_columns(stats.df))
+
+
 def run_stage(stage: str, stats: TableStats, plan: Plan) -> StageOutcome:
     """Run one stage of a settled plan."""
     choice = plan.stages[stage]
