prepare_auto_regression: keep the writing scan compiled under many steps

Symptom: The scan that writes the prepared rows took over half of the job's CPU.
Evidence: Its 29 steps and their counts were fused into one method that is too long for the JVM to compile; the existing guard looked only at the number of columns.
Fix: Apply that guard to plans with many steps as well as to wide tables.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1157 -> 620 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.24 GB, longest task 59 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5082 -> 1798 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 23.99 -> 19.43 GB, longest task 110 -> 17 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1073 -> 607 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.24 GB, longest task 57 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -18,7 +18,8 @@ from prepspark.operators.steps import FittedStage, Step, first_drop
 from prepspark.session import concurrently, unfused
 
 _ALIVE = "_alive"
-_MAX_FUSED_COLUMNS = 12
+# The generated code grows with every column and with every step.
+_MAX_FUSED_COLUMNS = _MAX_FUSED_STEPS = 12
 _MAX_OBSERVED_STEPS = 32
 
 
@@ -68,7 +69,8 @@ def audit(
     counted as they pass, which saves a scan. Wide tables are faster counted on their own.
     """
     tallies: dict[str, int] = {}
-    observed = sink is not None and sum(len(stage.steps) for stage in stages) <= _MAX_OBSERVED_STEPS
+    step_count = sum(len(stage.steps) for stage in stages)
+    observed = sink is not None and step_count <= _MAX_OBSERVED_STEPS
 
     def data(marked: DataFrame) -> DataFrame:
         return marked.drop(_ALIVE, *tallies)
@@ -77,7 +79,7 @@ def audit(
         name, listed = f"_tally{len(tallies)}", list(shares)
         tallies[name] = len(listed)
         tallied = marked.withColumn(name, F.expr(array(listed)))
-        return unfused(tallied) if len(df.columns) > _MAX_FUSED_COLUMNS else tallied
+        return unfused(tallied) if len(df.columns) > _MAX_FUSED_COLUMNS or step_count > _MAX_FUSED_STEPS else tallied
 
     def tally_shape(marked: DataFrame) -> DataFrame:
         gaps = count_true(f"{quoted(field.name)} IS NULL" for field in data(marked).schema if field.nullable)
