smote_neighbours: make a row's visit to another block cheaper

Symptom: CPU per row rises with the size of its class, as each row visits more blocks.
Evidence: Every visit bounded all leaves on all 32 axes and ranked them, though few axes part the leaves and a row that has a radius needs no ranking.
Fix: Bound leaves one by one only on axes with a split, and rank them only for rows without a radius. The neighbours stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 631 -> 403 s, shuffle 1.39 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.06 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 4456 -> 3381 s, shuffle 13.81 -> 8.12 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 8.01 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 728 -> 786 s, shuffle 1.39 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.06 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -87,13 +87,16 @@ class BoxTree(NamedTuple):
         return self._replace(lows=lows, highs=highs)
 
     def least_distances(self, points: np.ndarray) -> np.ndarray:
-        """For each point and leaf, a distance that nothing in the leaf's box falls short of."""
-        placed = (points - self.centre) @ self.axes
-        squares = np.zeros((len(points), len(self.lows)))
-        for axis in np.flatnonzero(np.isfinite(self.lows).any(axis=0)):
-            along = placed[:, axis, None]
-            squares += np.square(np.maximum(self.lows[:, axis] - along, along - self.highs[:, axis]).clip(min=0))
-        return np.sqrt(squares) * (1 - _ROUNDING) - _ROUNDING * np.linalg.norm(placed, axis=1, keepdims=True)
+        """For each point and leaf, a distance that nothing in the leaf's box falls short of.
+
+        Axes without a split hardly tell the leaves apart, so on those one box around all leaves stands for each.
+        """
+        placed, is_cut = (points - self.centre) @ self.axes, np.isin(np.arange(len(self.axes)), self.splits[:, 0])
+        low, high = np.where(is_cut, -np.inf, self.lows.min(axis=0)), np.where(is_cut, np.inf, self.highs.max(axis=0))
+        squares = np.tile(_squared_lengths(placed.clip(low, high) - placed), (len(self.lows), 1))
+        for along, lows, highs in zip(placed.T[is_cut], self.lows.T[is_cut], self.highs.T[is_cut]):
+            squares += (along.clip(lows[:, None], highs[:, None]) - along) ** 2
+        return (np.sqrt(squares) * (1 - _ROUNDING) - _ROUNDING * np.sqrt(_squared_lengths(placed))).T
 
 
 class Block:
@@ -119,13 +122,12 @@ class Block:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Distances and ids of each point's `count` nearest other rows within its radius; infinite where fewer.
 
-        Ties go to the lower id. A point starts with its nearest parts, which shrinks its radius for the others.
+        Ties go to the lower id. A point without a radius starts with its nearest parts, to get one for the others.
         """
-        least = self._tree.least_distances(points)
-        waves = np.searchsorted(self._waves, np.argsort(np.argsort(least, axis=1), axis=1), side="right")
-        least, waves = least.T.copy(), waves.T.astype(np.int8, order="C")
+        least, reach = self._tree.least_distances(points).T, np.array(radii, float)
+        waves, unbounded = np.full(least.shape, len(self._waves), np.int8), np.isinf(reach)
+        waves[:, unbounded] = np.searchsorted(self._waves, least.T[unbounded].argsort().argsort(), side="right").T
         distances, ids = np.full((len(points), count), np.inf), np.full((len(points), count), _NO_ID)
-        reach = np.array(radii, float)
         for wave in range(len(self._waves) + 1):
             for leaf, part in self._parts.items():
                 rows = np.flatnonzero((waves[leaf] == wave) & (least[leaf] <= reach))
@@ -162,7 +164,7 @@ class _Leaf:
         if len(unbounded) and len(vectors) > enough:
             closest = np.argpartition(at_least[unbounded], enough, axis=1)[:, :enough]
             reach[unbounded] = _distances(points[unbounded, None], vectors[closest]).max(axis=1)
-        allowed = reach**2 * (1 + _ROUNDING) - (1 - _ROUNDING) * np.square(here).sum(axis=1)
+        allowed = reach**2 * (1 + _ROUNDING) - (1 - _ROUNDING) * _squared_lengths(here)
         row, other = np.divmod(np.flatnonzero(at_least <= allowed[:, None]), len(vectors))
         distances = _distances(points[row], vectors[other])
         usable = (distances <= reach[row]) & (own_ids[row] != self._ids[other])
@@ -193,6 +195,10 @@ def _merge_into(
     distances[changed], ids[changed] = all_distances[best], all_ids[best]
 
 
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
 def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     # A running sum adds in feature order, so equal pairs of vectors get the same distance in every task.
     return np.sqrt(np.cumsum(np.square(first - second), axis=-1)[..., -1])
