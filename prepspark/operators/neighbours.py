smote_neighbours: send a few trees to the rows instead of shuffling the rows

Symptom: From 307,000 to 3,070,000 inspections, shuffle grew from 37 to 975 MB.
Evidence: Once a class outgrows one cell, all vectors were shuffled three more times only to meet their class's tree, whose size is bounded.
Fix: Route rows where they are when a level has at most 32 trees within the broadcast limit, and shuffle as before otherwise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 631 -> 403 s, shuffle 1.39 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.06 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 4456 -> 3381 s, shuffle 13.81 -> 8.12 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 8.01 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 728 -> 786 s, shuffle 1.39 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.06 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -3,7 +3,8 @@
 Every group starts as one cell. Level by level, a task grows a tree of boxes on a sample of each crowded cell, and
 the cell's rows move to its leaves. A row then searches its own cell, which gives it a radius, and descends the
 trees into those other cells whose boxes this radius reaches. The trees decide how much work there is, never the
-result. They are tables like the rows, so there may be any number of groups and nothing is collected.
+result. They are tables like the rows, so there may be any number of groups. A tree's size doesn't depend on its
+cell's, so a level of a few trees is sent to the rows. Otherwise the rows are shuffled to their trees.
 
 Each visit to another cell is a shuffled copy of the row. So a cell is as large as a task can easily hold, and the
 finer cuts are made inside the task, where a visit moves no data.
@@ -28,7 +29,7 @@ from prepspark.operators.box_trees import Block, BoxTree
 from prepspark.operators.kernels import key_runs, rebatched, to_lists, to_matrix
 from prepspark.operators.skew import LANE, KeySpread
 from prepspark.session import concurrently, parallelism
-from prepspark.settings import NEIGHBOUR_CELL_BYTES, NEIGHBOUR_CELL_ROWS
+from prepspark.settings import BROADCAST_BYTES, NEIGHBOUR_CELL_BYTES, NEIGHBOUR_CELL_ROWS
 from prepspark.sources.scratch import materialize
 
 NEIGHBOURS = 5
@@ -37,14 +38,19 @@ NEIGHBOURS = 5
 _FAN_OUT = 256
 _SAMPLES_PER_LEAF = 32
 _ROWS_AT_ONCE = 4096
+# Up to so many trees are sent to the rows. More would each get only a few rows of a batch.
+_SENT_TREES = 32
 # The own rows of a full cell are searched for by up to so many tasks.
 _LANES_PER_CELL = 4
 # Adding zero turns -0.0 into 0.0, which equals it.
 _VECTOR_HASH = "xxhash64(transform(vector, x -> x + 0D))"
 _FOUND = "ARRAY<STRUCT<distance: DOUBLE, neighbour_id: BIGINT>>"
+_LEAVES = "ARRAY<BIGINT>"
 
 # Given a cell's residents, the function that answers a batch of its visitors.
 Host = Callable[[pa.RecordBatch], Callable[[pa.RecordBatch], pa.Array]]
+# Adds to rows the `answer` that a host gives from their cell's tree.
+Router = Callable[[DataFrame, Host], DataFrame]
 
 
 def nearest_neighbours(points: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
@@ -62,10 +68,10 @@ def nearest_neighbours(points: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     candidates, queries = materialize(distinct, "candidates"), points.where("wanted").drop("wanted")
     cell_rows = _cell_rows(candidates)
 
-    levels: list[DataFrame] = []
+    levels: list[Router] = []
     while (trees := _grow_trees(candidates, cell_rows)) is not None:
-        levels.append(trees)
-        moves = (partial(_descend, rows, trees, cell_rows) for rows in (candidates, queries))
+        levels.append(_router(trees, cell_rows))
+        moves = (partial(_descend, rows, levels[-1]) for rows in (candidates, queries))
         candidates, queries = concurrently(points.sparkSession, *moves)
     sizes = {"lane_rows": max(cell_rows // _LANES_PER_CELL, 1), "rows_at_once": max(cell_rows // 2, _ROWS_AT_ONCE)}
     search = partial(_visit, residents=candidates, host=_searcher(count), answer=_FOUND, **sizes)
@@ -76,8 +82,8 @@ def nearest_neighbours(points: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     at_home = materialize(at_home, "home-neighbours")
     radius = F.coalesce(F.get("answer.distance", count - 1), F.lit(np.inf))
     visits = at_home.withColumns({"radius": radius, "home": F.col("cell"), "cell": F.xxhash64("label")}).drop("answer")
-    for trees in levels:
-        visits = _descend(visits.where("cell <> home"), trees, cell_rows)
+    for route in levels:
+        visits = _descend(visits.where("cell <> home"), route)
     return _ranked([at_home, search(visits.where("cell <> home"))], count)
 
 
@@ -106,7 +112,15 @@ def _grow_trees(candidates: DataFrame, cell_rows: int) -> DataFrame | None:
     return None if trees.isEmpty() else trees
 
 
-def _descend(rows: DataFrame, trees: DataFrame, cell_rows: int) -> DataFrame:
+def _router(trees: DataFrame, cell_rows: int) -> Router:
+    count, size = trees.selectExpr("count(*)", "8 * sum(size(flatten(tree)))").first()
+    if count > _SENT_TREES or size > BROADCAST_BYTES.of(trees.sparkSession):
+        return lambda rows, host: _visit(rows, trees, host, _LEAVES, cell_rows)
+    sent = trees.toArrow()
+    return lambda rows, host: _answer_in_place(rows, sent, host, _LEAVES)
+
+
+def _descend(rows: DataFrame, route: Router) -> DataFrame:
     """Move the rows of cells that have a tree to their own leaf, or with a `radius` to every leaf within it."""
     by_radius = "radius" in rows.columns
 
@@ -122,7 +136,7 @@ def _descend(rows: DataFrame, trees: DataFrame, cell_rows: int) -> DataFrame:
 
         return leaves
 
-    routed = _visit(rows, trees, host, "ARRAY<BIGINT>", cell_rows).withColumn("leaf", F.explode_outer("answer"))
+    routed = route(rows, host).withColumn("leaf", F.explode_outer("answer"))
     moved = routed.withColumn("cell", F.expr("IF(leaf IS NULL, cell, xxhash64(cell, leaf))"))
     return materialize(moved.select(rows.columns), "placed")
 
@@ -156,8 +170,7 @@ def _visit(
     A task holds one cell's residents and streams the visitors past them. A busy cell is served in several lanes.
     """
     names = visitors.columns
-    schema = T.StructType([*visitors.schema.toNullable(), T.StructField("answer", T.DataType.fromDDL(answer))])
-    no_answer = to_arrow_type(schema["answer"].dataType)
+    schema, no_answer = _answer_types(visitors, answer)
 
     def arrivals(lane: Iterator[pa.RecordBatch], held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in lane:
@@ -180,6 +193,30 @@ def _visit(
     return ordered.mapInArrow(serve, schema)
 
 
+def _answer_in_place(visitors: DataFrame, residents: pa.Table, host: Host, answer: str) -> DataFrame:
+    """`_visit` without a shuffle, for a few cells with one resident each."""
+    schema, no_answer = _answer_types(visitors, answer)
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        respond = {resident["cell"][0].as_py(): host(resident) for resident in rebatched(residents.to_batches(), 1)}
+        for batch in rebatched(batches, _ROWS_AT_ONCE):
+            cells = batch["cell"].to_numpy()
+            is_hosted = np.isin(cells, list(respond))
+            for cell in np.unique(cells[is_hosted]):
+                arrived = batch.filter(cells == cell)
+                yield arrived.append_column("answer", respond[cell](arrived))
+            others = batch.filter(~is_hosted)
+            yield others.append_column("answer", pa.nulls(len(others), no_answer))
+
+    return visitors.mapInArrow(serve, schema)
+
+
+def _answer_types(visitors: DataFrame, answer: str) -> tuple[T.StructType, pa.DataType]:
+    """The schema of the visitors with their `answer`, and that column's type in Arrow."""
+    schema = T.StructType([*visitors.schema.toNullable(), T.StructField("answer", T.DataType.fromDDL(answer))])
+    return schema, to_arrow_type(schema["answer"].dataType)
+
+
 def _ranked(results: Sequence[DataFrame], count: int) -> DataFrame:
     found = reduce(DataFrame.union, (result.selectExpr("id", "label", "inline(answer)") for result in results))
     place = F.row_number().over(Window.partitionBy("label", "id").orderBy("distance", "neighbour_id"))
