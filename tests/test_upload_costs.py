@@ -135,8 +135,8 @@ def test_odd_uploads_keep_their_row_counts_through_all_stages(spark, job_dir):
 @pytest.mark.parametrize("last_turns", [[2, 2], [1, 2], [0, 2], [0, 0], []])
 def test_final_rows_come_only_from_turns_in_which_an_upload_ends(spark, last_turns):
     asked = [(upload, ["profiling", "imputation", "encoding"][: last + 1]) for upload, last in enumerate(last_turns)]
-    plans, not_loaded = small_table(spark, asked, "upload_id LONG, stages ARRAY<STRING>"), [(9, 0)]
-    tables = []
+    plans = materialize(small_table(spark, asked, "upload_id LONG, stages ARRAY<STRING>"), "plans")
+    tables, not_loaded = [], [(9, 0)]
     for turn in range(max(last_turns, default=0) + 1):
         rows = [(upload, turn) for upload, last in enumerate(last_turns) if last >= turn] + not_loaded * (turn == 0)
         tables.append(materialize(small_table(spark, rows, "upload_id LONG, made_in INT"), f"turn{turn}"))
