@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from prepspark.functions.families import blank_non_finite
 from prepspark.operators.imputation import Fill
-from prepspark.operators.outliers import KeepWithin
+from prepspark.operators.outliers import Clip, KeepWithin
 from prepspark.operators.scaling import Standardise
 from prepspark.operators.steps import FittedStage
 from prepspark.plans.audit import audit
@@ -16,10 +16,12 @@ LONGEST_COMPILED_METHOD = 8_000
 def test_many_steps_on_a_narrow_table_run_in_methods_that_the_jvm_compiles(spark):
     names = [f"x{place}" for place in range(10)]
     columns = (f"IF(id = 0, NULL, double(id)) AS {name}" for name in names)
-    df = blank_non_finite(materialize(spark.range(10).selectExpr("id", *columns), "narrow"))
+    stored = materialize(spark.range(10).selectExpr("id", "double(id) AS y", *columns), "narrow")
+    df = blank_non_finite(blank_non_finite(stored).where("y IS NOT NULL"))
+    clips = (Clip(name, "winsorize", 2.0, 8.0) for name in names[1:])
     stages = [
         FittedStage("imputation", tuple(Fill(name, "mean", 5.0, "double") for name in names)),
-        FittedStage("outlier", tuple(KeepWithin(name, "drop_rows", 2.0, 8.0) for name in names)),
+        FittedStage("outlier", (KeepWithin(names[0], "drop_rows", 2.0, 8.0), *clips)),
         FittedStage("transformation", tuple(Standardise(name, "standard_scaler", 5.0, 2.0) for name in names)),
     ]
     written, method_sizes = [], []
