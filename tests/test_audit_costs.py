@@ -38,3 +38,5 @@ def test_many_steps_on_a_narrow_table_run_in_methods_that_the_jvm_compiles(spark
     assert (shape.row_count, shape.missing_cells) == (10, 10)
     assert [stage.affected for stage in counts] == [[1] * 10, [2] + [0] * 9, [8] * 10]
     assert max(method_sizes) <= LONGEST_COMPILED_METHOD
+    # No method spans all stages, so none grows with the length of the plan.
+    assert len(method_sizes) > len(stages)
